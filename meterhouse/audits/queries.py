@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.audits import amounts, copies, profiles, rejections
+from meterhouse.plans import status
 from meterhouse.plans.layers import Layers
-from meterhouse.sources import landing, waiting
+from meterhouse.sources import waiting
 from meterhouse.sources.dataset import read_table
 
 
@@ -90,7 +91,7 @@ def stratified_audit_sample(spark: SparkSession, data_dir: str, seed: int = 0) -
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row count and latest load time of each landed file."""
-    return landing.load_audit(read_table(spark, data_dir, "raw_trips"))
+    return status.load_audit(Layers.of_folder(spark, data_dir))
 
 
 def republished_file_diff(spark: SparkSession, data_dir: str) -> DataFrame:

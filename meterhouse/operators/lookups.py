@@ -24,13 +24,13 @@ def is_listed(column: str, catalog: DataFrame, key: str) -> Column:
     This is an existence join: a key that the catalog repeats can't multiply rows, and the join
     disappears from plans that don't use the answer.
     """
-    keys = broadcast_if_small(catalog.selectExpr(f"{key} AS _listed_key"))
-    return keys.where(F.col("_listed_key") == F.col(column).outer()).exists()
+    keys = broadcast_if_small(catalog.selectExpr(key))
+    return F.coalesce(F.expr(column).isin(keys), F.lit(False))
 
 
 def conform_code(column: str, catalog: DataFrame, key: str, unknown: int) -> Column:
     """The column's code if the catalog lists it, else the catalog's member for unknown codes."""
-    return F.when(is_listed(column, catalog, key), F.col(column)).otherwise(unknown)
+    return F.when(is_listed(column, catalog, key), F.expr(column)).otherwise(unknown)
 
 
 def with_attributes(

@@ -1,33 +1,34 @@
-"""How each period stands in every layer: the overview to read after a run."""
+"""How each file and period stands: the overviews to read after a run."""
 
 from pyspark.sql import DataFrame
 
-from meterhouse.operators.frames import summarize
+from meterhouse.operators.frames import summarize, union_all
 from meterhouse.plans.layers import Layers
-from meterhouse.schemas import PERIOD
+from meterhouse.schemas import LOADED_AT, PERIOD, SOURCE_FILE
 
 
-def period_status(layers: Layers) -> DataFrame:
-    """Per landed period, its landed, valid and rejected rows and its fact trips and billed total."""
-    rows = (
-        layers["fct_trips"]
-        .selectExpr(PERIOD, "'fact' AS kind", "total_amount")
-        .unionByName(
-            layers["bronze_trips"].selectExpr(PERIOD, "'landed' AS kind"), allowMissingColumns=True
-        )
-        .unionByName(
-            layers["stage_trips"].selectExpr(
-                PERIOD, "if(rejection_reason IS NULL, 'valid', 'rejected') AS kind"
-            ),
-            allowMissingColumns=True,
-        )
-    )
+def load_audit(layers: Layers) -> DataFrame:
+    """The row count and latest load time of each landed file."""
     return summarize(
-        rows,
+        layers["raw_trips"], [SOURCE_FILE], rows_loaded="count(*)", loaded_at=f"max({LOADED_AT})"
+    ).orderBy(SOURCE_FILE)
+
+
+def period_status(layers: Layers) -> DataFrame:
+    """Per landed period, its landed, valid and rejected rows, and its fact trips and total."""
+    outcome = "if(rejection_reason IS NULL, 'valid', 'rejected')"
+    rows = [
+        layers["bronze_trips"].selectExpr(PERIOD, "'landed' AS kind", "NULL AS total_amount"),
+        layers["stage_trips"].selectExpr(PERIOD, f"{outcome} AS kind", "NULL AS total_amount"),
+        layers["fct_trips"].selectExpr(PERIOD, "'fact' AS kind", "total_amount"),
+    ]
+    periods = summarize(
+        union_all(rows),
         [PERIOD],
         landed_rows="count_if(kind = 'landed')",
         valid_rows="count_if(kind = 'valid')",
         rejected_rows="count_if(kind = 'rejected')",
         fact_trips="count_if(kind = 'fact')",
         fact_total="coalesce(sum(total_amount), 0)",
-    ).where("landed_rows > 0")
+    )
+    return periods.where("landed_rows > 0").orderBy(PERIOD)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.plans.layers import Layers
 from meterhouse.reports import demand, network, revenue, routes
-from meterhouse.sources.scratch import materialize
 
 
 def trips_by_borough_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +83,7 @@ def route_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routes with at least 0.2% of all trips."""
-    return routes.heavy_routes(Layers.of_folder(spark, data_dir))
+    return routes.approx_heavy_routes(Layers.of_folder(spark, data_dir))
 
 
 def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,5 +103,4 @@ def zone_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of routes per month and overall, from stored monthly sketches."""
-    sketches = materialize(routes.route_sketches(Layers.of_folder(spark, data_dir)))
-    return routes.distinct_routes(sketches)
+    return routes.approx_distinct_routes(Layers.of_folder(spark, data_dir))

@@ -84,7 +84,7 @@ def route_duration_percentiles(layers: Layers) -> DataFrame:
     return durations.withColumnRenamed("n", "trips")
 
 
-def heavy_routes(layers: Layers, min_share: float = 0.002) -> DataFrame:
+def approx_heavy_routes(layers: Layers, min_share: float = 0.002) -> DataFrame:
     """The routes that carry at least ``min_share`` of all trips.
 
     The zone catalog bounds the number of routes, so map-side counters are already a summary of
@@ -118,3 +118,8 @@ def distinct_routes(sketches: DataFrame) -> DataFrame:
     measures = {"trips": "coalesce(sum(trips), 0)", **estimates}
     overall = summarize(sketches, [], **measures).selectExpr("'all' AS year_month", "*")
     return summarize(sketches, ["year_month"], **measures).unionByName(overall)
+
+
+def approx_distinct_routes(layers: Layers) -> DataFrame:
+    """Estimated numbers of routes served per month and overall, by way of stored sketches."""
+    return distinct_routes(materialize(route_sketches(layers)))
