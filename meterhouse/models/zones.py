@@ -100,7 +100,8 @@ def cluster_zone_profiles(
 
 def _assign_clusters(profiles: DataFrame, clusters: int, starts: int) -> DataFrame:
     """The profiles with a ``label`` for their cluster."""
-    if profiles.isEmpty():
+    clusters = min(clusters, profiles.select("profile").distinct().count())
+    if clusters < 2:
         return profiles.withColumn("label", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
     runs = [

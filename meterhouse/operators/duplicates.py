@@ -24,14 +24,23 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     return ranked.where("_position = 1").drop("_position")
 
 
-def mark_duplicates(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def mark_duplicates(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], probe: Sequence[str] = ()
+) -> DataFrame:
     """Keep every row and add ``is_duplicate``, false for exactly one row per key: its first.
 
     Ordinary keys take one shuffle. Hot keys, found by a sampling job that runs at once, take two
     salted ones, so no task has to hold all copies of a key. The sample only picks the way; the
     marks are exact on both.
+
+    Args:
+        rows: Input.
+        keys: The columns in which copies agree.
+        order: SQL sort items, such as ``loaded DESC``.
+        probe: Columns to sample in place of keys that are costly to compute. All copies of a key
+            must agree in them too.
     """
-    is_hot = _hot_key_test(rows, keys)
+    is_hot = _hot_key_test(rows, probe or keys)
     if is_hot is None:
         return _mark_directly(rows, keys, order)
     ordinary = _mark_directly(rows.where(~is_hot), keys, order)

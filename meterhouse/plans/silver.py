@@ -192,7 +192,7 @@ def stage(
     are ranked among all given rows, rejected ones too, or among those that also agree in the
     columns ``within``.
     """
-    marked = mark_duplicates(with_trip_key(bronze), [*TRIP_KEY, *within], COPY_ORDER)
+    marked = mark_duplicates(with_trip_key(bronze), [*TRIP_KEY, *within], COPY_ORDER, NATURAL_KEY)
     rules = {**row_rules(limits), "duplicate": "is_duplicate"}
     return classify(conform(marked, catalogs), rules).drop("is_duplicate")
 

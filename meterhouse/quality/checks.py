@@ -156,35 +156,41 @@ def run_checks(layers: Layers, checks: Sequence[Check]) -> list[CheckResult]:
 def count_failures(layers: Layers, checks: Sequence[Check]) -> DataFrame:
     """The ``failures`` of each failing check, by its ``number`` in the sequence.
 
-    All row checks of a relation share one scan of just their columns, and all uniqueness checks
-    share one aggregation.
+    The row and uniqueness checks of a relation share one scan of just their columns, and those of
+    all relations share one aggregation.
     """
-    row_checks: dict[str, dict[int, RowCheck]] = defaultdict(dict)
-    keys, failures = [], []
+    scanned: dict[str, dict[int, Check]] = defaultdict(dict)
+    failures = []
     for number, check in enumerate(checks):
-        if isinstance(check, RowCheck):
-            row_checks[check.relation][number] = check
-        elif isinstance(check, Unique):
-            value = f"cast({check.subject} AS string) AS value"
-            keys.append(layers[check.relation].selectExpr(f"{number} AS number", value))
+        if isinstance(check, SetCheck):
+            failures.append(check.offenders(layers).selectExpr(f"{number} AS number", "1L AS n"))
         else:
-            failures.append(check.offenders(layers).selectExpr(f"{number} AS number"))
-    failures += [_row_failures(layers, name, numbered) for name, numbered in row_checks.items()]
-    if keys:
-        repeated = offenders.repeated_keys(union_all(keys), ["number", "value"])
-        failures.append(repeated.select("number"))
-    return summarize(union_all(failures), ["number"], failures="count(*)")
-
-
-def _row_failures(layers: Layers, relation: str, numbered: dict[int, RowCheck]) -> DataFrame:
-    """The check's number once for every row that fails it."""
-    verdicts = F.array(*(check.fails(layers) for check in numbered.values()))
+            scanned[check.relation][number] = check
+    if scanned:
+        findings = union_all(_findings(layers, name, numbered) for name, numbered in scanned.items())
+        counts = summarize(findings, ["number", "key"], n="count(*)").where("key IS NULL OR n > 1")
+        failures.append(counts.selectExpr("number", "if(key IS NULL, n, 1) AS n"))
+    return summarize(union_all(failures), ["number"], failures="sum(n)")
+
+
+def _findings(layers: Layers, relation: str, numbered: dict[int, Check]) -> DataFrame:
+    """Per row, a ``key`` for each uniqueness check and a null key for each row check it fails."""
+    keys = {n: check.subject for n, check in numbered.items() if isinstance(check, Unique)}
+    faults = {n: f"_fails_{n}" for n in numbered if n not in keys}
+    rows = layers[relation].withColumns({faults[n]: numbered[n].fails(layers) for n in faults})
+
+    # Nearly every row passes, and gets the short array.
+    short = [f"cast({column} AS string)" for column in keys.values()]
+    full = [*short, *(f"if({fault}, '', NULL)" for fault in faults.values())]
+    fails_any = " OR ".join(faults.values()) or "false"
+    found = f"if({fails_any}, array({', '.join(full)}), array({', '.join(short)}))"
     return (
-        layers[relation]
-        .select(verdicts.alias("verdicts"))
-        .selectExpr("posexplode(verdicts) AS (position, fails)")
-        .where("fails")
-        .selectExpr(f"array({', '.join(map(str, numbered))})[position] AS number")
+        rows.selectExpr(f"posexplode({found}) AS (position, found)")
+        .where("found IS NOT NULL")
+        .selectExpr(
+            f"array({', '.join(map(str, [*keys, *faults]))})[position] AS number",
+            f"if(position < {len(keys)}, found, NULL) AS key",
+        )
     )
 
 

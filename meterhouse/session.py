@@ -11,6 +11,13 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 8
 
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # One build generates more classes than the default cache holds, and would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
 
 def start_session(
     master: str | None = None, config: Mapping[str, str] | None = None
@@ -20,7 +27,7 @@ def start_session(
     No result depends on the session's time zone, locale or ANSI mode, so any other session works
     as well.
     """
-    builder = SparkSession.builder.appName("meterhouse").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("meterhouse").config(map=SESSION_DEFAULTS)
     if master:
         builder = builder.master(master)
     return builder.config(map=dict(config or {})).getOrCreate()

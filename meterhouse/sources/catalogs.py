@@ -1,15 +1,21 @@
 """The five small catalogs, which arrive as CSV files."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.functions.text import blank_to_null
+from meterhouse.operators.frames import aliased
 from meterhouse.schemas import CATALOG_COLUMNS, ddl
+from meterhouse.session import concurrently
 
 # RFC 4180 with a header line. Spaces, quotes and line breaks inside a field are data.
 CSV_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "lineSep": "\n",
+    "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -21,20 +27,24 @@ def read_catalog(spark: SparkSession, catalog_dir: str, catalog: str) -> DataFra
     A header with other names or a value of the wrong type fails the job, because a silently
     damaged catalog would misclassify trips.
     """
-    columns = CATALOG_COLUMNS[catalog]
-    rows = (
-        spark.read.schema(ddl(columns))
-        .options(**CSV_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False)
-        .csv(f"{catalog_dir}/{catalog}.csv")
-    )
-    return rows.selectExpr(
-        *(
-            f"{blank_to_null(name)} AS {name}" if sql_type == "string" else name
-            for name, sql_type in columns.items()
-        )
-    )
+    path, columns = f"{catalog_dir}/{catalog}.csv", CATALOG_COLUMNS[catalog]
+    header = spark.read.options(**CSV_DIALECT).csv(path).columns
+    if [name.strip().lower() for name in header] != list(columns):
+        raise ValueError(f"{path} has the columns {header} instead of {list(columns)}")
+
+    fields = {name: name for name in columns}
+    # If Spark were left to detect CRLF line ends, it would also rewrite those inside fields.
+    if header[-1].endswith("\r"):
+        last = list(columns)[-1]
+        fields[last] = rf"regexp_replace({last}, r'\r\z', '')"
+    for name, sql_type in columns.items():
+        if sql_type == "string":
+            fields[name] = blank_to_null(fields[name])
+    rows = spark.read.schema(ddl(columns)).options(**CSV_DIALECT, mode="FAILFAST").csv(path)
+    return rows.selectExpr(*aliased(fields))
 
 
 def read_catalogs(spark: SparkSession, catalog_dir: str) -> dict[str, DataFrame]:
     """All five catalogs of a folder, by name."""
-    return {catalog: read_catalog(spark, catalog_dir, catalog) for catalog in CATALOG_COLUMNS}
+    reads = [partial(read_catalog, spark, catalog_dir, catalog) for catalog in CATALOG_COLUMNS]
+    return dict(zip(CATALOG_COLUMNS, concurrently(spark, reads), strict=True))
