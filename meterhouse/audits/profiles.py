@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from meterhouse.operators.frames import summarize
+from meterhouse.operators.frames import aliased, summarize
 from meterhouse.operators.sampling import stratified_sample
 from meterhouse.plans import silver
 from meterhouse.plans.layers import Layers
@@ -61,9 +61,9 @@ def column_profile(layers: Layers) -> DataFrame:
         "min_value": f"cast(low * {unit} AS decimal(22,2))",
         "max_value": f"cast(high * {unit} AS decimal(22,2))",
     }
+    masked = {name: f"if(column_name IN {numeric}, {x}, NULL)" for name, x in for_numbers.items()}
     return profile.selectExpr(
-        *profile.columns[:5],
-        *(f"if(column_name IN {numeric}, {sql}, NULL) AS {name}" for name, sql in for_numbers.items()),
+        PERIOD, "column_name", "n_rows", "nulls", "distinct_values", *aliased(masked)
     )
 
 
@@ -84,16 +84,12 @@ def approx_measure_percentiles(
     off by at most the number of values divided by ``accuracy``.
     """
     fractions = ", ".join(f"{per_mille / 1000}D" for per_mille in per_milles)
-    summaries = summarize(
-        layers.conformed_trips(),
-        [PERIOD],
-        **{
-            measure: f"""struct(
-                count({measure}) AS n_values,
-                percentile_approx(double({measure}), array({fractions}), {accuracy}) AS estimates)"""
-            for measure in MEASURES
-        },
-    )
+
+    def summary(measure: str) -> str:
+        estimates = f"percentile_approx(double({measure}), array({fractions}), {accuracy})"
+        return f"struct(count({measure}) AS n_values, {estimates} AS estimates)"
+
+    summaries = summarize(layers.conformed_trips(), [PERIOD], **{m: summary(m) for m in MEASURES})
     wanted = f"posexplode(array({', '.join(map(str, per_milles))})) AS (position, per_mille)"
     return (
         summaries.unpivot(PERIOD, list(MEASURES), "measure", "summary")

@@ -95,10 +95,11 @@ def limit_sensitivity(
     rules = {reason: f"rejection_reason = '{reason}'" for reason in silver.REJECTION_REASONS}
     rules["duration_over_limit"] = "minutes_exceeded >= max_minutes"
     rules["distance_over_limit"] = "miles_exceeded >= max_miles"
-    judged = classes.selectExpr("*", expand).selectExpr("*", f"{first_broken_rule(rules)} AS reason")
+    reason = f"{first_broken_rule(rules)} AS reason"
+    tested = classes.selectExpr("*", expand).selectExpr("*", reason)
     every_pair = layers.spark.range(1, numPartitions=1).selectExpr(expand)
     return summarize(
-        judged.unionByName(every_pair, allowMissingColumns=True),
+        tested.unionByName(every_pair, allowMissingColumns=True),
         ["max_minutes", "max_miles"],
         valid_trips="coalesce(sum(n_rows) FILTER (WHERE reason IS NULL), 0)",
         over_duration="sum(if(reason = 'duration_over_limit', n_rows, 0))",

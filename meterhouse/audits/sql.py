@@ -18,7 +18,8 @@ FROM staged GROUP BY ALL"""
 
 VENDOR_QUALITY_PROFILE = f"""{WITH_LAYERS}
 SELECT _source_period, vendor_id, count(*) AS n_rows, count(*) FILTER (NOT ok) AS rejected,
-    count(*) FILTER (rejection_reason = 'duplicate') AS duplicates, rejected / n_rows AS reject_rate,
+    count(*) FILTER (rejection_reason = 'duplicate') AS duplicates,
+    rejected / n_rows AS reject_rate,
     count(*) FILTER (ok AND passenger_count IS NULL) AS unknown_passengers,
     count(*) FILTER (ok AND rate_code_id = 99) AS unknown_rate_code,
     count(*) FILTER (ok AND trip_distance = 0) AS zero_distance,
@@ -29,7 +30,7 @@ FROM (SELECT *, rejection_reason IS NULL AS ok FROM staged) GROUP BY _source_per
 RULE_OVERLAP = f"""{WITH_LAYERS}
 SELECT if(len(faults) = 0, 'none', array_to_string(faults, ',')) AS broken_rules,
     len(faults)::INT AS n_rules, count(*) AS n_rows
-FROM judged GROUP BY faults"""
+FROM tested GROUP BY faults"""
 
 LIMIT_SENSITIVITY = f"""{WITH_LAYERS},
 {trip_relations("landed", "lax_", max_minutes=10**9, max_miles=10**9)},
@@ -41,7 +42,7 @@ verdicts AS (
         NOT has_bad_times AND NOT is_slow AND trip_distance > max_miles AS is_far,
         len(faults) = 0 AND nth = 1 AND NOT is_slow AND NOT is_far AS ok
     FROM (SELECT *, unnest([25, 100, 500, 1000]) AS max_miles
-        FROM (SELECT *, unnest([60, 180, 720, 1440, 2880]) AS max_minutes FROM lax_judged)))
+        FROM (SELECT *, unnest([60, 180, 720, 1440, 2880]) AS max_minutes FROM lax_tested)))
 SELECT max_minutes, max_miles, count(*) FILTER (ok) AS valid_trips,
     count(*) FILTER (is_slow) AS over_duration, count(*) FILTER (is_far) AS over_distance,
     sum(total_amount) FILTER (ok AND is_fare_reliable)::DECIMAL(20,2) AS revenue

@@ -100,7 +100,8 @@ def _load(warehouse: Warehouse, options: argparse.Namespace) -> int:
 def _build(warehouse: Warehouse, options: argparse.Namespace) -> int:
     landed = landing.read_landed(warehouse.landing)
     catalogs = read_catalogs(warehouse.spark, options.catalogs)
-    return _print_build(build(warehouse, landed, catalogs, _settings(options), options.full_refresh))
+    report = build(warehouse, landed, catalogs, _settings(options), options.full_refresh)
+    return _print_build(report)
 
 
 def _check(warehouse: Warehouse, options: argparse.Namespace) -> int:

@@ -43,7 +43,7 @@ class Features:
 
 
 def log_size(quantity: str, ceiling: float) -> str:
-    """SQL for the logarithm of a quantity held between 0 and a ceiling, which tames faulty values."""
+    """SQL for the logarithm of a quantity held between 0 and a ceiling, to tame faulty values."""
     return f"log1p(least(greatest(double({quantity}), 0), {ceiling}))"
 
 
@@ -67,7 +67,7 @@ def estimate_quantity(
 def estimate_probability(
     training: DataFrame, scored: DataFrame, features: Features, outcome: str
 ) -> DataFrame:
-    """``scored`` with the ``probability`` of a boolean outcome; null if there is no training row."""
+    """``scored`` with the ``probability`` of a boolean outcome; null without training rows."""
     regression = LogisticRegression(family="binomial", regParam=RIDGE, tol=1e-4)
     model = features.fit(regression, training, outcome)
     if model is None:

@@ -39,7 +39,7 @@ def _propagate(
             as the links are small enough to broadcast.
     """
     links = broadcast_if_small(materialize(links.withColumnRenamed("source", "node")))
-    partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = links.sparkSession.sparkContext.defaultParallelism
     while True:
         if per:
             values = values.repartition(partitions, *per)
@@ -98,7 +98,7 @@ def page_rank(
 
 
 def shortest_paths(links: DataFrame) -> DataFrame:
-    """For each ``source`` and other ``target`` it can reach: least ``weight``, then fewest ``hops``.
+    """From each ``source`` to each other ``target`` in reach: least ``weight``, then ``hops``.
 
     Weights are whole numbers, not negative. Sums must stay below 2^43 and paths below 2^20 links.
     """

@@ -35,6 +35,8 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: i
     # Null strata have to find their sizes too, and structs compare nulls as equal.
     stratum = f"struct({', '.join(strata)})"
     sizes = summarize(counted, strata, stratum_rows="sum(_copies)").selectExpr(
-        f"{stratum} AS _stratum", "stratum_rows", f"stratum_rows / least(stratum_rows, {size}) AS weight"
+        f"{stratum} AS _stratum",
+        "stratum_rows",
+        f"stratum_rows / least(stratum_rows, {size}) AS weight",
     )
     return drawn.join(sizes, F.expr(f"{stratum} = _stratum")).drop("_stratum")

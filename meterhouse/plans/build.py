@@ -86,12 +86,9 @@ def build(
         full_refresh: Rebuild the staged table and the fact from all landed rows.
     """
     if full_refresh:
-        # Load times don't show that the rules changed, so the intent has to survive a stop.
-        warehouse.tables["stage_trips"].request_rebuild()
-        warehouse.tables["fct_trips"].request_rebuild()
-
+        warehouse.request_full_refresh()
     sources = {"raw_trips": landed, **warehouse.store_catalogs(catalogs)}
-    run = _Run(warehouse, warehouse.layers(settings).using(**sources), full_refresh)
+    run = _Run(warehouse, warehouse.layers(settings).using(**sources))
     for layer, checks in LAYER_CHECKS.items():
         run.build_layer([name for name in RELATIONS if RELATIONS[name].layer == layer], checks)
     run.finish()
@@ -141,10 +138,9 @@ def count_rows(layers: Layers, names: Sequence[str]) -> dict[str, int]:
 class _Run:
     """The progress of one build."""
 
-    def __init__(self, warehouse: Warehouse, layers: Layers, full_refresh: bool):
+    def __init__(self, warehouse: Warehouse, layers: Layers):
         self.warehouse = warehouse
         self.layers = layers
-        self.full_refresh = full_refresh
         self.report = BuildReport(statuses=dict.fromkeys([*SOURCES, *RELATIONS], PASSED))
 
     def build_layer(self, names: Sequence[str], checks: Sequence[Check]) -> None:
@@ -186,9 +182,8 @@ class _Run:
 
     def _store(self, name: str) -> DataFrame:
         if RELATIONS[name].storage is Storage.TABLE:
-            return self.warehouse.refresh(name, self.layers)
-        periods = self.warehouse.update(name, self.layers, self.full_refresh)
-        self.report.replaced_periods[name] = periods
+            return self.warehouse.store(name, self.layers)
+        self.report.replaced_periods[name] = self.warehouse.update(name, self.layers)
         return self.warehouse.tables[name].read()
 
     def _check(self, checks: Sequence[Check]) -> list[CheckResult]:

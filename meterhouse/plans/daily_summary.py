@@ -5,23 +5,15 @@ from pyspark.sql import DataFrame
 from meterhouse.operators.frames import summarize
 from meterhouse.plans.incremental import update_periods
 from meterhouse.plans.star import PICKUP_DATE, REVENUE
-from meterhouse.plans.warehouse import Warehouse, clustered_by
+from meterhouse.plans.warehouse import Warehouse
 from meterhouse.schemas import LOADED_AT, PERIOD
-from meterhouse.sources.tables import PartitionedTable
+from meterhouse.sources.tables import clustered_by
 
 
-def summary_table(warehouse: Warehouse) -> PartitionedTable:
-    """Where the warehouse keeps the summary."""
-    return PartitionedTable(warehouse.spark, f"{warehouse.root}/gold/daily_summary", PERIOD)
-
-
-def update_daily_summary(warehouse: Warehouse, full_refresh: bool = False) -> list[str] | None:
-    """Summarize again the periods of the fact that changed; returns what `update_periods` does.
-
-    Pass ``full_refresh`` after a full refresh of the fact, which leaves load times as they were.
-    """
+def update_daily_summary(warehouse: Warehouse) -> list[str] | None:
+    """Summarize again the periods of the fact that changed; returns what `update_periods` does."""
     fact = warehouse.tables["fct_trips"].read()
-    return update_periods(summary_table(warehouse), fact, _summarize_periods, full_refresh)
+    return update_periods(warehouse.tables["daily_summary"], fact, _summarize_periods)
 
 
 def read_daily_summary(warehouse: Warehouse) -> DataFrame:
@@ -31,7 +23,7 @@ def read_daily_summary(warehouse: Warehouse) -> DataFrame:
     rows are added up once more.
     """
     return summarize(
-        summary_table(warehouse).read(),
+        warehouse.tables["daily_summary"].read(),
         ["pickup_date", "pickup_location_key"],
         trips="sum(trips)",
         distance_mi="cast(sum(distance_mi) AS decimal(20,2))",

@@ -55,33 +55,32 @@ def incremental_slice(source: DataFrame, periods: Collection[str]) -> DataFrame:
 
 
 def update_periods(
-    target: PartitionedTable,
-    source: DataFrame,
-    transform: Callable[[DataFrame], DataFrame],
-    full_refresh: bool = False,
+    target: PartitionedTable, source: DataFrame, transform: Callable[[DataFrame], DataFrame]
 ) -> list[str] | None:
     """Bring a table partitioned by period up to date with its source.
 
     The outdated periods, and any that an earlier run left half written, are transformed together
-    and replaced. If there are none, nothing is written. A period that the source no longer has is
-    emptied.
+    and replaced. If there are none, no row is written. A period that the source no longer has is
+    emptied. A column that ``transform`` has gained is added, and is null in the other periods.
 
     Args:
-        target: The table; built whole if it doesn't exist.
+        target: The table; built whole if it doesn't exist or a rebuild was requested.
         source: All current input, with ``_source_period`` and ``_loaded_at``.
         transform: Maps input to table rows, keeping those two columns.
-        full_refresh: Rebuild everything, so that changed rules reach old periods.
 
     Returns:
         The replaced periods, or None if the table was built whole.
     """
     state = target.state()
-    if full_refresh or state is None or state.needs_rebuild:
+    if state is None or state.needs_rebuild:
         log.info("building all of %s", target.path)
         target.replace_all(transform(source))
         return None
     periods = sorted(outdated_periods(source, target.read()).union(state.unfinished))
     log.info("periods to replace in %s: %s", target.path, ", ".join(periods) or "none")
+    rows = transform(incremental_slice(source, periods))
     if periods:
-        target.replace_partitions(transform(incremental_slice(source, periods)), periods)
+        target.replace_partitions(rows, periods)
+    else:
+        target.add_columns(rows.schema)
     return periods

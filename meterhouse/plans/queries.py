@@ -12,11 +12,12 @@ from meterhouse.operators.frames import summarize, union_all
 from meterhouse.plans import silver, star
 from meterhouse.plans.build import build, stored_results
 from meterhouse.plans.layers import Layers
-from meterhouse.plans.warehouse import Warehouse, clustered_by
+from meterhouse.plans.warehouse import Warehouse
 from meterhouse.schemas import CATALOG_COLUMNS, PERIOD
 from meterhouse.session import concurrently
 from meterhouse.settings import Limits, Settings
 from meterhouse.sources import scratch
+from meterhouse.sources.tables import clustered_by
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
@@ -44,10 +45,15 @@ def conform_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return Layers.of_folder(spark, data_dir).conformed_trips()
 
 
+def mark_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standardized rows with ``is_duplicate``, whether or not they break another rule."""
+    return silver.mark_copies(bronze_trips(spark, data_dir)).drop(*silver.TRIP_KEY)
+
+
 def stage_trips(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """The staged table: every landed row with its rejection reason, stored by period."""
     layers = Layers.of_folder(spark, data_dir, settings)
-    return scratch_warehouse(spark).refresh("stage_trips", layers)
+    return scratch_warehouse(spark).store("stage_trips", layers)
 
 
 def valid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,22 +74,22 @@ def fct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_date(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """The stored calendar dimension, with holidays."""
-    return scratch_warehouse(spark).refresh("dim_date", Layers.of_folder(spark, data_dir, settings))
+    return scratch_warehouse(spark).store("dim_date", Layers.of_folder(spark, data_dir, settings))
 
 
 def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored location dimension, by way of the bronze view and the stored silver zones."""
     warehouse, layers = scratch_warehouse(spark), Layers.of_folder(spark, data_dir)
     layers = layers.using(bronze_zones=_published(layers, "bronze_zones"))
-    layers = layers.using(silver_zones=warehouse.refresh("silver_zones", layers))
-    return warehouse.refresh("dim_location", layers)
+    layers = layers.using(silver_zones=warehouse.store("silver_zones", layers))
+    return warehouse.store("dim_location", layers)
 
 
 def dim_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members of the stored vendor, rate code and payment type dimensions."""
     warehouse, layers = scratch_warehouse(spark), Layers.of_folder(spark, data_dir)
     names = ("dim_vendor", "dim_rate_code", "dim_payment_type")
-    stored = concurrently(spark, [partial(warehouse.refresh, name, layers) for name in names])
+    stored = concurrently(spark, [partial(warehouse.store, name, layers) for name in names])
     return union_all(
         dimension.toDF("code_key", "code_name").selectExpr(f"'{name}' AS dimension", "*")
         for name, dimension in zip(names, stored, strict=True)

@@ -7,7 +7,6 @@ that rule, and two views split the table into valid and rejected trips.
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from meterhouse.functions import numbers, text, wallclock
 from meterhouse.functions.codegen import unfused
@@ -183,18 +182,25 @@ def classify(conformed: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     return conformed.selectExpr("*", f"{first_broken_rule(rules)} AS rejection_reason")
 
 
+def mark_copies(bronze: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The rows of `with_trip_key` with ``is_duplicate``, false only for each trip's first copy.
+
+    Copies are ranked among all given rows, or among those that agree in the columns ``within``.
+    """
+    keys = [*TRIP_KEY, *within]
+    return mark_duplicates(with_trip_key(bronze), keys, COPY_ORDER, probe=NATURAL_KEY)
+
+
 def stage(
     bronze: DataFrame, catalogs: Catalogs, limits: Limits = Limits(), within: Sequence[str] = ()
 ) -> DataFrame:
     """Every bronze row, conformed and with its ``rejection_reason``.
 
-    A row that breaks no other rule is a ``duplicate`` unless it is its trip's first copy. Copies
-    are ranked among all given rows, rejected ones too, or among those that also agree in the
-    columns ``within``.
+    A row that breaks no other rule is a ``duplicate`` unless it is its trip's first copy by
+    `mark_copies`, in which rejected rows take part too.
     """
-    marked = mark_duplicates(with_trip_key(bronze), [*TRIP_KEY, *within], COPY_ORDER, NATURAL_KEY)
     rules = {**row_rules(limits), "duplicate": "is_duplicate"}
-    return classify(conform(marked, catalogs), rules).drop("is_duplicate")
+    return classify(conform(mark_copies(bronze, within), catalogs), rules).drop("is_duplicate")
 
 
 def stage_first_copies(

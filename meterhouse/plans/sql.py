@@ -71,7 +71,7 @@ def trip_relations(
             AS is_known_dropoff_location,
         _source_file, _source_period, _loaded_at
     FROM {prefix}keyed),
-{prefix}judged AS (
+{prefix}tested AS (
     SELECT *,
         [fault FOR fault IN [
             if(dropoff_datetime - pickup_datetime IS NULL, 'missing_timestamp', NULL),
@@ -90,7 +90,7 @@ def trip_relations(
 {prefix}staged AS (
     SELECT * EXCLUDE (faults, nth),
         ifnull(faults[1], if(nth = 1, NULL, 'duplicate')) AS rejection_reason
-    FROM {prefix}judged),
+    FROM {prefix}tested),
 {prefix}valid AS (
     SELECT * EXCLUDE (is_known_pickup_location, is_known_dropoff_location, rejection_reason)
     FROM {prefix}staged WHERE rejection_reason IS NULL),
@@ -149,13 +149,18 @@ landed AS (SELECT * REPLACE (make_timestamp(epoch_us(_loaded_at)) AS _loaded_at)
 {trip_relations("landed")},
 {DIMENSIONS},
 trips AS (
-    SELECT *, strftime(pickup_datetime, '%Y-%m') AS year_month, pickup_datetime::DATE AS pickup_date,
-        if(is_fare_reliable, total_amount, NULL) AS earned
+    SELECT *, strftime(pickup_datetime, '%Y-%m') AS year_month,
+        pickup_datetime::DATE AS pickup_date, if(is_fare_reliable, total_amount, NULL) AS earned
     FROM fact)"""
 
 BRONZE_TRIPS = f"{WITH_LAYERS} SELECT * FROM bronze"
 STANDARDIZE_TRIPS = f"{WITH_LAYERS} SELECT * FROM standard"
 CONFORM_TRIPS = f"{WITH_LAYERS} SELECT * EXCLUDE (trip_id) FROM conformed"
+MARK_DUPLICATES = f"""{WITH_LAYERS}
+SELECT * EXCLUDE (trip_id),
+    lag(trip_id) OVER (PARTITION BY trip_id ORDER BY _loaded_at DESC, _source_file) IS NOT NULL
+        AS is_duplicate
+FROM keyed"""
 STAGE_TRIPS = f"{WITH_LAYERS} SELECT * EXCLUDE (trip_id) FROM staged"
 VALID_TRIPS = f"{WITH_LAYERS} SELECT * EXCLUDE (trip_id) FROM valid"
 REJECTED_TRIPS = f"{STAGE_TRIPS} WHERE rejection_reason IS NOT NULL"

@@ -8,6 +8,7 @@
     <root>/silver/silver_zones
     <root>/gold/fct_trips         partitioned by _source_period
     <root>/gold/dim_*             the six dimensions
+    <root>/gold/daily_summary     optional, partitioned by _source_period
     <root>/audit/*                results of every build, partitioned by run_id
 """
 
@@ -22,16 +23,7 @@ from meterhouse.schemas import CATALOG_COLUMNS, PERIOD
 from meterhouse.session import concurrently
 from meterhouse.settings import Settings
 from meterhouse.sources.landing import landing_table
-from meterhouse.sources.tables import PartitionedTable, Table
-
-
-def clustered_by(rows: DataFrame, partition_column: str) -> DataFrame:
-    """Rows arranged so that a partitioned write makes few files of even size.
-
-    After a shuffle on the trip key every task holds every period, and would write a sliver of
-    each. A rebalance gathers the periods and splits the large ones among many tasks.
-    """
-    return rows.hint("rebalance", partition_column)
+from meterhouse.sources.tables import PartitionedTable, Table, clustered_by
 
 
 class Warehouse:
@@ -51,6 +43,9 @@ class Warehouse:
                 self.tables[name] = Table(spark, path)
             elif relation.storage is Storage.BY_PERIOD:
                 self.tables[name] = PartitionedTable(spark, path, PERIOD)
+        self.tables["daily_summary"] = PartitionedTable(
+            spark, f"{self.root}/gold/daily_summary", PERIOD
+        )
         for name in ("check_results", "build_results"):
             self.tables[name] = PartitionedTable(spark, f"{self.root}/audit/{name}", "run_id")
 
@@ -72,34 +67,38 @@ class Warehouse:
         writes = [partial(self.tables[name].replace_all, rows) for name, rows in catalogs.items()]
         return dict(zip(catalogs, concurrently(self.spark, writes), strict=True))
 
-    def refresh(self, name: str, inputs: Layers, full_refresh: bool = False) -> DataFrame:
-        """Bring one relation up to date from its inputs, and return it as readers see it.
-
-        A table is replaced whole, or only in its changed periods if it is kept by period. A view
-        needs no work.
-        """
-        relation = RELATIONS[name]
-        if relation.storage is Storage.VIEW:
-            return inputs.derive(name)
-        if relation.storage is Storage.TABLE:
+    def store(self, name: str, inputs: Layers) -> DataFrame:
+        """Bring one stored relation up to date from its inputs, and return it as read back."""
+        if RELATIONS[name].storage is Storage.TABLE:
             return self.tables[name].replace_all(inputs.derive(name))
-        self.update(name, inputs, full_refresh)
+        self.update(name, inputs)
         return self.tables[name].read()
 
-    def update(self, name: str, inputs: Layers, full_refresh: bool = False) -> list[str] | None:
-        """Update the staged table or the fact; returns what `update_periods` does."""
+    def update(self, name: str, inputs: Layers) -> list[str] | None:
+        """Update the staged table or the fact by period; returns what `update_periods` does."""
         source = RELATIONS[name].inputs[0]
 
         def transform(rows: DataFrame) -> DataFrame:
             derived = inputs.using(**{source: rows}).derive(name)
+            # The fact is mapped row by row, and inherits the layout of the staged table.
             return clustered_by(derived, PERIOD) if name == "stage_trips" else derived
 
-        return update_periods(self.tables[name], inputs[source], transform, full_refresh)
+        return update_periods(self.tables[name], inputs[source], transform)
 
     def update_trips(self, sources: Layers, full_refresh: bool = False) -> None:
         """Update the staged table and then the fact, without dimensions and checks."""
-        staged = self.refresh("stage_trips", sources, full_refresh)
-        self.update("fct_trips", sources.using(stage_trips=staged), full_refresh)
+        if full_refresh:
+            self.request_full_refresh()
+        self.update("fct_trips", sources.using(stage_trips=self.store("stage_trips", sources)))
+
+    def request_full_refresh(self) -> None:
+        """Have every table that is kept by period rebuilt whole at its next update.
+
+        Load times don't show that a rule has changed, so the request is stored with each table
+        and survives a stop.
+        """
+        for name in ("stage_trips", "fct_trips", "daily_summary"):
+            self.tables[name].request_rebuild()
 
     def publish_views(self, names: Iterable[str] = RELATIONS) -> None:
         """Make relations available to ``spark.sql`` under their names, for this session."""

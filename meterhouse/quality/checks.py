@@ -32,6 +32,9 @@ class Check:
     relation: str
     subject: str
 
+    def __str__(self) -> str:
+        return f"{self.kind} check of {self.relation}.{self.subject}"
+
     @property
     def reads(self) -> tuple[str, ...]:
         """The relations that the check needs."""
@@ -148,8 +151,7 @@ def run_checks(layers: Layers, checks: Sequence[Check]) -> list[CheckResult]:
         return []
     failures = dict(count_failures(layers, checks).collect())
     for number, count in sorted(failures.items()):
-        check = checks[number]
-        log.warning("%s check of %s.%s: %d failures", check.kind, check.relation, check.subject, count)
+        log.warning("%s has %d failures", checks[number], count)
     return [CheckResult(check, failures.get(number, 0)) for number, check in enumerate(checks)]
 
 
@@ -167,7 +169,7 @@ def count_failures(layers: Layers, checks: Sequence[Check]) -> DataFrame:
         else:
             scanned[check.relation][number] = check
     if scanned:
-        findings = union_all(_findings(layers, name, numbered) for name, numbered in scanned.items())
+        findings = union_all(_findings(layers, name, scanned[name]) for name in scanned)
         counts = summarize(findings, ["number", "key"], n="count(*)").where("key IS NULL OR n > 1")
         failures.append(counts.selectExpr("number", "if(key IS NULL, n, 1) AS n"))
     return summarize(union_all(failures), ["number"], failures="sum(n)")

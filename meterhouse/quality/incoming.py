@@ -32,7 +32,7 @@ _DATE_KEYS = tuple(
 
 
 def quarantine_effect(layers: Layers, checks: Sequence[Check]) -> DataFrame:
-    """The checks' results, and as ``failures_unfiltered`` their failures if no row were rejected."""
+    """The checks' results, with ``failures_unfiltered``: their failures if no row were rejected."""
     unfiltered = layers.using(valid_trips=layers["stage_trips"])
     unfiltered = unfiltered.using(fct_trips=unfiltered.derive("fct_trips"))
     affected = [check for check in checks if check.relation in ("valid_trips", "fct_trips")]
@@ -53,7 +53,7 @@ def missing_values(layers: Layers) -> DataFrame:
 
 
 def shared_natural_keys(layers: Layers) -> DataFrame:
-    """Natural keys of several rows. ``n_trips`` is 1 for copies, more for reversals and the like."""
+    """Natural keys of several rows. ``n_trips`` is 1 for copies, more with a reversal."""
     keyed = silver.with_trip_key(layers["bronze_trips"])
     trips = f"count(DISTINCT {', '.join(silver.TRIP_KEY)})"
     return offenders.repeated_keys(keyed, silver.NATURAL_KEY, n_trips=trips)

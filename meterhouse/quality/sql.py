@@ -33,7 +33,10 @@ def _checks(
         *(("relationship", c, f"WHERE {c} NOT IN ({keys})") for c, keys in parents.items()),
         *(("expression", name, f"WHERE {_FAULTS[name]}") for name in conditions.split()),
     ]
-    return [_result(relation, kind, s, f"SELECT 1 FROM {table} {how}") for kind, s, how in offenders]
+    return [
+        _result(relation, kind, subject, f"SELECT 1 FROM {table} {clause}")
+        for kind, subject, clause in offenders
+    ]
 
 
 def _result(relation: str, kind: str, subject: str, offenders: str) -> str:
@@ -63,11 +66,12 @@ _BRONZE = " UNION ALL ".join(
 
 
 def _silver(valid: str) -> str:
-    strays = f"SELECT DISTINCT rejection_reason FROM staged WHERE rejection_reason NOT IN {_REASONS}"
+    strays = f"SELECT DISTINCT rejection_reason AS r FROM staged WHERE r NOT IN {_REASONS}"
+    rejected = "(FROM staged WHERE rejection_reason IS NOT NULL)"
     return " UNION ALL ".join(
         _checks("stage_trips", "staged", "trip_id _source_period")
         + [_result("stage_trips", "accepted_values", "rejection_reason", strays)]
-        + _checks("rejected_trips", "(FROM staged WHERE rejection_reason <> '')", "rejection_reason")
+        + _checks("rejected_trips", rejected, "rejection_reason")
         + _checks(
             "silver_zones",
             "(SELECT *, location_key AS location_id FROM zones)",
@@ -117,7 +121,8 @@ def differing_row_counts(bronze: str, staged: str) -> str:
         (SELECT nullif(count(*), 0) FROM {staged} s WHERE s._source_period = b._source_period)
             AS silver_rows
     FROM {bronze} b GROUP BY _source_period
-    HAVING count(*) <> (SELECT count(*) FROM {staged} s WHERE s._source_period = b._source_period)"""
+    HAVING count(*)
+        <> (SELECT count(*) FROM {staged} s WHERE s._source_period = b._source_period)"""
 
 
 def differing_totals(valid: str, fact: str) -> str:
@@ -158,7 +163,7 @@ SELECT * FROM (
     FROM keyed GROUP BY ALL HAVING n_records > 1)
 WHERE COLUMNS(*) IS NOT NULL"""
 
-_REFERENCES = [
+_FOREIGN_KEYS = [
     *((f"{code}_id", f"{code}_id", keys) for code, keys in _CODES.items()),
     *(
         (f"{end}_date_key", f"strftime({end}_datetime, '%Y%m%d')", "SELECT date_key FROM calendar")
@@ -170,7 +175,7 @@ CHECK_RELATIONSHIPS = WITH_LAYERS + " UNION ALL ".join(
     f"""SELECT '{name}' AS column_name, {value}::BIGINT AS orphan_value, count(*) AS n_records,
         count(DISTINCT _source_file) AS files
     FROM standard WHERE {value}::BIGINT NOT IN ({keys}) GROUP BY ALL"""
-    for name, value, keys in _REFERENCES
+    for name, value, keys in _FOREIGN_KEYS
 )
 
 CHECK_ACCEPTED_VALUES = WITH_LAYERS + " UNION ALL ".join(

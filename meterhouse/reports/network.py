@@ -34,12 +34,11 @@ def zone_fastest_paths(layers: Layers, min_trips: int = 3) -> DataFrame:
 
     Only routes with at least ``min_trips`` trips serve as legs.
     """
-    trips = layers["fct_trips"].selectExpr(*_LINK, "trip_duration_minutes").where("source != target")
-    routes = order_statistics(
-        trips, ["source", "target"], "trip_duration_minutes", {"direct_minutes": LOWER_MIDDLE}
-    )
-    legs = materialize(routes.where(f"n >= {min_trips}").drop("n"))
-    paths = graphs.shortest_paths(legs.selectExpr("source", "target", "direct_minutes * 100 AS weight"))
+    trips = layers["fct_trips"].selectExpr(*_LINK, "trip_duration_minutes AS time")
+    routes = order_statistics(trips, ["source", "target"], "time", {"direct_minutes": LOWER_MIDDLE})
+    legs = materialize(routes.where(f"source != target AND n >= {min_trips}").drop("n"))
+    links = legs.selectExpr("source", "target", "direct_minutes * 100 AS weight")
+    paths = graphs.shortest_paths(links)
     return paths.join(legs, ["source", "target"], "left").selectExpr(
         "source AS from_key",
         "target AS to_key",
@@ -50,7 +49,7 @@ def zone_fastest_paths(layers: Layers, min_trips: int = 3) -> DataFrame:
 
 
 def zone_catchments(layers: Layers) -> DataFrame:
-    """Service areas: zones joined by following each to the other zone where most of its trips end."""
+    """Service areas: zones joined by following each to its most frequent other destination."""
     flows = summarize(layers["fct_trips"], _LINK, trips="count(*)").where("source != target")
     links = materialize(summarize(flows, ["source"], target="min(struct(-trips, target)).target"))
     members = graphs.connected_components(_zones(layers), links)

@@ -20,7 +20,7 @@ SKETCH_BITS = 16
 
 
 def borough_flow_matrix(layers: Layers) -> DataFrame:
-    """Monthly trips between boroughs, with their share of the origin and the surplus over return."""
+    """Monthly trips between boroughs, their share of the origin and their surplus over return."""
     trips = join_role(layers["fct_trips"], layers, "pickup_location_key", pickup_borough="borough")
     trips = join_role(trips, layers, "dropoff_location_key", dropoff_borough="borough")
     flows = summarize(
@@ -41,7 +41,9 @@ def borough_flow_matrix(layers: Layers) -> DataFrame:
 
 def top_routes_by_month(layers: Layers, top: int = 10) -> DataFrame:
     """Each month's busiest routes; ties go to the smaller zone keys."""
-    routes = summarize(layers["fct_trips"], [PICKUP_MONTH, *ROUTE], trips="count(*)", revenue=REVENUE)
+    routes = summarize(
+        layers["fct_trips"], [PICKUP_MONTH, *ROUTE], trips="count(*)", revenue=REVENUE
+    )
     rank = f"row_number() OVER (PARTITION BY year_month ORDER BY trips DESC, {', '.join(ROUTE)})"
     best = routes.selectExpr("*", f"{rank} AS route_rank").where(f"route_rank <= {top}")
     best = join_role(best, layers, "pickup_location_key", pickup_zone="zone")
@@ -80,7 +82,8 @@ def route_duration_percentiles(layers: Layers) -> DataFrame:
         *ROUTE, f"hour(pickup_datetime) IN {RUSH_HOURS} AS is_rush_hour", "trip_duration_minutes"
     )
     positions = {f"p{percent}_minutes": percent_position(percent) for percent in (50, 90, 99)}
-    durations = order_statistics(trips, [*ROUTE, "is_rush_hour"], "trip_duration_minutes", positions)
+    keys = [*ROUTE, "is_rush_hour"]
+    durations = order_statistics(trips, keys, "trip_duration_minutes", positions)
     return durations.withColumnRenamed("n", "trips")
 
 

@@ -100,7 +100,8 @@ PEAK_ACTIVE_TRIPS = f"""{WITH_LAYERS},
 events AS (
     SELECT vendor_key, pickup_datetime AS instant, 1 AS step FROM trips
     UNION ALL SELECT vendor_key, dropoff_datetime, -1 FROM trips
-    UNION ALL SELECT vendor_key, unnest([pickup_date + 1, pickup_date + 2])::TIMESTAMP, 0 FROM trips),
+    UNION ALL SELECT vendor_key, unnest([pickup_date + 1, pickup_date + 2])::TIMESTAMP, 0
+    FROM trips),
 levels AS (
     SELECT vendor_key, instant::DATE AS service_date,
         sum(step) OVER (PARTITION BY vendor_key ORDER BY instant)::BIGINT AS peak_trips,

@@ -24,7 +24,7 @@ CSV_DIALECT = {
 def read_catalog(spark: SparkSession, catalog_dir: str, catalog: str) -> DataFrame:
     """Read ``<catalog>.csv`` with its declared types. Empty text becomes null; ``N/A`` stays text.
 
-    A header with other names or a value of the wrong type fails the job, because a silently
+    A header with other names or a value of the wrong type raises, because a silently
     damaged catalog would misclassify trips.
     """
     path, columns = f"{catalog_dir}/{catalog}.csv", CATALOG_COLUMNS[catalog]
@@ -41,6 +41,8 @@ def read_catalog(spark: SparkSession, catalog_dir: str, catalog: str) -> DataFra
         if sql_type == "string":
             fields[name] = blank_to_null(fields[name])
     rows = spark.read.schema(ddl(columns)).options(**CSV_DIALECT, mode="FAILFAST").csv(path)
+    # Parsing it once now keeps a damaged file from failing the write that replaces the stored one.
+    rows.write.format("noop").mode("append").save()
     return rows.selectExpr(*aliased(fields))
 
 

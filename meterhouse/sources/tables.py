@@ -18,6 +18,15 @@ from meterhouse.sources.errors import SPARK_ERRORS, is_read_failure
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def clustered_by(rows: DataFrame, partition_column: str) -> DataFrame:
+    """Rows arranged so that a partitioned write makes few files of even size.
+
+    After a shuffle on another key every task holds every partition, and would write a sliver of
+    each. A rebalance gathers the partitions and splits the large ones among many tasks.
+    """
+    return rows.hint("rebalance", partition_column)
+
+
 class Table:
     """A small table that every write replaces whole."""
 
@@ -126,6 +135,12 @@ class PartitionedTable:
         self.create(rows.schema)
         rows.write.mode("append").partitionBy(self.partition_column).parquet(self.path)
 
+    def add_columns(self, schema: StructType) -> None:
+        """Add those of the columns that the table lacks. Stored rows read them as null."""
+        widened = self._widened_state(schema)
+        if len(widened.schema["fields"]) > len(self.state().schema["fields"]):
+            self._note(widened)
+
     def request_rebuild(self) -> None:
         """Note that the table, if it exists, is outdated until it is next replaced whole."""
         if state := self.state():

@@ -1,7 +1,7 @@
 """Monthly files that wait to be loaded, handed over as tables with one table per file layout.
 
 Each row names its file in ``file_name``. Reading them here gives the rows that loading the same
-files would land, so a load can be previewed without storing anything.
+files would land, so a load's effect can be seen before anything is stored.
 """
 
 from collections.abc import Sequence

@@ -10,16 +10,23 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterhouse.operators.frames import summarize
+from meterhouse.operators.frames import literal_rows, summarize
 from meterhouse.plans import bronze, gold, silver
 from meterhouse.plans.star import REVENUE
-from meterhouse.plans.warehouse import clustered_by
 from meterhouse.schemas import LANDING_COLUMNS, SOURCE_FILE, ddl
 from meterhouse.settings import Limits
 from meterhouse.sources import filesystem
-from meterhouse.sources.tables import PartitionedTable
+from meterhouse.sources.tables import PartitionedTable, clustered_by
 from meterhouse.streaming.job import BatchLog, StreamJob
 
+STATUS_COLUMNS = {
+    SOURCE_FILE: "string",
+    "deliveries": "bigint",
+    "valid": "bigint",
+    "rejected": "bigint",
+    "revenue": "decimal(20,2)",
+}
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -71,7 +78,8 @@ class DeliveryFeed(StreamJob):
         if not paths:
             return
         landed = self.spark.read.schema(ddl(LANDING_COLUMNS)).parquet(*paths.values())
-        staged = silver.stage(bronze.bronze_trips(landed), self.catalogs, self.limits, [SOURCE_FILE])
+        rows = bronze.bronze_trips(landed)
+        staged = silver.stage(rows, self.catalogs, self.limits, within=[SOURCE_FILE])
         self.staged.replace_partitions(clustered_by(staged, SOURCE_FILE), paths)
 
         stored = self.staged.read()
@@ -80,6 +88,8 @@ class DeliveryFeed(StreamJob):
 
     def status(self) -> DataFrame:
         """Per source file, its deliveries so far and the stored rows and revenue of the last."""
+        if not self.fact.exists():
+            return literal_rows(self.spark, STATUS_COLUMNS, [])
         deliveries = summarize(
             self.notices.read(), [f"source_file AS {SOURCE_FILE}"], deliveries="count(*)"
         )

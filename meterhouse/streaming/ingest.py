@@ -40,5 +40,5 @@ def watch_folder(
         .parquet(f"{source_dir}/{file_name(_ANY_PERIOD)}")
     )
     rows = with_source_file(files).selectExpr("*", f"current_timestamp() AS {LOADED_AT}")
-    writer = rows.writeStream.format("parquet").partitionBy(SOURCE_FILE).option("path", landing.path)
-    return start_query(writer, checkpoint, interval)
+    writer = rows.writeStream.format("parquet").partitionBy(SOURCE_FILE)
+    return start_query(writer.option("path", landing.path), checkpoint, interval)

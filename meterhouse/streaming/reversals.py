@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterhouse.audits.amounts import REVERSAL_KEY, charges_and_reversals
 from meterhouse.operators.frames import summarize, union_all
 from meterhouse.plans import bronze, silver
-from meterhouse.plans.warehouse import clustered_by
+from meterhouse.sources.tables import clustered_by
 from meterhouse.streaming.job import ByPickupTable, StreamJob
 
 

@@ -11,8 +11,8 @@ from meterhouse.operators.frames import summarize
 from meterhouse.operators.intervals import merge_spells, spells
 from meterhouse.plans import gold, silver
 from meterhouse.plans.star import REVENUE
-from meterhouse.plans.warehouse import clustered_by
 from meterhouse.schemas import LOADED_AT, PERIOD
+from meterhouse.sources.tables import clustered_by
 from meterhouse.streaming.job import ByPickupTable, StreamJob
 
 

@@ -81,7 +81,8 @@ class RejectAlerts(StreamJob):
         super().__init__(spark, folder)
         self.windows = Table(spark, f"{folder}/windows")
         self.window_days = window_days
-        self._alert = f"n_rows >= {min_rows} AND 100 * invalid_rows > {max_invalid_percent} * n_rows"
+        is_high = f"100 * invalid_rows > {max_invalid_percent} * n_rows"
+        self._alert = f"n_rows >= {min_rows} AND {is_high}"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return summarize(

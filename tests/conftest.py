@@ -42,7 +42,8 @@ def layers_of(spark: SparkSession, catalogs: dict[str, DataFrame]) -> Callable[.
     """Makes the layers over a list of landed rows."""
 
     def make(rows: list[dict], settings: Settings = Settings()) -> Layers:
-        return Layers(spark, {"raw_trips": city.landed_frame(spark, rows), **catalogs}.get, settings)
+        sources = {"raw_trips": city.landed_frame(spark, rows), **catalogs}
+        return Layers(spark, sources.get, settings)
 
     return make
 

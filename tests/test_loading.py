@@ -57,7 +57,8 @@ def test_drifting_layouts_are_read_into_one_schema(spark, source_dir):
 def test_a_file_with_a_bad_value_is_given_up_and_reported(spark, source_dir):
     texts = ["n/a", "1,0", "1e3", " 1", "1\n", "1.", "", "NaN", "١", "99", None]
     for month, text in enumerate(texts, start=1):
-        write_month(source_dir, f"2025-{month:02d}", layout(ratecodeid=pa.array([text], pa.string())))
+        with_text = layout(ratecodeid=pa.array([text], pa.string()))
+        write_month(source_dir, f"2025-{month:02d}", with_text)
     scan = monthly_files.scan_aligned(spark, source_dir, FIRST_LOAD)
     assert sorted(scan.given_up) == [f"yellow_tripdata_2025-0{n}.parquet" for n in range(1, 10)]
     assert values(scan.rows, "ratecodeid") == [99.0, None]
@@ -125,4 +126,4 @@ def test_catalog_text_survives_exactly(spark, source_dir):
 def test_a_catalog_value_of_the_wrong_type_fails(spark, source_dir):
     city.write_catalogs(source_dir, rate_codes=[("one", "Metered")])
     with pytest.raises(SPARK_ERRORS):
-        read_catalog(spark, source_dir, "rate_codes").collect()
+        read_catalog(spark, source_dir, "rate_codes")

@@ -90,7 +90,7 @@ def test_later_trips_take_no_part_in_learning(layers_of):
     earlier = [trip(seconds=300 * miles, trip_distance=float(miles)) for miles in range(1, 9)]
     predictions = [
         values(trips.predict_trip_duration(layers_of([*earlier, later])), "predicted_minutes")
-        for later in (trip("2026-01-01", 60, pulocationid=5), trip("2026-01-01", 9e3, pulocationid=5))
+        for later in (trip("2026-01-01", seconds, pulocationid=5) for seconds in (60, 9000))
     ]
     assert len(predictions[0]) == 1 and predictions[0] == pytest.approx(predictions[1])
 

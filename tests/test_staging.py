@@ -58,7 +58,8 @@ def test_each_row_gets_the_first_rule_that_it_breaks(layers_of):
 def test_limits_are_parameters(layers_of):
     rows = [trip(seconds=600), trip(seconds=601), trip(seconds=60, trip_distance=3.01)]
     staged = layers_of(rows, Settings(Limits(max_minutes=10, max_miles=3)))["stage_trips"]
-    assert values(staged, "rejection_reason") == ["distance_over_limit", "duration_over_limit", None]
+    reasons = ["distance_over_limit", "duration_over_limit", None]
+    assert values(staged, "rejection_reason") == reasons
 
 
 def test_amounts_are_rounded_as_written_in_decimal(layers_of):

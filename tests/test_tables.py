@@ -83,7 +83,8 @@ def test_an_update_writes_only_what_changed(table, rows):
     assert update_periods(table, source, unchanged) == []
     assert set(Path(table.path).rglob("*")) == everything
 
-    assert update_periods(table, source, unchanged, full_refresh=True) is None
+    table.request_rebuild()
+    assert update_periods(table, source, unchanged) is None
     assert values(table.read(), "value") == [7, 8, 9]
 
 
