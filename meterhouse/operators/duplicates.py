@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.operators.frames import clustered_by
+
 # A key is hot if a sample of one row in a thousand holds it five times: about 5,000 copies.
 SAMPLE_FRACTION = 0.001
 HOT_KEY_SAMPLES = 5
@@ -25,7 +27,11 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
 
 
 def mark_duplicates(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], probe: Sequence[str] = ()
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    probe: Sequence[str] = (),
+    cluster_by: str | None = None,
 ) -> DataFrame:
     """Keep every row and add ``is_duplicate``, false for exactly one row per key: its first.
 
@@ -39,11 +45,15 @@ def mark_duplicates(
         order: SQL sort items, such as ``loaded DESC``.
         probe: Columns to sample in place of keys that are costly to compute. All copies of a key
             must agree in them too.
+        cluster_by: Arrange the result for a write that is partitioned by this column. The rows of
+            hot keys stay spread out.
     """
     is_hot = _hot_key_test(rows, probe or keys)
+    ordinary = _mark_directly(rows if is_hot is None else rows.where(~is_hot), keys, order)
+    if cluster_by:
+        ordinary = clustered_by(ordinary, cluster_by)
     if is_hot is None:
-        return _mark_directly(rows, keys, order)
-    ordinary = _mark_directly(rows.where(~is_hot), keys, order)
+        return ordinary
     return ordinary.unionByName(_mark_salted(rows.where(is_hot), keys, order))
 
 
@@ -63,8 +73,19 @@ def _mark_directly(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
 
 def _mark_salted(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Rank a key's copies within each input split; only the winners then meet in one task."""
-    salted = rows.selectExpr("*", "spark_partition_id() AS _split")
-    heats = _mark_directly(salted, [*keys, "_split"], order)
-    final = _position([*keys, "if(is_duplicate, _split, -1)"], order)
-    return heats.withColumn("is_duplicate", F.expr(f"is_duplicate OR {final} > 1")).drop("_split")
+    """Rank a key's copies within each input split; only the winners then meet in one task.
+
+    The number of partitions is fixed, because copies compress so well that adaptive execution,
+    which goes by bytes, would put them all back together.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted_keys = [*keys, "_salt"]
+    marked = rows.selectExpr("*", "spark_partition_id() AS _salt", "false AS is_duplicate")
+    for _ in range(2):
+        is_later = F.expr(f"is_duplicate OR {_position(salted_keys, order)} > 1")
+        marked = (
+            marked.repartition(partitions, *salted_keys)
+            .withColumn("is_duplicate", is_later)
+            .withColumn("_salt", F.expr("if(is_duplicate, _salt, -1)"))
+        )
+    return marked.drop("_salt")

@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from meterhouse.operators.frames import summarize
+from meterhouse.operators.frames import clustered_by, summarize
 from meterhouse.plans.incremental import update_periods
 from meterhouse.plans.star import PICKUP_DATE, REVENUE
 from meterhouse.plans.warehouse import Warehouse
 from meterhouse.schemas import LOADED_AT, PERIOD
-from meterhouse.sources.tables import clustered_by
 
 
 def update_daily_summary(warehouse: Warehouse) -> list[str] | None:

@@ -1,13 +1,13 @@
 """The thirteen relations of the warehouse, and what each is made from."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 from enum import Enum
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.plans import bronze, gold, silver
-from meterhouse.settings import Settings
+from meterhouse.settings import Limits, Settings
 from meterhouse.sources.dataset import SOURCE_COLUMNS, read_table
 
 
@@ -103,9 +103,9 @@ class Layers:
             case "silver_zones":
                 return silver.silver_zones(self["bronze_zones"])
             case "stage_trips":
-                return self._stage_with(silver.stage)
+                return self.stage()
             case "valid_trips" if self._given("stage_trips") is None:
-                return silver.valid_trips(self._stage_with(silver.stage_first_copies))
+                return silver.valid_trips(silver.stage_first_copies(*self._staging_inputs()))
             case "valid_trips":
                 return silver.valid_trips(self["stage_trips"])
             case "rejected_trips":
@@ -122,7 +122,7 @@ class Layers:
                 return gold.code_dimension(self[RELATIONS[name].inputs[0]])
         raise KeyError(f"{name} is neither given nor a relation of the warehouse")
 
-    def staging_catalogs(self) -> Mapping[str, DataFrame]:
+    def staging_catalogs(self) -> silver.Catalogs:
         """The catalogs that trips are conformed to."""
         return {name: self[name] for name in STAGING_CATALOGS}
 
@@ -131,6 +131,10 @@ class Layers:
         keyed = silver.with_trip_key(self["bronze_trips"])
         return silver.conform(keyed, self.staging_catalogs())
 
-    def _stage_with(self, stage: Callable[..., DataFrame]) -> DataFrame:
-        limits, within = self.settings.limits, self.settings.rank_within
-        return stage(self["bronze_trips"], self.staging_catalogs(), limits, within)
+    def stage(self, cluster_by: str | None = None) -> DataFrame:
+        """The staged rows, if need be arranged for a write that is partitioned by a column."""
+        return silver.stage(*self._staging_inputs(), cluster_by)
+
+    def _staging_inputs(self) -> tuple[DataFrame, silver.Catalogs, Limits, tuple[str, ...]]:
+        settings = self.settings
+        return self["bronze_trips"], self.staging_catalogs(), settings.limits, settings.rank_within

@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterhouse.operators.frames import summarize, union_all
+from meterhouse.operators.frames import clustered_by, summarize, union_all
 from meterhouse.plans import silver, star
 from meterhouse.plans.build import build, stored_results
 from meterhouse.plans.layers import Layers
@@ -17,7 +17,6 @@ from meterhouse.schemas import CATALOG_COLUMNS, PERIOD
 from meterhouse.session import concurrently
 from meterhouse.settings import Limits, Settings
 from meterhouse.sources import scratch
-from meterhouse.sources.tables import clustered_by
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:

@@ -182,25 +182,32 @@ def classify(conformed: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     return conformed.selectExpr("*", f"{first_broken_rule(rules)} AS rejection_reason")
 
 
-def mark_copies(bronze: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def mark_copies(
+    bronze: DataFrame, within: Sequence[str] = (), cluster_by: str | None = None
+) -> DataFrame:
     """The rows of `with_trip_key` with ``is_duplicate``, false only for each trip's first copy.
 
     Copies are ranked among all given rows, or among those that agree in the columns ``within``.
     """
     keys = [*TRIP_KEY, *within]
-    return mark_duplicates(with_trip_key(bronze), keys, COPY_ORDER, probe=NATURAL_KEY)
+    return mark_duplicates(with_trip_key(bronze), keys, COPY_ORDER, NATURAL_KEY, cluster_by)
 
 
 def stage(
-    bronze: DataFrame, catalogs: Catalogs, limits: Limits = Limits(), within: Sequence[str] = ()
+    bronze: DataFrame,
+    catalogs: Catalogs,
+    limits: Limits = Limits(),
+    within: Sequence[str] = (),
+    cluster_by: str | None = None,
 ) -> DataFrame:
     """Every bronze row, conformed and with its ``rejection_reason``.
 
     A row that breaks no other rule is a ``duplicate`` unless it is its trip's first copy by
     `mark_copies`, in which rejected rows take part too.
     """
+    marked = mark_copies(bronze, within, cluster_by)
     rules = {**row_rules(limits), "duplicate": "is_duplicate"}
-    return classify(conform(mark_copies(bronze, within), catalogs), rules).drop("is_duplicate")
+    return classify(conform(marked, catalogs), rules).drop("is_duplicate")
 
 
 def stage_first_copies(

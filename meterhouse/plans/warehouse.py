@@ -23,7 +23,7 @@ from meterhouse.schemas import CATALOG_COLUMNS, PERIOD
 from meterhouse.session import concurrently
 from meterhouse.settings import Settings
 from meterhouse.sources.landing import landing_table
-from meterhouse.sources.tables import PartitionedTable, Table, clustered_by
+from meterhouse.sources.tables import PartitionedTable, Table
 
 
 class Warehouse:
@@ -79,9 +79,11 @@ class Warehouse:
         source = RELATIONS[name].inputs[0]
 
         def transform(rows: DataFrame) -> DataFrame:
-            derived = inputs.using(**{source: rows}).derive(name)
+            changed = inputs.using(**{source: rows})
+            if name == "stage_trips":
+                return changed.stage(cluster_by=PERIOD)
             # The fact is mapped row by row, and inherits the layout of the staged table.
-            return clustered_by(derived, PERIOD) if name == "stage_trips" else derived
+            return changed.derive(name)
 
         return update_periods(self.tables[name], inputs[source], transform)
 

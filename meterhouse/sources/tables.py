@@ -18,15 +18,6 @@ from meterhouse.sources.errors import SPARK_ERRORS, is_read_failure
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def clustered_by(rows: DataFrame, partition_column: str) -> DataFrame:
-    """Rows arranged so that a partitioned write makes few files of even size.
-
-    After a shuffle on another key every task holds every partition, and would write a sliver of
-    each. A rebalance gathers the partitions and splits the large ones among many tasks.
-    """
-    return rows.hint("rebalance", partition_column)
-
-
 class Table:
     """A small table that every write replaces whole."""
 

@@ -16,7 +16,7 @@ from meterhouse.plans.star import REVENUE
 from meterhouse.schemas import LANDING_COLUMNS, SOURCE_FILE, ddl
 from meterhouse.settings import Limits
 from meterhouse.sources import filesystem
-from meterhouse.sources.tables import PartitionedTable, clustered_by
+from meterhouse.sources.tables import PartitionedTable
 from meterhouse.streaming.job import BatchLog, StreamJob
 
 STATUS_COLUMNS = {
@@ -79,8 +79,10 @@ class DeliveryFeed(StreamJob):
             return
         landed = self.spark.read.schema(ddl(LANDING_COLUMNS)).parquet(*paths.values())
         rows = bronze.bronze_trips(landed)
-        staged = silver.stage(rows, self.catalogs, self.limits, within=[SOURCE_FILE])
-        self.staged.replace_partitions(clustered_by(staged, SOURCE_FILE), paths)
+        staged = silver.stage(
+            rows, self.catalogs, self.limits, within=[SOURCE_FILE], cluster_by=SOURCE_FILE
+        )
+        self.staged.replace_partitions(staged, paths)
 
         stored = self.staged.read()
         valid = silver.valid_trips(stored.where(stored[SOURCE_FILE].isin(list(paths))))

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.audits.amounts import REVERSAL_KEY, charges_and_reversals
-from meterhouse.operators.frames import summarize, union_all
+from meterhouse.operators.frames import clustered_by, summarize, union_all
 from meterhouse.plans import bronze, silver
-from meterhouse.sources.tables import clustered_by
 from meterhouse.streaming.job import ByPickupTable, StreamJob
 
 
@@ -30,7 +29,7 @@ class ReversalMatcher(StreamJob):
         key = [*REVERSAL_KEY, part]
         touched = self.seen.partitions_of(batch)
         # A replay appends its rows again, which is harmless: only their presence counts.
-        self.seen.append(clustered_by(batch, part))
+        self.seen.append(batch)
         self.matches.create(batch.select(key).schema)
         evidence = [
             self.seen.read_partitions(touched),

@@ -7,12 +7,12 @@ displaces a sound one, and the order of arrival doesn't matter.
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.functions import wallclock
-from meterhouse.operators.frames import summarize
+from meterhouse.operators.duplicates import keep_first
+from meterhouse.operators.frames import clustered_by, summarize
 from meterhouse.operators.intervals import merge_spells, spells
 from meterhouse.plans import gold, silver
 from meterhouse.plans.star import REVENUE
 from meterhouse.schemas import LOADED_AT, PERIOD
-from meterhouse.sources.tables import clustered_by
 from meterhouse.streaming.job import ByPickupTable, StreamJob
 
 
@@ -34,12 +34,12 @@ class FactFeed(StreamJob):
 
     def insert_new(self, batch: DataFrame) -> list[str]:
         """Store the batch's new trips, and return the partitions that any of its trips lie in."""
-        arrivals = self.trips.with_partition(batch).persist()
+        arrivals = keep_first(self.trips.with_partition(batch), ["trip_id"], ["trip_id"]).persist()
         try:
             self.trips.create(arrivals.schema)
             touched = self.trips.partitions_of(arrivals)
             stored = self.trips.read_partitions(touched).select("trip_id")
-            new = arrivals.distinct().join(stored, "trip_id", "left_anti")
+            new = arrivals.join(stored, "trip_id", "left_anti")
             self.trips.append(clustered_by(new, self.trips.partition_column))
             return touched
         finally:

@@ -41,13 +41,9 @@ def test_exactly_the_first_copy_of_each_key_is_unmarked(skewed, monkeypatch, max
     assert dict(duplicates.keep_first(skewed, ["key"], ["rank DESC"]).collect()) == best
 
 
-def test_copies_of_a_hot_key_are_spread_over_tasks(spark, skewed):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        marked = duplicates.mark_duplicates(skewed, ["key"], ["rank"])
-        placed = marked.selectExpr("key", "spark_partition_id() AS task", "is_duplicate").collect()
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+def test_copies_of_a_hot_key_are_spread_over_tasks(skewed):
+    marked = duplicates.mark_duplicates(skewed, ["key"], ["rank"], cluster_by="key")
+    placed = marked.selectExpr("key", "spark_partition_id() AS task", "is_duplicate").collect()
     per_task = Counter(row.task for row in placed if row.key == 0)
     assert max(per_task.values()) < 0.8 * per_task.total()
 
