@@ -1,10 +1,11 @@
 """What the values look like per period, as a basis for cleaning rules and to spot drift."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from meterhouse.operators.frames import aliased, summarize
+from meterhouse.operators.frames import summarize, union_all
 from meterhouse.operators.sampling import stratified_sample
 from meterhouse.plans import silver
 from meterhouse.plans.layers import Layers
@@ -24,55 +25,36 @@ DRIFT_ATTRIBUTES = (
 def column_profile(layers: Layers) -> DataFrame:
     """Nulls, exact distinct values, zeros, negatives and extremes per period and business column.
 
-    One scan counts every value of every column; all statistics then come from those counts.
-    Numbers and times share a bigint slot, decimals as hundredths, so nothing is turned into text.
+    The columns of one type share a scan that counts each of their values, and all statistics come
+    from those counts. So every column is read once, and only times, which hardly repeat, make a
+    shuffle of any size.
     """
     rows = silver.standardize(layers["bronze_trips"])
-    types = {name: kind for name, kind in rows.dtypes if name in silver.BUSINESS_COLUMNS}
-    numbers = ", ".join(_as_bigint(name, kind) for name, kind in types.items())
-    texts = " ".join(
-        f"WHEN {position} THEN {name}"
-        for position, name in enumerate(types)
-        if types[name] == "string"
-    )
-    cells = rows.selectExpr("*", f"array({numbers}) AS numbers").selectExpr(
-        "*", "posexplode(numbers) AS (position, number)"
-    )
-    counts = summarize(
-        cells, [PERIOD, "position", "number", f"CASE position {texts} END AS text"], n="count(*)"
-    )
-    is_null = "number IS NULL AND text IS NULL"
-    profile = summarize(
-        counts,
-        [PERIOD, f"array{tuple(types)}[position] AS column_name"],
-        n_rows="sum(n)",
-        nulls=f"sum(if({is_null}, n, 0))",
-        distinct_values=f"count_if(NOT ({is_null}))",
-        zeros="sum(if(number = 0, n, 0))",
-        negatives="sum(if(number < 0, n, 0))",
-        low="min(number)",
-        high="max(number)",
-    )
-    numeric = tuple(name for name, kind in types.items() if kind not in ("string", "timestamp_ntz"))
-    unit = f"if(column_name IN {silver.DECIMALS}, 0.01, 1.00)"
-    for_numbers = {
-        "zeros": "zeros",
-        "negatives": "negatives",
-        "min_value": f"cast(low * {unit} AS decimal(22,2))",
-        "max_value": f"cast(high * {unit} AS decimal(22,2))",
-    }
-    masked = {name: f"if(column_name IN {numeric}, {x}, NULL)" for name, x in for_numbers.items()}
-    return profile.selectExpr(
-        PERIOD, "column_name", "n_rows", "nulls", "distinct_values", *aliased(masked)
+    by_type = defaultdict(list)
+    for name, sql_type in rows.dtypes:
+        if name in silver.BUSINESS_COLUMNS:
+            by_type["bigint" if sql_type == "int" else sql_type].append(name)
+    return union_all(
+        _profile(rows, columns, is_numeric=sql_type not in ("string", "timestamp_ntz"))
+        for sql_type, columns in by_type.items()
     )
 
 
-def _as_bigint(column: str, sql_type: str) -> str:
-    if sql_type == "string":
-        return "NULL"
-    if sql_type == "timestamp_ntz":
-        return f"({column} - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL 1 MICROSECOND"
-    return f"cast({column} * 100 AS bigint)" if sql_type.startswith("decimal") else column
+def _profile(rows: DataFrame, columns: list[str], is_numeric: bool) -> DataFrame:
+    cells = rows.unpivot(PERIOD, columns, "column_name", "value")
+    number = "value" if is_numeric else "int(NULL)"
+    otherwise = "0" if is_numeric else "NULL"
+    return summarize(
+        summarize(cells, [PERIOD, "column_name", "value"], n="count(*)"),
+        [PERIOD, "column_name"],
+        n_rows="sum(n)",
+        nulls="sum(if(value IS NULL, n, 0))",
+        distinct_values="count(value)",
+        zeros=f"sum(if({number} = 0, n, {otherwise}))",
+        negatives=f"sum(if({number} < 0, n, {otherwise}))",
+        min_value=f"cast(min({number}) AS decimal(22,2))",
+        max_value=f"cast(max({number}) AS decimal(22,2))",
+    )
 
 
 def approx_measure_percentiles(

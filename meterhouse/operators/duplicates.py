@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.operators.frames import clustered_by
+from meterhouse.operators.frames import clustered_by, summarize
 
-# A key is hot if a sample of one row in a thousand holds it five times: about 5,000 copies.
+# A key is hot if it would add a quarter to an average shuffle partition, and a sample of one row
+# in a thousand holds it at least five times.
 SAMPLE_FRACTION = 0.001
-HOT_KEY_SAMPLES = 5
+HOT_PARTITION_SHARE = 0.25
+MIN_HOT_SAMPLES = 5
 MAX_LISTED_HOT_KEYS = 1000
 
 
@@ -35,9 +37,9 @@ def mark_duplicates(
 ) -> DataFrame:
     """Keep every row and add ``is_duplicate``, false for exactly one row per key: its first.
 
-    Ordinary keys take one shuffle. Hot keys, found by a sampling job that runs at once, take two
-    salted ones, so no task has to hold all copies of a key. The sample only picks the way; the
-    marks are exact on both.
+    Ordinary keys take one shuffle. Hot keys, found by a sampling job that runs at once, take a way
+    of their own on which no task has to hold all copies of a key. The sample only picks the way;
+    every row is kept and the marks are exact on both.
 
     Args:
         rows: Input.
@@ -54,15 +56,22 @@ def mark_duplicates(
         ordinary = clustered_by(ordinary, cluster_by)
     if is_hot is None:
         return ordinary
-    return ordinary.unionByName(_mark_salted(rows.where(is_hot), keys, order))
+    return ordinary.unionByName(_mark_hot(rows.where(is_hot), keys, order))
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the rows of hot keys, or None if there are none."""
+    """A condition for the rows of hot keys: None if there are none, true if there are too many."""
     key_hash = f"xxhash64({', '.join(keys)})"
     sampled = rows.sample(SAMPLE_FRACTION, seed=0).selectExpr(f"{key_hash} AS key_hash")
-    frequent = sampled.groupBy("key_hash").count().where(f"count >= {HOT_KEY_SAMPLES}")
-    hot = [row.key_hash for row in frequent.take(MAX_LISTED_HOT_KEYS + 1)]
+    counts = sampled.rollup("key_hash").count().orderBy(F.desc("count"))
+    largest = dict(counts.take(MAX_LISTED_HOT_KEYS + 2))
+    per_partition = largest.pop(None, 0) / _shuffle_partitions(rows)
+    threshold = max(HOT_PARTITION_SHARE * per_partition, MIN_HOT_SAMPLES)
+    hot = [key for key, count in largest.items() if count >= threshold]
     if len(hot) > MAX_LISTED_HOT_KEYS:
         return F.lit(True)
     return F.expr(key_hash).isin(hot) if hot else None
@@ -72,20 +81,23 @@ def _mark_directly(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return rows.selectExpr("*", f"{_position(keys, order)} > 1 AS is_duplicate")
 
 
-def _mark_salted(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Rank a key's copies within each input split; only the winners then meet in one task.
+def _mark_hot(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Count identical rows before the shuffle, rank the counts, and spread them out again.
 
-    The number of partitions is fixed, because copies compress so well that adaptive execution,
-    which goes by bytes, would put them all back together.
+    A key may also have very many rows that differ, so these are ranked within salted heats, and
+    only the winners of the heats meet in one task.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted_keys = [*keys, "_salt"]
-    marked = rows.selectExpr("*", "spark_partition_id() AS _salt", "false AS is_duplicate")
-    for _ in range(2):
-        is_later = F.expr(f"is_duplicate OR {_position(salted_keys, order)} > 1")
-        marked = (
-            marked.repartition(partitions, *salted_keys)
-            .withColumn("is_duplicate", is_later)
-            .withColumn("_salt", F.expr("if(is_duplicate, _salt, -1)"))
-        )
-    return marked.drop("_salt")
+    partitions = _shuffle_partitions(rows)
+    salt = f"pmod(xxhash64({', '.join(rows.columns)}), {partitions}) AS _salt"
+    counted = summarize(rows, rows.columns, _copies="count(*)").selectExpr("*", salt)
+    heats = _mark_directly(counted, [*keys, "_salt"], order)
+    final = _position([*keys, "if(is_duplicate, _salt, -1)"], order)
+    ranked = heats.selectExpr("*", f"is_duplicate OR {final} > 1 AS _lost")
+
+    # n copies come back as about sqrt(n) chunks of as many rows, so no array and no task is large.
+    size = "ceil(sqrt(_copies))"
+    chunks = ranked.selectExpr("*", f"explode(sequence(1, _copies, {size})) AS _from")
+    copies = chunks.repartition(partitions, "_salt", "_from").selectExpr(
+        "*", f"explode(sequence(_from, least(_from + {size} - 1, _copies))) AS _copy"
+    )
+    return copies.selectExpr(*rows.columns, "_lost OR _copy > 1 AS is_duplicate")

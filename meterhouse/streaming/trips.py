@@ -34,12 +34,13 @@ class FactFeed(StreamJob):
 
     def insert_new(self, batch: DataFrame) -> list[str]:
         """Store the batch's new trips, and return the partitions that any of its trips lie in."""
-        arrivals = keep_first(self.trips.with_partition(batch), ["trip_id"], ["trip_id"]).persist()
+        arrivals = self.trips.with_partition(batch).persist()
         try:
             self.trips.create(arrivals.schema)
             touched = self.trips.partitions_of(arrivals)
             stored = self.trips.read_partitions(touched).select("trip_id")
-            new = arrivals.join(stored, "trip_id", "left_anti")
+            distinct = keep_first(arrivals, ["trip_id"], order=["trip_id"])
+            new = distinct.join(stored, "trip_id", "left_anti")
             self.trips.append(clustered_by(new, self.trips.partition_column))
             return touched
         finally:

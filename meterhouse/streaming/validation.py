@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from meterhouse.functions import wallclock
 from meterhouse.operators.frames import summarize
@@ -13,6 +14,8 @@ from meterhouse.settings import Limits
 from meterhouse.sources.tables import Table
 from meterhouse.streaming.job import BatchLog, StreamJob
 
+STATE_PARTITIONS = 4
+
 
 def validate(landed: DataFrame, catalogs: silver.Catalogs, limits: Limits = Limits()) -> DataFrame:
     """Conform landed rows, batch or stream, and name the first rule that each breaks on its own.
@@ -84,6 +87,16 @@ class RejectAlerts(StreamJob):
         is_high = f"100 * invalid_rows > {max_invalid_percent} * n_rows"
         self._alert = f"n_rows >= {min_rows} AND {is_high}"
 
+    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+        # A query opens a state store per shuffle partition, and reads that setting as it starts.
+        conf, setting = stream.sparkSession.conf, "spark.sql.shuffle.partitions"
+        usual = conf.get(setting)
+        conf.set(setting, STATE_PARTITIONS)
+        try:
+            return super().start(stream, interval)
+        finally:
+            conf.set(setting, usual)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return summarize(
             stream.where("pickup_datetime IS NOT NULL"),

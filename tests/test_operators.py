@@ -23,9 +23,9 @@ def frame(spark, schema: str, rows: list[tuple]):
 
 @pytest.fixture
 def skewed(spark):
-    """60,000 rows in four splits; key 0 holds a third of them, and null is a key too."""
+    """60,000 rows in one split; key 0 holds a third of them, and null is a key too."""
     key = "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 1000 = 1 THEN NULL ELSE id DIV 4 + 1 END"
-    return spark.range(60_000, numPartitions=4).selectExpr(f"{key} AS key", "id * 7 % 101 AS rank")
+    return spark.range(60_000, numPartitions=1).selectExpr(f"{key} AS key", "id * 7 % 101 AS rank")
 
 
 @pytest.mark.parametrize("max_listed", [0, 1000])
@@ -45,7 +45,7 @@ def test_copies_of_a_hot_key_are_spread_over_tasks(skewed):
     marked = duplicates.mark_duplicates(skewed, ["key"], ["rank"], cluster_by="key")
     placed = marked.selectExpr("key", "spark_partition_id() AS task", "is_duplicate").collect()
     per_task = Counter(row.task for row in placed if row.key == 0)
-    assert max(per_task.values()) < 0.8 * per_task.total()
+    assert max(per_task.values()) < 0.4 * per_task.total()
 
 
 def test_lookup_ignores_repeated_keys_and_equal_column_names(spark):
