@@ -126,7 +126,7 @@ def store_results(warehouse: Warehouse, table: str, run_id: str, rows: DataFrame
 
 def stored_results(warehouse: Warehouse, table: str, run_id: str) -> DataFrame:
     """A run's rows of ``check_results`` or ``build_results``."""
-    return warehouse.tables[table].read().where(F.col("run_id") == run_id).drop("run_id")
+    return warehouse.tables[table].read([run_id]).drop("run_id")
 
 
 def count_rows(layers: Layers, names: Sequence[str]) -> dict[str, int]:

@@ -56,7 +56,7 @@ def run_elt(
 
 def closing_report(warehouse: Warehouse) -> DataFrame:
     """Trips and revenue per month and pickup borough from the stored star; no rows without one."""
-    if all(warehouse.tables[name].exists() for name in ("fct_trips", "dim_date", "dim_location")):
+    if all(map(warehouse.has, ("fct_trips", "dim_date", "dim_location"))):
         return revenue_by_borough_month(warehouse.layers())
     columns = {
         "year_month": "string",

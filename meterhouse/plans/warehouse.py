@@ -12,7 +12,7 @@
     <root>/audit/*                results of every build, partitioned by run_id
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -102,8 +102,14 @@ class Warehouse:
         for name in ("stage_trips", "fct_trips", "daily_summary"):
             self.tables[name].request_rebuild()
 
-    def publish_views(self, names: Iterable[str] = RELATIONS) -> None:
-        """Make relations available to ``spark.sql`` under their names, for this session."""
+    def has(self, name: str) -> bool:
+        """Whether a table is stored, or for a view, whether what it shows is."""
+        if name in self.tables:
+            return self.tables[name].exists()
+        return all(map(self.has, RELATIONS[name].inputs))
+
+    def publish_views(self) -> None:
+        """Make all that the warehouse has available to this session's ``spark.sql`` by name."""
         layers = self.layers()
-        for name in names:
+        for name in filter(self.has, {*self.tables, *RELATIONS}):
             layers[name].createOrReplaceTempView(name)

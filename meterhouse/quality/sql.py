@@ -17,7 +17,7 @@ _FAULTS = {
 }
 
 
-def _checks(
+def _results_of(
     relation: str,
     table: str,
     filled: str = "",
@@ -54,14 +54,14 @@ _CODES = {
 }
 
 _BRONZE = " UNION ALL ".join(
-    _checks("raw_trips", "raw_trips", "_source_file _loaded_at")
-    + _checks("bronze_trips", "bronze", "_source_file _source_period _loaded_at")
-    + _checks("bronze_zones", "zone_lookup", key="location_id")
-    + _checks("zone_lookup", "zone_lookup", key="location_id")
-    + _checks("meter_vendors", "meter_vendors", key="vendor_id")
-    + _checks("rate_codes", "rate_codes", key="rate_code_id")
-    + _checks("payment_types", "payment_types", key="payment_type_id")
-    + _checks("holidays", "holidays", key="holiday_date")
+    _results_of("raw_trips", "raw_trips", "_source_file _loaded_at")
+    + _results_of("bronze_trips", "bronze", "_source_file _source_period _loaded_at")
+    + _results_of("bronze_zones", "zone_lookup", key="location_id")
+    + _results_of("zone_lookup", "zone_lookup", key="location_id")
+    + _results_of("meter_vendors", "meter_vendors", key="vendor_id")
+    + _results_of("rate_codes", "rate_codes", key="rate_code_id")
+    + _results_of("payment_types", "payment_types", key="payment_type_id")
+    + _results_of("holidays", "holidays", key="holiday_date")
 )
 
 
@@ -69,16 +69,16 @@ def _silver(valid: str) -> str:
     strays = f"SELECT DISTINCT rejection_reason AS r FROM staged WHERE r NOT IN {_REASONS}"
     rejected = "(FROM staged WHERE rejection_reason IS NOT NULL)"
     return " UNION ALL ".join(
-        _checks("stage_trips", "staged", "trip_id _source_period")
+        _results_of("stage_trips", "staged", "trip_id _source_period")
         + [_result("stage_trips", "accepted_values", "rejection_reason", strays)]
-        + _checks("rejected_trips", rejected, "rejection_reason")
-        + _checks(
+        + _results_of("rejected_trips", rejected, "rejection_reason")
+        + _results_of(
             "silver_zones",
             "(SELECT *, location_key AS location_id FROM zones)",
             "borough zone",
             "location_id",
         )
-        + _checks(
+        + _results_of(
             "valid_trips",
             valid,
             """pickup_datetime dropoff_datetime trip_duration_minutes total_amount is_fare_reliable
@@ -98,13 +98,13 @@ def _gold(fact: str) -> str:
     measures = "trip_distance trip_duration_minutes total_amount is_fare_reliable _source_period"
     conditions = "positive_duration positive_total date_order"
     return " UNION ALL ".join(
-        _checks("fct_trips", fact, measures, "trip_id", parents, conditions)
-        + _checks("dim_date", "calendar", key="date_key")
-        + _checks("dim_time", "clock", key="time_key")
-        + _checks("dim_location", "zones", "borough zone", "location_key")
-        + _checks("dim_vendor", "meter_vendors t(vendor_key)", key="vendor_key")
-        + _checks("dim_rate_code", "rate_codes t(rate_code_key)", key="rate_code_key")
-        + _checks("dim_payment_type", "payment_types t(payment_type_key)", key="payment_type_key")
+        _results_of("fct_trips", fact, measures, "trip_id", parents, conditions)
+        + _results_of("dim_date", "calendar", key="date_key")
+        + _results_of("dim_time", "clock", key="time_key")
+        + _results_of("dim_location", "zones", "borough zone", "location_key")
+        + _results_of("dim_vendor", "meter_vendors t(vendor_key)", key="vendor_key")
+        + _results_of("dim_rate_code", "rate_codes t(rate_code_key)", key="rate_code_key")
+        + _results_of("dim_payment_type", "payment_types t(payment_type_key)", key="payment_type_key")
     )
 
 

@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterhouse.schemas import LANDING_COLUMNS, SOURCE_FILE, ddl
@@ -77,11 +76,10 @@ def read_landed(landing: PartitionedTable) -> DataFrame:
     return landing.read()
 
 
-def rows_loaded(landed: DataFrame, periods: Sequence[str]) -> dict[str, int]:
+def rows_loaded(landing: PartitionedTable, periods: Sequence[str]) -> dict[str, int]:
     """How many rows each period's file has in the landing table. Reads only their footers."""
-    files = [source_file(period) for period in periods]
-    per_file = landed.where(F.col(SOURCE_FILE).isin(files)).groupBy(SOURCE_FILE).count()
-    counts = dict(per_file.collect())
+    landed = landing.read([source_file(period) for period in periods])
+    counts = dict(landed.groupBy(SOURCE_FILE).count().collect())
     return {period: counts.get(source_file(period), 0) for period in periods}
 
 
@@ -124,7 +122,7 @@ def backfill(
 
     if present := sorted(set(periods) - set(loads)):
         failures = _land(landing, source_dir, present, loaded_at)
-        for period, count in rows_loaded(landing.read(), present).items():
+        for period, count in rows_loaded(landing, present).items():
             if period in failures:
                 loads[period] = MonthLoad(period, "failed", reason=failures[period])
             else:

@@ -1,10 +1,13 @@
 """Stored tables: plain Parquet folders, written by Spark's own writers.
 
-Each table has one writer at a time. Any engine can read the folders.
+Each table has one writer at a time, and refuses a folder that holds something else. Any engine can
+read the folders.
 """
 
 import json
-from collections.abc import Iterable
+import re
+import secrets
+from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import unquote
 
@@ -16,6 +19,7 @@ from meterhouse.sources import filesystem
 from meterhouse.sources.errors import SPARK_ERRORS, is_read_failure
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+SPARK_OUTPUT = r"part-.*\.parquet|_SUCCESS|_temporary"
 
 
 class Table:
@@ -35,6 +39,9 @@ class Table:
 
     def replace_all(self, rows: DataFrame) -> DataFrame:
         """Store the rows in place of the old ones, and return them as read back."""
+        names = filesystem.list_names(self.spark, self.path)
+        if not all(re.fullmatch(SPARK_OUTPUT, name) for name in names):
+            raise FileExistsError(f"{self.path} holds something other than this table")
         rows.write.mode("overwrite").parquet(self.path)
         return self.spark.read.schema(rows.schema).parquet(self.path)
 
@@ -86,13 +93,20 @@ class PartitionedTable:
         if not self.exists():
             self._note(TableState(schema.jsonValue()))
 
-    def read(self) -> DataFrame:
-        """The stored rows. Columns that a partition was written without are null."""
+    def read(self, partitions: Collection[str | None] | None = None) -> DataFrame:
+        """The stored rows. Columns that a partition was written without are null.
+
+        Naming ``partitions`` reads only those, without even listing the files of the others.
+        """
         state = self.state()
         if state is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
         schema = StructType.fromJson(state.schema)
-        stored = self.spark.read.schema(schema).parquet(self.path)
+        reader = self.spark.read.schema(schema)
+        if partitions is None:
+            stored = reader.parquet(self.path)
+        else:
+            stored = reader.option("basePath", self.path).parquet(*self._folders(partitions))
         return stored.selectExpr(*map(quoted_name, schema.names))
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[str | None]) -> None:
@@ -117,14 +131,16 @@ class PartitionedTable:
         """Make ``rows`` the whole table, with their schema, and return them as read back."""
         schema = rows.schema.jsonValue()
         self._note(replace(self.state() or TableState(schema), needs_rebuild=True))
-        self._overwrite(rows, set(self._folders()))
+        self._overwrite(rows, None)
         self._note(TableState(schema))
         return self.read()
 
     def append(self, rows: DataFrame) -> None:
         """Add rows that have the table's columns."""
         self.create(rows.schema)
-        rows.write.mode("append").partitionBy(self.partition_column).parquet(self.path)
+        # By default all appends stage in one folder, and would commit what a killed one left there.
+        writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.mode("append").partitionBy(self.partition_column).parquet(self.path)
 
     def add_columns(self, schema: StructType) -> None:
         """Add those of the columns that the table lacks. Stored rows read them as null."""
@@ -138,12 +154,15 @@ class PartitionedTable:
             self._note(replace(state, needs_rebuild=True))
 
     def write_files(self, rows: DataFrame) -> None:
-        """The Spark job that replaces the partitions occurring in ``rows``."""
+        """Replace the partitions occurring in ``rows``, leaving no note if that is cut off.
+
+        This is enough for a stream, which repeats an unfinished batch by itself.
+        """
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(self.partition_column).parquet(self.path)
 
-    def _overwrite(self, rows: DataFrame, targets: set[str | None]) -> None:
-        folders = [folder for value, folder in self._folders().items() if value in targets]
+    def _overwrite(self, rows: DataFrame, targets: Collection[str | None] | None) -> None:
+        folders = self._folders(targets)
         old_files = {folder: filesystem.first_name(self.spark, folder) for folder in folders}
         self.write_files(rows)
         # File names are unique to a job, so an old file that is still there means no new rows.
@@ -152,13 +171,14 @@ class PartitionedTable:
             if old_file and filesystem.exists(self.spark, f"{folder}/{old_file}"):
                 no_rows.write.mode("overwrite").parquet(folder)
 
-    def _folders(self) -> dict[str | None, str]:
-        """The folder of each stored partition value."""
-        folders = {}
+    def _folders(self, partitions: Collection[str | None] | None) -> list[str]:
+        """The existing folders of the given partitions, or of all."""
+        folders = []
         for name in filesystem.list_names(self.spark, self.path):
-            column, _, value = name.partition("=")
-            if column == self.partition_column:
-                folders[None if value == NULL_PARTITION else unquote(value)] = f"{self.path}/{name}"
+            column, _, escaped = name.partition("=")
+            value = None if escaped == NULL_PARTITION else unquote(escaped)
+            if column == self.partition_column and (partitions is None or value in partitions):
+                folders.append(f"{self.path}/{name}")
         return folders
 
     def _widened_state(self, incoming: StructType) -> TableState:
@@ -175,6 +195,8 @@ class PartitionedTable:
         if filesystem.exists(self.spark, f"{self.path}/_spark_metadata"):
             raise RuntimeError(f"{self.path} is fed by a stream, whose log would hide this write")
         names = filesystem.list_names(self.spark, f"{self.path}/_state")
+        if not names and set(filesystem.list_names(self.spark, self.path)) - {"_state"}:
+            raise FileExistsError(f"{self.path} holds something other than this table")
         number = int(names[-1].removesuffix(".json")) + 1 if names else 0
         content = json.dumps(asdict(state))
         filesystem.publish_text(self.spark, f"{self.path}/_state/{number:010d}.json", content)

@@ -83,9 +83,7 @@ class DeliveryFeed(StreamJob):
             rows, self.catalogs, self.limits, within=[SOURCE_FILE], cluster_by=SOURCE_FILE
         )
         self.staged.replace_partitions(staged, paths)
-
-        stored = self.staged.read()
-        valid = silver.valid_trips(stored.where(stored[SOURCE_FILE].isin(list(paths))))
+        valid = silver.valid_trips(self.staged.read(paths))
         self.fact.replace_partitions(gold.fct_trips(valid, silver.LINEAGE), paths)
 
     def status(self) -> DataFrame:

@@ -52,7 +52,9 @@ class BatchLog(PartitionedTable):
 
     def put(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows as those of the batch."""
-        self.replace_partitions(rows.withColumn("batch_id", F.lit(str(batch_id))), [str(batch_id)])
+        labelled = rows.withColumn("batch_id", F.lit(str(batch_id)))
+        self.create(labelled.schema)
+        self.write_files(labelled)
 
 
 class ByPickupTable(PartitionedTable):
@@ -73,8 +75,3 @@ class ByPickupTable(PartitionedTable):
     def partitions_of(self, rows: DataFrame) -> list[str | None]:
         """The partitions that rows from `with_partition` fall into."""
         return [row.pickup_part for row in rows.select("pickup_part").distinct().collect()]
-
-    def read_partitions(self, partitions: list[str | None]) -> DataFrame:
-        """The stored rows of just those partitions."""
-        wanted = F.expr("coalesce(pickup_part, '')").isin([value or "" for value in partitions])
-        return self.read().where(wanted)

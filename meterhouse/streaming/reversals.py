@@ -32,8 +32,8 @@ class ReversalMatcher(StreamJob):
         self.seen.append(batch)
         self.matches.create(batch.select(key).schema)
         evidence = [
-            self.seen.read_partitions(touched),
-            self.matches.read_partitions(touched).selectExpr("*", "boolean(NULL) AS is_reversal"),
+            self.seen.read(touched),
+            self.matches.read(touched).selectExpr("*", "boolean(NULL) AS is_reversal"),
         ]
         groups = summarize(
             union_all(evidence),

@@ -38,7 +38,7 @@ class FactFeed(StreamJob):
         try:
             self.trips.create(arrivals.schema)
             touched = self.trips.partitions_of(arrivals)
-            stored = self.trips.read_partitions(touched).select("trip_id")
+            stored = self.trips.read(touched).select("trip_id")
             distinct = keep_first(arrivals, ["trip_id"], order=["trip_id"])
             new = distinct.join(stored, "trip_id", "left_anti")
             self.trips.append(clustered_by(new, self.trips.partition_column))
@@ -70,8 +70,9 @@ class TripSummaryFeed(FactFeed):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         touched = self.insert_new(batch)
-        rows = self.summarize(self.trips.read_partitions(touched))
-        self.summary.replace_partitions(clustered_by(rows, self.summary.partition_column), touched)
+        rows = self.summarize(self.trips.read(touched))
+        self.summary.create(rows.schema)
+        self.summary.write_files(clustered_by(rows, self.summary.partition_column))
 
     def summarize(self, trips: DataFrame) -> DataFrame:
         """The summary rows of whole partitions of trips, with the partition column."""

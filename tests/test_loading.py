@@ -101,8 +101,8 @@ def test_months_that_cannot_be_loaded_keep_their_rows_and_stop_no_other(warehous
         ("2025-05", "missing", 0),
         ("2025-13", "refused", 0),
     ]
-    landed = landing.read_landed(warehouse.landing)
-    assert list(landing.rows_loaded(landed, periods).values()) == [1, 1, 1, 3]
+    assert landing.read_landed(warehouse.landing).count() == 6
+    assert list(landing.rows_loaded(warehouse.landing, periods).values()) == [1, 1, 1, 3]
 
 
 @pytest.mark.parametrize("period", ["2025-13", "2025-1", "1999-01", "2025-01\n", "../2025-01"])

@@ -9,7 +9,7 @@ from meterhouse.operators.frames import literal_rows
 from meterhouse.plans.incremental import changed_periods, update_periods
 from meterhouse.sources import scratch
 from meterhouse.sources.errors import SPARK_ERRORS
-from meterhouse.sources.tables import PartitionedTable
+from meterhouse.sources.tables import PartitionedTable, Table
 from tests.city import data_files, values
 
 COLUMNS = {"_source_period": "string", "_loaded_at": "int", "value": "int"}
@@ -37,6 +37,30 @@ def test_named_partitions_are_replaced_or_emptied(table, rows):
     assert values(table.replace_all(rows((odd, 3, 6)))) == [(odd, 3, 6)]
 
 
+def test_single_partitions_can_be_read(table, rows):
+    table.replace_all(rows(("a/b", 1, 1), ("c", 1, 2), (None, 1, 3)))
+    assert values(table.read(["a/b", None, "absent"])) == [("a/b", 1, 1), (None, 1, 3)]
+    assert values(table.read([])) == []
+
+
+def test_a_folder_with_other_content_is_refused(spark, table, rows):
+    notes = Path(table.path) / "notes.txt"
+    notes.parent.mkdir()
+    notes.write_text("not a table")
+    for occupied in (table, Table(spark, table.path)):
+        with pytest.raises(FileExistsError):
+            occupied.replace_all(rows(("a", 1, 1)))
+    assert list(notes.parent.iterdir()) == [notes]
+
+
+def test_an_append_does_not_commit_the_leftovers_of_a_killed_one(table, rows):
+    table.append(rows(("a", 1, 1)))
+    finished_task = f"{table.path}/_temporary/0/task_202501010000_0001_m_000000"
+    rows(("a", 1, 2)).write.partitionBy("_source_period").parquet(finished_task)
+    table.append(rows(("a", 1, 2)))
+    assert values(table.read(), "value") == [1, 2]
+
+
 def test_a_failed_job_keeps_the_old_rows(table, rows):
     table.replace_all(rows(("a", 1, 1)))
     failing = rows(("a", 2, 2), ("a", 2, 0)).where("if(value = 0, raise_error('no'), true)")
