@@ -35,14 +35,10 @@ def _propagate(
         links: Must link every node to itself, which is how a step sees the ``previous`` value.
         combine: Aggregate over the ``value`` of the source and the ``weight`` of the link.
         is_moving: Condition on ``value`` and ``previous`` for a node that hasn't settled.
-        per: Independent runs. Each stays in one partition, so its steps need no shuffle as long
-            as the links are small enough to broadcast.
+        per: Columns that tell independent runs apart.
     """
     links = broadcast_if_small(materialize(links.withColumnRenamed("source", "node")))
-    partitions = links.sparkSession.sparkContext.defaultParallelism
     while True:
-        if per:
-            values = values.repartition(partitions, *per)
         for _ in range(STEPS_PER_JOB):
             values = summarize(
                 values.join(links, "node"),

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from enum import Enum
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,7 +65,7 @@ class Layers:
     ):
         self.spark = spark
         self.settings = settings
-        self._given = given
+        self._given = cache(given)
         self._frames: dict[str, DataFrame] = {}
 
     @classmethod

@@ -104,7 +104,9 @@ def _gold(fact: str) -> str:
         + _results_of("dim_location", "zones", "borough zone", "location_key")
         + _results_of("dim_vendor", "meter_vendors t(vendor_key)", key="vendor_key")
         + _results_of("dim_rate_code", "rate_codes t(rate_code_key)", key="rate_code_key")
-        + _results_of("dim_payment_type", "payment_types t(payment_type_key)", key="payment_type_key")
+        + _results_of(
+            "dim_payment_type", "payment_types t(payment_type_key)", key="payment_type_key"
+        )
     )
 
 

@@ -142,19 +142,18 @@ def _land(
     Damage behind a sound footer shows only while a file is copied, and fails that job. Each half
     of the periods is then tried on its own, until the damaged files are alone.
     """
-    scan = monthly_files.scan_aligned(landing.spark, source_dir, loaded_at, map(file_name, periods))
-    failures = {p: scan.given_up[file_name(p)] for p in periods if file_name(p) in scan.given_up}
-    readable = [period for period in periods if period not in failures]
-    if not readable:
-        return failures
     try:
-        landing.replace_partitions(scan.rows, map(source_file, readable))
+        names = {file_name(period): period for period in periods}
+        scan = monthly_files.scan_aligned(landing.spark, source_dir, loaded_at, names)
+        failures = {names[name]: reason for name, reason in scan.given_up.items()}
+        if readable := [source_file(period) for period in periods if period not in failures]:
+            landing.replace_partitions(scan.rows, readable)
+        return failures
     except SPARK_ERRORS as error:
         if not is_read_failure(error):
             raise
-        if len(readable) == 1:
-            return {**failures, readable[0]: describe_error(error)}
-        middle = len(readable) // 2
-        for half in (readable[:middle], readable[middle:]):
-            failures |= _land(landing, source_dir, half, loaded_at)
-    return failures
+        if len(periods) == 1:
+            return {periods[0]: describe_error(error)}
+    middle = len(periods) // 2
+    failures = _land(landing, source_dir, periods[:middle], loaded_at)
+    return failures | _land(landing, source_dir, periods[middle:], loaded_at)

@@ -1,11 +1,15 @@
-"""Every query that SQL can state, against DuckDB on the test tables."""
+"""Every query that SQL can state, against DuckDB on the test tables and on very odd rows."""
 
+import random
+from datetime import datetime, timedelta
 from importlib import import_module
 
+import pyarrow.parquet as pq
 import pytest
 
 from meterhouse.plans.queries import build_warehouse
 from meterhouse.plans.sql import WITH_LAYERS
+from tests import city
 from tests.comparison import assert_matches_sql, data_folder, names_with_sql, run_sql
 
 
@@ -25,6 +29,49 @@ def test_query_matches_sql(spark, query, sql):
     assert_matches_sql(query(spark, folder), sql, folder)
 
 
+@pytest.fixture(scope="module")
+def odd_folder(tmp_path_factory, catalogs) -> str:
+    """Random trips full of nulls, faults and copies, in files with and without a period."""
+    pick = random.Random(7).choice
+    files = [f"yellow/yellow_tripdata_{name}.parquet" for name in ("2025-01 (1)", "2025-13", "x")]
+    faults = {
+        "vendorid": 2**63 - 1,
+        "tpep_pickup_datetime": datetime(1500, 2, 3, 4, 5, 6, 7),
+        "passenger_count": -0.5,
+        "trip_distance": 500.005,
+        "ratecodeid": 1.5,
+        "store_and_fwd_flag": " y",
+        "pulocationid": -1,
+        "payment_type": 0,
+        "fare_amount": -4.0,
+        "tip_amount": 99_999_999.99,
+        "total_amount": -18.0,
+        "request_source": "é" * 3000,
+    }
+    rows = []
+    for _ in range(400):
+        pickup = datetime(2024, 12, 31, 23) + timedelta(days=pick([0, 1, 31, 67, 366, 396, 1095]))
+        row = city.trip(pickup, pick([0, 0.5, 3600, 86_400, 86_401]), dolocationid=pick(range(6)))
+        row |= {name: pick([odd, None, *[row[name]] * 12]) for name, odd in faults.items()}
+        for _ in range(pick([1, 1, 3])):
+            source_file = pick([*files, *[row["_source_file"]] * 6])
+            loaded_at = pick([city.FIRST_LOAD, city.LATER_LOAD])
+            rows.append(row | {"_source_file": source_file, "_loaded_at": loaded_at})
+
+    folder = tmp_path_factory.mktemp("odd")
+    pq.write_table(city.arrow_table(rows), folder / "raw_trips.parquet")
+    for name, catalog in catalogs.items():
+        pq.write_table(catalog.toArrow(), folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"), [case for case in _cases() if "trip_files" not in case.values[1]]
+)
+def test_query_matches_sql_on_odd_rows(spark, odd_folder, query, sql):
+    assert_matches_sql(query(spark, odd_folder), sql, odd_folder)
+
+
 def test_built_warehouse_has_the_rows_that_sql_counts(spark):
     folder = data_folder("sf0.001")
     counts = f"{WITH_LAYERS} SELECT count(*) AS n, count(rejection_reason) AS rejected FROM staged"

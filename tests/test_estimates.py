@@ -1,16 +1,20 @@
-"""Approximate and graph queries on the test tables, against exact answers."""
+"""Approximate and graph queries against exact answers, on the test tables and on odd rows."""
 
 import heapq
 from collections import Counter, defaultdict
+from decimal import Decimal
 
 import numpy as np
 import pytest
 
+from meterhouse.audits import profiles
 from meterhouse.audits import queries as audits
 from meterhouse.audits.profiles import MEASURES
 from meterhouse.plans.sql import CONFORM_TRIPS, DIM_LOCATION, FCT_TRIPS, STAGE_TRIPS
+from meterhouse.reports import network, routes
 from meterhouse.reports import queries as reports
 from meterhouse.reports.sql import EXACT_DISTINCT_ROUTES
+from tests.city import trip, values
 from tests.comparison import data_folder, run_sql
 
 
@@ -52,7 +56,7 @@ def test_the_audit_sample_holds_real_rows_of_every_stratum(spark):
     sizes = Counter(row[:2] for row in staged.elements())
     sample = audits.stratified_audit_sample(spark, folder).collect()
     assert Counter((*row[:2], *row[-4:]) for row in sample) <= staged
-    assert sorted(row[:5] for row in sample) == sorted(
+    assert Counter(row[:5] for row in sample) == Counter(
         (*stratum, draw + 1, size, size / min(size, 25))
         for stratum, size in sizes.items()
         for draw in range(min(size, 25))
@@ -101,3 +105,38 @@ def test_fastest_paths_equal_dijkstra(spark):
                     heapq.heappush(queue, (minutes + leg, hops + 1, onward))
     found = sorted(map(tuple, reports.zone_fastest_paths(spark, folder).collect()))
     assert found == sorted(path for path in expected if path[0] != path[1])
+
+
+def test_percentiles_of_a_null_period_and_of_a_measure_without_values(layers_of):
+    odd = {"_source_file": "by hand", "fare_amount": None}
+    rows = [trip(trip_distance=miles, **odd) for miles in (-1.0, 2.0, 2.0, None, 900.01)]
+    result = profiles.approx_measure_percentiles(layers_of(rows), per_milles=(10, 500, 999))
+    assert values(result.where("measure IN ('fare_amount', 'trip_distance')")) == [
+        *((None, "fare_amount", per_mille, 0, None) for per_mille in (10, 500, 999)),
+        (None, "trip_distance", 10, 4, -1),
+        (None, "trip_distance", 500, 4, 2),
+        (None, "trip_distance", 999, 4, Decimal("900.01")),
+    ]
+
+
+def test_a_route_of_several_months_counts_once_overall(layers_of):
+    rows = [trip(), trip(), trip("2025-02-12 08:30"), trip("2025-02-13"), trip(dolocationid=None)]
+    rows.append(trip(pulocationid=2, dolocationid=1))
+    assert values(routes.approx_distinct_routes(layers_of(rows))) == [
+        ("2025-01", 2, 2, 2),
+        ("2025-02", 2, 1, 2),
+        ("all", 4, 2, 3),
+    ]
+
+
+def test_a_detour_can_beat_the_direct_route_and_copies_make_no_leg(layers_of):
+    def rides(source: int, target: int, *seconds: float) -> list[dict]:
+        return [trip(seconds=time, pulocationid=source, dolocationid=target) for time in seconds]
+
+    rows = rides(1, 2, 60, 120, 180, 9000) + rides(2, 3, 0.1, 0.2, 0.3) + rides(1, 3, 540, 600, 660)
+    rows += rides(3, 4, 60, 60, 60) + rides(4, 4, 60, 120, 180)
+    assert values(network.zone_fastest_paths(layers_of(rows))) == [
+        (1, 2, 2, 1, 2),
+        (1, 3, 2, 2, 10),
+        (2, 3, 0, 1, 0),
+    ]
