@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 
 from meterhouse.operators.frames import clustered_by, summarize
-from meterhouse.plans.incremental import update_periods
+from meterhouse.plans.incremental import Periods, update_periods
 from meterhouse.plans.star import PICKUP_DATE, REVENUE
 from meterhouse.plans.warehouse import Warehouse
 from meterhouse.schemas import LOADED_AT, PERIOD
 
 
-def update_daily_summary(warehouse: Warehouse) -> list[str] | None:
-    """Summarize again the periods of the fact that changed; returns what `update_periods` does."""
+def update_daily_summary(warehouse: Warehouse) -> Periods:
+    """Summarize again the periods of the fact that changed, and return them."""
     fact = warehouse.tables["fct_trips"].read()
     return update_periods(warehouse.tables["daily_summary"], fact, _summarize_periods)
 

@@ -17,6 +17,10 @@ from meterhouse.sources.tables import PartitionedTable
 
 log = logging.getLogger(__name__)
 
+# The periods that an update replaces, or `WHOLE_TABLE`.
+Periods = list[str] | None
+WHOLE_TABLE = None
+
 _IS_NEWER = "rows_to_process > 0 AND (target_rows = 0 OR source_loaded_at > target_loaded_at)"
 
 
@@ -49,38 +53,48 @@ def outdated_periods(source: DataFrame, target: DataFrame) -> set[str]:
     return {row[PERIOD] for row in outdated.select(PERIOD).collect()}
 
 
-def incremental_slice(source: DataFrame, periods: Collection[str]) -> DataFrame:
-    """The rows of the given periods. As a literal filter, this skips all other partitions."""
-    return source.where(F.col(PERIOD).isin(sorted(periods)))
+def due_periods(target: PartitionedTable, source: DataFrame) -> Periods:
+    """What an update has to write: the outdated periods and any that were left half written.
 
+    It is the whole table if there is none yet, or if a rebuild was requested or cut off.
+    """
+    state = target.state()
+    if state is None or state.needs_rebuild:
+        return WHOLE_TABLE
+    return sorted(outdated_periods(source, target.read()).union(state.unfinished))
 
-def update_periods(
-    target: PartitionedTable, source: DataFrame, transform: Callable[[DataFrame], DataFrame]
-) -> list[str] | None:
-    """Bring a table partitioned by period up to date with its source.
 
-    The outdated periods, and any that an earlier run left half written, are transformed together
-    and replaced. If there are none, no row is written. A period that the source no longer has is
-    emptied. A column that ``transform`` has gained is added, and is null in the other periods.
+def incremental_slice(source: DataFrame, periods: Collection[str] | None) -> DataFrame:
+    """The rows of the given periods. As a literal filter, this skips all other partitions."""
+    return source if periods is WHOLE_TABLE else source.where(F.col(PERIOD).isin(sorted(periods)))
 
-    Args:
-        target: The table; built whole if it doesn't exist or a rebuild was requested.
-        source: All current input, with ``_source_period`` and ``_loaded_at``.
-        transform: Maps input to table rows, keeping those two columns.
 
-    Returns:
-        The replaced periods, or None if the table was built whole.
+def replace_periods(target: PartitionedTable, rows: DataFrame, periods: Periods) -> None:
+    """Make ``rows`` the whole content of the periods; one that gets no row is emptied.
+
+    A column that only ``rows`` have is added to the table, and is null in the other periods.
     """
-    state = target.state()
-    if state is None or state.needs_rebuild:
+    if periods is WHOLE_TABLE:
         log.info("building all of %s", target.path)
-        target.replace_all(transform(source))
-        return None
-    periods = sorted(outdated_periods(source, target.read()).union(state.unfinished))
-    log.info("periods to replace in %s: %s", target.path, ", ".join(periods) or "none")
-    rows = transform(incremental_slice(source, periods))
-    if periods:
+        target.replace_all(rows)
+    elif periods:
+        log.info("replacing %s in %s", ", ".join(periods), target.path)
         target.replace_partitions(rows, periods)
     else:
+        log.info("%s is up to date", target.path)
         target.add_columns(rows.schema)
+
+
+def update_periods(
+    target: PartitionedTable, source: DataFrame, transform: Callable[[DataFrame], DataFrame]
+) -> Periods:
+    """Transform the source's due periods together, replace them in the table, and return them.
+
+    Args:
+        target: A table partitioned by period.
+        source: All current input, with ``_source_period`` and ``_loaded_at``.
+        transform: Maps input to table rows, keeping those two columns.
+    """
+    periods = due_periods(target, source)
+    replace_periods(target, transform(incremental_slice(source, periods)), periods)
     return periods

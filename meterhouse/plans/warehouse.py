@@ -17,7 +17,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterhouse.plans.incremental import update_periods
+from meterhouse.plans.incremental import (
+    WHOLE_TABLE,
+    Periods,
+    due_periods,
+    incremental_slice,
+    replace_periods,
+)
 from meterhouse.plans.layers import RELATIONS, Layers, Storage
 from meterhouse.schemas import CATALOG_COLUMNS, PERIOD
 from meterhouse.session import concurrently
@@ -74,18 +80,16 @@ class Warehouse:
         self.update(name, inputs)
         return self.tables[name].read()
 
-    def update(self, name: str, inputs: Layers) -> list[str] | None:
-        """Update the staged table or the fact by period; returns what `update_periods` does."""
-        source = RELATIONS[name].inputs[0]
-
-        def transform(rows: DataFrame) -> DataFrame:
-            changed = inputs.using(**{source: rows})
-            if name == "stage_trips":
-                return changed.stage(cluster_by=PERIOD)
-            # The fact is mapped row by row, and inherits the layout of the staged table.
-            return changed.derive(name)
-
-        return update_periods(self.tables[name], inputs[source], transform)
+    def update(self, name: str, inputs: Layers) -> Periods:
+        """Replace the due periods of the staged table or the fact, and return them."""
+        table, source = self.tables[name], RELATIONS[name].inputs[0]
+        periods = due_periods(table, inputs[source])
+        due = inputs.using(**{source: incremental_slice(inputs[source], periods)})
+        # Only staging several periods at once mixes them up; the fact is mapped row by row.
+        is_mixed = name == "stage_trips" and (periods is WHOLE_TABLE or len(periods) > 1)
+        rows = due.stage(cluster_by=PERIOD) if is_mixed else due.derive(name)
+        replace_periods(table, rows, periods)
+        return periods
 
     def update_trips(self, sources: Layers, full_refresh: bool = False) -> None:
         """Update the staged table and then the fact, without dimensions and checks."""
