@@ -4,14 +4,15 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import Classifier, LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.operators.frames import aliased
+from meterhouse.operators.frames import aliased, summarize
+from meterhouse.sources.scratch import materialize
 
 # Categories are hashed into this many columns, so unseen ones need no index and no special case.
 CATEGORY_SLOTS = 512
@@ -31,15 +32,25 @@ class Features:
         return rows.selectExpr("*", *aliased(self.numbers), *aliased(categories))
 
     def fit(self, estimator: Estimator, rows: DataFrame, label: str) -> PipelineModel | None:
-        """A model of ``label`` that applies to the result of `add_to`; None without rows."""
-        if rows.isEmpty():
+        """A model of ``label`` that applies to the result of `add_to`; None without rows.
+
+        The rows are read once. Those with equal features become one weighted example, which leaves
+        the loss as it is, and the optimizer then works on those few.
+        """
+        labelled = self.add_to(rows).withColumn("label", F.expr(f"cast({label} AS double)"))
+        keys = [*self.numbers, *self.categories]
+        if isinstance(estimator, Classifier):
+            examples = summarize(labelled, [*keys, "label"], weight="count(*)")
+        else:
+            examples = summarize(labelled, keys, label="avg(label)", weight="count(*)")
+        examples = materialize(examples)
+        if examples.isEmpty():
             return None
         hasher = FeatureHasher(
             inputCols=list(self.categories), outputCol="categories", numFeatures=CATEGORY_SLOTS
         )
         assembler = VectorAssembler(inputCols=[*self.numbers, "categories"], outputCol="features")
-        labelled = self.add_to(rows).withColumn("label", F.expr(f"cast({label} AS double)"))
-        return Pipeline(stages=[hasher, assembler, estimator]).fit(labelled)
+        return Pipeline(stages=[hasher, assembler, estimator.setWeightCol("weight")]).fit(examples)
 
 
 def log_size(quantity: str, ceiling: float) -> str:
@@ -47,13 +58,18 @@ def log_size(quantity: str, ceiling: float) -> str:
     return f"log1p(least(greatest(double({quantity}), 0), {ceiling}))"
 
 
+def size_class(quantity: str, ceiling: float, step: float) -> str:
+    """`log_size` in multiples of ``step``, so that a feature has a bounded number of values."""
+    return f"(rint({log_size(quantity, ceiling)} / {step}D) * {step}D)"
+
+
 def estimate_quantity(
     training: DataFrame, scored: DataFrame, features: Features, quantity: str, ceiling: float
 ) -> DataFrame:
     """``scored`` with an ``estimate`` of a non-negative quantity; null if there is no training row.
 
     It is ridge regression on the quantity's logarithm, where errors are relative and outliers weigh
-    little. The normal equations are added up in one pass, however many rows there are.
+    little.
     """
     regression = LinearRegression(solver="normal", regParam=RIDGE)
     model = features.fit(regression, training, log_size(quantity, ceiling))

@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from meterhouse.models.learning import Features, estimate_probability, estimate_quantity, log_size
+from meterhouse.models.learning import Features, estimate_probability, estimate_quantity, size_class
 from meterhouse.plans.layers import Layers
 from meterhouse.plans.star import ROUTE, join_role
 from meterhouse.sources.scratch import materialize
@@ -22,8 +22,8 @@ PLAUSIBLE_MINUTES = 180
 PLAUSIBLE_FARE = 500
 
 _TRIP = ("trip_id", "pickup_datetime", *ROUTE)
-_MILES = log_size("trip_distance", PLAUSIBLE_MILES)
-_MINUTES = log_size("trip_duration_minutes", PLAUSIBLE_MINUTES)
+_MILES = size_class("trip_distance", PLAUSIBLE_MILES, step=0.05)
+_MINUTES = size_class("trip_duration_minutes", PLAUSIBLE_MINUTES, step=0.05)
 _NO_DISTANCE = f"double(trip_distance = 0 OR trip_distance > {PLAUSIBLE_MILES})"
 _KNOWN_MILES = f"{_MILES} * (1 - {_NO_DISTANCE})"
 
@@ -59,7 +59,7 @@ FARE_FEATURES = Features(
 )
 
 TIP_FEATURES = Features(
-    numbers={"fare": log_size("fare_amount", PLAUSIBLE_FARE), "miles": _MILES},
+    numbers={"fare": size_class("fare_amount", PLAUSIBLE_FARE, step=0.1)},
     categories={
         "hour": "hour(pickup_datetime)",
         "origin": "pickup_borough",
@@ -126,7 +126,6 @@ def predict_generous_tip(layers: Layers, cutoff: date = DEFAULT_CUTOFF) -> DataF
         .selectExpr(
             *shown,
             "tip_amount * 5 >= fare_amount AS is_generous",
-            "trip_distance",
             "pickup_borough",
             "vendor_key",
         )
