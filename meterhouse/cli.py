@@ -122,8 +122,13 @@ def _requested_periods(options: argparse.Namespace) -> list[str]:
 
 
 def _settings(options: argparse.Namespace) -> Settings:
-    limits = Limits(options.max_minutes, options.max_miles)
-    return Settings(limits, options.first_day, options.last_day, options.rank_within_period)
+    return Settings(
+        Limits(options.max_minutes, options.max_miles),
+        options.first_day,
+        options.last_day,
+        options.rank_within_period,
+        options.check_changed_only,
+    )
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> int:
@@ -180,6 +185,9 @@ def _parser() -> argparse.ArgumentParser:
     settings.add_argument(
         "--rank-within-period", action="store_true", help="look for copies inside a period only"
     )
+    settings.add_argument(
+        "--check-changed-only", action="store_true", help="check trips in changed periods only"
+    )
 
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", help="write the whole result to this new Parquet folder")

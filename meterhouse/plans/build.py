@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.operators.frames import literal_rows, union_all
+from meterhouse.plans.incremental import WHOLE_TABLE, Periods, due_periods, incremental_slice
 from meterhouse.plans.layers import RELATIONS, SOURCES, Layers, Storage
 from meterhouse.plans.warehouse import Warehouse
 from meterhouse.quality.checks import Check, CheckResult, results_frame, run_checks
@@ -56,7 +57,7 @@ class BuildReport:
     run_id: str = field(default_factory=new_run_id)
     statuses: dict[str, str] = field(default_factory=dict)
     row_counts: dict[str, int] = field(default_factory=dict)
-    replaced_periods: dict[str, list[str] | None] = field(default_factory=dict)
+    replaced_periods: dict[str, Periods] = field(default_factory=dict)
     results: list[CheckResult] = field(default_factory=list)
 
     @property
@@ -149,7 +150,7 @@ class _Run:
         stored = concurrently(self.layers.spark, [partial(self._store, name) for name in tables])
         self.layers = self.layers.using(**dict(zip(tables, stored, strict=True)))
 
-        results = self._check(checks)
+        results = self._check(self._part_to_check(tables), checks)
         self._settle({result.check.relation for result in results if not result.passed})
         self.report.results += [result for result in results if self._applies(result.check)]
         for name in self._active(names):
@@ -158,10 +159,9 @@ class _Run:
     def finish(self) -> None:
         """Reconcile the layers, count their rows, and store the results of the run."""
         spark, report = self.layers.spark, self.report
-        built = self._active(RELATIONS)
-        reconciled, report.row_counts = concurrently(
-            spark, [partial(self._check, RECONCILIATIONS), partial(count_rows, self.layers, built)]
-        )
+        reconcile = partial(self._check, self.layers, RECONCILIATIONS)
+        count = partial(count_rows, self.layers, self._active(RELATIONS))
+        reconciled, report.row_counts = concurrently(spark, [reconcile, count])
         report.results += reconciled
         relations = [
             (name, relation.layer, report.statuses[name], report.row_counts.get(name))
@@ -186,10 +186,27 @@ class _Run:
         self.report.replaced_periods[name] = self.warehouse.update(name, self.layers)
         return self.warehouse.tables[name].read()
 
-    def _check(self, checks: Sequence[Check]) -> list[CheckResult]:
-        return run_checks(self.layers, [check for check in checks if self._applies(check)])
+    def _part_to_check(self, written: Sequence[str]) -> Layers:
+        """The layers, with the trips just written cut to their changed periods if that is set."""
+        replaced = self.report.replaced_periods
+        name = next((name for name in written if name in replaced), None)
+        if name is None or not self.layers.settings.check_changed_only:
+            return self.layers
+        scopes = [replaced[name]]
+        if name == "stage_trips":
+            # A period that failed in an earlier run, or that a stop left unchecked, is still due.
+            fact = self.warehouse.tables["fct_trips"]
+            scopes.append(due_periods(fact, self.layers["valid_trips"]))
+        if WHOLE_TABLE in scopes:
+            return self.layers
+        part = incremental_slice(self.layers[name], set().union(*scopes))
+        return self.layers.using(**{name: part})
+
+    def _check(self, layers: Layers, checks: Sequence[Check]) -> list[CheckResult]:
+        return run_checks(layers, [check for check in checks if self._applies(check)])
 
     def _settle(self, failed: set[str]) -> None:
+        """Mark relations as failed, and all that is made from them as skipped."""
         statuses = self.report.statuses
         statuses.update(dict.fromkeys(failed, FAILED))
         for name, relation in RELATIONS.items():

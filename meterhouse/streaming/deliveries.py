@@ -17,7 +17,7 @@ from meterhouse.schemas import LANDING_COLUMNS, SOURCE_FILE, ddl
 from meterhouse.settings import Limits
 from meterhouse.sources import filesystem
 from meterhouse.sources.tables import PartitionedTable
-from meterhouse.streaming.job import BatchLog, StreamJob
+from meterhouse.streaming.job import BatchLog, StreamJob, file_reader
 
 STATUS_COLUMNS = {
     SOURCE_FILE: "string",
@@ -51,8 +51,8 @@ def announce(spark: SparkSession, inbox: str, delivery: Delivery) -> None:
 
 def notice_stream(spark: SparkSession, inbox: str, deliveries_per_batch: int = 24) -> DataFrame:
     """The notices that appear in the inbox."""
-    reader = spark.readStream.schema("sequence bigint, source_file string, path string")
-    return reader.options(maxFilesPerTrigger=deliveries_per_batch, mode="FAILFAST").json(inbox)
+    schema = "sequence bigint, source_file string, path string"
+    return file_reader(spark, schema, deliveries_per_batch).option("mode", "FAILFAST").json(inbox)
 
 
 class DeliveryFeed(StreamJob):

@@ -6,7 +6,7 @@ from meterhouse.schemas import FILE_COLUMNS, LOADED_AT, SOURCE_FILE, ddl
 from meterhouse.sources.landing import init_landing
 from meterhouse.sources.monthly_files import file_name, with_source_file
 from meterhouse.sources.tables import PartitionedTable
-from meterhouse.streaming.job import start_query
+from meterhouse.streaming.job import file_reader, start_query
 
 _ANY_PERIOD = "[0-9][0-9][0-9][0-9]-[0-9][0-9]"
 
@@ -33,12 +33,8 @@ def watch_folder(
         interval: How often to look, such as ``1 hour``. Without it the query ends when caught up.
     """
     init_landing(landing)
-    files = (
-        landing.spark.readStream.schema(ddl(FILE_COLUMNS))
-        # A file keeps its old modification time when it is moved in, and must still be taken.
-        .options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-        .parquet(f"{source_dir}/{file_name(_ANY_PERIOD)}")
-    )
+    reader = file_reader(landing.spark, ddl(FILE_COLUMNS), files_per_batch)
+    files = reader.parquet(f"{source_dir}/{file_name(_ANY_PERIOD)}")
     rows = with_source_file(files).selectExpr("*", f"current_timestamp() AS {LOADED_AT}")
     writer = rows.writeStream.format("parquet").partitionBy(SOURCE_FILE)
     return start_query(writer.option("path", landing.path), checkpoint, interval)

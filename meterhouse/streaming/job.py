@@ -2,17 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from meterhouse.functions import wallclock
 from meterhouse.schemas import LANDING_COLUMNS, ddl
 from meterhouse.sources.tables import PartitionedTable
 
 
+def file_reader(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
+    """A reader of files as they appear, however old they are.
+
+    A file keeps its modification time when it is moved into a folder, and by default Spark would
+    silently pass over one that is a week older than the newest.
+    """
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(schema).options(**options)
+
+
 def landed_row_stream(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """A stream of rows with the landing columns, from Parquet files that appear in a folder."""
-    reader = spark.readStream.schema(ddl(LANDING_COLUMNS))
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return file_reader(spark, ddl(LANDING_COLUMNS), files_per_batch).parquet(folder)
 
 
 def start_query(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:

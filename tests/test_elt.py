@@ -4,7 +4,7 @@ import pytest
 
 from meterhouse import cli
 from meterhouse.plans import daily_summary
-from meterhouse.plans.build import build, load_checked_catalogs, stored_results
+from meterhouse.plans.build import audit, build, load_checked_catalogs, stored_results
 from meterhouse.plans.elt import closing_report, run_elt
 from meterhouse.plans.status import period_status
 from meterhouse.plans.warehouse import Warehouse
@@ -101,6 +101,24 @@ def test_a_stopped_full_refresh_is_finished_by_the_next_ordinary_run(
     assert report.row_counts["fct_trips"] == 2
 
 
+def test_checks_can_be_limited_to_periods_that_have_not_passed_yet(spark, warehouse, catalogs):
+    def run(rows: list[dict], payment_types: list[tuple]):
+        payments = city.catalog_frame(spark, "payment_types", payment_types)
+        landed, settings = city.landed_frame(spark, rows), Settings(check_changed_only=True)
+        report = build(warehouse, landed, catalogs | {"payment_types": payments}, settings)
+        return report.statuses["fct_trips"], sum(result.failures for result in report.results)
+
+    january = [trip(seconds=0.5)]
+    assert run(january, [(1, "Card")]) == ("failed", 1)
+    # February needs the member for unknown payment types, and holds up the fact until it exists.
+    both = [*january, trip("2025-02-01", payment_type=9)]
+    assert run(both, [(1, "Card")]) == ("skipped", 1)
+    assert run(both, [(1, "Card")]) == ("skipped", 1)
+    assert run(both, [(1, "Card"), (5, "Not stated")]) == ("passed", 0)
+    everything = warehouse.layers().using(raw_trips=city.landed_frame(spark, both))
+    assert not audit(warehouse, everything).passed
+
+
 def test_nothing_is_built_on_an_interrupted_load(warehouse, published, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(warehouse.landing, "write_files", stop)

@@ -1,5 +1,6 @@
 """The streaming jobs, with late rows, copies in other batches, restarts and replayed batches."""
 
+import os
 from datetime import datetime
 from pathlib import Path
 
@@ -122,7 +123,8 @@ def test_watched_files_are_landed_once(warehouse, source_dir, tmp_path):
     path = write_month(source_dir, "2025-01", old.rename_columns(["VendorID", "total_amount"]))
     Path(f"{path}.tmp").write_bytes(path.read_bytes())
     catch_up()
-    write_month(source_dir, "2026-01", [trip(request_source="app")])
+    moved_in = write_month(source_dir, "2026-01", [trip(request_source="app")])
+    os.utime(moved_in, (1e9, 1e9))
     catch_up()
     catch_up()
     shown = ["_source_file", "vendorid", "request_source", "_loaded_at IS NOT NULL"]
