@@ -1,4 +1,4 @@
-"""Listings and small text files on any file system that the session can reach."""
+"""Listings and small files on any file system that the session can reach."""
 
 import uuid
 
@@ -36,24 +36,34 @@ def first_name(spark: SparkSession, folder: str) -> str | None:
     return listing.next().getPath().getName() if listing.hasNext() else None
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small UTF-8 file."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     fs, location = resolve(spark, path)
     stream = fs.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
-def publish_text(spark: SparkSession, path: str, content: str) -> None:
-    """Make a small UTF-8 file appear whole or not at all. Fails if the path is taken."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    return read_bytes(spark, path).decode()
+
+
+def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Make a small file appear whole or not at all. Fails if the path is taken."""
     fs, location = resolve(spark, path)
     _, draft = resolve(spark, f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}")
     stream = fs.create(draft, False)
     try:
-        stream.write(content.encode())
+        stream.write(content)
     finally:
         stream.close()
     if fs.exists(location) or not fs.rename(draft, location):
         raise FileExistsError(path)
+
+
+def publish_text(spark: SparkSession, path: str, content: str) -> None:
+    """`publish_bytes` for UTF-8 text."""
+    publish_bytes(spark, path, content.encode())
