@@ -9,21 +9,25 @@ from pyspark.sql import DataFrame
 
 from meterhouse.audits import amounts, copies, profiles, rejections
 from meterhouse.models import anomalies, trips, zones
-from meterhouse.plans import elt, star, status
+from meterhouse.plans import catalog_changes, daily_summary, elt, star, status
 from meterhouse.plans.build import BuildReport, audit, build
 from meterhouse.plans.layers import RELATIONS, Layers
 from meterhouse.plans.warehouse import Warehouse
+from meterhouse.quality import findings
+from meterhouse.quality.suite import ALL_CHECKS
 from meterhouse.reports import demand, network, revenue, routes
 from meterhouse.session import start_session
 from meterhouse.settings import Limits, Settings
 from meterhouse.sources import landing
-from meterhouse.sources.catalogs import read_catalogs
+from meterhouse.sources.catalogs import PUBLISHED_NAMES, CatalogNames, read_catalogs
 
 REPORTS: dict[str, Callable[[Layers], DataFrame]] = {
     report.__name__: report
     for report in (
         status.load_audit,
         status.period_status,
+        findings.check_offenders,
+        findings.check_history,
         star.star_join,
         revenue.trips_by_borough_month,
         revenue.revenue_by_borough_month,
@@ -83,9 +87,10 @@ def _run(warehouse: Warehouse, options: argparse.Namespace) -> int:
     report = elt.run_elt(
         options.source,
         warehouse,
-        _requested_periods(options),
+        _requested_periods(warehouse, options),
         options.full_refresh,
         catalog_dir=options.catalogs,
+        catalog_names=_catalog_names(options),
         settings=_settings(options),
     )
     _print_loads(report.loads)
@@ -93,21 +98,36 @@ def _run(warehouse: Warehouse, options: argparse.Namespace) -> int:
 
 
 def _load(warehouse: Warehouse, options: argparse.Namespace) -> int:
-    _print_loads(landing.backfill(warehouse.landing, options.source, _requested_periods(options)))
+    requested = _requested_periods(warehouse, options)
+    _print_loads(landing.backfill(warehouse.landing, options.source, requested))
     return 0
 
 
 def _build(warehouse: Warehouse, options: argparse.Namespace) -> int:
-    landed = landing.read_landed(warehouse.landing)
-    catalogs = read_catalogs(warehouse.spark, options.catalogs)
-    report = build(warehouse, landed, catalogs, _settings(options), options.full_refresh)
-    return _print_build(report)
+    catalogs = read_catalogs(warehouse.spark, options.catalogs, _catalog_names(options))
+    return _print_build(build(warehouse, None, catalogs, _settings(options), options.full_refresh))
+
+
+def _adopt(warehouse: Warehouse, options: argparse.Namespace) -> int:
+    catalogs = read_catalogs(warehouse.spark, options.catalogs, _catalog_names(options))
+    adoption = catalog_changes.adopt_catalogs(warehouse, catalogs, _settings(options))
+    print(f"altered periods: {', '.join(sorted(map(str, adoption.altered))) or 'none'}")
+    return _print_build(adoption.build)
+
+
+def _summarize(warehouse: Warehouse, options: argparse.Namespace) -> int:
+    daily_summary.update_daily_summary(warehouse)
+    return _deliver(daily_summary.read_daily_summary(warehouse), options)
 
 
 def _check(warehouse: Warehouse, options: argparse.Namespace) -> int:
     return _print_build(audit(warehouse))
 
 
+def _offenders(warehouse: Warehouse, options: argparse.Namespace) -> int:
+    return _deliver(findings.offenders_of(warehouse.layers(), options.check), options)
+
+
 def _report(warehouse: Warehouse, options: argparse.Namespace) -> int:
     return _deliver(REPORTS[options.name](warehouse.layers(_settings(options))), options)
 
@@ -117,17 +137,26 @@ def _sql(warehouse: Warehouse, options: argparse.Namespace) -> int:
     return _deliver(warehouse.spark.sql(options.statement), options)
 
 
-def _requested_periods(options: argparse.Namespace) -> list[str]:
+def _requested_periods(warehouse: Warehouse, options: argparse.Namespace) -> list[str]:
+    if options.periods is None:
+        return landing.usual_periods(warehouse.spark, options.source)
     return [period for group in options.periods for period in group]
 
 
+def _catalog_names(options: argparse.Namespace) -> CatalogNames:
+    usual = PUBLISHED_NAMES if options.published_names else CatalogNames()
+    return CatalogNames(
+        {**usual.files, **dict(options.catalog_file)},
+        {**usual.headers, **dict(options.catalog_header)},
+    )
+
+
 def _settings(options: argparse.Namespace) -> Settings:
     return Settings(
         Limits(options.max_minutes, options.max_miles),
         options.first_day,
         options.last_day,
         options.rank_within_period,
-        options.check_changed_only,
     )
 
 
@@ -161,6 +190,12 @@ def periods(text: str) -> list[str]:
     return landing.period_range(first, last if is_range else first)
 
 
+def assignment(text: str) -> tuple[str, str]:
+    """The two sides of an argument such as ``zone_name=zone``."""
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--warehouse", required=True, help="root folder of the stored tables")
@@ -169,11 +204,19 @@ def _parser() -> argparse.ArgumentParser:
     loading = argparse.ArgumentParser(add_help=False)
     loading.add_argument("--source", required=True, help="folder of the monthly files")
     loading.add_argument(
-        "--periods", required=True, nargs="+", type=periods, help="YYYY-MM or YYYY-MM..YYYY-MM"
+        "--periods", nargs="+", type=periods, help="YYYY-MM or YYYY-MM..YYYY-MM; by default all"
     )
 
-    building = argparse.ArgumentParser(add_help=False)
-    building.add_argument("--catalogs", required=True, help="folder of the five CSV catalogs")
+    catalogs = argparse.ArgumentParser(add_help=False)
+    catalogs.add_argument("--catalogs", required=True, help="folder of the five CSV catalogs")
+    catalogs.add_argument(
+        "--published-names", action="store_true", help="they have the city's file names and headers"
+    )
+    repeatable = {"type": assignment, "action": "append", "default": []}
+    catalogs.add_argument("--catalog-file", metavar="CATALOG=FILE", **repeatable)
+    catalogs.add_argument("--catalog-header", metavar="COLUMN=HEADER", **repeatable)
+
+    building = argparse.ArgumentParser(add_help=False, parents=[catalogs])
     building.add_argument("--full-refresh", action="store_true", help="rebuild every period")
 
     usual = Settings()
@@ -185,9 +228,6 @@ def _parser() -> argparse.ArgumentParser:
     settings.add_argument(
         "--rank-within-period", action="store_true", help="look for copies inside a period only"
     )
-    settings.add_argument(
-        "--check-changed-only", action="store_true", help="check trips in changed periods only"
-    )
 
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", help="write the whole result to this new Parquet folder")
@@ -205,7 +245,12 @@ def _parser() -> argparse.ArgumentParser:
     add(_run, "load months, then build and check all layers", loading, building, settings)
     add(_load, "load months into the landing table", loading)
     add(_build, "build and check all layers from the landing table", building, settings)
+    add(_adopt, "build with changed catalogs, redoing the periods they alter", catalogs, settings)
+    add(_summarize, "store a daily summary, which every later build keeps current", output)
     add(_check, "run all checks on the stored layers")
+    offenders = add(_offenders, "list the rows, values or periods that fail a check", output)
+    names = [check.name for check in ALL_CHECKS]
+    offenders.add_argument("check", choices=names, metavar="check", help="relation.kind.subject")
     report = add(_report, "answer a report, audit or model", settings, output)
     report.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
     add(_sql, "run Spark SQL over the relations", output).add_argument("statement")

@@ -20,3 +20,8 @@ def fingerprint(columns: Sequence[str]) -> list[str]:
 def surrogate_key(halves: Sequence[str]) -> str:
     """A fingerprint as 32 hex digits."""
     return " || ".join(f"lpad(hex({half}), 16, '0')" for half in halves)
+
+
+def key_halves(key: str) -> list[str]:
+    """The inverse of `surrogate_key`."""
+    return [f"bigint(conv(substring({key}, {start}, 16), 16, -10))" for start in (1, 17)]

@@ -1,18 +1,24 @@
 """Choosing one row among the copies of a key, however many copies a key has."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.operators.frames import clustered_by, summarize
+from meterhouse.operators.frames import literal_rows, summarize
+from meterhouse.operators.lookups import is_listed
 
 # A key is hot if it would add a quarter to an average shuffle partition, and a sample of one row
 # in a thousand holds it at least five times.
 SAMPLE_FRACTION = 0.001
 HOT_PARTITION_SHARE = 0.25
 MIN_HOT_SAMPLES = 5
+# More hot keys than this are looked up by a join, and not in a list within the plan.
 MAX_LISTED_HOT_KEYS = 1000
+ROWS_PER_BUCKET = 500_000
+
+_MAX_SIZED_CLUSTERS = 10_000
 
 
 def _position(keys: Sequence[str], order: Sequence[str]) -> str:
@@ -47,38 +53,70 @@ def mark_duplicates(
         order: SQL sort items, such as ``loaded DESC``.
         probe: Columns to sample in place of keys that are costly to compute. All copies of a key
             must agree in them too.
-        cluster_by: Arrange the result for a write that is partitioned by this column. The rows of
-            hot keys stay spread out.
+        cluster_by: SQL in which all copies of a key agree. The same shuffle then gathers its values
+            into buckets of even size, for a partitioned write. Hot keys stay spread out.
     """
-    is_hot = _hot_key_test(rows, probe or keys)
-    ordinary = _mark_directly(rows if is_hot is None else rows.where(~is_hot), keys, order)
+    key_hash = f"xxhash64({', '.join(probe or keys)})"
+    hot, cluster_rows = _survey(rows, key_hash, cluster_by)
+    is_hot = _is_among(rows, key_hash, hot) if hot else None
+    ordinary = rows if is_hot is None else rows.where(~is_hot)
     if cluster_by:
-        ordinary = clustered_by(ordinary, cluster_by)
+        bucketed = ordinary.withColumn("_bucket", _bucket(cluster_by, cluster_rows, keys))
+        marked = mark_directly(bucketed.repartition("_bucket"), [*keys, "_bucket"], order)
+        marked = marked.drop("_bucket")
+    else:
+        marked = mark_directly(ordinary, keys, order)
     if is_hot is None:
-        return ordinary
-    return ordinary.unionByName(_mark_hot(rows.where(is_hot), keys, order))
+        return marked
+    return marked.unionByName(_mark_hot(rows.where(is_hot), keys, order))
+
+
+def mark_directly(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The marks of `mark_duplicates` from a plain window, with no job and no care for hot keys."""
+    return rows.selectExpr("*", f"{_position(keys, order)} > 1 AS is_duplicate")
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition for the rows of hot keys: None if there are none, true if there are too many."""
-    key_hash = f"xxhash64({', '.join(keys)})"
-    sampled = rows.sample(SAMPLE_FRACTION, seed=0).selectExpr(f"{key_hash} AS key_hash")
-    counts = sampled.rollup("key_hash").count().orderBy(F.desc("count"))
-    largest = dict(counts.take(MAX_LISTED_HOT_KEYS + 2))
-    per_partition = largest.pop(None, 0) / _shuffle_partitions(rows)
-    threshold = max(HOT_PARTITION_SHARE * per_partition, MIN_HOT_SAMPLES)
-    hot = [key for key, count in largest.items() if count >= threshold]
-    if len(hot) > MAX_LISTED_HOT_KEYS:
-        return F.lit(True)
-    return F.expr(key_hash).isin(hot) if hot else None
+def _survey(
+    rows: DataFrame, key_hash: str, cluster_by: str | None
+) -> tuple[list[int], dict[int, float]]:
+    """From one sample: the hashes of the hot keys, and the rows under each hash of a cluster.
 
+    No more keys can be hot than a fixed multiple of the shuffle partitions.
+    """
+    partitions = _shuffle_partitions(rows)
+    cluster_hash = f"xxhash64({cluster_by or 0})"
+    sampled = rows.sample(SAMPLE_FRACTION, seed=0).selectExpr(
+        f"stack(2, true, {cluster_hash}, false, {key_hash}) AS (is_cluster, hash)"
+    )
+    counts = summarize(sampled, ["is_cluster", "hash"], n="count(*)")
+    ordered = counts.where(f"n >= {MIN_HOT_SAMPLES}").orderBy(F.desc("is_cluster"), F.desc("n"))
+    largest = ordered.take(_MAX_SIZED_CLUSTERS + ceil(partitions / HOT_PARTITION_SHARE))
+    clusters = {row.hash: row.n for row in largest if row.is_cluster}
+    threshold = HOT_PARTITION_SHARE * sum(clusters.values()) / partitions
+    hot = [row.hash for row in largest if not row.is_cluster and row.n >= threshold]
+    return hot, {cluster: n / SAMPLE_FRACTION for cluster, n in clusters.items()}
 
-def _mark_directly(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    return rows.selectExpr("*", f"{_position(keys, order)} > 1 AS is_duplicate")
+
+def _is_among(rows: DataFrame, key_hash: str, hashes: Sequence[int]) -> Column:
+    if len(hashes) <= MAX_LISTED_HOT_KEYS:
+        return F.expr(key_hash).isin(hashes)
+    listed = literal_rows(rows.sparkSession, {"hash": "bigint"}, ([value] for value in hashes))
+    return is_listed(key_hash, listed, "hash")
+
+
+def _bucket(cluster_by: str, cluster_rows: Mapping[int, float], keys: Sequence[str]) -> Column:
+    """A number shared by about `ROWS_PER_BUCKET` rows of one cluster, or by all of a small one."""
+    cluster = f"xxhash64({cluster_by})"
+    counts = ((value, ceil(n / ROWS_PER_BUCKET)) for value, n in cluster_rows.items())
+    large = ", ".join(f"{value}L, {count}" for value, count in counts if count > 1)
+    if not large:
+        return F.expr(cluster)
+    within = f"pmod(xxhash64({', '.join(keys)}), coalesce(map({large})[{cluster}], 1))"
+    return F.expr(f"xxhash64({cluster}, {within})")
 
 
 def _mark_hot(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -90,7 +128,7 @@ def _mark_hot(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     partitions = _shuffle_partitions(rows)
     salt = f"pmod(xxhash64({', '.join(rows.columns)}), {partitions}) AS _salt"
     counted = summarize(rows, rows.columns, _copies="count(*)").selectExpr("*", salt)
-    heats = _mark_directly(counted, [*keys, "_salt"], order)
+    heats = mark_directly(counted, [*keys, "_salt"], order)
     final = _position([*keys, "if(is_duplicate, _salt, -1)"], order)
     ranked = heats.selectExpr("*", f"is_duplicate OR {final} > 1 AS _lost")
 

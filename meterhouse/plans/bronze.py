@@ -1,5 +1,7 @@
 """Bronze: the sources as they came, plus lineage."""
 
+import re
+
 from pyspark.sql import DataFrame
 
 from meterhouse.schemas import FILE_COLUMNS, LOADED_AT, PERIOD, SOURCE_FILE
@@ -9,6 +11,12 @@ PERIOD_IN_NAME = "[0-9]{4}-[0-9]{2}"
 ZONE_CATALOG_FILE = "taxi_zone_lookup.csv"
 
 
+def period_of(source_file: str | None) -> str | None:
+    """The period that `bronze_trips` gives the rows of a file."""
+    found = re.search(PERIOD_IN_NAME, source_file or "")
+    return found[0] if found else None
+
+
 def bronze_trips(landed: DataFrame) -> DataFrame:
     """Landed rows with their period: the first YYYY-MM in the file name, null if there is none.
 

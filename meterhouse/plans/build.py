@@ -7,7 +7,7 @@ published data.
 
 import logging
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import partial
@@ -16,13 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.operators.frames import literal_rows, union_all
-from meterhouse.plans.incremental import WHOLE_TABLE, Periods, due_periods, incremental_slice
+from meterhouse.plans.daily_summary import update_daily_summary
+from meterhouse.plans.incremental import Periods, editions_by_period
 from meterhouse.plans.layers import RELATIONS, SOURCES, Layers, Storage
 from meterhouse.plans.warehouse import Warehouse
+from meterhouse.quality.by_period import CheckLedger
 from meterhouse.quality.checks import Check, CheckResult, results_frame, run_checks
 from meterhouse.quality.suite import ALL_CHECKS, CATALOG_CHECKS, LAYER_CHECKS, RECONCILIATIONS
 from meterhouse.session import concurrently
 from meterhouse.settings import Settings
+from meterhouse.sources.tables import Editions
 
 log = logging.getLogger(__name__)
 
@@ -49,7 +52,7 @@ class BuildReport:
         statuses: For each source and relation, ``skipped`` if something that it is made from
             failed a check, else ``failed`` or ``passed`` by its own checks.
         row_counts: The published rows of each relation that wasn't skipped.
-        replaced_periods: For the staged table and the fact, the periods that were replaced, or
+        replaced_periods: For each table that is kept by period, the periods that were replaced, or
             None if the table was built whole.
         results: The checks that ran.
     """
@@ -68,30 +71,39 @@ class BuildReport:
 
 def build(
     warehouse: Warehouse,
-    landed: DataFrame,
+    landed: DataFrame | None,
     catalogs: Mapping[str, DataFrame],
     settings: Settings = Settings(),
     full_refresh: bool = False,
+    restage: Collection[str] = (),
 ) -> BuildReport:
-    """Store the catalogs, update and check all layers, publish them as views, and keep the results.
+    """Update and check all layers, publish them as views, and keep the results.
 
-    Small tables are rebuilt on every run. The staged table and the fact replace only their changed
-    periods, unless ``full_refresh`` is set. Repeating a build, or starting it again after a stop,
-    loses and doubles nothing.
+    Catalogs that pass their checks and other small tables are stored anew on every run. The staged
+    table, the fact and the daily summary, if there is one, replace only their changed periods. The
+    checks cover all periods, but read only those. Repeating a build, or starting it again after a
+    stop, loses and doubles nothing.
 
     Args:
         warehouse: Where the tables are kept.
-        landed: All landed rows, usually ``read_landed(warehouse.landing)``.
+        landed: None for the warehouse's landing table, or else all landed rows. Such rows have to
+            be read whole to see what changed.
         catalogs: The five catalogs by name.
         settings: Limits, calendar and scope of deduplication.
-        full_refresh: Rebuild the staged table and the fact from all landed rows.
+        full_refresh: Rebuild every table from just the rows that are landed now.
+        restage: Periods to stage again although they weren't reloaded.
     """
     if full_refresh:
         warehouse.request_full_refresh()
-    sources = {"raw_trips": landed, **warehouse.store_catalogs(catalogs)}
-    run = _Run(warehouse, warehouse.layers(settings).using(**sources))
-    for layer, checks in LAYER_CHECKS.items():
-        run.build_layer([name for name in RELATIONS if RELATIONS[name].layer == layer], checks)
+    sources = dict(catalogs) if landed is None else {"raw_trips": landed, **catalogs}
+    run = _Run(warehouse, warehouse.layers(settings).using(**sources), landed is None, restage)
+    run.check_layer("bronze")
+    run.store_catalogs(catalogs)
+    run.publish_layer("bronze")
+    for layer in ("silver", "gold"):
+        run.store_layer(layer)
+        run.check_layer(layer)
+        run.publish_layer(layer)
     run.finish()
     return run.report
 
@@ -121,12 +133,12 @@ def load_checked_catalogs(
 
 
 def store_results(warehouse: Warehouse, table: str, run_id: str, rows: DataFrame) -> None:
-    """Add a run's rows to one of the warehouse's two tables of results."""
+    """Add a run's rows to one of the warehouse's tables of results."""
     warehouse.tables[table].append(rows.withColumn("run_id", F.lit(run_id)))
 
 
 def stored_results(warehouse: Warehouse, table: str, run_id: str) -> DataFrame:
-    """A run's rows of ``check_results`` or ``build_results``."""
+    """A run's rows of one of the warehouse's tables of results."""
     return warehouse.tables[table].read([run_id]).drop("run_id")
 
 
@@ -136,33 +148,60 @@ def count_rows(layers: Layers, names: Sequence[str]) -> dict[str, int]:
     return dict.fromkeys(names, 0) | dict(rows.groupBy("relation").count().collect())
 
 
+def _relations(layer: str) -> list[str]:
+    return [name for name, relation in RELATIONS.items() if relation.layer == layer]
+
+
+def _latest_figures(warehouse: Warehouse) -> DataFrame | None:
+    runs = warehouse.tables["period_figures"].editions()
+    return stored_results(warehouse, "period_figures", max(runs)) if runs else None
+
+
 class _Run:
     """The progress of one build."""
 
-    def __init__(self, warehouse: Warehouse, layers: Layers):
+    def __init__(
+        self, warehouse: Warehouse, layers: Layers, from_landing: bool, restage: Collection[str]
+    ):
         self.warehouse = warehouse
         self.layers = layers
+        self.from_landing = from_landing
+        self.restage = restage
+        self.ledger = CheckLedger(_latest_figures(warehouse))
         self.report = BuildReport(statuses=dict.fromkeys([*SOURCES, *RELATIONS], PASSED))
 
-    def build_layer(self, names: Sequence[str], checks: Sequence[Check]) -> None:
-        """Write the layer's tables side by side, check it in one query, and publish it."""
-        tables = [n for n in self._active(names) if RELATIONS[n].storage is not Storage.VIEW]
+    def store_catalogs(self, catalogs: Mapping[str, DataFrame]) -> None:
+        """Replace the stored catalogs by those of the new ones that have passed their checks."""
+        sound = {name: catalogs[name] for name in catalogs if self.report.statuses[name] == PASSED}
+        self.layers = self.layers.using(**self.warehouse.store_catalogs(sound))
+
+    def store_layer(self, layer: str) -> None:
+        """Write the layer's tables side by side."""
+        names = self._active(_relations(layer))
+        tables = [name for name in names if RELATIONS[name].storage is not Storage.VIEW]
         stored = concurrently(self.layers.spark, [partial(self._store, name) for name in tables])
         self.layers = self.layers.using(**dict(zip(tables, stored, strict=True)))
 
-        results = self._check(self._part_to_check(tables), checks)
+    def check_layer(self, layer: str) -> None:
+        """Run the layer's checks, and skip all that is made from a relation that fails one."""
+        names, checks = self._active(_relations(layer)), self._applicable(LAYER_CHECKS[layer])
+        results = self.ledger.check_layer(self.layers, layer, names, checks, self._editions(names))
         self._settle({result.check.relation for result in results if not result.passed})
-        self.report.results += [result for result in results if self._applies(result.check)]
-        for name in self._active(names):
+        self.report.results += [result for result in results if self._applicable([result.check])]
+
+    def publish_layer(self, layer: str) -> None:
+        """Make the layer's relations available to this session's ``spark.sql``."""
+        for name in self._active(_relations(layer)):
             self.layers[name].createOrReplaceTempView(name)
 
     def finish(self) -> None:
-        """Reconcile the layers, count their rows, and store the results of the run."""
+        """Update the daily summary, reconcile the layers, and store the results of the run."""
         spark, report = self.layers.spark, self.report
-        reconcile = partial(self._check, self.layers, RECONCILIATIONS)
-        count = partial(count_rows, self.layers, self._active(RELATIONS))
-        reconciled, report.row_counts = concurrently(spark, [reconcile, count])
-        report.results += reconciled
+        if self._active(["fct_trips"]) and self.warehouse.has("daily_summary"):
+            report.replaced_periods["daily_summary"] = update_daily_summary(self.warehouse)
+            self.warehouse.tables["daily_summary"].read().createOrReplaceTempView("daily_summary")
+        report.results += self.ledger.reconcile(self._applicable(RECONCILIATIONS))
+        report.row_counts = {name: self.ledger.row_counts[name] for name in self._active(RELATIONS)}
         relations = [
             (name, relation.layer, report.statuses[name], report.row_counts.get(name))
             for name, relation in RELATIONS.items()
@@ -170,6 +209,7 @@ class _Run:
         outputs = {
             "check_results": results_frame(spark, report.results),
             "build_results": literal_rows(spark, RELATION_COLUMNS, relations),
+            "period_figures": self.ledger.frame(spark),
         }
         store = partial(store_results, self.warehouse)
         concurrently(spark, [partial(store, t, report.run_id, rows) for t, rows in outputs.items()])
@@ -177,33 +217,27 @@ class _Run:
     def _active(self, names: Iterable[str]) -> list[str]:
         return [name for name in names if self.report.statuses[name] != SKIPPED]
 
-    def _applies(self, check: Check) -> bool:
-        return all(self.report.statuses[name] != SKIPPED for name in check.reads)
+    def _applicable(self, checks: Iterable[Check]) -> list[Check]:
+        return [check for check in checks if self._active(check.reads) == list(check.reads)]
 
     def _store(self, name: str) -> DataFrame:
-        if RELATIONS[name].storage is Storage.TABLE:
-            return self.warehouse.store(name, self.layers)
-        self.report.replaced_periods[name] = self.warehouse.update(name, self.layers)
-        return self.warehouse.tables[name].read()
-
-    def _part_to_check(self, written: Sequence[str]) -> Layers:
-        """The layers, with the trips just written cut to their changed periods if that is set."""
-        replaced = self.report.replaced_periods
-        name = next((name for name in written if name in replaced), None)
-        if name is None or not self.layers.settings.check_changed_only:
-            return self.layers
-        scopes = [replaced[name]]
-        if name == "stage_trips":
-            # A period that failed in an earlier run, or that a stop left unchecked, is still due.
-            fact = self.warehouse.tables["fct_trips"]
-            scopes.append(due_periods(fact, self.layers["valid_trips"]))
-        if WHOLE_TABLE in scopes:
-            return self.layers
-        part = incremental_slice(self.layers[name], set().union(*scopes))
-        return self.layers.using(**{name: part})
-
-    def _check(self, layers: Layers, checks: Sequence[Check]) -> list[CheckResult]:
-        return run_checks(layers, [check for check in checks if self._applies(check)])
+        warehouse = self.warehouse
+        match name:
+            case "stage_trips":
+                periods = warehouse.update_staged(self.layers, self.from_landing, self.restage)
+            case "fct_trips":
+                periods = warehouse.update_fact()
+            case _:
+                return warehouse.store(name, self.layers)
+        self.report.replaced_periods[name] = periods
+        return warehouse.tables[name].read()
+
+    def _editions(self, names: Sequence[str]) -> Editions | None:
+        """The editions of the periods of the table of trips behind a layer's relations."""
+        if "bronze_trips" in names and self.from_landing:
+            return editions_by_period(self.warehouse.landing.editions())
+        stored = [name for name in names if RELATIONS[name].storage is Storage.BY_PERIOD]
+        return self.warehouse.tables[stored[0]].editions() if stored else None
 
     def _settle(self, failed: set[str]) -> None:
         """Mark relations as failed, and all that is made from them as skipped."""

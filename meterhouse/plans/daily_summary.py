@@ -10,9 +10,13 @@ from meterhouse.schemas import LOADED_AT, PERIOD
 
 
 def update_daily_summary(warehouse: Warehouse) -> Periods:
-    """Summarize again the periods of the fact that changed, and return them."""
-    fact = warehouse.tables["fct_trips"].read()
-    return update_periods(warehouse.tables["daily_summary"], fact, _summarize_periods)
+    """Summarize again the periods of the fact that changed, and return them.
+
+    The first call creates the summary, and from then on every build keeps it up to date. A fact
+    with a half-written period is refused.
+    """
+    tables = warehouse.tables
+    return update_periods(tables["daily_summary"], tables["fct_trips"], _summarize_periods)
 
 
 def read_daily_summary(warehouse: Warehouse) -> DataFrame:

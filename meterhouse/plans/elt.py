@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 
 from meterhouse.operators.frames import literal_rows
 from meterhouse.plans.build import BuildReport, build
+from meterhouse.plans.status import period_contents
 from meterhouse.plans.warehouse import Warehouse
 from meterhouse.reports.revenue import revenue_by_borough_month
+from meterhouse.schemas import PERIOD
 from meterhouse.settings import Settings
-from meterhouse.sources.catalogs import read_catalogs
-from meterhouse.sources.landing import MonthLoad, backfill, read_landed
+from meterhouse.sources.catalogs import CatalogNames, read_catalogs
+from meterhouse.sources.landing import MonthLoad, backfill, usual_periods
 
 
 @dataclass(frozen=True)
@@ -26,10 +28,11 @@ class RunReport:
 def run_elt(
     source_dir: str,
     warehouse: Warehouse,
-    periods: Sequence[str],
+    periods: Sequence[str] | None = None,
     full_refresh: bool = False,
     *,
     catalog_dir: str | None = None,
+    catalog_names: CatalogNames = CatalogNames(),
     settings: Settings = Settings(),
     loaded_at: datetime | None = None,
 ) -> RunReport:
@@ -42,16 +45,28 @@ def run_elt(
     Args:
         source_dir: The folder of the monthly files.
         warehouse: Where the tables are kept.
-        periods: The months to load, as YYYY-MM. Each is reloaded even if it hasn't changed.
+        periods: The months to load, as YYYY-MM. Each is reloaded even if it hasn't changed. By
+            default they are the expected months and every other that has a file.
         full_refresh: Rebuild the staged table and the fact from all landed rows.
         catalog_dir: The folder of the five CSV catalogs; by default ``source_dir``.
+        catalog_names: Their file names and headers, where they aren't the warehouse's own.
         settings: Limits, calendar and scope of deduplication.
         loaded_at: The load time to record; now by default.
     """
-    catalogs = read_catalogs(warehouse.spark, catalog_dir or source_dir)
+    catalogs = read_catalogs(warehouse.spark, catalog_dir or source_dir, catalog_names)
+    if periods is None:
+        periods = usual_periods(warehouse.spark, source_dir)
     loads = backfill(warehouse.landing, source_dir, periods, loaded_at)
-    landed = read_landed(warehouse.landing)
-    return RunReport(loads, build(warehouse, landed, catalogs, settings, full_refresh))
+    return RunReport(loads, build(warehouse, None, catalogs, settings, full_refresh))
+
+
+def run_overview(warehouse: Warehouse, run: RunReport) -> DataFrame:
+    """Per period that a run requested, what became of its file and what each layer now holds."""
+    loads = [(load.period, load.status) for load in run.loads]
+    requested = literal_rows(warehouse.spark, {"period": "string", "status": "string"}, loads)
+    held = period_contents(warehouse.layers(), with_airports=True).drop("unknown_location_rows")
+    overview = requested.join(held.withColumnRenamed(PERIOD, "period"), "period", "left")
+    return overview.fillna(0).orderBy("period")
 
 
 def closing_report(warehouse: Warehouse) -> DataFrame:

@@ -1,8 +1,9 @@
-"""Keeping a table current by replacing only the periods that were loaded anew.
+"""Keeping a table current by replacing only the periods that changed.
 
 A period is replaced whole, never row by row, because trips have no key and a republished file may
-withdraw some. Every table compares itself with its own source, so after a stop at any point each
-finds out what it still lacks.
+withdraw some. Every table remembers which edition of its source's files each period was made from.
+So finding what changed opens no data file of another period, and after a stop at any point each
+table finds out for itself what it still lacks.
 """
 
 import logging
@@ -12,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.operators.frames import summarize
-from meterhouse.schemas import LOADED_AT, PERIOD
-from meterhouse.sources.tables import PartitionedTable
+from meterhouse.plans.bronze import period_of
+from meterhouse.schemas import LOADED_AT, PERIOD, SOURCE_FILE
+from meterhouse.sources.tables import Editions, PartitionedTable
 
 log = logging.getLogger(__name__)
 
@@ -21,15 +23,16 @@ log = logging.getLogger(__name__)
 Periods = list[str] | None
 WHOLE_TABLE = None
 
-_IS_NEWER = "rows_to_process > 0 AND (target_rows = 0 OR source_loaded_at > target_loaded_at)"
 
+def changed_periods(source: DataFrame, target: DataFrame) -> DataFrame:
+    """The source's periods that the target lacks or holds from a strictly older load.
 
-def _compare_loads(source: DataFrame, target: DataFrame) -> DataFrame:
-    """Row count and latest load time on both sides, for each period of either."""
+    Contents aren't compared, so a file that was reloaded unchanged counts as changed.
+    """
     sides = source.selectExpr(PERIOD, LOADED_AT, "true AS in_source").unionByName(
         target.selectExpr(PERIOD, LOADED_AT, "false AS in_source")
     )
-    return summarize(
+    loads = summarize(
         sides.where(f"{PERIOD} IS NOT NULL"),
         [PERIOD],
         source_loaded_at=f"max({LOADED_AT}) FILTER (WHERE in_source)",
@@ -37,31 +40,59 @@ def _compare_loads(source: DataFrame, target: DataFrame) -> DataFrame:
         rows_to_process="count_if(in_source)",
         target_rows="count_if(NOT in_source)",
     )
+    is_newer = "rows_to_process > 0 AND (target_rows = 0 OR source_loaded_at > target_loaded_at)"
+    return loads.where(is_newer).drop("target_rows")
 
 
-def changed_periods(source: DataFrame, target: DataFrame) -> DataFrame:
-    """The source's periods that the target lacks or holds from a strictly older load.
+def outdated_periods(
+    source: DataFrame, target: DataFrame, loaded_files: Collection[str] = ()
+) -> set[str]:
+    """The changed periods, and those that still hold rows of a file that was loaded empty.
 
-    Contents aren't compared, so a file that was reloaded unchanged counts as changed.
+    Only ``loaded_files`` can count as empty. Any other file that the source lacks may just have
+    been archived, and its period keeps its rows.
     """
-    return _compare_loads(source, target).where(_IS_NEWER).drop("target_rows")
+    outdated = changed_periods(source, target).select(PERIOD)
+    if loaded_files:
+        held = target.select(PERIOD, SOURCE_FILE).where(F.col(SOURCE_FILE).isin(*loaded_files))
+        filled = source.select(SOURCE_FILE).distinct()
+        emptied = held.distinct().join(filled, SOURCE_FILE, "left_anti")
+        outdated = outdated.union(emptied.select(PERIOD))
+    return {row[PERIOD] for row in outdated.collect()}
 
 
-def outdated_periods(source: DataFrame, target: DataFrame) -> set[str]:
-    """The changed periods, and those that only the target still has."""
-    outdated = _compare_loads(source, target).where(f"{_IS_NEWER} OR rows_to_process = 0")
-    return {row[PERIOD] for row in outdated.select(PERIOD).collect()}
+def editions_by_period(files: Editions) -> Editions:
+    """The editions of the landing table's files as those of their periods."""
+    editions = {}
+    for file, edition in files.items():
+        editions[period_of(file)] = editions.get(period_of(file), "") + edition
+    return editions
 
 
-def due_periods(target: PartitionedTable, source: DataFrame) -> Periods:
-    """What an update has to write: the outdated periods and any that were left half written.
+def reloaded_periods(
+    target: PartitionedTable, source: DataFrame, files: Editions | None = None
+) -> Periods:
+    """The outdated periods of a table that is made from landed rows, and any left half written.
 
-    It is the whole table if there is none yet, or if a rebuild was requested or cut off.
+    It is the whole table if there is none yet, or if a rebuild was requested or cut off. Given the
+    editions of the landed ``files``, only periods with a new one are read and compared.
     """
     state = target.state()
     if state is None or state.needs_rebuild:
         return WHOLE_TABLE
-    return sorted(outdated_periods(source, target.read()).union(state.unfinished))
+    if files is None:
+        return sorted(outdated_periods(source, target.read_as_is()).union(state.unfinished))
+    editions = editions_by_period(files)
+    touched = target.partitions_behind(editions) - {None}
+    if archived := sorted(touched - editions.keys()):
+        log.warning("keeping %s, which the landing table no longer has", ", ".join(archived))
+    touched &= editions.keys()
+    due = set(state.unfinished)
+    if touched:
+        loaded = [file for file in files if period_of(file) in touched]
+        landed = incremental_slice(source, touched)
+        due |= outdated_periods(landed, target.read_as_is(touched), loaded)
+    return sorted(due)
 
 
 def incremental_slice(source: DataFrame, periods: Collection[str] | None) -> DataFrame:
@@ -86,15 +117,22 @@ def replace_periods(target: PartitionedTable, rows: DataFrame, periods: Periods)
 
 
 def update_periods(
-    target: PartitionedTable, source: DataFrame, transform: Callable[[DataFrame], DataFrame]
+    target: PartitionedTable, source: PartitionedTable, transform: Callable[[DataFrame], DataFrame]
 ) -> Periods:
-    """Transform the source's due periods together, replace them in the table, and return them.
+    """Redo the periods that the source has replaced since the target took them, and return them.
+
+    Load times play no part. A source with a half-written period is refused.
 
     Args:
         target: A table partitioned by period.
-        source: All current input, with ``_source_period`` and ``_loaded_at``.
-        transform: Maps input to table rows, keeping those two columns.
+        source: The table, also by period, that it is made from.
+        transform: Maps some periods of the source to the target's rows of those periods.
     """
-    periods = due_periods(target, source)
-    replace_periods(target, transform(incremental_slice(source, periods)), periods)
+    editions, state = source.editions(), target.state()
+    if state is None or state.needs_rebuild:
+        periods = WHOLE_TABLE
+    else:
+        periods = sorted(target.partitions_behind(editions).union(state.unfinished) - {None})
+    replace_periods(target, transform(source.read(periods)), periods)
+    target.note_source(editions)
     return periods

@@ -7,9 +7,12 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterhouse.functions.keys import key_halves
+from meterhouse.operators.frames import aliased
 from meterhouse.plans import bronze, gold, silver
 from meterhouse.settings import Limits, Settings
 from meterhouse.sources.dataset import SOURCE_COLUMNS, read_table
+from meterhouse.sources.scratch import materialize
 
 
 class Storage(Enum):
@@ -31,6 +34,11 @@ class Relation:
 
 SOURCES = tuple(SOURCE_COLUMNS)
 STAGING_CATALOGS = ("zone_lookup", "meter_vendors", "rate_codes", "payment_types")
+TRIP_RELATIONS = (
+    *("raw_trips", "bronze_trips"),
+    *("stage_trips", "valid_trips", "rejected_trips"),
+    "fct_trips",
+)
 
 # Each relation comes after its inputs.
 RELATIONS = {
@@ -132,9 +140,23 @@ class Layers:
         keyed = silver.with_trip_key(self["bronze_trips"])
         return silver.conform(keyed, self.staging_catalogs())
 
-    def stage(self, cluster_by: str | None = None) -> DataFrame:
-        """The staged rows, if need be arranged for a write that is partitioned by a column."""
-        return silver.stage(*self._staging_inputs(), cluster_by)
+    def stage(self, cluster_by: str | None = None, find_hot_trips: bool = True) -> DataFrame:
+        """The staged rows, with the options of `silver.stage`."""
+        return silver.stage(*self._staging_inputs(), cluster_by, find_hot_trips)
+
+    def staged_with_key(self) -> DataFrame:
+        """The staged rows, stored or derived, as `silver.stage_with_key` gives them."""
+        if (stored := self._given("stage_trips")) is None:
+            return silver.stage_with_key(*self._staging_inputs())
+        return stored.selectExpr("*", *aliased(dict(zip(silver.RANKED_BY, key_halves("trip_id")))))
+
+    def reusable(self, fact_rows: DataFrame) -> DataFrame:
+        """Rows taken from the fact, fit to be read several times.
+
+        A stored fact is simply read again. Otherwise the rows are written to scratch space, so that
+        the trips are cleaned and deduplicated only once.
+        """
+        return materialize(fact_rows) if self._given("fct_trips") is None else fact_rows
 
     def _staging_inputs(self) -> tuple[DataFrame, silver.Catalogs, Limits, tuple[str, ...]]:
         settings = self.settings

@@ -7,9 +7,10 @@ as read back.
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from meterhouse.operators.frames import clustered_by, summarize, union_all
-from meterhouse.plans import silver, star
+from meterhouse.operators.frames import summarize, union_all
+from meterhouse.plans import catalog_changes, gold, silver, star, status
 from meterhouse.plans.build import build, stored_results
 from meterhouse.plans.layers import Layers
 from meterhouse.plans.warehouse import Warehouse
@@ -17,6 +18,7 @@ from meterhouse.schemas import CATALOG_COLUMNS, PERIOD
 from meterhouse.session import concurrently
 from meterhouse.settings import Limits, Settings
 from meterhouse.sources import scratch
+from meterhouse.sources.dataset import read_table
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
@@ -67,7 +69,8 @@ def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip fact, stored by period."""
-    fact = clustered_by(Layers.of_folder(spark, data_dir)["fct_trips"], PERIOD)
+    staged = Layers.of_folder(spark, data_dir).stage(cluster_by=silver.MONTH_OF_PICKUP)
+    fact = gold.fct_trips(silver.valid_trips(staged))
     return scratch_warehouse(spark).tables["fct_trips"].replace_all(fact)
 
 
@@ -141,3 +144,32 @@ def full_refresh(
         [PERIOD],
         **{column: f"sum(if(counted = '{counted}', n, 0))" for column, counted in columns.items()},
     )
+
+
+def _proposed_catalogs(given: Layers, edits: DataFrame, proposal_id: int) -> dict[str, DataFrame]:
+    catalogs = {name: given[name] for name in CATALOG_COLUMNS}
+    return catalog_changes.apply_edits(catalogs, edits.where(F.col("proposal_id") == proposal_id))
+
+
+def catalog_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per proposal in ``catalog_edits`` and period, the staged rows that it would alter."""
+    given, edits = Layers.of_folder(spark, data_dir), read_table(spark, data_dir, "catalog_edits")
+    ids = [row.proposal_id for row in edits.select("proposal_id").dropna().distinct().collect()]
+    proposals = {number: _proposed_catalogs(given, edits, number) for number in ids}
+    return catalog_changes.catalog_change_impact(given, proposals)
+
+
+def elt_catalog_update(spark: SparkSession, data_dir: str, proposal_id: int = 1) -> DataFrame:
+    """Each period of a built warehouse after it has adopted a proposal of ``catalog_edits``."""
+    warehouse, given = scratch_warehouse(spark), Layers.of_folder(spark, data_dir)
+    first_build = [
+        partial(warehouse.landing.append, given["raw_trips"]),
+        partial(warehouse.store_catalogs, {name: given[name] for name in CATALOG_COLUMNS}),
+        partial(warehouse.update_trips, given),
+    ]
+    concurrently(spark, first_build)
+    catalogs = _proposed_catalogs(given, read_table(spark, data_dir, "catalog_edits"), proposal_id)
+    altered = catalog_changes.adopt_catalogs(warehouse, catalogs).altered
+    is_altered = F.coalesce(PERIOD, F.lit("")).isin([period or "" for period in altered])
+    held = status.period_contents(warehouse.layers()).where("landed_rows > 0").drop("landed_rows")
+    return held.select(PERIOD, is_altered.alias("changed"), *held.columns[1:])

@@ -4,15 +4,16 @@ No row is dropped on the way. A row that fails a rule stays in the staged table
 that rule, and two views split the table into valid and rejected trips.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meterhouse.functions import numbers, text, wallclock
 from meterhouse.functions.codegen import unfused
 from meterhouse.functions.keys import fingerprint, surrogate_key
-from meterhouse.operators.duplicates import keep_first, mark_duplicates
-from meterhouse.operators.frames import aliased
+from meterhouse.operators.duplicates import keep_first, mark_directly, mark_duplicates
+from meterhouse.operators.frames import aliased, clustered_by
 from meterhouse.operators.lookups import conform_code, is_listed
 from meterhouse.operators.rules import first_broken_rule
 from meterhouse.schemas import LOADED_AT, PERIOD, SOURCE_FILE, catalog_key
@@ -59,6 +60,7 @@ CODES = (
 # A trip's identity travels through shuffles as two bigints and is published as text.
 TRIP_KEY = ("_trip_high", "_trip_low")
 TRIP_ID = f"{surrogate_key(TRIP_KEY)} AS trip_id"
+RANKED_BY = ("_ranked_high", "_ranked_low")
 
 # What would identify a ride if meters made no mistakes. A reversal shares it with its charge.
 NATURAL_KEY = (
@@ -72,13 +74,15 @@ NATURAL_KEY = (
 # Among the copies of a trip the newest load wins, then the smallest file name.
 COPY_ORDER = (f"{LOADED_AT} DESC", SOURCE_FILE)
 
+MONTH_OF_PICKUP = wallclock.year_month("pickup_datetime")
+IS_STRAY = f"{MONTH_OF_PICKUP} != {PERIOD}"
+
 
 def row_rules(limits: Limits = Limits()) -> dict[str, str]:
     """The rules that a conformed row can break on its own, in order of priority."""
-    pickup_month = wallclock.year_month("pickup_datetime")
     return {
         "missing_timestamp": "pickup_datetime IS NULL OR dropoff_datetime IS NULL",
-        "pickup_outside_file_period": f"{pickup_month} != {PERIOD}",
+        "pickup_outside_file_period": IS_STRAY,
         "non_positive_duration": "dropoff_datetime <= pickup_datetime",
         "duration_over_limit": f"trip_duration_minutes > {limits.max_minutes}",
         "invalid_distance": "(trip_distance >= 0) IS NOT TRUE",
@@ -93,9 +97,10 @@ REJECTION_REASONS = (*row_rules(), "duplicate")
 
 
 def _refuse_unfit_numbers(bronze: DataFrame) -> DataFrame:
-    """Fail on NaN, infinity and overflow even where the session's casts would hide them."""
-    if bronze.sparkSession.conf.get("spark.sql.ansi.enabled").lower() == "true":
-        return bronze
+    """Fail on NaN, infinity and overflow.
+
+    Casts would hide them outside ANSI mode, and in any mode if their column isn't asked for.
+    """
     largest = f"greatest({', '.join(f'abs({BUSINESS_COLUMNS[name]})' for name in DECIMALS)})"
     is_unfit = (
         f"{largest} >= 99999999.995D"
@@ -183,14 +188,19 @@ def classify(conformed: DataFrame, rules: Mapping[str, str]) -> DataFrame:
 
 
 def mark_copies(
-    bronze: DataFrame, within: Sequence[str] = (), cluster_by: str | None = None
+    bronze: DataFrame,
+    within: Sequence[str] = (),
+    cluster_by: str | None = None,
+    find_hot_trips: bool = True,
 ) -> DataFrame:
     """The rows of `with_trip_key` with ``is_duplicate``, false only for each trip's first copy.
 
     Copies are ranked among all given rows, or among those that agree in the columns ``within``.
     """
-    keys = [*TRIP_KEY, *within]
-    return mark_duplicates(with_trip_key(bronze), keys, COPY_ORDER, NATURAL_KEY, cluster_by)
+    keyed, keys = with_trip_key(bronze), [*TRIP_KEY, *within]
+    if not find_hot_trips:
+        return mark_directly(keyed, keys, COPY_ORDER)
+    return mark_duplicates(keyed, keys, COPY_ORDER, NATURAL_KEY, cluster_by)
 
 
 def stage(
@@ -199,17 +209,52 @@ def stage(
     limits: Limits = Limits(),
     within: Sequence[str] = (),
     cluster_by: str | None = None,
+    find_hot_trips: bool = True,
 ) -> DataFrame:
     """Every bronze row, conformed and with its ``rejection_reason``.
 
     A row that breaks no other rule is a ``duplicate`` unless it is its trip's first copy by
     `mark_copies`, in which rejected rows take part too.
+
+    Args:
+        bronze: The rows to stage together.
+        catalogs: The four catalogs that they are conformed to.
+        limits: Thresholds of the rules.
+        within: Columns in which copies must agree to be ranked together.
+        cluster_by: Let the one shuffle also arrange the rows for a partitioned write: by the
+            period, by one of ``within``, or by `MONTH_OF_PICKUP` if only valid rows are written.
+        find_hot_trips: Without it no job runs yet, which suits a query that ignores the reason.
     """
-    marked = mark_copies(bronze, within, cluster_by)
+    if cluster_by == PERIOD and PERIOD not in within:
+        # Copies share their pickup month, which is the period of all but a few strays. Those are
+        # rejected whatever their rank, and are gathered apart lest each task write slivers of them.
+        ranked = mark_copies(bronze, within, MONTH_OF_PICKUP, find_hot_trips)
+        strays = with_trip_key(bronze).where(IS_STRAY).selectExpr("*", "true AS is_duplicate")
+        marked = ranked.where(f"({IS_STRAY}) IS NOT TRUE").union(clustered_by(strays, PERIOD))
+    else:
+        marked = mark_copies(bronze, within, cluster_by, find_hot_trips)
+    return _judge(marked, catalogs, limits)
+
+
+def stage_with_key(
+    bronze: DataFrame, catalogs: Catalogs, limits: Limits = Limits(), within: Sequence[str] = ()
+) -> DataFrame:
+    """The rows of `stage` with the columns `RANKED_BY`. Grouping by them takes no new shuffle."""
+    marked = mark_copies(bronze, within).withColumns(dict(zip(RANKED_BY, map(F.col, TRIP_KEY))))
+    return _judge(marked, catalogs, limits)
+
+
+def _judge(marked: DataFrame, catalogs: Catalogs, limits: Limits) -> DataFrame:
     rules = {**row_rules(limits), "duplicate": "is_duplicate"}
     return classify(conform(marked, catalogs), rules).drop("is_duplicate")
 
 
+def with_rivals(bronze: DataFrame, periods: Collection[str]) -> DataFrame:
+    """The rows of some periods, and the strays elsewhere that might outrank one of their trips."""
+    month = F.expr(wallclock.year_month(BUSINESS_COLUMNS["pickup_datetime"]))
+    return bronze.where(F.col(PERIOD).isin(*periods) | month.isin(*periods))
+
+
 def stage_first_copies(
     bronze: DataFrame, catalogs: Catalogs, limits: Limits = Limits(), within: Sequence[str] = ()
 ) -> DataFrame:

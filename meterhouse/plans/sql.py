@@ -1,7 +1,7 @@
 """The layers restated as plain DuckDB SQL, which the tests compare the Spark queries with.
 
 It reads the tables of a data folder as views. DuckDB can't compute Spark's hash, so ``trip_id`` is
-a number that only tells trips apart, and results leave it out.
+another hash that only tells trips apart, and results leave it out.
 """
 
 CHARGES = """extra_amount, mta_tax_amount, tip_amount, tolls_amount, improvement_surcharge_amount,
@@ -14,8 +14,12 @@ def trip_relations(
     ranked_by: str = "trip_id",
     max_minutes: int = 1440,
     max_miles: int = 500,
+    catalogs: str = "",
 ) -> str:
-    """Common table expressions from ``landed`` rows to the fact, their names under a prefix."""
+    """Common table expressions from ``landed`` rows to the fact, their names under a prefix.
+
+    ``catalogs`` is the prefix of the catalogs to read.
+    """
 
     def cents(column: str) -> str:
         return f"round({column}::VARCHAR::DECIMAL(38,24), 2)::DECIMAL(10,2)"
@@ -47,27 +51,30 @@ def trip_relations(
         _source_file, _source_period, _loaded_at
     FROM {prefix}bronze),
 {prefix}keyed AS (
-    SELECT dense_rank() OVER (ORDER BY pickup_datetime, dropoff_datetime, vendor_id, rate_code_id,
+    SELECT md5(row(pickup_datetime, dropoff_datetime, vendor_id, rate_code_id,
         payment_type_id, pickup_location_id, dropoff_location_id, passenger_count, trip_distance,
-        store_and_fwd_flag, request_source, fare_amount, total_amount, {CHARGES}) AS trip_id, *
+        store_and_fwd_flag, request_source, fare_amount, total_amount, {CHARGES})::TEXT)
+        AS trip_id, *
     FROM {prefix}standard),
 {prefix}conformed AS (
     SELECT trip_id,
-        if(vendor_id IN (SELECT vendor_id FROM meter_vendors), vendor_id, 99) AS vendor_id,
+        if(vendor_id IN (SELECT vendor_id FROM {catalogs}meter_vendors), vendor_id, 99)
+            AS vendor_id,
         pickup_datetime, dropoff_datetime,
         if(passenger_count >= 1, passenger_count, NULL) AS passenger_count, trip_distance,
-        if(rate_code_id IN (SELECT rate_code_id FROM rate_codes), rate_code_id, 99) AS rate_code_id,
+        if(rate_code_id IN (SELECT rate_code_id FROM {catalogs}rate_codes), rate_code_id, 99)
+            AS rate_code_id,
         MAP {{'Y': true, 'N': false}}[store_and_fwd_flag] AS is_store_and_forward,
         pickup_location_id, dropoff_location_id,
-        if(payment_type_id IN (SELECT payment_type_id FROM payment_types), payment_type_id, 5)
-            AS payment_type_id,
+        if(payment_type_id IN (SELECT payment_type_id FROM {catalogs}payment_types),
+            payment_type_id, 5) AS payment_type_id,
         fare_amount, {filled}, total_amount,
         if(fare_amount >= 0, true, false) AS is_fare_reliable, request_source,
         ((floor(epoch(dropoff_datetime)) - floor(epoch(pickup_datetime))) / 60)::DECIMAL(12,2)
             AS trip_duration_minutes,
-        if(pickup_location_id IN (SELECT location_id FROM zone_lookup), true, false)
+        if(pickup_location_id IN (SELECT location_id FROM {catalogs}zone_lookup), true, false)
             AS is_known_pickup_location,
-        if(dropoff_location_id IN (SELECT location_id FROM zone_lookup), true, false)
+        if(dropoff_location_id IN (SELECT location_id FROM {catalogs}zone_lookup), true, false)
             AS is_known_dropoff_location,
         _source_file, _source_period, _loaded_at
     FROM {prefix}keyed),
@@ -200,3 +207,70 @@ SELECT _source_period,
     count(*) FILTER (is_strict AND rejection_reason = 'distance_over_limit') AS over_distance
 FROM (SELECT *, false AS is_strict FROM staged UNION ALL SELECT *, true FROM strict_staged)
 GROUP BY _source_period"""
+
+
+_KEYS = {
+    "zone_lookup": "location_id",
+    "meter_vendors": "vendor_id",
+    "rate_codes": "rate_code_id",
+    "payment_types": "payment_type_id",
+}
+_LISTED = " UNION ".join(f"SELECT '{c}' AS catalog, {k} AS code FROM {c}" for c, k in _KEYS.items())
+
+# ``proposed`` has a row per proposal, with the list of each catalog's codes after its edits.
+_WITH_PROPOSALS = f"""{WITH_LAYERS},
+decisive AS (
+    FROM catalog_edits WHERE code IS NOT NULL AND action IN ('put', 'drop')
+    QUALIFY edit_id = max(edit_id) OVER (PARTITION BY proposal_id, catalog, code)),
+listed AS ({_LISTED}),
+proposals AS (SELECT proposal_id FROM catalog_edits WHERE proposal_id IS NOT NULL UNION SELECT 1),
+codes AS (
+    SELECT proposal_id, catalog, code FROM proposals, listed
+    UNION SELECT proposal_id, catalog, code FROM decisive
+    EXCEPT SELECT proposal_id, catalog, code FROM decisive WHERE action = 'drop'),
+proposed AS (
+    SELECT proposal_id,
+        {", ".join(f"ifnull(list(code) FILTER (catalog = '{c}'), []) AS {c}" for c in _KEYS)}
+    FROM proposals LEFT JOIN codes USING (proposal_id) GROUP BY proposal_id),
+sent AS (SELECT DISTINCT trip_id, vendor_id, rate_code_id, payment_type_id FROM keyed),
+restaged AS (
+    SELECT proposal_id, _source_period,
+        list_contains(zone_lookup, pickup_location_id) IS TRUE AS knows_pickup,
+        list_contains(zone_lookup, dropoff_location_id) IS TRUE AS knows_dropoff,
+        knows_pickup <> is_known_pickup_location OR knows_dropoff <> is_known_dropoff_location
+            OR t.vendor_id <> if(list_contains(meter_vendors, s.vendor_id), s.vendor_id, 99)
+            OR t.rate_code_id <> if(list_contains(rate_codes, s.rate_code_id), s.rate_code_id, 99)
+            OR t.payment_type_id
+                <> if(list_contains(payment_types, s.payment_type_id), s.payment_type_id, 5)
+            AS differs,
+        nth = 1 AND faults = [] AS was_valid,
+        nth = 1 AND faults IN ([], ['unknown_location']) AND knows_pickup AND knows_dropoff
+            AS is_valid
+    FROM proposed, tested t JOIN sent s USING (trip_id))"""
+
+CATALOG_CHANGE_IMPACT = f"""{_WITH_PROPOSALS}
+SELECT proposal_id, _source_period, count(*) FILTER (differs) AS altered_rows,
+    count(*) FILTER (is_valid AND NOT was_valid) AS newly_valid,
+    count(*) FILTER (was_valid AND NOT is_valid) AS newly_rejected,
+    bool_or(differs) AS needs_rebuild
+FROM restaged SEMI JOIN catalog_edits USING (proposal_id) GROUP BY ALL"""
+
+_ADOPTED = ", ".join(
+    f"adopted_{c} AS (SELECT code AS {key} FROM codes WHERE proposal_id = 1 AND catalog = '{c}')"
+    for c, key in _KEYS.items()
+)
+
+# A row without a period fails a bronze check, and then nothing is staged again.
+ELT_CATALOG_UPDATE = f"""{_WITH_PROPOSALS}, {_ADOPTED},
+{trip_relations("landed", "adopted_", catalogs="adopted_")},
+stored AS (
+    FROM staged WHERE EXISTS (FROM bronze WHERE _source_period IS NULL)
+    UNION ALL FROM adopted_staged WHERE NOT EXISTS (FROM bronze WHERE _source_period IS NULL))
+SELECT _source_period,
+    EXISTS (FROM restaged r WHERE proposal_id = 1 AND differs
+        AND r._source_period IS NOT DISTINCT FROM stored._source_period) AS changed,
+    count(*) - count(rejection_reason) AS valid_rows, count(rejection_reason) AS rejected_rows,
+    count(*) FILTER (rejection_reason = 'unknown_location') AS unknown_location_rows,
+    valid_rows AS fact_trips,
+    ifnull(sum(total_amount) FILTER (rejection_reason IS NULL), 0)::DECIMAL(20,2) AS fact_total
+FROM stored GROUP BY _source_period"""

@@ -1,8 +1,10 @@
 """How each file and period stands: the overviews to read after a run."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meterhouse.operators.frames import summarize, union_all
+from meterhouse.operators.lookups import is_listed
 from meterhouse.plans.layers import Layers
 from meterhouse.schemas import LOADED_AT, PERIOD, SOURCE_FILE
 
@@ -14,21 +16,36 @@ def load_audit(layers: Layers) -> DataFrame:
     ).orderBy(SOURCE_FILE)
 
 
-def period_status(layers: Layers) -> DataFrame:
-    """Per landed period, its landed, valid and rejected rows, and its fact trips and total."""
-    outcome = "if(rejection_reason IS NULL, 'valid', 'rejected')"
+def period_contents(layers: Layers, with_airports: bool = False) -> DataFrame:
+    """What each layer holds of each period that any of them has.
+
+    ``with_airports`` adds the fact's trips from an airport, which takes the location dimension.
+    """
+    fact = layers["fct_trips"].withColumn("kind", F.lit("fact"))
+    measures = {
+        "landed_rows": "count_if(kind = 'landed')",
+        "valid_rows": "count_if(kind = 'valid')",
+        "rejected_rows": "count_if(kind IN ('rejected', 'unplaced'))",
+        "unknown_location_rows": "count_if(kind = 'unplaced')",
+        "fact_trips": "count_if(kind IN ('fact', 'airport'))",
+        "fact_total": "coalesce(sum(total_amount), 0)",
+    }
+    if with_airports:
+        airports = layers["dim_location"].where("is_airport")
+        is_from_airport = is_listed("pickup_location_key", airports, "location_key")
+        fact = fact.withColumn("kind", F.when(is_from_airport, "airport").otherwise("fact"))
+        measures["airport_trips"] = "count_if(kind = 'airport')"
+    rejection = "if(rejection_reason = 'unknown_location', 'unplaced', 'rejected')"
+    outcome = f"if(rejection_reason IS NULL, 'valid', {rejection})"
     rows = [
         layers["bronze_trips"].selectExpr(PERIOD, "'landed' AS kind", "NULL AS total_amount"),
         layers["stage_trips"].selectExpr(PERIOD, f"{outcome} AS kind", "NULL AS total_amount"),
-        layers["fct_trips"].selectExpr(PERIOD, "'fact' AS kind", "total_amount"),
+        fact.select(PERIOD, "kind", "total_amount"),
     ]
-    periods = summarize(
-        union_all(rows),
-        [PERIOD],
-        landed_rows="count_if(kind = 'landed')",
-        valid_rows="count_if(kind = 'valid')",
-        rejected_rows="count_if(kind = 'rejected')",
-        fact_trips="count_if(kind = 'fact')",
-        fact_total="coalesce(sum(total_amount), 0)",
-    )
-    return periods.where("landed_rows > 0").orderBy(PERIOD)
+    return summarize(union_all(rows), [PERIOD], **measures)
+
+
+def period_status(layers: Layers) -> DataFrame:
+    """Per landed period, its landed, valid and rejected rows, and its fact trips and total."""
+    landed = period_contents(layers).where("landed_rows > 0")
+    return landed.drop("unknown_location_rows").orderBy(PERIOD)

@@ -12,23 +12,19 @@
     <root>/audit/*                results of every build, partitioned by run_id
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterhouse.plans.incremental import (
-    WHOLE_TABLE,
-    Periods,
-    due_periods,
-    incremental_slice,
-    replace_periods,
-)
+from meterhouse.plans import gold, incremental, silver
+from meterhouse.plans.incremental import WHOLE_TABLE, Periods, incremental_slice
 from meterhouse.plans.layers import RELATIONS, Layers, Storage
 from meterhouse.schemas import CATALOG_COLUMNS, PERIOD
 from meterhouse.session import concurrently
 from meterhouse.settings import Settings
 from meterhouse.sources.landing import landing_table
+from meterhouse.sources.scratch import materialize
 from meterhouse.sources.tables import PartitionedTable, Table
 
 
@@ -52,7 +48,7 @@ class Warehouse:
         self.tables["daily_summary"] = PartitionedTable(
             spark, f"{self.root}/gold/daily_summary", PERIOD
         )
-        for name in ("check_results", "build_results"):
+        for name in ("check_results", "build_results", "period_figures"):
             self.tables[name] = PartitionedTable(spark, f"{self.root}/audit/{name}", "run_id")
 
     @property
@@ -61,7 +57,10 @@ class Warehouse:
         return self.tables["raw_trips"]
 
     def layers(self, settings: Settings = Settings()) -> Layers:
-        """The relations as they are stored now. Ask again after a write."""
+        """The relations as they are stored now. Ask again after a write.
+
+        One with a period that a stopped job left half written is refused until a build repairs it.
+        """
         return Layers(
             self.spark,
             lambda name: self.tables[name].read() if name in self.tables else None,
@@ -69,33 +68,71 @@ class Warehouse:
         )
 
     def store_catalogs(self, catalogs: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Replace the stored catalogs, and return them as read back."""
-        writes = [partial(self.tables[name].replace_all, rows) for name, rows in catalogs.items()]
-        return dict(zip(catalogs, concurrently(self.spark, writes), strict=True))
+        """Replace the stored catalogs, even by edited copies of themselves, and read them back."""
+
+        def store(name: str) -> DataFrame:
+            rows = catalogs[name]
+            reads_itself = any(f"/raw/{name}/" in path for path in rows.inputFiles())
+            return self.tables[name].replace_all(materialize(rows) if reads_itself else rows)
+
+        stored = concurrently(self.spark, [partial(store, name) for name in catalogs])
+        return dict(zip(catalogs, stored, strict=True))
 
     def store(self, name: str, inputs: Layers) -> DataFrame:
         """Bring one stored relation up to date from its inputs, and return it as read back."""
         if RELATIONS[name].storage is Storage.TABLE:
             return self.tables[name].replace_all(inputs.derive(name))
-        self.update(name, inputs)
+        if name == "stage_trips":
+            self.update_staged(inputs)
+        else:
+            self.update_fact()
         return self.tables[name].read()
 
-    def update(self, name: str, inputs: Layers) -> Periods:
-        """Replace the due periods of the staged table or the fact, and return them."""
-        table, source = self.tables[name], RELATIONS[name].inputs[0]
-        periods = due_periods(table, inputs[source])
-        due = inputs.using(**{source: incremental_slice(inputs[source], periods)})
-        # Only staging several periods at once mixes them up; the fact is mapped row by row.
-        is_mixed = name == "stage_trips" and (periods is WHOLE_TABLE or len(periods) > 1)
-        rows = due.stage(cluster_by=PERIOD) if is_mixed else due.derive(name)
-        replace_periods(table, rows, periods)
+    def update_staged(
+        self, inputs: Layers, from_landing: bool = False, restage: Collection[str] = ()
+    ) -> Periods:
+        """Stage the periods that were loaded anew, together and apart from others; return them.
+
+        Args:
+            inputs: The catalogs and settings, and the landed rows.
+            from_landing: Take the landed rows from this warehouse's landing table instead. Its
+                files then tell which periods needn't be looked at.
+            restage: Further periods to stage. With any, copies are ranked among all landed rows.
+        """
+        table, files = self.tables["stage_trips"], None
+        if from_landing:
+            files, inputs = self.landing.editions(), inputs.using(raw_trips=self.landing.read())
+        landed = inputs["bronze_trips"]
+        periods = incremental.reloaded_periods(table, landed, files)
+        if periods is not WHOLE_TABLE and restage:
+            periods = sorted({*periods, *restage})
+            due = inputs.using(bronze_trips=silver.with_rivals(landed, periods))
+            rows = incremental_slice(due.stage(cluster_by=PERIOD), periods)
+        else:
+            due = inputs.using(bronze_trips=incremental_slice(landed, periods))
+            is_mixed = periods is WHOLE_TABLE or len(periods) > 1
+            rows = due.stage(PERIOD if is_mixed else None, find_hot_trips=periods != [])
+        incremental.replace_periods(table, rows, periods)
+        if files is not None:
+            table.note_source(incremental.editions_by_period(files))
         return periods
 
-    def update_trips(self, sources: Layers, full_refresh: bool = False) -> None:
+    def update_fact(self) -> Periods:
+        """Map the periods that were staged since the fact took them, and return them."""
+        return incremental.update_periods(
+            self.tables["fct_trips"],
+            self.tables["stage_trips"],
+            lambda staged: gold.fct_trips(silver.valid_trips(staged)),
+        )
+
+    def update_trips(
+        self, sources: Layers, full_refresh: bool = False, from_landing: bool = False
+    ) -> None:
         """Update the staged table and then the fact, without dimensions and checks."""
         if full_refresh:
             self.request_full_refresh()
-        self.update("fct_trips", sources.using(stage_trips=self.store("stage_trips", sources)))
+        self.update_staged(sources, from_landing)
+        self.update_fact()
 
     def request_full_refresh(self) -> None:
         """Have every table that is kept by period rebuilt whole at its next update.

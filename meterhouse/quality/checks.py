@@ -2,7 +2,7 @@
 
 import logging
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.operators.frames import literal_rows, summarize, union_all
-from meterhouse.plans.layers import Layers
+from meterhouse.plans.layers import TRIP_RELATIONS, Layers
 from meterhouse.quality import offenders
+from meterhouse.quality.reconcile import Totals
+from meterhouse.schemas import PERIOD
 
 log = logging.getLogger(__name__)
 
@@ -32,14 +34,20 @@ class Check:
     relation: str
     subject: str
 
-    def __str__(self) -> str:
-        return f"{self.kind} check of {self.relation}.{self.subject}"
+    @property
+    def name(self) -> str:
+        """What the check is called in reports, and how to ask for its offenders."""
+        return f"{self.relation}.{self.kind}.{self.subject}"
 
     @property
     def reads(self) -> tuple[str, ...]:
         """The relations that the check needs."""
         return (self.relation,)
 
+    def offenders(self, layers: Layers) -> DataFrame:
+        """One row per failure."""
+        raise NotImplementedError
+
 
 class RowCheck(Check):
     """A check that each row passes or fails on its own. Its failures are rows."""
@@ -48,13 +56,12 @@ class RowCheck(Check):
         """True for an offending row."""
         raise NotImplementedError
 
+    def offenders(self, layers: Layers) -> DataFrame:
+        return layers[self.relation].where(self.fails(layers))
 
-class SetCheck(Check):
-    """A check with a query of its own. Its failures are the rows of that query."""
 
-    def offenders(self, layers: Layers) -> DataFrame:
-        """One row per failure."""
-        raise NotImplementedError
+class SetCheck(Check):
+    """A check whose failures can only be counted by a query of its own."""
 
 
 @dataclass(frozen=True)
@@ -100,6 +107,20 @@ class Unique(Check):
 
     kind = "unique"
 
+    def offenders(self, layers: Layers) -> DataFrame:
+        return offenders.repeated_keys(layers[self.relation], [self.subject])
+
+
+@dataclass(frozen=True)
+class _ListedInEachRow(RowCheck):
+    """`AcceptedValues` with rows for failures."""
+
+    kind = "accepted_values"
+    values: tuple[object, ...]
+
+    def fails(self, layers: Layers) -> Column:
+        return ~F.col(self.subject).isin(*self.values)
+
 
 @dataclass(frozen=True)
 class AcceptedValues(SetCheck):
@@ -111,14 +132,23 @@ class AcceptedValues(SetCheck):
     def offenders(self, layers: Layers) -> DataFrame:
         return offenders.unaccepted_values(layers[self.relation], self.subject, self.values)
 
+    def by_row(self) -> RowCheck:
+        """The check that the rows with those values fail."""
+        return _ListedInEachRow(self.relation, self.subject, self.values)
+
 
 @dataclass(frozen=True)
 class Reconciliation(SetCheck):
-    """``compare(upstream, relation)`` finds no difference."""
+    """``compare(upstream, relation)`` finds no difference.
+
+    Its rows start with the period and the row counts of the two sides. ``count`` tells how many
+    there are from the totals of both.
+    """
 
     kind = "reconciliation"
     upstream: str
     compare: Callable[[DataFrame, DataFrame], DataFrame]
+    count: Callable[[Totals, Totals], int]
 
     @property
     def reads(self) -> tuple[str, ...]:
@@ -145,38 +175,51 @@ class CheckResult:
         return self.check.relation, self.check.kind, self.check.subject, self.failures, self.passed
 
 
+def results_of(checks: Sequence[Check], failures: Iterable[int]) -> list[CheckResult]:
+    """Pair the checks with their failures, and warn of those that have any."""
+    results = [CheckResult(*pair) for pair in zip(checks, failures, strict=True)]
+    for result in results:
+        if not result.passed:
+            log.warning("%s has %d failures", result.check.name, result.failures)
+    return results
+
+
 def run_checks(layers: Layers, checks: Sequence[Check]) -> list[CheckResult]:
     """Run all the checks, warn of those that fail, and return a result for each in order."""
     if not checks:
         return []
-    failures = dict(count_failures(layers, checks).collect())
-    for number, count in sorted(failures.items()):
-        log.warning("%s has %d failures", checks[number], count)
-    return [CheckResult(check, failures.get(number, 0)) for number, check in enumerate(checks)]
+    failures = {row.number: row.failures for row in count_failures(layers, checks).collect()}
+    return results_of(checks, (failures.get(number, 0) for number in range(len(checks))))
 
 
-def count_failures(layers: Layers, checks: Sequence[Check]) -> DataFrame:
-    """The ``failures`` of each failing check, by its ``number`` in the sequence.
+def count_failures(layers: Layers, checks: Sequence[Check], by_period: bool = False) -> DataFrame:
+    """The ``number`` in the sequence, a ``period`` and the ``failures`` of each failing check.
 
     The row and uniqueness checks of a relation share one scan of just their columns, and those of
-    all relations share one aggregation.
+    all relations share one aggregation. With ``by_period``, those on trips judge each period on its
+    own. Any other ``period`` is null.
     """
     scanned: dict[str, dict[int, Check]] = defaultdict(dict)
     failures = []
     for number, check in enumerate(checks):
         if isinstance(check, SetCheck):
-            failures.append(check.offenders(layers).selectExpr(f"{number} AS number", "1L AS n"))
+            counted = f"{number} AS number", "string(NULL) AS period", "1L AS n"
+            failures.append(check.offenders(layers).selectExpr(*counted))
         else:
             scanned[check.relation][number] = check
     if scanned:
-        findings = union_all(_findings(layers, name, scanned[name]) for name in scanned)
-        counts = summarize(findings, ["number", "key"], n="count(*)").where("key IS NULL OR n > 1")
-        failures.append(counts.selectExpr("number", "if(key IS NULL, n, 1) AS n"))
-    return summarize(union_all(failures), ["number"], failures="sum(n)")
+        findings = union_all(_findings(layers, name, scanned[name], by_period) for name in scanned)
+        counts = summarize(findings, ["number", "period", "key"], n="count(*)")
+        counted = "number", "period", "if(key IS NULL, n, 1) AS n"
+        failures.append(counts.where("key IS NULL OR n > 1").selectExpr(*counted))
+    return summarize(union_all(failures), ["number", "period"], failures="sum(n)")
 
 
-def _findings(layers: Layers, relation: str, numbered: dict[int, Check]) -> DataFrame:
+def _findings(
+    layers: Layers, relation: str, numbered: dict[int, Check], by_period: bool
+) -> DataFrame:
     """Per row, a ``key`` for each uniqueness check and a null key for each row check it fails."""
+    period = PERIOD if by_period and relation in TRIP_RELATIONS else "string(NULL)"
     keys = {n: check.subject for n, check in numbered.items() if isinstance(check, Unique)}
     faults = {n: f"_fails_{n}" for n in numbered if n not in keys}
     rows = layers[relation].withColumns({faults[n]: numbered[n].fails(layers) for n in faults})
@@ -187,10 +230,11 @@ def _findings(layers: Layers, relation: str, numbered: dict[int, Check]) -> Data
     fails_any = " OR ".join(faults.values()) or "false"
     found = f"if({fails_any}, array({', '.join(full)}), array({', '.join(short)}))"
     return (
-        rows.selectExpr(f"posexplode({found}) AS (position, found)")
+        rows.selectExpr(f"{period} AS period", f"posexplode({found}) AS (position, found)")
         .where("found IS NOT NULL")
         .selectExpr(
             f"array({', '.join(map(str, [*keys, *faults]))})[position] AS number",
+            "period",
             f"if(position < {len(keys)}, found, NULL) AS key",
         )
     )

@@ -4,11 +4,16 @@ Both sides are aggregated before they meet, so only one row per period is joined
 matches nothing and is always reported.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from meterhouse.operators.frames import summarize
 from meterhouse.schemas import PERIOD
 
+# For each period with rows, their number and their billed cents.
+Totals = Mapping[str | None, tuple[int, int | None]]
+
 
 def reconcile_row_counts(bronze: DataFrame, staged: DataFrame) -> DataFrame:
     """Bronze periods whose rows aren't all accounted for in the staged table."""
@@ -29,3 +34,17 @@ def reconcile_totals(valid: DataFrame, fact: DataFrame) -> DataFrame:
         .where("NOT (silver_trips <=> gold_trips AND silver_revenue <=> gold_revenue)")
         .select(PERIOD, "silver_trips", "gold_trips", "silver_revenue", "gold_revenue")
     )
+
+
+def count_unaccounted(bronze: Totals, staged: Totals) -> int:
+    """How many rows `reconcile_row_counts` has, from figures that are already known."""
+    return sum(
+        period is None or period not in staged or staged[period][0] != rows
+        for period, (rows, _) in bronze.items()
+    )
+
+
+def count_differing(valid: Totals, fact: Totals) -> int:
+    """How many rows `reconcile_totals` has, from figures that are already known."""
+    differing = sum(valid.get(period) != fact.get(period) for period in {*valid, *fact} - {None})
+    return differing + (None in valid) + (None in fact)

@@ -53,23 +53,25 @@ _CODES = {
     "payment_type": "SELECT payment_type_id FROM payment_types",
 }
 
-_BRONZE = " UNION ALL ".join(
-    _results_of("raw_trips", "raw_trips", "_source_file _loaded_at")
-    + _results_of("bronze_trips", "bronze", "_source_file _source_period _loaded_at")
-    + _results_of("bronze_zones", "zone_lookup", key="location_id")
-    + _results_of("zone_lookup", "zone_lookup", key="location_id")
-    + _results_of("meter_vendors", "meter_vendors", key="vendor_id")
-    + _results_of("rate_codes", "rate_codes", key="rate_code_id")
-    + _results_of("payment_types", "payment_types", key="payment_type_id")
-    + _results_of("holidays", "holidays", key="holiday_date")
-)
+
+def _bronze(bronze: str = "bronze") -> str:
+    return " UNION ALL ".join(
+        _results_of("raw_trips", bronze, "_source_file _loaded_at")
+        + _results_of("bronze_trips", bronze, "_source_file _source_period _loaded_at")
+        + _results_of("bronze_zones", "zone_lookup", key="location_id")
+        + _results_of("zone_lookup", "zone_lookup", key="location_id")
+        + _results_of("meter_vendors", "meter_vendors", key="vendor_id")
+        + _results_of("rate_codes", "rate_codes", key="rate_code_id")
+        + _results_of("payment_types", "payment_types", key="payment_type_id")
+        + _results_of("holidays", "holidays", key="holiday_date")
+    )
 
 
-def _silver(valid: str) -> str:
-    strays = f"SELECT DISTINCT rejection_reason AS r FROM staged WHERE r NOT IN {_REASONS}"
-    rejected = "(FROM staged WHERE rejection_reason IS NOT NULL)"
+def _silver(valid: str, staged: str = "staged") -> str:
+    strays = f"SELECT DISTINCT rejection_reason AS r FROM {staged} WHERE r NOT IN {_REASONS}"
+    rejected = f"(FROM {staged} WHERE rejection_reason IS NOT NULL)"
     return " UNION ALL ".join(
-        _results_of("stage_trips", "staged", "trip_id _source_period")
+        _results_of("stage_trips", staged, "trip_id _source_period")
         + [_result("stage_trips", "accepted_values", "rejection_reason", strays)]
         + _results_of("rejected_trips", rejected, "rejection_reason")
         + _results_of(
@@ -141,15 +143,23 @@ def differing_totals(valid: str, fact: str) -> str:
     HAVING (silver_trips = gold_trips AND silver_revenue = gold_revenue) IS NOT TRUE"""
 
 
-CHECK_BRONZE_LAYER = f"{WITH_LAYERS} {_BRONZE}"
+def all_results(bronze: str, staged: str, fact: str) -> str:
+    """A query for the results of all checks on these relations of trips."""
+    valid = f"(FROM {staged} WHERE rejection_reason IS NULL)"
+    unaccounted = differing_row_counts(bronze, staged)
+    reconciliations = [
+        _result("stage_trips", "reconciliation", "row_counts", unaccounted),
+        _result("fct_trips", "reconciliation", "totals", differing_totals(valid, fact)),
+    ]
+    layers = [_bronze(bronze), _silver(valid, staged), _gold(fact)]
+    return " UNION ALL ".join(layers + reconciliations)
+
+
+CHECK_BRONZE_LAYER = f"{WITH_LAYERS} {_bronze()}"
 CHECK_SILVER_LAYER = _with_unfiltered(_silver("valid"), _silver("staged"))
 CHECK_GOLD_LAYER = _with_unfiltered(_gold("fact"), _gold("unfiltered_fact"))
 
-RUN_ALL_CHECKS = f"""{WITH_LAYERS}
-{_BRONZE} UNION ALL {_silver("valid")} UNION ALL {_gold("fact")}
-UNION ALL
-{_result("stage_trips", "reconciliation", "row_counts", differing_row_counts("bronze", "staged"))}
-UNION ALL {_result("fct_trips", "reconciliation", "totals", differing_totals("valid", "fact"))}"""
+RUN_ALL_CHECKS = f"{WITH_LAYERS} {all_results('bronze', 'staged', 'fact')}"
 
 CHECK_NOT_NULL = WITH_LAYERS + " UNION ALL ".join(
     f"""SELECT '{column}' AS column_name, _source_file, pickup_datetime, dropoff_datetime,

@@ -11,7 +11,12 @@ from meterhouse.quality.checks import (
     Relationship,
     Unique,
 )
-from meterhouse.quality.reconcile import reconcile_row_counts, reconcile_totals
+from meterhouse.quality.reconcile import (
+    count_differing,
+    count_unaccounted,
+    reconcile_row_counts,
+    reconcile_totals,
+)
 from meterhouse.schemas import CATALOG_COLUMNS, LOADED_AT, PERIOD, SOURCE_FILE, catalog_key
 
 # What must hold for each valid trip, and for each fact row.
@@ -99,8 +104,10 @@ LAYER_CHECKS = {
 }
 
 RECONCILIATIONS = (
-    Reconciliation("stage_trips", "row_counts", "bronze_trips", reconcile_row_counts),
-    Reconciliation("fct_trips", "totals", "valid_trips", reconcile_totals),
+    Reconciliation(
+        "stage_trips", "row_counts", "bronze_trips", reconcile_row_counts, count_unaccounted
+    ),
+    Reconciliation("fct_trips", "totals", "valid_trips", reconcile_totals, count_differing),
 )
 
 ALL_CHECKS = (*(check for checks in LAYER_CHECKS.values() for check in checks), *RECONCILIATIONS)

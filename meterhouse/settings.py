@@ -28,16 +28,12 @@ class Settings:
         rank_within_period: Look for a trip's copies inside its own period only. Otherwise all
             periods built together are compared, and a stray copy in a file that was loaded later
             outranks the real trip.
-        check_changed_only: Check the staged trips and the fact only in the periods that a build
-            changes, so that an update's cost doesn't grow with the history. Bronze checks and
-            reconciliations, which shuffle no trips, still cover everything.
     """
 
     limits: Limits = Limits()
     first_day: date = date(2025, 1, 1)
     last_day: date = date(2027, 12, 31)
     rank_within_period: bool = False
-    check_changed_only: bool = False
 
     @property
     def rank_within(self) -> tuple[str, ...]:

@@ -1,5 +1,7 @@
 """The five small catalogs, which arrive as CSV files."""
 
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,16 +23,48 @@ CSV_DIALECT = {
 }
 
 
-def read_catalog(spark: SparkSession, catalog_dir: str, catalog: str) -> DataFrame:
-    """Read ``<catalog>.csv`` with its declared types. Empty text becomes null; ``N/A`` stays text.
+@dataclass(frozen=True)
+class CatalogNames:
+    """What a publisher calls the catalogs, where that differs from the warehouse's names.
+
+    Attributes:
+        files: A catalog's file name, if it isn't ``<catalog>.csv``.
+        headers: A column's name in the header line, if it isn't the column's own.
+    """
+
+    files: Mapping[str, str] = field(default_factory=dict)
+    headers: Mapping[str, str] = field(default_factory=dict)
+
+    def file_of(self, catalog: str) -> str:
+        """The name of a catalog's file."""
+        return self.files.get(catalog, f"{catalog}.csv")
+
+
+# The names under which the city publishes its catalogs.
+PUBLISHED_NAMES = CatalogNames(
+    files={
+        "zone_lookup": "taxi_zone_lookup.csv",
+        "meter_vendors": "vendors.csv",
+        "holidays": "us_holidays.csv",
+    },
+    headers={"zone_name": "zone"},
+)
+
+
+def read_catalog(
+    spark: SparkSession, catalog_dir: str, catalog: str, names: CatalogNames = CatalogNames()
+) -> DataFrame:
+    """Read a catalog's file with its declared types. Empty text becomes null; ``N/A`` stays text.
 
     A header with other names or a value of the wrong type raises, because a silently
     damaged catalog would misclassify trips.
     """
-    path, columns = f"{catalog_dir}/{catalog}.csv", CATALOG_COLUMNS[catalog]
+    path = f"{catalog_dir}/{names.file_of(catalog)}"
+    columns = CATALOG_COLUMNS[catalog]
     header = spark.read.options(**CSV_DIALECT).csv(path).columns
-    if [name.strip().lower() for name in header] != list(columns):
-        raise ValueError(f"{path} has the columns {header} instead of {list(columns)}")
+    expected = [names.headers.get(name, name).lower() for name in columns]
+    if [name.strip().lower() for name in header] != expected:
+        raise ValueError(f"{path} has the columns {header} instead of {expected}")
 
     fields = {name: name for name in columns}
     # If Spark were left to detect CRLF line ends, it would also rewrite those inside fields.
@@ -46,7 +80,9 @@ def read_catalog(spark: SparkSession, catalog_dir: str, catalog: str) -> DataFra
     return rows.selectExpr(*aliased(fields))
 
 
-def read_catalogs(spark: SparkSession, catalog_dir: str) -> dict[str, DataFrame]:
+def read_catalogs(
+    spark: SparkSession, catalog_dir: str, names: CatalogNames = CatalogNames()
+) -> dict[str, DataFrame]:
     """All five catalogs of a folder, by name."""
-    reads = [partial(read_catalog, spark, catalog_dir, catalog) for catalog in CATALOG_COLUMNS]
+    reads = [partial(read_catalog, spark, catalog_dir, name, names) for name in CATALOG_COLUMNS]
     return dict(zip(CATALOG_COLUMNS, concurrently(spark, reads), strict=True))

@@ -1,14 +1,17 @@
 """Telling an unreadable input from other failures of a Spark job."""
 
+import re
+
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
 
-def is_read_failure(error: Exception) -> bool:
-    """Whether a task failed on an input file. Such a job has published none of its output."""
-    return "FAILED_READ_FILE" in str(error)
+def read_failure(error: Exception) -> str | None:
+    """What Spark says about the input file that a task failed on; None after another failure."""
+    found = re.search(r"\[FAILED_READ_FILE.*", str(error))
+    return found[0] if found else None
 
 
 def describe_error(error: Exception) -> str:

@@ -1,10 +1,13 @@
 """Listings and small files on any file system that the session can reach."""
 
 import uuid
+from bisect import bisect_left
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_SEPARATOR = "\0\0"
+
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` behind a path or URI."""
@@ -18,13 +21,49 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(location)
 
 
+def _as_paths(spark: SparkSession, statuses: JavaObject) -> JavaObject:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+
+
+def _visible(spark: SparkSession, statuses: JavaObject) -> list[str]:
+    """The sorted paths of a listing, hidden ones aside, fetched from the JVM in one piece."""
+    sequence = getattr(spark._jvm, "scala.Predef").genericWrapArray(_as_paths(spark, statuses))
+    paths = sequence.mkString(_SEPARATOR).split(_SEPARATOR)
+    return sorted(path for path in paths if path and not path.rpartition("/")[2].startswith("."))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder, hidden ones aside; none if it doesn't exist."""
     fs, location = resolve(spark, folder)
     if not fs.exists(location):
         return []
-    names = (status.getPath().getName() for status in fs.listStatus(location))
-    return sorted(name for name in names if not name.startswith("."))
+    return [path.rpartition("/")[2] for path in _visible(spark, fs.listStatus(location))]
+
+
+def list_subfolders(spark: SparkSession, folder: str, pattern: str) -> dict[str, list[str]]:
+    """The sorted names inside each subfolder that matches a glob pattern and isn't empty."""
+    fs, location = resolve(spark, folder)
+    contents = {}
+    if fs.exists(location):
+        matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        subfolders = _as_paths(spark, fs.listStatus(location, matching))
+        for path in _visible(spark, fs.listStatus(subfolders)):
+            _, subfolder, name = path.rsplit("/", 2)
+            contents.setdefault(subfolder, []).append(name)
+    return contents
+
+
+def count_numbered(spark: SparkSession, folder: str, name_format: str) -> int:
+    """How many files, numbered from 0 without gaps, a folder has. It isn't listed but bisected."""
+    fs, location = resolve(spark, folder)
+
+    def is_absent(number: int) -> bool:
+        return not fs.exists(location.suffix("/" + name_format.format(number)))
+
+    limit = 1
+    while not is_absent(limit - 1):
+        limit *= 2
+    return bisect_left(range(limit), True, limit // 2, limit - 1, key=is_absent)
 
 
 def first_name(spark: SparkSession, folder: str) -> str | None:

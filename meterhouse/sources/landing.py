@@ -10,12 +10,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from meterhouse.schemas import LANDING_COLUMNS, SOURCE_FILE, ddl
 from meterhouse.sources import monthly_files
-from meterhouse.sources.errors import SPARK_ERRORS, describe_error, is_read_failure
+from meterhouse.sources.errors import SPARK_ERRORS, read_failure
 from meterhouse.sources.monthly_files import file_name, source_file
 from meterhouse.sources.tables import PartitionedTable
 
@@ -23,6 +23,8 @@ log = logging.getLogger(__name__)
 
 # The periods that may be loaded: 2000-01 to 2099-12.
 PERIOD_PATTERN = "20[0-9]{2}-(0[1-9]|1[0-2])"
+# The first and last of the months that are reported as missing if they have no file.
+EXPECTED_PERIODS = ("2025-01", "2026-08")
 
 
 @dataclass(frozen=True)
@@ -68,12 +70,10 @@ def init_landing(landing: PartitionedTable) -> None:
     landing.create(StructType.fromDDL(ddl(LANDING_COLUMNS)))
 
 
-def read_landed(landing: PartitionedTable) -> DataFrame:
-    """All landed rows. Refuses if a load was cut off, as half a file would pass for a whole one."""
-    state = landing.state()
-    if state and (state.unfinished or state.needs_rebuild):
-        raise RuntimeError(f"a load was interrupted; repeat it first: {sorted(state.unfinished)}")
-    return landing.read()
+def usual_periods(spark: SparkSession, source_dir: str) -> list[str]:
+    """What to load when nobody names periods: the expected months, and any other with a file."""
+    published = map(monthly_files.period_in, monthly_files.list_monthly_files(spark, source_dir))
+    return sorted({*period_range(*EXPECTED_PERIODS), *filter(is_period, published)})
 
 
 def rows_loaded(landing: PartitionedTable, periods: Sequence[str]) -> dict[str, int]:
@@ -120,40 +120,40 @@ def backfill(
         if period not in loads and file_name(period) not in published:
             loads[period] = MonthLoad(period, "missing", reason="the file isn't published")
 
-    if present := sorted(set(periods) - set(loads)):
-        failures = _land(landing, source_dir, present, loaded_at)
-        for period, count in rows_loaded(landing, present).items():
-            if period in failures:
-                loads[period] = MonthLoad(period, "failed", reason=failures[period])
-            else:
-                loads[period] = MonthLoad(period, "loaded", count)
-
     for load in loads.values():
-        if load.status != "loaded":
-            log.warning("period %s is %s: %s", load.period, load.status, load.reason)
+        log.warning("period %s is %s: %s", load.period, load.status, load.reason)
+    if present := sorted(set(periods) - set(loads)):
+        loads |= {load.period: load for load in land_files(landing, source_dir, present, loaded_at)}
     return [loads[period] for period in periods]
 
 
-def _land(
-    landing: PartitionedTable, source_dir: str, periods: list[str], loaded_at: datetime
-) -> dict[str, str]:
-    """Land the periods in one Spark job, and return the reason for each that failed.
+def land_files(
+    landing: PartitionedTable, source_dir: str, periods: Sequence[str], loaded_at: datetime
+) -> list[MonthLoad]:
+    """Land files that are known to be in the folder, in one Spark job, and report on each.
 
-    Damage behind a sound footer shows only while a file is copied, and fails that job. Each half
-    of the periods is then tried on its own, until the damaged files are alone.
+    Damage behind a sound footer shows only while a file is copied, and fails that job. It is then
+    run again without the file that the error names.
     """
-    try:
-        names = {file_name(period): period for period in periods}
-        scan = monthly_files.scan_aligned(landing.spark, source_dir, loaded_at, names)
-        failures = {names[name]: reason for name, reason in scan.given_up.items()}
-        if readable := [source_file(period) for period in periods if period not in failures]:
-            landing.replace_partitions(scan.rows, readable)
-        return failures
-    except SPARK_ERRORS as error:
-        if not is_read_failure(error):
-            raise
-        if len(periods) == 1:
-            return {periods[0]: describe_error(error)}
-    middle = len(periods) // 2
-    failures = _land(landing, source_dir, periods[:middle], loaded_at)
-    return failures | _land(landing, source_dir, periods[middle:], loaded_at)
+    failures = {}
+    while names := {file_name(period): period for period in periods if period not in failures}:
+        try:
+            scan = monthly_files.scan_aligned(landing.spark, source_dir, loaded_at, names)
+            failures |= {names[name]: reason for name, reason in scan.given_up.items()}
+            if readable := [source_file(period) for period in periods if period not in failures]:
+                landing.replace_partitions(scan.rows, readable)
+            break
+        except SPARK_ERRORS as error:
+            reason = read_failure(error) or ""
+            blamed = re.findall(monthly_files.NAME_PATTERN, reason)
+            if not blamed or blamed[-1] not in names:
+                raise
+            log.warning("giving up %s: %s", blamed[-1], reason)
+            failures[names[blamed[-1]]] = reason
+    counts = rows_loaded(landing, [period for period in periods if period not in failures])
+    return [
+        MonthLoad(period, "failed", reason=failures[period])
+        if period in failures
+        else MonthLoad(period, "loaded", counts[period])
+        for period in periods
+    ]

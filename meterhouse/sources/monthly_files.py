@@ -39,11 +39,25 @@ class Scan:
     given_up: dict[str, str]
 
 
+@dataclass(frozen=True)
+class Part:
+    """Some or all of the monthly file ``name``, which can be read with one schema."""
+
+    name: str
+    path: str
+    schema: StructType
+
+
 def file_name(period: str) -> str:
     """The name of a period's file."""
     return f"{NAME_PREFIX}{period}{NAME_SUFFIX}"
 
 
+def period_in(name: str) -> str:
+    """The period that a monthly file is named for."""
+    return name.removeprefix(NAME_PREFIX).removesuffix(NAME_SUFFIX)
+
+
 def source_file(period: str) -> str:
     """The ``_source_file`` of the rows of a period's file."""
     return LINEAGE_FOLDER + file_name(period)
@@ -71,24 +85,26 @@ def scan_aligned(
     """Read monthly files, by default all in the folder, into the landing columns.
 
     Spark can't read a column that is an integer in one file and a double in the next in one scan,
-    so files are grouped by the schema in their footers and each layout is scanned on its own. A
-    file that can't be opened or that holds a bad value is given up whole, with a warning.
+    so files, and if need be their parts, are grouped by the schema in their footers and each layout
+    is scanned on its own. A file that can't be opened or that holds a bad value is given up whole,
+    with a warning.
     """
     names = list_monthly_files(spark, source_dir) if names is None else list(names)
     layouts, given_up = _group_by_layout(spark, source_dir, names)
 
-    def read(schema: StructType, layout_names: list[str]) -> DataFrame:
-        paths = [f"{source_dir}/{name}" for name in layout_names]
-        return with_source_file(spark.read.schema(schema).parquet(*paths))
+    def read(schema: StructType, parts: list[Part]) -> DataFrame:
+        return with_source_file(spark.read.schema(schema).parquet(*(part.path for part in parts)))
 
-    scans = []
-    for schema, layout_names in layouts.items():
+    for schema, parts in layouts.items():
         if is_bad := has_bad_value(schema, FILE_COLUMNS):
-            bad_files = read(schema, layout_names).where(is_bad).select(SOURCE_FILE).distinct()
+            bad_files = read(schema, parts).where(is_bad).select(SOURCE_FILE).distinct()
             for (bad_file,) in bad_files.collect():
                 given_up[bad_file.removeprefix(LINEAGE_FOLDER)] = "a value can't be converted"
-        if sound := [name for name in layout_names if name not in given_up]:
-            scans.append(read(schema, sound).selectExpr(*align(schema, FILE_COLUMNS), SOURCE_FILE))
+    scans = [
+        read(schema, sound).selectExpr(*align(schema, FILE_COLUMNS), SOURCE_FILE)
+        for schema, parts in layouts.items()
+        if (sound := [part for part in parts if part.name not in given_up])
+    ]
     for name, reason in given_up.items():
         log.warning("giving up %s: %s", name, reason)
     if not scans:
@@ -96,22 +112,38 @@ def scan_aligned(
     return Scan(union_all(scans).withColumn(LOADED_AT, F.lit(loaded_at)), given_up)
 
 
+def _parts(spark: SparkSession, source_dir: str, name: str) -> list[Part]:
+    """A monthly file as one part with all its columns, or if their types differ, part by part."""
+    path = f"{source_dir}/{name}"
+    try:
+        return [Part(name, path, spark.read.option("mergeSchema", True).parquet(path).schema)]
+    except SPARK_ERRORS as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+    paths = [f"{path}/{part}" for part in filesystem.list_names(spark, path) if part[0] != "_"]
+    frames = concurrently(spark, [partial(_open, spark, part) for part in paths])
+    return [Part(name, part, frame.schema) for part, frame in zip(paths, frames, strict=True)]
+
+
+def _open(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path)
+
+
 def _group_by_layout(
     spark: SparkSession, source_dir: str, names: list[str]
-) -> tuple[dict[StructType, list[str]], dict[str, str]]:
-    """The names that share each schema, and the reason for each file whose footer is unreadable."""
+) -> tuple[dict[StructType, list[Part]], dict[str, str]]:
+    """The parts that share each schema, and the reason for each file with an unreadable footer."""
     unreadable = {}
 
-    def footer_schema(name: str) -> StructType | None:
+    def parts_of(name: str) -> list[Part]:
         try:
-            return spark.read.parquet(f"{source_dir}/{name}").schema
+            return _parts(spark, source_dir, name)
         except SPARK_ERRORS as error:
             unreadable[name] = describe_error(error)
-            return None
+            return []
 
     layouts = defaultdict(list)
-    schemas = concurrently(spark, [partial(footer_schema, name) for name in names])
-    for name, schema in zip(names, schemas, strict=True):
-        if schema is not None:
-            layouts[schema].append(name)
+    for parts in concurrently(spark, [partial(parts_of, name) for name in names]):
+        for part in parts:
+            layouts[part.schema].append(part)
     return layouts, unreadable

@@ -4,10 +4,11 @@ Each table has one writer at a time, and refuses a folder that holds something e
 read the folders.
 """
 
+import hashlib
 import json
 import re
 import secrets
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import unquote
 
@@ -16,11 +17,22 @@ from pyspark.sql.types import StructField, StructType
 
 from meterhouse.functions.text import quoted_name
 from meterhouse.sources import filesystem
-from meterhouse.sources.errors import SPARK_ERRORS, is_read_failure
+from meterhouse.sources.errors import SPARK_ERRORS
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 SPARK_OUTPUT = r"part-.*\.parquet|_SUCCESS|_temporary"
 
+_NOTE_NAME = "{:010d}.json"
+# The characters that Spark writes as %XX in the name of a partition's folder.
+_ESCAPED_IN_PATHS = r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]"""
+
+# For each partition, a token that changes whenever its files do.
+Editions = Mapping[str | None, str]
+
+
+class UnfinishedWrite(RuntimeError):
+    """Rows were asked for that a write hasn't finished replacing."""
+
 
 class Table:
     """A small table that every write replaces whole."""
@@ -53,12 +65,16 @@ class TableState:
     Attributes:
         schema: All columns ever written, as Spark's schema JSON.
         unfinished: Partitions whose replacement began and wasn't seen to end.
-        needs_rebuild: Whether the same holds for the table as a whole.
+        is_rebuilding: Whether the same holds for the table as a whole.
+        needs_rebuild: Whether the next update has to replace the whole table.
+        made_from: Per partition, its source's edition and its own when it was last up to date.
     """
 
     schema: dict
     unfinished: list[str | None] = field(default_factory=list)
+    is_rebuilding: bool = False
     needs_rebuild: bool = False
+    made_from: dict[str, str] = field(default_factory=dict)
 
 
 class PartitionedTable:
@@ -66,9 +82,9 @@ class PartitionedTable:
 
     Spark stages the new files and swaps them in only after every task has succeeded, so a failed
     job keeps the old rows. The swap itself can be interrupted, though. A note in ``_state``
-    therefore names the partitions before they are touched and is withdrawn afterwards; whoever
-    finds it knows what to write again. The note also holds the schema, so that an empty table has
-    columns and a new column needs no merging of footers.
+    therefore names the partitions before they are touched and is withdrawn afterwards. A reader
+    that finds it refuses them, and a writer knows what to write again. The note also holds the
+    schema, so that an empty table has columns and a new column needs no merging of footers.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_column: str):
@@ -78,15 +94,15 @@ class PartitionedTable:
 
     def state(self) -> TableState | None:
         """The latest note; None if there is no table yet."""
-        names = filesystem.list_names(self.spark, f"{self.path}/_state")
-        if not names:
+        count = self._count_notes()
+        if not count:
             return None
-        note = filesystem.read_text(self.spark, f"{self.path}/_state/{names[-1]}")
+        note = filesystem.read_text(self.spark, self._note_path(count - 1))
         return TableState(**json.loads(note))
 
     def exists(self) -> bool:
         """Whether the table has been created."""
-        return self.state() is not None
+        return filesystem.exists(self.spark, self._note_path(0))
 
     def create(self, schema: StructType) -> None:
         """Create the table without rows, unless it exists."""
@@ -96,18 +112,44 @@ class PartitionedTable:
     def read(self, partitions: Collection[str | None] | None = None) -> DataFrame:
         """The stored rows. Columns that a partition was written without are null.
 
-        Naming ``partitions`` reads only those, without even listing the files of the others.
+        Naming ``partitions`` reads only those, without even listing the others. Raises
+        `UnfinishedWrite` rather than let half a partition pass for a whole one.
         """
-        state = self.state()
-        if state is None:
-            raise FileNotFoundError(f"there is no table at {self.path}")
-        schema = StructType.fromJson(state.schema)
-        reader = self.spark.read.schema(schema)
-        if partitions is None:
-            stored = reader.parquet(self.path)
-        else:
-            stored = reader.option("basePath", self.path).parquet(*self._folders(partitions))
-        return stored.selectExpr(*map(quoted_name, schema.names))
+        state = self._existing_state()
+        cut_off = [str(p) for p in state.unfinished if partitions is None or p in partitions]
+        if cut_off or state.is_rebuilding:
+            what = "all" if state.is_rebuilding else ", ".join(sorted(cut_off))
+            raise UnfinishedWrite(f"a write to {what} of {self.path} hasn't ended; run it again")
+        return self._scan(state, partitions)
+
+    def read_as_is(self, partitions: Collection[str | None] | None = None) -> DataFrame:
+        """As `read`, but with whatever a write has left. This is for the job that repairs it."""
+        return self._scan(self._existing_state(), partitions)
+
+    def editions(self) -> Editions:
+        """Each partition's edition, emptied ones included. No data file is opened.
+
+        It is a digest of its files' names, which Spark makes unique to the job that wrote them.
+        """
+        editions = {}
+        pattern = f"{self.partition_column}=*"
+        for folder, names in filesystem.list_subfolders(self.spark, self.path, pattern).items():
+            escaped = folder.partition("=")[2]
+            value = None if escaped == NULL_PARTITION else unquote(escaped)
+            editions[value] = hashlib.sha256(" ".join(names).encode()).hexdigest()[:16]
+        return editions
+
+    def note_source(self, source: Editions) -> None:
+        """Record that the table is up to date with these editions of what it is made from."""
+        state = self._existing_state()
+        made_from = {p: pair for p, pair in self._pairs(source).items() if p is not None}
+        if made_from != state.made_from:
+            self._note(replace(state, made_from=made_from))
+
+    def partitions_behind(self, source: Editions) -> set[str | None]:
+        """The partitions whose files have changed, here or in the source, since `note_source`."""
+        made_from = self._existing_state().made_from
+        return {p for p, pair in self._pairs(source).items() if made_from.get(p) != pair}
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[str | None]) -> None:
         """Make ``rows`` the whole content of ``partitions``, which must cover all of the rows.
@@ -118,22 +160,16 @@ class PartitionedTable:
         targets = set(partitions)
         state = self._widened_state(rows.schema)
         others = [value for value in state.unfinished if value not in targets]
-        self._note(replace(state, unfinished=[*others, *targets]))
-        try:
-            self._overwrite(rows, targets)
-        except SPARK_ERRORS as error:
-            if is_read_failure(error):
-                self._note(state)
-            raise
+        self._overwrite(rows, targets, state, replace(state, unfinished=[*others, *targets]))
         self._note(replace(state, unfinished=others))
 
     def replace_all(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, with their schema, and return them as read back."""
-        schema = rows.schema.jsonValue()
-        self._note(replace(self.state() or TableState(schema), needs_rebuild=True))
-        self._overwrite(rows, None)
-        self._note(TableState(schema))
-        return self.read()
+        rebuilt = TableState(rows.schema.jsonValue())
+        state = self.state() or replace(rebuilt, is_rebuilding=True, needs_rebuild=True)
+        self._overwrite(rows, None, state, replace(state, is_rebuilding=True, needs_rebuild=True))
+        self._note(rebuilt)
+        return self._scan(rebuilt, None)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows that have the table's columns."""
@@ -161,25 +197,51 @@ class PartitionedTable:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(self.partition_column).parquet(self.path)
 
-    def _overwrite(self, rows: DataFrame, targets: Collection[str | None] | None) -> None:
-        folders = self._folders(targets)
-        old_files = {folder: filesystem.first_name(self.spark, folder) for folder in folders}
-        self.write_files(rows)
-        # File names are unique to a job, so an old file that is still there means no new rows.
-        no_rows = rows.drop(self.partition_column).limit(0)
-        for folder, old_file in old_files.items():
-            if old_file and filesystem.exists(self.spark, f"{folder}/{old_file}"):
-                no_rows.write.mode("overwrite").parquet(folder)
-
-    def _folders(self, partitions: Collection[str | None] | None) -> list[str]:
-        """The existing folders of the given partitions, or of all."""
-        folders = []
-        for name in filesystem.list_names(self.spark, self.path):
-            column, _, escaped = name.partition("=")
-            value = None if escaped == NULL_PARTITION else unquote(escaped)
-            if column == self.partition_column and (partitions is None or value in partitions):
-                folders.append(f"{self.path}/{name}")
-        return folders
+    def _overwrite(
+        self,
+        rows: DataFrame,
+        targets: Collection[str | None] | None,
+        before: TableState,
+        meanwhile: TableState,
+    ) -> None:
+        old = self.editions()
+        self._note(meanwhile)
+        try:
+            self.write_files(rows)
+        except SPARK_ERRORS:
+            if self.editions() == old:
+                self._note(before)
+            raise
+        # A partition whose edition is still the same got no rows.
+        new, no_rows = self.editions(), rows.drop(self.partition_column).limit(0)
+        for value in old if targets is None else targets:
+            if new.get(value) == old.get(value):
+                no_rows.write.mode("overwrite").parquet(f"{self.path}/{self._folder_name(value)}")
+
+    def _pairs(self, source: Editions) -> dict[str | None, str]:
+        own = self.editions()
+        return {value: f"{source.get(value)} {own.get(value)}" for value in {*source, *own}}
+
+    def _folder_name(self, value: str | None) -> str:
+        escaped = re.sub(_ESCAPED_IN_PATHS, lambda found: f"%{ord(found[0]):02X}", value or "")
+        return f"{self.partition_column}={escaped or NULL_PARTITION}"
+
+    def _scan(self, state: TableState, partitions: Collection[str | None] | None) -> DataFrame:
+        schema = StructType.fromJson(state.schema)
+        reader = self.spark.read.schema(schema)
+        if partitions is None:
+            stored = reader.parquet(self.path)
+        else:
+            folders = sorted({f"{self.path}/{self._folder_name(value)}" for value in partitions})
+            existing = [folder for folder in folders if filesystem.exists(self.spark, folder)]
+            stored = reader.option("basePath", self.path).parquet(*existing)
+        return stored.selectExpr(*map(quoted_name, schema.names))
+
+    def _existing_state(self) -> TableState:
+        state = self.state()
+        if state is None:
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        return state
 
     def _widened_state(self, incoming: StructType) -> TableState:
         state = self.state() or TableState(incoming.jsonValue())
@@ -190,13 +252,15 @@ class PartitionedTable:
         widened = StructType([StructField(name, sql_type) for name, sql_type in types.items()])
         return replace(state, schema=widened.jsonValue())
 
+    def _count_notes(self) -> int:
+        return filesystem.count_numbered(self.spark, f"{self.path}/_state", _NOTE_NAME)
+
+    def _note_path(self, number: int) -> str:
+        return f"{self.path}/_state/{_NOTE_NAME.format(number)}"
+
     def _note(self, state: TableState) -> None:
         """Notes are numbered and never rewritten, so there is always a whole one to read."""
-        if filesystem.exists(self.spark, f"{self.path}/_spark_metadata"):
-            raise RuntimeError(f"{self.path} is fed by a stream, whose log would hide this write")
-        names = filesystem.list_names(self.spark, f"{self.path}/_state")
-        if not names and set(filesystem.list_names(self.spark, self.path)) - {"_state"}:
+        count = self._count_notes()
+        if not count and set(filesystem.list_names(self.spark, self.path)) - {"_state"}:
             raise FileExistsError(f"{self.path} holds something other than this table")
-        number = int(names[-1].removesuffix(".json")) + 1 if names else 0
-        content = json.dumps(asdict(state))
-        filesystem.publish_text(self.spark, f"{self.path}/_state/{number:010d}.json", content)
+        filesystem.publish_text(self.spark, self._note_path(count), json.dumps(asdict(state)))

@@ -4,6 +4,7 @@ import random
 from datetime import datetime, timedelta
 from importlib import import_module
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -62,6 +63,17 @@ def odd_folder(tmp_path_factory, catalogs) -> str:
     pq.write_table(city.arrow_table(rows), folder / "raw_trips.parquet")
     for name, catalog in catalogs.items():
         pq.write_table(catalog.toArrow(), folder / f"{name}.parquet")
+    edits = [
+        *[(1, "zone_lookup", "put", 0), (1, "zone_lookup", "drop", 3)],
+        (1, "rate_codes", "drop", 2),
+        *[(2, "meter_vendors", "drop", 1), (2, "meter_vendors", "put", 1)],
+        *[(2, "payment_types", "drop", 5), (2, "zone_lookup", "DROP", 1), (2, None, "drop", 1)],
+        *[(3, "zone_lookup", "put", None), (None, "zone_lookup", "drop", 1)],
+        (4, "meter_vendors", "put", 2**63 - 1),
+    ]
+    columns = dict(zip(["proposal_id", "catalog", "action", "code"], zip(*edits)))
+    numbered = {"edit_id": range(len(edits)), **columns, "new_name": ["New"] * len(edits)}
+    pq.write_table(pa.table(numbered), folder / "catalog_edits.parquet")
     return str(folder)
 
 

@@ -6,10 +6,11 @@ from decimal import Decimal
 import pytest
 
 from meterhouse.operators.frames import literal_rows
+from meterhouse.plans import gold
 from meterhouse.plans.layers import Layers
-from meterhouse.quality import checks, offenders, reconcile
+from meterhouse.quality import checks, findings, offenders, reconcile
 from meterhouse.quality.suite import ALL_CHECKS, LAYER_CHECKS
-from tests.city import values
+from tests.city import trip, values
 
 
 @pytest.fixture
@@ -52,6 +53,7 @@ def test_each_kind_counts_its_own_failures(spoiled):
     assert [result.passed for result in together] == [False] * 8 + [True]
     for check, failures in expected.items():
         assert checks.run_checks(spoiled, [check])[0].failures == failures
+        assert check.offenders(spoiled).count() == failures
 
 
 def test_offenders_can_be_listed(spoiled):
@@ -82,3 +84,29 @@ def test_reconciliations_find_a_row_or_a_cent(spark):
         (None, 1, None, 1, None),
         (None, None, 1, None, 1),
     ]
+    before = {"same": (1, 100), "row": (2, 0), None: (1, 100), "cent": (1, 100), "lost": (1, 100)}
+    after = {"same": (1, 100), "row": (1, 0), None: (1, 100), "cent": (1, 101), "stale": (1, 100)}
+    assert reconcile.count_unaccounted(before, after) == 3
+    assert reconcile.count_differing(before, after) == 6
+
+
+def test_every_failure_of_the_suite_has_its_offender(layers_of):
+    rows = [trip(), trip(), trip(dolocationid=77), trip(total_amount=1.005, _source_file="by hand")]
+    layers = layers_of(rows)
+    staged = layers["stage_trips"].replace("duplicate", "twice", "rejection_reason")
+    faulty = layers.using(stage_trips=staged, fct_trips=gold.fct_trips(staged))
+    offending = findings.check_offenders(faulty)
+    shown = ["found_value", "n_records", "expected_records", "trip_id IS NOT NULL", "total_amount"]
+    assert values(offending.where("subject != 'totals'"), "relation", "kind", *shown) == [
+        ("bronze_trips", "not_null", None, None, None, False, Decimal("1.01")),
+        ("fct_trips", "not_null", None, None, None, True, Decimal("1.01")),
+        ("fct_trips", "relationship", "77", None, None, True, 18),
+        ("fct_trips", "unique", None, 2, None, True, None),
+        ("stage_trips", "accepted_values", "twice", 1, None, False, None),
+        ("stage_trips", "not_null", None, None, None, True, Decimal("1.01")),
+        ("stage_trips", "reconciliation", None, None, 1, False, None),
+    ]
+    totals = findings.offenders_of(faulty, "fct_trips.reconciliation.totals")
+    assert values(totals)[0] == ("2025-01", 1, 3, 18, 54)
+    orphans = findings.offenders_of(faulty, "fct_trips.relationship.dropoff_location_key")
+    assert orphans.columns == faulty["fct_trips"].columns

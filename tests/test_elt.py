@@ -1,15 +1,20 @@
 """The whole job, from files to the star, over several runs."""
 
+from pathlib import Path
+
 import pytest
 
 from meterhouse import cli
+from meterhouse.operators.frames import literal_rows
 from meterhouse.plans import daily_summary
 from meterhouse.plans.build import audit, build, load_checked_catalogs, stored_results
+from meterhouse.plans.catalog_changes import adopt_catalogs, apply_edits
 from meterhouse.plans.elt import closing_report, run_elt
 from meterhouse.plans.status import period_status
 from meterhouse.plans.warehouse import Warehouse
+from meterhouse.quality.findings import check_history
 from meterhouse.settings import Limits, Settings
-from meterhouse.sources.landing import read_landed
+from meterhouse.sources.tables import PartitionedTable, UnfinishedWrite
 from tests import city
 from tests.city import LATER_LOAD, data_files, trip, values, write_month
 
@@ -74,6 +79,34 @@ def test_a_broken_catalog_skips_what_is_made_from_it(warehouse, published):
     assert report.row_counts["dim_rate_code"] == 4
 
 
+def test_a_broken_zone_catalog_leaves_the_published_zones(spark, warehouse, published):
+    run_elt(published, warehouse, PERIODS)
+    city.write_catalogs(published, zone_lookup=[*city.CATALOGS["zone_lookup"], (1, "a", "b", "c")])
+    assert run_elt(published, warehouse, []).build.statuses["bronze_zones"] == "skipped"
+    for zones in (spark.table("bronze_zones"), warehouse.layers()["bronze_zones"]):
+        assert values(zones, "location_id") == [1, 2, 3, 4, 5]
+
+
+def test_an_archived_month_stays_but_an_empty_file_clears_its_own(warehouse, published, tmp_path):
+    run_elt(published, warehouse, PERIODS)
+    (january,) = Path(warehouse.landing.path).glob("*2025-01*")
+    january.rename(tmp_path / "archive")
+    write_month(published, "2025-02", [])
+    assert run_elt(published, warehouse, ["2025-02"]).build.passed
+    assert values(warehouse.layers()["fct_trips"], "_source_period") == ["2025-01"] * 2
+
+    write_month(published, "2025-01", [])
+    counts = run_elt(published, warehouse, ["2025-01"]).build.row_counts
+    assert counts["stage_trips"] == counts["fct_trips"] == 0
+
+
+def test_the_fact_follows_a_reload_that_brings_no_valid_row(warehouse, layers_of):
+    other_file = trip(seconds=60, _source_file="yellow/2025-01 (late).parquet")
+    warehouse.update_trips(layers_of([trip(), other_file]))
+    warehouse.update_trips(layers_of([trip(seconds=0, _loaded_at=LATER_LOAD), other_file]))
+    assert values(warehouse.layers()["fct_trips"], "trip_duration_minutes") == [1]
+
+
 def test_a_file_without_a_period_stops_the_trip_layers(spark, warehouse, catalogs):
     landed = city.landed_frame(spark, [trip(_source_file="yellow/by_hand.parquet")])
     report = build(warehouse, landed, catalogs)
@@ -101,30 +134,97 @@ def test_a_stopped_full_refresh_is_finished_by_the_next_ordinary_run(
     assert report.row_counts["fct_trips"] == 2
 
 
-def test_checks_can_be_limited_to_periods_that_have_not_passed_yet(spark, warehouse, catalogs):
-    def run(rows: list[dict], payment_types: list[tuple]):
-        payments = city.catalog_frame(spark, "payment_types", payment_types)
-        landed, settings = city.landed_frame(spark, rows), Settings(check_changed_only=True)
-        report = build(warehouse, landed, catalogs | {"payment_types": payments}, settings)
-        return report.statuses["fct_trips"], sum(result.failures for result in report.results)
+def test_an_update_reads_no_other_month_and_still_reports_its_failures(warehouse, published):
+    write_month(published, "2025-01", [trip(), trip(seconds=0.5)])
+    run_elt(published, warehouse, PERIODS)
+
+    def run_with_unreadable(marker: str, periods: list[str]):
+        """Spoil the stored files of some periods for one run, which fails if it opens any."""
+        saved = {Path(p): Path(p).read_bytes() for p in data_files(warehouse.root) if marker in p}
+        assert len(saved) >= 3
+        for path, content in saved.items():
+            path.write_bytes(b"?" * len(content))
+        report = run_elt(published, warehouse, periods).build
+        for path, content in saved.items():
+            path.write_bytes(content)
+        assert report.results == audit(warehouse).results
+        return {found.check.subject: found.failures for found in report.results if found.failures}
+
+    assert run_with_unreadable("2025-0", []) == {"positive_duration": 1}
+    write_month(published, "2025-02", [trip("2025-02-03", 0.5)])
+    assert run_with_unreadable("2025-01", ["2025-02"]) == {"positive_duration": 2}
+
+
+def test_old_periods_are_checked_again_when_a_catalog_loses_a_code(warehouse, published):
+    usual = city.CATALOGS["payment_types"]
+    for payment_types in (usual, [(5, "Not stated")], [(2, "Cash")], usual):
+        city.write_catalogs(published, payment_types=payment_types)
+        run_elt(published, warehouse, [] if warehouse.has("raw_trips") else PERIODS)
+    history = check_history(warehouse.layers())
+    orphans = history.where("kind = 'relationship' AND subject = 'payment_type_id'")
+    assert values(orphans, "run_number", "failures", "failures_change", "failing_since_run") == [
+        (1, 0, None, None),
+        (2, 3, 3, 2),
+        (3, 3, 0, 2),
+        (4, 0, -3, None),
+    ]
+
+
+def test_adopted_catalogs_redo_the_altered_periods_as_a_first_build_would(
+    spark, warehouse, catalogs, layers_of
+):
+    outranked = trip(dolocationid=9)
+    stray = trip(dolocationid=9, period="2025-02", _loaded_at=LATER_LOAD)
+    rival = trip(seconds=30, period="2025-03", _loaded_at=LATER_LOAD)
+    rows = [outranked, stray, trip(seconds=60, dolocationid=9), trip(seconds=30), rival]
+    warehouse.landing.append(city.landed_frame(spark, rows))
+    build(warehouse, None, catalogs)
+    march = {path for path in data_files(warehouse.root) if "2025-03" in path}
+
+    columns = {"edit_id": "int", "catalog": "string", "action": "string", "code": "bigint"}
+    new_zone = (1, "zone_lookup", "put", 9, "Quay")
+    edit = literal_rows(spark, columns | {"new_name": "string"}, [new_zone])
+
+    def adopt():
+        stored = {name: warehouse.tables[name].read() for name in catalogs}
+        return adopt_catalogs(warehouse, apply_edits(stored, edit))
+
+    first = adopt()
+    assert first.altered == {"2025-01", "2025-02"} and first.build.passed
+    assert march and march <= data_files(warehouse.root)
+    afresh = layers_of(rows).using(**apply_edits(catalogs, edit))
+    for relation in ("stage_trips", "fct_trips", "dim_location"):
+        assert values(warehouse.layers()[relation]) == values(afresh[relation])
+    assert adopt().build.replaced_periods == {"stage_trips": [], "fct_trips": []}
+
+
+def test_a_half_written_fact_is_refused_until_the_job_runs_again(warehouse, published, monkeypatch):
+    run_elt(published, warehouse, PERIODS)
+    daily_summary.update_daily_summary(warehouse)
+    write_month(published, "2025-01", [trip(f"2025-01-0{day}") for day in (1, 2, 3)])
+    fact = warehouse.tables["fct_trips"]
+
+    def write_one_trip_and_stop(rows):
+        PartitionedTable.write_files(fact, rows.limit(1))
+        stop()
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(fact, "write_files", write_one_trip_and_stop)
+        run_elt(published, warehouse, ["2025-01"])
+    for reader in (closing_report, daily_summary.update_daily_summary, Warehouse.publish_views):
+        with pytest.raises(UnfinishedWrite, match="2025-01"):
+            reader(warehouse)
 
-    january = [trip(seconds=0.5)]
-    assert run(january, [(1, "Card")]) == ("failed", 1)
-    # February needs the member for unknown payment types, and holds up the fact until it exists.
-    both = [*january, trip("2025-02-01", payment_type=9)]
-    assert run(both, [(1, "Card")]) == ("skipped", 1)
-    assert run(both, [(1, "Card")]) == ("skipped", 1)
-    assert run(both, [(1, "Card"), (5, "Not stated")]) == ("passed", 0)
-    everything = warehouse.layers().using(raw_trips=city.landed_frame(spark, both))
-    assert not audit(warehouse, everything).passed
+    assert run_elt(published, warehouse, []).build.replaced_periods["daily_summary"] == ["2025-01"]
+    assert values(daily_summary.read_daily_summary(warehouse), "trips") == [1, 1, 1, 1]
 
 
 def test_nothing_is_built_on_an_interrupted_load(warehouse, published, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(warehouse.landing, "write_files", stop)
         run_elt(published, warehouse, PERIODS)
-    with pytest.raises(RuntimeError, match="2025-02"):
-        read_landed(warehouse.landing)
+    with pytest.raises(UnfinishedWrite, match="2025-02"):
+        run_elt(published, warehouse, [])
     assert run_elt(published, warehouse, PERIODS).build.row_counts["bronze_trips"] == 5
 
 
@@ -142,7 +242,8 @@ def test_daily_summary_follows_the_fact(warehouse, layers_of):
     daily_summary.update_daily_summary(warehouse)
 
     corrected = [trip(seconds=seconds, _loaded_at=LATER_LOAD) for seconds in (60, 90)]
-    warehouse.update_trips(layers_of([*corrected, kept]))
+    withdrawn = trip("2025-02-01", total_amount=-18.0, _loaded_at=LATER_LOAD)
+    warehouse.update_trips(layers_of([*corrected, withdrawn, kept]))
     assert daily_summary.update_daily_summary(warehouse) == ["2025-01", "2025-02"]
     assert daily_summary.update_daily_summary(warehouse) == []
     summary = daily_summary.read_daily_summary(warehouse)
@@ -156,12 +257,15 @@ def test_command_line(spark, warehouse, published, tmp_path, capsys):
     where = ["--warehouse", warehouse.root]
     # A valid trip within one clock second has no duration, which the fact's checks report.
     write_month(published, "2025-03", [trip("2025-03-03 08:00:00.1", 0.5)])
-    assert cli.main(["load", *where, "--source", published, "--periods", "2025-01..2025-04"]) == 0
+    assert cli.main(["load", *where, "--source", published]) == 0
+    assert cli.main(["load", *where, "--source", published, "--periods", "2025-03..2025-04"]) == 0
     assert cli.main(["build", *where, "--catalogs", published, "--max-miles", "100"]) == 1
     assert cli.main(["check", *where]) == 1
     printed = capsys.readouterr().out
     assert "2025-04  missing" in printed and "positive_duration" in printed
     assert printed.count("90 of 91 checks passed") == 2
+    assert cli.main(["offenders", "fct_trips.expression.positive_duration", *where]) == 0
+    assert "2025-03-03 08:00:00.1" in capsys.readouterr().out
 
     assert cli.main(["report", "valid_vs_rejected", *where, "--output", str(tmp_path / "out")]) == 0
     assert values(spark.read.parquet(str(tmp_path / "out")), "valid") == [1, 1, 1]

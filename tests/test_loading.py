@@ -4,11 +4,12 @@ from datetime import datetime
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from meterhouse.schemas import FILE_COLUMNS, LANDING_COLUMNS
 from meterhouse.sources import landing, monthly_files
-from meterhouse.sources.catalogs import read_catalog
+from meterhouse.sources.catalogs import PUBLISHED_NAMES, read_catalog
 from meterhouse.sources.errors import SPARK_ERRORS
 from tests import city
 from tests.city import FIRST_LOAD, LATER_LOAD, data_files, trip, values, write_month
@@ -54,6 +55,24 @@ def test_drifting_layouts_are_read_into_one_schema(spark, source_dir):
     ]
 
 
+def test_parts_with_different_layouts_keep_every_value(spark, source_dir):
+    without, with_source = layout().drop_columns("request_source"), layout(Request_Source=[["app"]])
+    months = {
+        "2025-01": [without, with_source],
+        "2025-02": [without, layout(passenger_count=pa.array([3]), request_source=[["call"]])],
+        "2025-03": [without, layout(passenger_count=[["two"]])],
+    }
+    for period, parts in months.items():
+        folder = Path(source_dir) / monthly_files.file_name(period)
+        folder.mkdir()
+        for number, part in enumerate(parts):
+            pq.write_table(part, folder / f"part-{number}.parquet")
+    scan = monthly_files.scan_aligned(spark, source_dir, FIRST_LOAD)
+    assert list(scan.given_up) == [monthly_files.file_name("2025-03")]
+    found = values(scan.rows, "passenger_count", "request_source")
+    assert found == [(1, "app"), (1, None), (1, None), (3, "call")]
+
+
 def test_a_file_with_a_bad_value_is_given_up_and_reported(spark, source_dir):
     texts = ["n/a", "1,0", "1e3", " 1", "1\n", "1.", "", "NaN", "١", "99", None]
     for month, text in enumerate(texts, start=1):
@@ -101,7 +120,7 @@ def test_months_that_cannot_be_loaded_keep_their_rows_and_stop_no_other(warehous
         ("2025-05", "missing", 0),
         ("2025-13", "refused", 0),
     ]
-    assert landing.read_landed(warehouse.landing).count() == 6
+    assert warehouse.landing.read().count() == 6
     assert list(landing.rows_loaded(warehouse.landing, periods).values()) == [1, 1, 1, 3]
 
 
@@ -116,6 +135,19 @@ def test_period_range_crosses_years():
     assert landing.period_range("2025-11", "2026-01") == ["2025-11", "2025-12", "2026-01"]
 
 
+def test_the_usual_periods_are_the_expected_and_the_published(spark, source_dir):
+    for period in ("2024-12", "2025-03", "2027-13"):
+        write_month(source_dir, period, [])
+    assert landing.usual_periods(spark, source_dir) == landing.period_range("2024-12", "2026-08")
+
+
+def test_catalogs_can_have_other_file_names_and_headers(spark, tmp_path):
+    lines = "location_id,borough,zone,service_zone\n7,North,Quay,Inner\n"
+    (tmp_path / "taxi_zone_lookup.csv").write_text(lines)
+    zones = read_catalog(spark, str(tmp_path), "zone_lookup", PUBLISHED_NAMES)
+    assert values(zones, "location_id", "zone_name") == [(7, "Quay")]
+
+
 def test_catalog_text_survives_exactly(spark, source_dir):
     names = [" padded ", "a, b", 'say "hi"', "two\nlines", "cr\r\nlf", "back\\", "Zürich 配車", "N/A"]
     city.write_catalogs(source_dir, meter_vendors=list(enumerate([*names, "#1", "", None])))

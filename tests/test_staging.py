@@ -96,7 +96,7 @@ def test_a_number_that_does_not_fit_fails_the_job(spark, layers_of, ansi, unfit)
     try:
         assert len(standardized(layers_of([trip(extra=None)])).collect()) == 1
         with pytest.raises(SPARK_ERRORS):
-            standardized(layers_of([trip(**unfit)])).collect()
+            standardized(layers_of([trip(**unfit)])).select("vendor_id").collect()
     finally:
         spark.conf.unset("spark.sql.ansi.enabled")
 

@@ -7,9 +7,9 @@ import pytest
 
 from meterhouse.operators.frames import literal_rows
 from meterhouse.plans.incremental import changed_periods, update_periods
-from meterhouse.sources import scratch
+from meterhouse.sources import filesystem, scratch
 from meterhouse.sources.errors import SPARK_ERRORS
-from meterhouse.sources.tables import PartitionedTable, Table
+from meterhouse.sources.tables import PartitionedTable, Table, UnfinishedWrite
 from tests.city import data_files, values
 
 COLUMNS = {"_source_period": "string", "_loaded_at": "int", "value": "int"}
@@ -24,13 +24,18 @@ def table(spark, tmp_path):
     return PartitionedTable(spark, str(tmp_path / "table"), "_source_period")
 
 
+@pytest.fixture
+def source(spark, tmp_path):
+    return PartitionedTable(spark, str(tmp_path / "source"), "_source_period")
+
+
 @pytest.fixture
 def rows(spark):
     return lambda *rows: literal_rows(spark, COLUMNS, rows)
 
 
 def test_named_partitions_are_replaced_or_emptied(table, rows):
-    odd = "a/b c%2F=d"
+    odd = "a/b c%2F=d\t\"#'*:?\\^é&+,;<>|~"
     table.replace_all(rows(("kept", 1, 1), ("new", 1, 2), (odd, 1, 3), (None, 1, 4)))
     table.replace_partitions(rows(("new", 2, 5)), ["new", odd, None, "absent"])
     assert values(table.read()) == [("kept", 1, 1), ("new", 2, 5)]
@@ -94,29 +99,37 @@ def test_only_absent_and_strictly_newer_periods_have_changed(rows):
     assert values(changed_periods(source, target)) == [("absent", 1, None, 1), ("newer", 3, 2, 2)]
 
 
-def test_an_update_writes_only_what_changed(table, rows):
-    assert update_periods(table, rows(("a", 1, 1), ("b", 1, 2), ("c", 1, 3)), unchanged) is None
+def test_an_update_writes_only_what_the_source_replaced(table, source, rows):
+    source.replace_all(rows(("a", 1, 1), ("b", 1, 2), ("c", 1, 3)))
+    assert update_periods(table, source, unchanged) is None
     untouched = {path for path in data_files(table.path) if "=a" in path}
 
-    source = rows(("a", 1, 7), ("b", 2, 8), ("d", 1, 9))
-    assert update_periods(table, source, unchanged) == ["b", "c", "d"]
-    assert values(table.read(), "value") == [1, 8, 9]
+    def negated(rows):
+        return rows.withColumn("value", -rows.value)
+
+    source.replace_partitions(rows(("b", 0, 8), ("d", 1, 9)), ["b", "c", "d"])
+    assert update_periods(table, source, negated) == ["b", "c", "d"]
+    assert values(table.read(), "value") == [-9, -8, 1]
     assert untouched < data_files(table.path)
 
     everything = set(Path(table.path).rglob("*"))
-    assert update_periods(table, source, unchanged) == []
+    assert update_periods(table, source, negated) == []
     assert set(Path(table.path).rglob("*")) == everything
 
     table.request_rebuild()
-    assert update_periods(table, source, unchanged) is None
-    assert values(table.read(), "value") == [7, 8, 9]
+    assert values(table.read(), "value") == [-9, -8, 1]
+    assert update_periods(table, source, negated) is None
+    assert values(table.read(), "value") == [-9, -8, -1]
 
 
 @pytest.mark.parametrize("is_first_build", [True, False])
-def test_a_half_written_period_is_written_again(table, rows, monkeypatch, is_first_build):
+def test_a_half_written_period_is_refused_and_written_again(
+    table, source, rows, monkeypatch, is_first_build
+):
     if not is_first_build:
-        update_periods(table, rows(("a", 1, 0)), unchanged)
-    source = rows(("a", 2, 1), ("a", 2, 2))
+        source.replace_all(rows(("a", 1, 0)))
+        update_periods(table, source, unchanged)
+    source.replace_all(rows(("a", 2, 1), ("a", 2, 2)))
 
     def write_half_and_stop(rows):
         PartitionedTable.write_files(table, rows.where("value = 1"))
@@ -125,13 +138,21 @@ def test_a_half_written_period_is_written_again(table, rows, monkeypatch, is_fir
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(table, "write_files", write_half_and_stop)
         update_periods(table, source, unchanged)
-    assert changed_periods(source, table.read()).isEmpty()
+    assert changed_periods(source.read(), table.read_as_is()).isEmpty()
+    with pytest.raises(UnfinishedWrite):
+        table.read()
 
     update_periods(table, source, unchanged)
     assert values(table.read(), "value") == [1, 2]
     assert update_periods(table, source, unchanged) == []
 
 
+def test_numbered_notes_are_counted_without_a_listing(spark, tmp_path):
+    for count in range(20):
+        assert filesystem.count_numbered(spark, str(tmp_path), "{:03d}.json") == count
+        (tmp_path / f"{count:03d}.json").touch()
+
+
 def test_scratch_results_lie_in_the_shared_folder(spark):
     stored = scratch.materialize(spark.range(3))
     assert values(stored) == [0, 1, 2]
