@@ -40,7 +40,7 @@ def score_trip_anomalies(layers: Layers) -> DataFrame:
         "fare_amount",
         "total_amount",
     ]
-    trips = materialize(
+    trips = layers.reusable(
         layers["fct_trips"].selectExpr(
             *shown, "double(tip_amount) AS tip", f"double({BILLING_GAP}) AS gap"
         )

@@ -1,10 +1,9 @@
 """Fitting linear models on features that are written as SQL."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import Classifier, LogisticRegression
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -17,6 +16,10 @@ from meterhouse.sources.scratch import materialize
 # Categories are hashed into this many columns, so unseen ones need no index and no special case.
 CATEGORY_SLOTS = 512
 RIDGE = 0.001
+LABEL_STEP = 0.5
+# An example that is off by this much, in logarithms, counts half.
+OUTLIER_SCALE = 0.4
+REFITS = 2
 
 
 @dataclass(frozen=True)
@@ -31,62 +34,75 @@ class Features:
         categories = {name: f"cast({sql} AS string)" for name, sql in self.categories.items()}
         return rows.selectExpr("*", *aliased(self.numbers), *aliased(categories))
 
-    def fit(self, estimator: Estimator, rows: DataFrame, label: str) -> PipelineModel | None:
-        """A model of ``label`` that applies to the result of `add_to`; None without rows.
-
-        The rows are read once. Those with equal features become one weighted example, which leaves
-        the loss as it is, and the optimizer then works on those few.
-        """
-        labelled = self.add_to(rows).withColumn("label", F.expr(f"cast({label} AS double)"))
-        keys = [*self.numbers, *self.categories]
-        if isinstance(estimator, Classifier):
-            examples = summarize(labelled, [*keys, "label"], weight="count(*)")
-        else:
-            examples = summarize(labelled, keys, label="avg(label)", weight="count(*)")
-        examples = materialize(examples)
-        if examples.isEmpty():
-            return None
+    def vectorize(self, rows: DataFrame) -> DataFrame:
+        """Add the vector ``features`` to the result of `add_to`."""
         hasher = FeatureHasher(
             inputCols=list(self.categories), outputCol="categories", numFeatures=CATEGORY_SLOTS
         )
         assembler = VectorAssembler(inputCols=[*self.numbers, "categories"], outputCol="features")
-        return Pipeline(stages=[hasher, assembler, estimator.setWeightCol("weight")]).fit(examples)
+        return assembler.transform(hasher.transform(rows))
 
+    def examples(self, rows: DataFrame, label: str) -> DataFrame | None:
+        """Rows of ``features``, ``label`` and ``weight`` to learn from; None without rows.
+
+        The rows are read once. Those with equal features and close labels become one weighted
+        example, and the optimizer then works on those few.
+        """
+        labelled = self.add_to(rows).withColumn("label", F.expr(f"cast({label} AS double)"))
+        keys = [*self.numbers, *self.categories, f"rint(label / {LABEL_STEP}) AS label_class"]
+        examples = materialize(summarize(labelled, keys, label="avg(label)", weight="count(*)"))
+        return None if examples.isEmpty() else self.vectorize(examples)
 
-def log_size(quantity: str, ceiling: float) -> str:
-    """SQL for the logarithm of a quantity held between 0 and a ceiling, to tame faulty values."""
-    return f"log1p(least(greatest(double({quantity}), 0), {ceiling}))"
 
+def log_size(quantity: str) -> str:
+    """SQL for the logarithm of one more than a quantity; 0 for a negative one."""
+    return f"log1p(greatest(double({quantity}), 0))"
 
-def size_class(quantity: str, ceiling: float, step: float) -> str:
-    """`log_size` in multiples of ``step``, so that a feature has a bounded number of values."""
-    return f"(rint({log_size(quantity, ceiling)} / {step}D) * {step}D)"
+
+def size_class(quantity: str, step: float) -> str:
+    """`log_size` in multiples of ``step``, so that a feature has few different values."""
+    return f"(rint({log_size(quantity)} / {step}D) * {step}D)"
+
+
+def bends(name: str, size: str, knots: Sequence[float]) -> dict[str, str]:
+    """Features for a line in a `log_size` that may bend at some quantities.
+
+    Past the last one it runs straight on, so unlike a polynomial it stays sane far beyond the data.
+    """
+    beyond = {f"{name}_{i}": f"greatest({size} - log1p({k}D), 0)" for i, k in enumerate(knots)}
+    return {name: size, **beyond}
 
 
 def estimate_quantity(
-    training: DataFrame, scored: DataFrame, features: Features, quantity: str, ceiling: float
+    training: DataFrame, scored: DataFrame, features: Features, quantity: str
 ) -> DataFrame:
     """``scored`` with an ``estimate`` of a non-negative quantity; null if there is no training row.
 
-    It is ridge regression on the quantity's logarithm, where errors are relative and outliers weigh
-    little.
+    It is ridge regression on the quantity's logarithm, where errors are relative. Nothing is
+    clipped. Faulty readings lose their pull through a Cauchy loss instead: the model is fitted
+    again with each example weighted down by how far off it was.
     """
-    regression = LinearRegression(solver="normal", regParam=RIDGE)
-    model = features.fit(regression, training, log_size(quantity, ceiling))
-    if model is None:
+    examples = features.examples(training, log_size(quantity))
+    if examples is None:
         return scored.selectExpr("*", "cast(NULL AS double) AS estimate")
-    return model.transform(features.add_to(scored)).selectExpr(
-        *scored.columns, f"least(greatest(expm1(prediction), 0), {ceiling}) AS estimate"
-    )
+    regression = LinearRegression(solver="normal", regParam=RIDGE, weightCol="weight")
+    model = regression.fit(examples)
+    trust = F.expr(f"weight / (1 + pow((label - prediction) / {OUTLIER_SCALE}, 2))")
+    for _ in range(REFITS):
+        reweighted = model.transform(examples).withColumn("weight", trust).drop("prediction")
+        model = regression.fit(reweighted)
+    predicted = model.transform(features.vectorize(features.add_to(scored)))
+    return predicted.selectExpr(*scored.columns, "greatest(expm1(prediction), 0) AS estimate")
 
 
 def estimate_probability(
     training: DataFrame, scored: DataFrame, features: Features, outcome: str
 ) -> DataFrame:
     """``scored`` with the ``probability`` of a boolean outcome; null without training rows."""
-    regression = LogisticRegression(family="binomial", regParam=RIDGE, tol=1e-4)
-    model = features.fit(regression, training, outcome)
-    if model is None:
+    examples = features.examples(training, outcome)
+    if examples is None:
         return scored.selectExpr("*", "cast(NULL AS double) AS probability")
+    regression = LogisticRegression(family="binomial", regParam=RIDGE, tol=1e-4, weightCol="weight")
+    predicted = regression.fit(examples).transform(features.vectorize(features.add_to(scored)))
     chance = vector_to_array(F.col("probability"))[1].alias("probability")
-    return model.transform(features.add_to(scored)).select(*scored.columns, chance)
+    return predicted.select(*scored.columns, chance)

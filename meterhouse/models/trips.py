@@ -1,39 +1,34 @@
 """Predictions for single trips: duration, true fare and tip.
 
-Each writes the few fact columns that it needs to scratch space, learns from one part of them, and
-returns the other part with its predictions next to what really happened.
+Each learns from one part of the fact, and returns the other part with its predictions next to what
+really happened.
 """
 
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from meterhouse.models.learning import Features, estimate_probability, estimate_quantity, size_class
+from meterhouse.models.learning import (
+    Features,
+    bends,
+    estimate_probability,
+    estimate_quantity,
+    size_class,
+)
 from meterhouse.plans.layers import Layers
 from meterhouse.plans.star import ROUTE, join_role
-from meterhouse.sources.scratch import materialize
 
 CARD_PAYMENT = 1
 DEFAULT_CUTOFF = date(2026, 1, 1)
 
-# Beyond these, a reading is more likely a faulty meter than a real ride.
-PLAUSIBLE_MILES = 50
-PLAUSIBLE_MINUTES = 180
-PLAUSIBLE_FARE = 500
-
 _TRIP = ("trip_id", "pickup_datetime", *ROUTE)
-_MILES = size_class("trip_distance", PLAUSIBLE_MILES, step=0.05)
-_MINUTES = size_class("trip_duration_minutes", PLAUSIBLE_MINUTES, step=0.05)
-_NO_DISTANCE = f"double(trip_distance = 0 OR trip_distance > {PLAUSIBLE_MILES})"
-_KNOWN_MILES = f"{_MILES} * (1 - {_NO_DISTANCE})"
+_MILES = size_class("trip_distance", step=0.05)
+_MINUTES = size_class("trip_duration_minutes", step=0.05)
+_NO_DISTANCE = "double(trip_distance = 0)"
+_DISTANCE = {**bends("miles", _MILES, knots=(0.5, 1.5, 4)), "no_distance": _NO_DISTANCE}
 
 DURATION_FEATURES = Features(
-    numbers={
-        "miles": _KNOWN_MILES,
-        "miles_root": f"sqrt({_KNOWN_MILES})",
-        "miles_squared": f"pow({_KNOWN_MILES}, 2)",
-        "no_distance": _NO_DISTANCE,
-    },
+    numbers=_DISTANCE,
     categories={
         "weekly_hour": "concat(weekday(pickup_datetime) >= 5, hour(pickup_datetime))",
         "origin": "pickup_borough",
@@ -44,12 +39,9 @@ DURATION_FEATURES = Features(
 
 FARE_FEATURES = Features(
     numbers={
-        "miles": _KNOWN_MILES,
-        "miles_squared": f"pow({_KNOWN_MILES}, 2)",
-        "minutes": _MINUTES,
-        "minutes_squared": f"pow({_MINUTES}, 2)",
-        "miles_by_minutes": f"{_KNOWN_MILES} * {_MINUTES}",
-        "no_distance": _NO_DISTANCE,
+        **_DISTANCE,
+        **bends("minutes", _MINUTES, knots=(5, 15)),
+        "slowness": f"greatest({_MINUTES} - {_MILES} - 1.5, 0)",
         "minutes_alone": f"{_NO_DISTANCE} * {_MINUTES}",
     },
     categories={
@@ -59,7 +51,7 @@ FARE_FEATURES = Features(
 )
 
 TIP_FEATURES = Features(
-    numbers={"fare": size_class("fare_amount", PLAUSIBLE_FARE, step=0.1)},
+    numbers={"fare": size_class("fare_amount", step=0.1)},
     categories={
         "hour": "hour(pickup_datetime)",
         "origin": "pickup_borough",
@@ -73,8 +65,8 @@ def _with_boroughs(layers: Layers) -> DataFrame:
     return join_role(trips, layers, "dropoff_location_key", dropoff_borough="borough")
 
 
-def _split(trips: DataFrame, is_training: str) -> tuple[DataFrame, DataFrame]:
-    stored = materialize(trips)
+def _split(layers: Layers, trips: DataFrame, is_training: str) -> tuple[DataFrame, DataFrame]:
+    stored = layers.reusable(trips)
     return stored.where(is_training), stored.where(f"NOT ({is_training})")
 
 
@@ -84,10 +76,8 @@ def predict_trip_duration(layers: Layers, cutoff: date = DEFAULT_CUTOFF) -> Data
     trips = _with_boroughs(layers).selectExpr(
         *shown, "pickup_borough", "dropoff_borough", "rate_code_key"
     )
-    earlier, later = _split(trips, f"pickup_datetime < TIMESTAMP_NTZ '{cutoff}'")
-    predicted = estimate_quantity(
-        earlier, later, DURATION_FEATURES, "trip_duration_minutes", PLAUSIBLE_MINUTES
-    )
+    earlier, later = _split(layers, trips, f"pickup_datetime < TIMESTAMP_NTZ '{cutoff}'")
+    predicted = estimate_quantity(earlier, later, DURATION_FEATURES, "trip_duration_minutes")
     return predicted.selectExpr(*shown, "estimate AS predicted_minutes")
 
 
@@ -109,8 +99,8 @@ def estimate_unreliable_fares(
         "rate_code_key",
         "payment_type_key",
     )
-    training, others = _split(trips, "role = 'training'")
-    estimated = estimate_quantity(training, others, FARE_FEATURES, "fare_amount", PLAUSIBLE_FARE)
+    training, others = _split(layers, trips, "role = 'training'")
+    estimated = estimate_quantity(training, others, FARE_FEATURES, "fare_amount")
     return estimated.selectExpr(*_TRIP, "role", "fare_amount", "estimate AS estimated_fare")
 
 
@@ -130,6 +120,6 @@ def predict_generous_tip(layers: Layers, cutoff: date = DEFAULT_CUTOFF) -> DataF
             "vendor_key",
         )
     )
-    earlier, later = _split(trips, f"pickup_datetime < TIMESTAMP_NTZ '{cutoff}'")
+    earlier, later = _split(layers, trips, f"pickup_datetime < TIMESTAMP_NTZ '{cutoff}'")
     predicted = estimate_probability(earlier, later, TIP_FEATURES, "is_generous")
     return predicted.selectExpr(*shown, "is_generous", "probability")

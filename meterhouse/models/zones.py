@@ -34,7 +34,7 @@ def forecast_zone_demand(layers: Layers, horizon_days: int = 28) -> DataFrame:
     daily = materialize(summarize(layers["fct_trips"], [_ZONE, PICKUP_DATE], trips="count(*)"))
     age = f"datediff(span.last, pickup_date) - {horizon_days}"
     series = (
-        fill_days(daily, layers["dim_location"].select("location_key"), "pickup_date")
+        fill_days(daily, layers["dim_location"].select("location_key"), "pickup_date", horizon_days)
         .withColumn("span", day_span(daily, "pickup_date"))
         .withColumn("is_holiday", is_listed("pickup_date", layers["holidays"], "holiday_date"))
         .selectExpr(

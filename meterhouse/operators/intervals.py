@@ -86,12 +86,14 @@ def day_span(rows: DataFrame, day: str) -> Column:
     return rows.selectExpr(f"struct(min({day}) AS first, max({day}) AS last)").scalar()
 
 
-def fill_days(daily: DataFrame, keys: DataFrame, day: str) -> DataFrame:
+def fill_days(daily: DataFrame, keys: DataFrame, day: str, min_days: int = 1) -> DataFrame:
     """A row for each of ``keys`` and each day of the span of ``daily``; nulls where it has none.
 
-    ``daily`` is read twice, so it should be stored.
+    A span shorter than ``min_days`` is extended into the past. ``daily`` is read twice, so it
+    should be stored.
     """
+    first = f"least(_span.first, date_sub(_span.last, {min_days - 1}))"
     calendar = keys.withColumn("_span", day_span(daily, day)).select(
-        *keys.columns, F.expr(f"explode(sequence(_span.first, _span.last)) AS {day}")
+        *keys.columns, F.expr(f"explode(sequence({first}, _span.last)) AS {day}")
     )
     return calendar.join(daily, [*keys.columns, day], "left")

@@ -95,6 +95,29 @@ def test_later_trips_take_no_part_in_learning(layers_of):
     assert len(predictions[0]) == 1 and predictions[0] == pytest.approx(predictions[1])
 
 
+def test_long_trips_get_long_predictions_despite_faulty_meters(layers_of):
+    def ride(day: str, miles: float, minutes: float) -> dict:
+        return trip(day, 60 * minutes, trip_distance=float(miles), fare_amount=4.0 * miles)
+
+    sound = [ride("2025-03-03", miles, 2 * miles) for miles in range(1, 240, 2)]
+    # Faults made up for the test: a meter that runs away, and one that is left on.
+    faulty = [ride("2025-03-03", 490, 3), ride("2025-03-03", 2, 1400)]
+    later = [ride("2026-01-05", miles, 2 * miles) for miles in (51, 120, 200)]
+    layers = layers_of(sound + faulty + later)
+    minutes = values(trips.predict_trip_duration(layers), "trip_distance", "predicted_minutes")
+    assert [predicted for _, predicted in minutes] == pytest.approx([102, 240, 400], rel=0.03)
+    fares = values(trips.estimate_unreliable_fares(layers), "estimated_fare")
+    assert fares == pytest.approx([204, 480, 800], rel=0.05)
+
+
+def test_a_short_history_still_gives_the_whole_horizon(layers_of):
+    history = [trip(datetime(2025, 2, 1) + timedelta(days)) for days in range(10)]
+    result = zones.forecast_zone_demand(layers_of(history))
+    assert values(result, "count(*)", "sum(actual_trips)", "count_if(forecast_trips >= 0)") == [
+        (5 * 28, 10, 5 * 28)
+    ]
+
+
 def test_predictions_are_null_only_with_nothing_to_learn_from(layers_of):
     later = trip("2026-01-05")
     models = {
