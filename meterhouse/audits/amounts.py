@@ -81,7 +81,7 @@ def route_fare_outliers(layers: Layers, min_trips: int = 8, fence: int = 3) -> D
     Routes with fewer than ``min_trips`` such trips have no usual fare.
     """
     columns = ["trip_id", "pickup_datetime", *ROUTE, "fare_amount"]
-    fares = materialize(layers["fct_trips"].where("is_fare_reliable").selectExpr(*columns))
+    fares = layers.reusable(layers["fct_trips"].where("is_fare_reliable").selectExpr(*columns))
     positions = {"q1_fare": percent_position(25), "q3_fare": percent_position(75)}
     quartiles = order_statistics(fares, ROUTE, "fare_amount", positions)
     usual = broadcast_if_small(materialize(quartiles.where(f"n >= {min_trips}")))

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions import wallclock
 from meterhouse.operators.frames import summarize
+from meterhouse.operators.lookups import broadcast_if_small
 from meterhouse.plans import bronze, silver
 from meterhouse.plans.layers import Layers
 from meterhouse.plans.silver import NATURAL_KEY, TRIP_ID, TRIP_KEY
 from meterhouse.schemas import LOADED_AT, PERIOD, SOURCE_FILE
+from meterhouse.sources.scratch import materialize
 
 # Aggregate form of `silver.COPY_ORDER`: the smallest struct is the first copy.
 _FIRST_COPY = f"min(struct(-unix_micros({LOADED_AT}) AS age, {SOURCE_FILE}))"
@@ -41,14 +43,17 @@ def identify_trips(layers: Layers) -> DataFrame:
     )
 
 
-def _trips_by_period(layers: Layers) -> DataFrame:
+def _judged_rows(layers: Layers) -> DataFrame:
+    return silver.classify(layers.conformed_trips(), silver.row_rules(layers.settings.limits))
+
+
+def _trips_by_period(rows: DataFrame) -> DataFrame:
     """One row per trip and period that holds it.
 
     ``rejection_reason`` is the verdict of the rules that a row can break on its own, and
     ``ranks_first`` tells whether the trip's first copy lies in this period.
     """
-    rows = silver.classify(layers.conformed_trips(), silver.row_rules(layers.settings.limits))
-    pickup_month = f"{wallclock.year_month('pickup_datetime')} AS pickup_month"
+    pickup_month = f"{silver.MONTH_OF_PICKUP} AS pickup_month"
     per_period = summarize(
         rows,
         ["trip_id", PERIOD, pickup_month, "rejection_reason"],
@@ -67,7 +72,7 @@ def stage_month_by_month(layers: Layers) -> DataFrame:
     """
     is_sound = "rejection_reason IS NULL"
     return summarize(
-        _trips_by_period(layers),
+        _trips_by_period(_judged_rows(layers)),
         [PERIOD],
         valid=f"count_if({is_sound})",
         rejected=f"sum(copies) - count_if({is_sound})",
@@ -77,12 +82,18 @@ def stage_month_by_month(layers: Layers) -> DataFrame:
 
 
 def out_of_period_rows(layers: Layers) -> DataFrame:
-    """Late and early rows per file period and pickup month, and what became of their trips."""
+    """Late and early rows per file period and pickup month, and what became of their trips.
+
+    The few trips with such a row are found first, and only their rows are grouped.
+    """
+    strays = layers.conformed_trips().where(silver.IS_STRAY).select("trip_id").distinct()
+    stray_ids = broadcast_if_small(materialize(strays))
+    rows = _judged_rows(layers).join(stray_ids, "trip_id", "left_semi")
     whole_trip = (
         "OVER (PARTITION BY trip_id ORDER BY first_copy"
         " ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     )
-    trips = _trips_by_period(layers).selectExpr(
+    trips = _trips_by_period(rows).selectExpr(
         "*",
         f"bool_or({PERIOD} = pickup_month) {whole_trip} AS is_in_own_file",
         f"first(rejection_reason IS NULL) {whole_trip} AS has_valid_row",

@@ -123,8 +123,8 @@ def monthly_code_drift(layers: Layers, attributes: Sequence[str] = DRIFT_ATTRIBU
 def stratified_audit_sample(layers: Layers, size: int = 25, seed: int = 0) -> DataFrame:
     """A repeatable random sample of staged rows per period and outcome, to be read by a person."""
     shown = ["trip_id", "pickup_datetime", "dropoff_datetime", "trip_distance", "total_amount"]
-    rows = layers["stage_trips"].selectExpr(
-        PERIOD, "coalesce(rejection_reason, 'valid') AS outcome", *shown
+    rows = layers.staged_with_key().selectExpr(
+        PERIOD, "coalesce(rejection_reason, 'valid') AS outcome", *shown, *silver.RANKED_BY
     )
     sample = stratified_sample(rows, [PERIOD, "outcome"], size, seed)
     return sample.selectExpr(PERIOD, "outcome", "draw", "stratum_rows", "weight", *shown)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.operators.frames import summarize
-from meterhouse.sources.scratch import materialize
 
 
 def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: int) -> DataFrame:
@@ -19,8 +18,11 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: i
     Identical rows have nothing to hash apart, so they are counted, and the earliest times of n
     copies are generated directly: the i-th follows the one before after an exponential gap with
     rate n - i + 1 (Renyi, 1953). A row with a billion copies thus costs no more than ``size`` rows.
+
+    Counting takes one shuffle, or none if the rows have just been shuffled on one of their columns.
+    The draw and the sizes of the strata both read that shuffle, and nothing is stored.
     """
-    counted = materialize(summarize(rows, rows.columns, _copies="count(*)"))
+    counted = summarize(rows, rows.columns, _copies="count(*)")
     values = ", ".join(f"isnull({column}), {column}" for column in rows.columns)
     uniform = "(shiftrightunsigned(xxhash64(_row_hash, i), 12) + 0.5D) / pow(2, 52)"
     gap = f"-ln({uniform}) / (_copies - i + 1)"

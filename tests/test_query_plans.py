@@ -1,15 +1,20 @@
 """The properties of physical plans that let the jobs scale."""
 
 import re
+from collections import Counter
+from pathlib import Path
 
 import pytest
 
+from meterhouse.audits import copies, profiles
+from meterhouse.operators import duplicates
+from meterhouse.plans import silver
 from meterhouse.plans.incremental import incremental_slice
 from meterhouse.plans.layers import Layers
 from meterhouse.plans.star import star_join
 from meterhouse.reports import revenue
 from tests import city
-from tests.city import trip
+from tests.city import data_files, trip
 from tests.comparison import data_folder
 
 
@@ -38,6 +43,47 @@ def test_staging_shuffles_once_and_broadcasts_the_catalogs(layers, explain):
     assert not re.search("Python|SortMergeJoin|NestedLoop|Cartesian", plan)
 
 
+def test_staging_for_a_write_shuffles_all_rows_once_and_only_strays_again(layers, explain):
+    assert shuffles(explain(layers.stage(cluster_by=silver.MONTH_OF_PICKUP))) == 1
+    plan = explain(layers.stage(cluster_by="_source_period"))
+    assert shuffles(plan) == 2
+    assert re.search(r"Filter .*NOT \(substring", plan.partition("REBALANCE_PARTITIONS")[2])
+
+
+def test_a_period_is_written_as_one_file_and_one_of_strays(layers, warehouse):
+    warehouse.update_staged(layers)
+    files = Counter(Path(path).parent for path in data_files(warehouse.root))
+    assert max(files.values()) == 2
+
+
+def test_a_large_cluster_is_ranked_in_several_buckets(spark, monkeypatch):
+    monkeypatch.setattr(duplicates, "ROWS_PER_BUCKET", 2000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.range(60_000).selectExpr("id DIV 2 AS key", "id < 100 AS is_small")
+    marked = duplicates.mark_duplicates(rows, ["key"], ["key"], cluster_by="is_small")
+    placed = marked.selectExpr("is_small", "spark_partition_id() AS task", "is_duplicate").collect()
+    assert sum(row.is_duplicate for row in placed) == 30_000
+    assert Counter(is_small for is_small, _ in {row[:2] for row in placed}) == {True: 1, False: 4}
+
+
+def test_only_stray_trips_are_grouped_for_their_audit(layers, explain):
+    _, _, before_shuffles = explain(copies.out_of_period_rows(layers)).rpartition(" Exchange ")
+    assert re.search("BroadcastHashJoin .*LeftSemi", before_shuffles)
+
+
+def test_the_audit_sample_shuffles_the_trips_once_and_stores_nothing(spark, layers, explain):
+    scratch = spark.conf.get("spark.checkpoint.dir")
+    before = data_files(scratch)
+    sample = profiles.stratified_audit_sample(layers)
+    drawn = sample.collect()
+    final_plan = explain(sample).partition("Initial Plan")[0]
+    assert len(re.findall(r"- Exchange hashpartitioning\([^)]*(?:trip_id|_high)", final_plan)) == 1
+    assert data_files(scratch) == before
+    stored = layers.using(stage_trips=layers["stage_trips"])
+    assert set(profiles.stratified_audit_sample(stored).collect()) == set(drawn)
+
+
 def test_valid_trips_drop_copies_before_the_shuffle(layers, explain):
     _, _, before_shuffle = explain(layers["valid_trips"]).partition("Exchange hashpartitioning")
     assert re.search("WindowGroupLimit .* Partial", before_shuffle)
@@ -76,3 +122,4 @@ def test_stored_tables_are_pruned(spark, warehouse, layers_of, explain):
     (columns,) = re.findall(r"ReadSchema: struct<(pickup.*)>", explain(report, "formatted"))
     needed = ["pickup_date_key", "pickup_location_key", "is_fare_reliable", "total_amount"]
     assert re.findall(r"(\w+):", columns) == needed
+    assert stored.reusable(stored["fct_trips"]) is stored["fct_trips"]
