@@ -1,6 +1,6 @@
 """Joins of a large table with catalogs and dimensions."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,16 @@ def is_listed(column: str, catalog: DataFrame, key: str) -> Column:
     return F.coalesce(F.expr(column).isin(keys), F.lit(False))
 
 
+def with_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key also occurs in ``others``; nulls equal each other.
+
+    If the others are few, the rows are filtered where they lie.
+    """
+    packed = f"struct({', '.join(key)})"
+    wanted = broadcast_if_small(others.selectExpr(f"{packed} AS _wanted"))
+    return rows.join(wanted, F.expr(f"{packed} = _wanted"), "left_semi")
+
+
 def conform_code(column: str, catalog: DataFrame, key: str, unknown: int) -> Column:
     """The column's code if the catalog lists it, else the catalog's member for unknown codes."""
     return F.when(is_listed(column, catalog, key), F.expr(column)).otherwise(unknown)

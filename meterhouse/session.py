@@ -1,11 +1,12 @@
 """Starting a Spark session, and submitting independent jobs to it side by side."""
 
+import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -33,6 +34,24 @@ def start_session(
     return builder.config(map=dict(config or {})).getOrCreate()
 
 
+def in_own_session(rows: DataFrame, config: Mapping[str, str]) -> DataFrame:
+    """The same batch or stream in a copy of its session with other settings.
+
+    Changing the shared session, however briefly, would affect jobs that other threads are planning.
+    """
+    shared = rows.sparkSession
+    own = shared.newSession()
+    for setting, value in {**shared.conf.getAll, **config}.items():
+        if own.conf.isModifiable(setting):
+            own.conf.set(setting, value)
+    name = f"handover_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(name)
+    try:
+        return own.table(f"{own.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        shared.catalog.dropGlobalTempView(name)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at once, so that small ones don't wait for large ones.
 

@@ -5,6 +5,6 @@ folder resumes it. Every write can be repeated without harm, because Spark repla
 after a stop.
 
 Copies and reversals may come months late, so no job has a watermark. What has to be remembered for
-ever is kept in Parquet tables partitioned by pickup time, of which a batch reads only the part that
+ever is kept in Parquet tables partitioned by pickup time, of which a batch reads only the days that
 it touches, and not in a state store that would grow with every trip.
 """

@@ -56,7 +56,11 @@ def notice_stream(spark: SparkSession, inbox: str, deliveries_per_batch: int = 2
 
 
 class DeliveryFeed(StreamJob):
-    """Stages each delivery alone and replaces its file's rows in ``staged`` and ``fact``."""
+    """Stages each delivery alone and replaces its file's rows in ``staged`` and ``fact``.
+
+    Each batch leaves one line per file in ``tallies``, made from its own notices and the lines of
+    the batch before it. Older ones are never read again.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str, catalogs: silver.Catalogs, limits: Limits = Limits()
@@ -64,17 +68,19 @@ class DeliveryFeed(StreamJob):
         super().__init__(spark, folder)
         self.catalogs = catalogs
         self.limits = limits
-        self.notices = BatchLog(spark, f"{folder}/notices")
+        self.tallies = BatchLog(spark, f"{folder}/tallies")
         self.staged = PartitionedTable(spark, f"{folder}/staged", SOURCE_FILE)
         self.fact = PartitionedTable(spark, f"{folder}/fact", SOURCE_FILE)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.notices.put(batch, batch_id)
-        latest = summarize(
-            self.notices.read(), ["source_file"], last="max(struct(sequence, batch_id, path))"
-        )
-        due = latest.where(f"last.batch_id = '{batch_id}'").select("source_file", "last.path")
-        paths = dict(due.collect())
+        last = f"struct(sequence, {batch_id}L AS batch, path) AS last"
+        lines = batch.selectExpr("source_file", "1L AS deliveries", last)
+        if self.tallies.exists():
+            lines = lines.unionByName(self._tally(batch_id - 1))
+        tally = summarize(lines, ["source_file"], deliveries="sum(deliveries)", last="max(last)")
+        self.tallies.put(tally, batch_id)
+        due = self._tally(batch_id).where(f"last.batch = {batch_id}")
+        paths = dict(due.select("source_file", "last.path").collect())
         if not paths:
             return
         landed = self.spark.read.schema(ddl(LANDING_COLUMNS)).parquet(*paths.values())
@@ -86,13 +92,15 @@ class DeliveryFeed(StreamJob):
         valid = silver.valid_trips(self.staged.read(paths))
         self.fact.replace_partitions(gold.fct_trips(valid, silver.LINEAGE), paths)
 
+    def _tally(self, batch_id: int) -> DataFrame:
+        return self.tallies.read([str(batch_id)]).drop("batch_id")
+
     def status(self) -> DataFrame:
         """Per source file, its deliveries so far and the stored rows and revenue of the last."""
         if not self.fact.exists():
             return literal_rows(self.spark, STATUS_COLUMNS, [])
-        deliveries = summarize(
-            self.notices.read(), [f"source_file AS {SOURCE_FILE}"], deliveries="count(*)"
-        )
+        latest = self._tally(max(map(int, self.tallies.editions())))
+        deliveries = latest.selectExpr(f"source_file AS {SOURCE_FILE}", "deliveries")
         outcomes = summarize(
             self.staged.read(),
             [SOURCE_FILE],

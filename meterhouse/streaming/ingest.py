@@ -1,40 +1,70 @@
 """Landing monthly files as they appear in a watched folder."""
 
+from dataclasses import astuple
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from meterhouse.schemas import FILE_COLUMNS, LOADED_AT, SOURCE_FILE, ddl
-from meterhouse.sources.landing import init_landing
+from meterhouse.operators.frames import literal_rows
+from meterhouse.plans.bronze import period_of
+from meterhouse.schemas import SOURCE_FILE
+from meterhouse.sources.landing import init_landing, land_files
 from meterhouse.sources.monthly_files import file_name, with_source_file
 from meterhouse.sources.tables import PartitionedTable
-from meterhouse.streaming.job import file_reader, start_query
+from meterhouse.streaming.job import BatchLog, StreamJob, file_reader
+
+LOAD_COLUMNS = {"period": "string", "status": "string", "rows_loaded": "bigint", "reason": "string"}
 
 _ANY_PERIOD = "[0-9][0-9][0-9][0-9]-[0-9][0-9]"
 
 
+def arrival_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1000) -> DataFrame:
+    """The ``_source_file`` of each monthly file, or part of one, that appears. None is opened."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    reader = file_reader(spark, schema, files_per_batch).format("binaryFile")
+    files = reader.load(f"{source_dir}/{file_name(_ANY_PERIOD)}")
+    return with_source_file(files).select(SOURCE_FILE)
+
+
+class FolderIngest(StreamJob):
+    """Reads each file that arrives into the landing schema, whatever its layout, and lands it.
+
+    A file has a partition of its own, so a replayed batch doubles no row. One that is damaged or
+    holds a bad value holds up no other. What became of each is kept in the table ``loads``.
+    """
+
+    def __init__(self, landing: PartitionedTable, source_dir: str, folder: str):
+        super().__init__(landing.spark, folder)
+        self.landing = landing
+        self.source_dir = source_dir
+        self.loads = BatchLog(self.spark, f"{folder}/loads")
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        periods = sorted(period_of(row[SOURCE_FILE]) for row in batch.distinct().collect())
+        loads = land_files(self.landing, self.source_dir, periods, datetime.now(UTC))
+        self.loads.put(literal_rows(self.spark, LOAD_COLUMNS, map(astuple, loads)), batch_id)
+
+
 def watch_folder(
     landing: PartitionedTable,
     source_dir: str,
-    checkpoint: str,
+    folder: str,
     files_per_batch: int = 1000,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Append each monthly file that appears in ``source_dir`` to a landing table, exactly once.
+    """Add each monthly file that appears in ``source_dir`` to a landing table, exactly once.
 
-    Spark's file sink commits the files of a batch in a log, which makes restarts safe and also
-    makes the table the stream's own: batch loads can't write to it. Columns match by name whatever
-    their case, and missing ones are null. Files whose column types drift, and republished files,
-    need `meterhouse.sources.landing.backfill` instead.
+    A file that is republished under its old name isn't noticed; load it with
+    `meterhouse.sources.landing.backfill` while the stream is stopped.
 
     Args:
-        landing: An empty or absent landing table, or the one that this stream has been filling.
+        landing: The landing table; created if absent.
         source_dir: The watched folder. Files must be moved into it when they are complete.
-        checkpoint: Where progress is kept.
-        files_per_batch: The most Parquet files to read in one micro-batch.
+        folder: Where `FolderIngest` keeps its progress and its table of loads.
+        files_per_batch: The most Parquet files to notice in one micro-batch.
         interval: How often to look, such as ``1 hour``. Without it the query ends when caught up.
     """
     init_landing(landing)
-    reader = file_reader(landing.spark, ddl(FILE_COLUMNS), files_per_batch)
-    files = reader.parquet(f"{source_dir}/{file_name(_ANY_PERIOD)}")
-    rows = with_source_file(files).selectExpr("*", f"current_timestamp() AS {LOADED_AT}")
-    writer = rows.writeStream.format("parquet").partitionBy(SOURCE_FILE)
-    return start_query(writer.option("path", landing.path), checkpoint, interval)
+    arrivals = arrival_stream(landing.spark, source_dir, files_per_batch)
+    return FolderIngest(landing, source_dir, folder).start(arrivals, interval)

@@ -1,13 +1,21 @@
 """What the streaming jobs share."""
 
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from meterhouse.functions import wallclock
+from meterhouse.operators.frames import clustered_by
 from meterhouse.schemas import LANDING_COLUMNS, ddl
 from meterhouse.sources.tables import PartitionedTable
 
+# The columns that place a row in a `ByPickupTable`: its partition and its day.
+PICKUP_PLACE = ("pickup_part", "pickup_day")
+
 
 def file_reader(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
     """A reader of files as they appear, however old they are.
@@ -24,10 +32,13 @@ def landed_row_stream(spark: SparkSession, folder: str, files_per_batch: int = 1
     return file_reader(spark, ddl(LANDING_COLUMNS), files_per_batch).parquet(folder)
 
 
-def start_query(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
-    """Start a query that runs every ``interval``, or else through what is there and then ends."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+@contextmanager
+def held(batch: DataFrame) -> Iterator[DataFrame]:
+    """A micro-batch, cached while several steps read it. That also makes its size known."""
+    try:
+        yield batch.persist()
+    finally:
+        batch.unpersist()
 
 
 class StreamJob:
@@ -38,11 +49,14 @@ class StreamJob:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.progress = f"{folder}/progress"
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume. Without an ``interval`` such as ``1 minute``, end when caught up."""
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode)
-        return start_query(writer.foreachBatch(self.apply), f"{self.folder}/progress", interval)
+        writer = writer.foreachBatch(self.apply).option("checkpointLocation", self.progress)
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        return writer.trigger(**trigger).start()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming transformation whose output reaches `apply`."""
@@ -67,20 +81,34 @@ class BatchLog(PartitionedTable):
 
 
 class ByPickupTable(PartitionedTable):
-    """A table partitioned by the month of ``pickup_datetime``, or by its day for a heavy feed.
+    """A table that is read by the day of ``pickup_datetime``, and only ever added to.
 
-    A trip's copies and reversals share its pickup time, so they always meet in one partition.
+    A trip's copies and reversals share its pickup time, so they always meet in one day. Each day is
+    a partition. A light feed can save files with a partition per month; the other days are then
+    skipped by Parquet's statistics.
     """
 
-    def __init__(self, spark: SparkSession, path: str, by_day: bool = False):
+    def __init__(self, spark: SparkSession, path: str, by_day: bool = True):
         super().__init__(spark, path, "pickup_part")
-        part = wallclock.day_of if by_day else wallclock.year_month
-        self._part = f"cast({part('pickup_datetime')} AS string) AS pickup_part"
-
-    def with_partition(self, rows: DataFrame) -> DataFrame:
-        """The rows with the partition column."""
-        return rows.selectExpr("*", self._part)
-
-    def partitions_of(self, rows: DataFrame) -> list[str | None]:
-        """The partitions that rows from `with_partition` fall into."""
-        return [row.pickup_part for row in rows.select("pickup_part").distinct().collect()]
+        self._part_length = len("YYYY-MM-DD" if by_day else "YYYY-MM")
+
+    def with_place(self, rows: DataFrame) -> DataFrame:
+        """The rows with the columns `PICKUP_PLACE`."""
+        day = wallclock.day_of("pickup_datetime")
+        part = f"left(cast({day} AS string), {self._part_length})"
+        return rows.selectExpr("*", f"{part} AS pickup_part", f"{day} AS pickup_day")
+
+    def days_of(self, rows: DataFrame) -> list[date | None]:
+        """The days that rows from `with_place` fall into."""
+        return [row.pickup_day for row in rows.select("pickup_day").distinct().collect()]
+
+    def read_days(self, days: Collection[date | None]) -> DataFrame:
+        """The stored rows of some days."""
+        stored = self.read({day and day.isoformat()[: self._part_length] for day in days})
+        listed = ", ".join(f"DATE '{day}'" for day in days if day) or "NULL"
+        timeless = " OR pickup_day IS NULL" if None in days else ""
+        return stored.where(f"pickup_day IN ({listed}){timeless}")
+
+    def add(self, rows: DataFrame) -> None:
+        """Append rows from `with_place`, in few files and in the order of their days."""
+        self.append(clustered_by(rows, self.partition_column).sortWithinPartitions(*PICKUP_PLACE))

@@ -3,46 +3,49 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.audits.amounts import REVERSAL_KEY, charges_and_reversals
-from meterhouse.operators.frames import clustered_by, summarize, union_all
+from meterhouse.operators.frames import summarize, union_all
+from meterhouse.operators.lookups import with_keys_of
 from meterhouse.plans import bronze, silver
-from meterhouse.streaming.job import ByPickupTable, StreamJob
+from meterhouse.streaming.job import PICKUP_PLACE, ByPickupTable, StreamJob, held
 
 
 class ReversalMatcher(StreamJob):
     """Appends a charge to the table ``matches`` once both it and a reversal have been landed.
 
     Either may come first and any time apart, so both wait in the table ``seen``. A match is
-    reported once, however many copies follow.
+    reported once, however many copies follow. A batch regroups only the rows with its own keys.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, by_day: bool = False):
+    def __init__(self, spark: SparkSession, folder: str, by_day: bool = True):
         super().__init__(spark, folder)
         self.seen = ByPickupTable(spark, f"{folder}/seen", by_day)
         self.matches = ByPickupTable(spark, f"{folder}/matches", by_day)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         sides = charges_and_reversals(silver.standardize(bronze.bronze_trips(stream)))
-        return self.seen.with_partition(sides)
+        return self.seen.with_place(sides)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        part = self.seen.partition_column
-        key = [*REVERSAL_KEY, part]
-        touched = self.seen.partitions_of(batch)
+        with held(batch) as arrivals:
+            self._match(arrivals)
+
+    def _match(self, arrivals: DataFrame) -> None:
+        key = [*REVERSAL_KEY, *PICKUP_PLACE]
+        days = self.seen.days_of(arrivals)
         # A replay appends its rows again, which is harmless: only their presence counts.
-        self.seen.append(batch)
-        self.matches.create(batch.select(key).schema)
+        self.seen.add(arrivals)
+        self.matches.create(arrivals.select(key).schema)
         evidence = [
-            self.seen.read(touched),
-            self.matches.read(touched).selectExpr("*", "boolean(NULL) AS is_reversal"),
+            self.seen.read_days(days),
+            self.matches.read_days(days).selectExpr("*", "boolean(NULL) AS is_reversal"),
         ]
         groups = summarize(
-            union_all(evidence),
+            with_keys_of(union_all(evidence), arrivals, REVERSAL_KEY),
             key,
             is_matched="bool_or(is_reversal) AND bool_or(NOT is_reversal)",
             is_reported="bool_or(is_reversal IS NULL)",
         )
-        new = groups.where("is_matched AND NOT is_reported").select(key)
-        self.matches.append(clustered_by(new, part))
+        self.matches.add(groups.where("is_matched AND NOT is_reported").select(key))
 
     def read(self) -> DataFrame:
         """The cancelled charges."""

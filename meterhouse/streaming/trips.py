@@ -4,16 +4,20 @@ Invalid rows are dropped before copies are compared, so unlike in batch staging
 displaces a sound one, and the order of arrival doesn't matter.
 """
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.functions import wallclock
 from meterhouse.operators.duplicates import keep_first
-from meterhouse.operators.frames import clustered_by, summarize
-from meterhouse.operators.intervals import merge_spells, spells
+from meterhouse.operators.frames import summarize
+from meterhouse.operators.intervals import merge_spells
+from meterhouse.operators.lookups import with_keys_of
 from meterhouse.plans import gold, silver
 from meterhouse.plans.star import REVENUE
 from meterhouse.schemas import LOADED_AT, PERIOD
-from meterhouse.streaming.job import ByPickupTable, StreamJob
+from meterhouse.streaming.job import PICKUP_PLACE, ByPickupTable, StreamJob, held
 
 
 class FactFeed(StreamJob):
@@ -22,94 +26,102 @@ class FactFeed(StreamJob):
     A replayed batch finds its trips stored, and one that was cut off adds exactly the rest.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, by_day: bool = False):
+    def __init__(self, spark: SparkSession, folder: str, by_day: bool = True):
         super().__init__(spark, folder)
         self.trips = ByPickupTable(spark, f"{folder}/trips", by_day)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return gold.fct_trips(silver.valid_trips(stream)).drop(PERIOD, LOADED_AT)
+        fact = gold.fct_trips(silver.valid_trips(stream)).drop(PERIOD, LOADED_AT)
+        return self.trips.with_place(fact)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.insert_new(batch)
-
-    def insert_new(self, batch: DataFrame) -> list[str]:
-        """Store the batch's new trips, and return the partitions that any of its trips lie in."""
-        arrivals = self.trips.with_partition(batch).persist()
-        try:
-            self.trips.create(arrivals.schema)
-            touched = self.trips.partitions_of(arrivals)
-            stored = self.trips.read(touched).select("trip_id")
-            distinct = keep_first(arrivals, ["trip_id"], order=["trip_id"])
-            new = distinct.join(stored, "trip_id", "left_anti")
-            self.trips.append(clustered_by(new, self.trips.partition_column))
-            return touched
-        finally:
-            arrivals.unpersist()
+        with held(batch) as arrivals:
+            self.take_in(arrivals, self.trips.days_of(arrivals))
+
+    def take_in(self, arrivals: DataFrame, days: Collection[date]) -> None:
+        """Store the new trips. Of the stored ones, only those that arrive again are shuffled."""
+        self.trips.create(arrivals.schema)
+        known = with_keys_of(self.trips.read_days(days), arrivals, ["trip_id"])
+        distinct = keep_first(arrivals, ["trip_id"], order=["trip_id"])
+        self.trips.add(distinct.join(known.select("trip_id"), "trip_id", "left_anti"))
 
     def read(self) -> DataFrame:
         """The stored fact rows."""
-        return self.trips.read().drop(self.trips.partition_column)
+        return self.trips.read().drop(*PICKUP_PLACE)
 
 
 class TripSummaryFeed(FactFeed):
-    """Keeps a summary of the distinct trips in the table ``summary``.
+    """Keeps a summary of the distinct trips per zone and window of time in the table ``summary``.
+
+    The windows that a batch has trips in are counted again from the stored trips, which is safe to
+    repeat, as adding to stored counts would not be. They are upserted by appending them: a window
+    only ever gains trips, so of its rows the one with the most is current. No other is rewritten.
 
-    The partitions that a batch touches are summarized again from the stored trips and replace
-    their old rows. That inserts, updates and deletes as needed, and is safe to repeat, which adding
-    to stored counts would not be.
+    Attributes:
+        window: SQL for the window of a trip. It must not span midnight.
+        trip_columns: The fact columns that the measures need.
+        measures: Aggregates besides the count ``trips``.
     """
 
-    trip_columns: tuple[str, ...]
+    window: str
+    trip_columns: tuple[str, ...] = ()
+    measures: dict[str, str]
 
-    def __init__(self, spark: SparkSession, folder: str, by_day: bool = False):
+    _KEY = ("pickup_day", "pickup_location_key", "time_window")
+
+    def __init__(self, spark: SparkSession, folder: str, by_day: bool = True):
         super().__init__(spark, folder, by_day)
         self.summary = ByPickupTable(spark, f"{folder}/summary", by_day)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return super().prepare(stream).select("trip_id", "pickup_datetime", *self.trip_columns)
+        needed = ["trip_id", "pickup_datetime", "pickup_location_key", *self.trip_columns]
+        return super().prepare(stream).select(*needed, *PICKUP_PLACE)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self.insert_new(batch)
-        rows = self.summarize(self.trips.read(touched))
-        self.summary.create(rows.schema)
-        self.summary.write_files(clustered_by(rows, self.summary.partition_column))
+    def take_in(self, arrivals: DataFrame, days: Collection[date]) -> None:
+        super().take_in(arrivals, days)
+        stored, new = (
+            trips.selectExpr("*", f"{self.window} AS time_window")
+            for trips in (self.trips.read_days(days), arrivals)
+        )
+        keys = [*self._KEY, self.summary.partition_column]
+        touched = with_keys_of(stored, new, self._KEY)
+        self.summary.add(summarize(touched, keys, trips="count(*)", **self.measures))
 
-    def summarize(self, trips: DataFrame) -> DataFrame:
-        """The summary rows of whole partitions of trips, with the partition column."""
-        raise NotImplementedError
-
-    def read(self) -> DataFrame:
-        """The stored summary."""
-        return self.summary.read().drop(self.summary.partition_column)
+    def windows(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current row of each window, by default in all partitions."""
+        return keep_first(self.summary.read(partitions), self._KEY, order=["trips DESC"])
 
 
 class ZoneHourlyDemand(TripSummaryFeed):
     """Pickups and revenue per zone and wall-clock hour. A late trip updates its hour."""
 
-    trip_columns = ("pickup_location_key", "is_fare_reliable", "total_amount")
+    window = wallclock.hour_start("pickup_datetime")
+    trip_columns = ("is_fare_reliable", "total_amount")
+    measures = {"revenue": REVENUE}
 
-    def summarize(self, trips: DataFrame) -> DataFrame:
-        hour = f"{wallclock.hour_start('pickup_datetime')} AS window_start"
-        keys = [self.summary.partition_column, hour, "pickup_location_key"]
-        return summarize(trips, keys, trips="count(*)", revenue=REVENUE)
+    def read(self) -> DataFrame:
+        """The windows that have trips."""
+        shown = "time_window AS window_start", "pickup_location_key", "trips", "revenue"
+        return self.windows().selectExpr(*shown)
 
 
 class ZoneBusySpells(TripSummaryFeed):
-    """Spells in which a zone's pickups are at most a gap apart. A late trip may bridge two."""
+    """Spells in which a zone's pickups are at most a gap apart. A late trip may bridge two.
 
-    trip_columns = ("pickup_location_key",)
+    Windows are as wide as the gap, so the trips of one always share a spell.
+    """
+
+    measures = {"first_at": "min(pickup_datetime)", "last_at": "max(pickup_datetime)"}
 
     def __init__(
-        self, spark: SparkSession, folder: str, by_day: bool = False, max_gap_minutes: int = 15
+        self, spark: SparkSession, folder: str, by_day: bool = True, max_gap_minutes: int = 15
     ):
         super().__init__(spark, folder, by_day)
         self.max_gap_seconds = 60 * max_gap_minutes
-
-    def summarize(self, trips: DataFrame) -> DataFrame:
-        keys = [self.summary.partition_column, "pickup_location_key"]
-        return spells(trips, keys, "pickup_datetime", self.max_gap_seconds)
+        self.window = f"{wallclock.clock_seconds('pickup_datetime')} DIV {self.max_gap_seconds}"
 
     def read(self) -> DataFrame:
-        """The spells, with those that the border of two partitions cuts joined again."""
-        whole = merge_spells(super().read(), ["pickup_location_key"], self.max_gap_seconds)
+        """The spells: runs of windows whose trips are close enough."""
+        pieces = self.windows().withColumnRenamed("trips", "events")
+        whole = merge_spells(pieces, ["pickup_location_key"], self.max_gap_seconds)
         return whole.toDF("pickup_location_key", "first_pickup", "last_pickup", "trips")

@@ -9,7 +9,7 @@ from meterhouse.functions import wallclock
 from meterhouse.operators.frames import summarize
 from meterhouse.plans import bronze, silver
 from meterhouse.schemas import PERIOD
-from meterhouse.session import concurrently
+from meterhouse.session import concurrently, in_own_session
 from meterhouse.settings import Limits
 from meterhouse.sources.tables import Table
 from meterhouse.streaming.job import BatchLog, StreamJob
@@ -89,13 +89,8 @@ class RejectAlerts(StreamJob):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         # A query opens a state store per shuffle partition, and reads that setting as it starts.
-        conf, setting = stream.sparkSession.conf, "spark.sql.shuffle.partitions"
-        usual = conf.get(setting)
-        conf.set(setting, STATE_PARTITIONS)
-        try:
-            return super().start(stream, interval)
-        finally:
-            conf.set(setting, usual)
+        few_stores = {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}
+        return super().start(in_own_session(stream, few_stores), interval)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return summarize(

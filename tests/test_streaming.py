@@ -4,14 +4,15 @@ import os
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from meterhouse.sources.landing import backfill
+from meterhouse.session import in_own_session
 from meterhouse.streaming import deliveries, ingest, reversals, trips, validation
 from meterhouse.streaming.job import landed_row_stream
 from tests import city
-from tests.city import FIRST_LOAD, LATER_LOAD, trip, values, write_month
+from tests.city import FIRST_LOAD, LATER_LOAD, data_files, trip, values, write_month
 
 
 class Stop(Exception):
@@ -91,6 +92,35 @@ def test_a_late_trip_updates_its_hour(spark, feed, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("kind", [trips.ZoneHourlyDemand, reversals.ReversalMatcher])
+def test_a_late_trip_neither_reads_nor_rewrites_other_days(spark, catalogs, tmp_path, kind):
+    job = kind(spark, str(tmp_path))
+
+    def apply(batch_id: int, rows: list[dict]) -> None:
+        landed = city.landed_frame(spark, rows)
+        is_matcher = kind is reversals.ReversalMatcher
+        batch = landed if is_matcher else validation.validate(landed, catalogs)
+        job.apply(job.prepare(batch), batch_id)
+
+    apply(0, [trip(f"2025-01-{day} {hour}:00") for day in (14, 15) for hour in (10, 11, 12)])
+    before = data_files(job.folder)
+    # Reading another day would now fail.
+    for path in before:
+        if "2025-01-14" in path:
+            Path(path).write_bytes(b"spoiled for the test")
+    apply(1, [trip("2025-01-15 10:30")])
+    assert before < data_files(job.folder)
+    for path in data_files(job.folder) - before:
+        assert "2025-01-15" in path and pq.read_metadata(path).num_rows == 1
+
+
+def test_a_stream_can_have_settings_of_its_own(spark, tmp_path):
+    stream = landed_row_stream(spark, str(tmp_path))
+    moved = in_own_session(stream, {"spark.sql.shuffle.partitions": "1"})
+    assert moved.isStreaming and moved.sparkSession.conf.get("spark.sql.shuffle.partitions") == "1"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
+
+
 @pytest.mark.parametrize("by_day", [False, True])
 def test_a_late_trip_bridges_spells_across_partitions(spark, feed, tmp_path, by_day):
     times = ["2025-01-31 23:40", "2025-02-01 00:10", "2025-02-01 00:25:00.000001"]
@@ -132,9 +162,25 @@ def test_watched_files_are_landed_once(warehouse, source_dir, tmp_path):
         *[("yellow/yellow_tripdata_2025-01.parquet", 1, None, True)] * 2,
         ("yellow/yellow_tripdata_2026-01.parquet", 1, "app", True),
     ]
-    with pytest.raises(RuntimeError, match="fed by a stream"):
-        backfill(warehouse.landing, source_dir, ["2025-01"])
-    assert not warehouse.landing.state().unfinished
+
+
+def test_drifting_files_land_and_a_bad_one_blocks_none(spark, warehouse, source_dir, tmp_path):
+    def publish(period: str, passengers: object) -> Path:
+        return write_month(source_dir, period, pa.table({"passenger_count": [passengers]}))
+
+    job = ingest.FolderIngest(warehouse.landing, source_dir, str(tmp_path / "job"))
+    arrivals = ingest.arrival_stream(spark, source_dir, files_per_batch=2)
+    publish("2025-01", 1)
+    publish("2025-02", "two")
+    # Damage made up for the test.
+    publish("2025-03", 3).write_bytes(b"not Parquet")
+    job.start(arrivals).awaitTermination()
+    publish("2025-04", 4.0)
+    publish("2025-05", "5.0")
+    run_with_replay(job, arrivals)
+    assert values(warehouse.landing.read(), "passenger_count") == [1, 4, 5]
+    statuses = [status for _, status in values(job.loads.read(), "period", "status")]
+    assert statuses == ["loaded", "failed", "failed", "loaded", "loaded"]
 
 
 def test_the_last_delivery_of_a_file_wins(spark, catalogs, tmp_path):
