@@ -62,7 +62,8 @@ def test_spans_point_into_the_original_text(spark):
     item, lead = prose(rng, 40), "😀 ...  " + prose(rng, 20) + "\n\n"
     shouted = item[:-1].upper().replace(" ", "!!  ")
     texts = [lead + shouted + "? " + prose(rng, 9), lead + item[50:135], item[:50], item[50:100]]
-    docs, benchmark = documents(spark, enumerate(texts)).coalesce(1), frame(spark, [(7, item)], ITEM)
+    docs = documents(spark, enumerate(texts)).coalesce(1)
+    benchmark = frame(spark, [(7, item)], ITEM)
     leaks = by_id(find_leaks(docs, benchmark), "leaks")
     assert leaks[0] == [(7, len(lead), len(lead + shouted), 1.0, 0)]
     assert 0 < leaks[1][0].coverage < 0.5
