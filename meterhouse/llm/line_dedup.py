@@ -162,16 +162,23 @@ def _shared_variants(suspects: DataFrame, max_edits: int) -> DataFrame:
 def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
     """The ``place`` of each suspect that has an earlier one within the bound.
 
-    Lines with the same variant and gaps are equally far from any other holder of that variant. So
-    a line is joined only to the earliest of each such class, not to all the lines of its group.
+    How far apart two holders of a variant can be depends only on how many gaps each has and which
+    they have in common. So for each choice of those only the earliest holder is a candidate, and a
+    line meets a fixed number of others per variant, however many have it.
     """
-    holders = _shared_variants(suspects, max_edits).join(suspects.drop("line"), "line_id")
-    leaders = holders.groupBy("variant", F.col("gaps").alias("leader_gaps")).agg(
+    choices = (c for n in range(max_edits + 1) for c in combinations(range(max_edits), n))
+    subsets = F.array(*(F.array_compact(F.array(*(F.get("gaps", i) for i in c))) for c in choices))
+    holders = (
+        _shared_variants(suspects, max_edits)
+        .join(suspects.drop("line"), "line_id")
+        .withColumn("common", F.explode(F.array_distinct(subsets)))
+    )
+    leaders = holders.groupBy("variant", "common", F.size("gaps").alias("leader_gaps")).agg(
         F.min(F.struct("place", "line_id")).alias("leader")
     )
     candidates = (
-        holders.join(leaders, "variant")
-        .where(f"leader.place < place AND size(array_union(gaps, leader_gaps)) <= {max_edits}")
+        holders.join(leaders, ["variant", "common"])
+        .where(f"leader.place < place AND size(gaps) + leader_gaps - size(common) <= {max_edits}")
         .selectExpr("line_id", "leader.line_id AS earlier_id")
         .distinct()
     )

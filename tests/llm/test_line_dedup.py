@@ -65,6 +65,12 @@ def test_a_hot_line_and_a_hot_template_keep_their_earliest(spark):
     assert kept == [(0, "Shared by all.\nThis page was seen 1000 times")]
 
 
+def test_long_runs_of_one_character_are_not_compared_gap_by_gap(spark):
+    texts = ["-" * 100_000, "-" * 100_001, "-" * 50_000 + "+" + "-" * 50_000, "-" * 99_998]
+    kept = drop_repeated_lines(documents(spark, enumerate(texts))).collect()
+    assert sorted(row.doc_id for row in kept) == [0, 3]
+
+
 def test_odd_rows(spark):
     long_line = prose(random.Random(16), 20_000)
     rows = [
