@@ -31,6 +31,7 @@ from meterhouse.llm.kernels import (
 SPACE = 0x20
 SPACE_MARK = "▁"
 MAX_ALPHA = 10_000
+MAX_SEGMENT_BYTES = 4096
 
 _NO_PIECE = -1
 # The logarithm of nothing, kept finite so that differences of such weights are defined.
@@ -39,6 +40,10 @@ _DEAD, _ROOT = 0, 1
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
+def _starts_character(utf8: np.ndarray) -> np.ndarray:
+    return utf8 & 0xC0 != 0x80
+
+
 @dataclass(frozen=True)
 class _Trie:
     """The pieces' bytes as a double-array trie, which many positions can walk at once."""
@@ -148,8 +153,7 @@ class PieceModel:
 
     def _needs_fallback(self, data: np.ndarray) -> np.ndarray:
         """Which bytes belong to a character that no piece spells on its own."""
-        is_start = data & 0xC0 != 0x80
-        starts = np.flatnonzero(is_start)
+        starts = np.flatnonzero(_starts_character(data))
         lengths = np.diff(starts, append=len(data))
         nodes = self.trie.step(np.full(len(starts), _ROOT, np.int32), data[starts])
         for depth in range(1, 4):
@@ -186,6 +190,24 @@ class PieceModel:
         base = offsets_of([0, *map(len, pieces)])
         return _Lattice(base, np.array([0, *widths]), *map(np.concatenate, (pieces, chances)))
 
+    def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Where the lattice falls apart into independent segments, mostly words.
+
+        That is wherever no piece could span two neighbouring characters, and by force after every
+        `MAX_SEGMENT_BYTES` without such a place.
+        """
+        is_cut = np.ones(len(data) + 1, bool)
+        pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
+        is_cut[1:-1] = ~self.inside_piece.take(pairs) & _starts_character(data[1:])
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        for i in np.flatnonzero(np.diff(cuts) > MAX_SEGMENT_BYTES):
+            forced = np.arange(cuts[i], cuts[i + 1], MAX_SEGMENT_BYTES)
+            for _ in range(3):
+                forced -= ~_starts_character(data[forced])
+            is_cut[forced] = True
+        return np.flatnonzero(is_cut)
+
     def sample(self, texts: pa.Array, seeds: np.ndarray, alpha: float) -> pa.Array:
         """One segmentation of each text, as lists of ids."""
         data, offsets = flat_bytes(texts)
@@ -196,13 +218,8 @@ class PieceModel:
         if not len(data):
             return list_array(offsets, np.empty(0, np.int32))
 
-        # No piece spans these cuts, so the lattice falls apart into independent segments, mostly
-        # words. Each distinct one is filtered once and sampled anew wherever it occurs.
-        is_cut = np.ones(len(data) + 1, bool)
-        pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
-        is_cut[1:-1] = ~self.inside_piece.take(pairs) & (data[1:] & 0xC0 != 0x80)
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
+        # Each distinct segment is filtered once, and sampled anew wherever it occurs.
+        cuts = self._cuts(data, offsets)
         segments = binary_array(cuts, data).dictionary_encode()
         longest_first = np.argsort(-pc.binary_length(segments.dictionary).to_numpy())
         lattice = self._filter_forward(segments.dictionary.take(longest_first), alpha)
@@ -261,8 +278,10 @@ def encode_pieces(
     whether decoding the ids gave back the text. Nothing is shuffled.
 
     Characters without a piece are spelled in bytes, as is a literal ``▁``, which would otherwise
-    come back as a space. A null or empty text has no pieces. Rows equal in key and text get the
-    same sample, and null is a key like any other. Existing columns of the three names are replaced.
+    come back as a space. In a run of more than 4,096 bytes that pieces could span everywhere, such
+    as one letter over and over, a piece ends after every 4,096. A null or empty text has no pieces.
+    Rows equal in key and text get the same sample, and null is a key like any other. Existing
+    columns of the three names are replaced.
 
     Args:
         docs: Rows with a key and a text.

@@ -81,7 +81,7 @@ def test_a_sample_depends_on_key_and_seed_alone(spark, model):
 
 
 def test_odd_rows(spark, model):
-    long_text = prose(random.Random(11), 200_000) + "a" * 20_000
+    long_text = prose(random.Random(11), 200_000) + "a" * 2_000_000 + "x" + "─" * 9_000
     rows = [(1, None), (2, ""), (None, " no key"), *[(3, "a repeated row")] * 2, (4, long_text)]
     docs = with_clashes(documents(spark, rows), "piece_ids", "decoded")
     found = assert_clashes_survive(decode_pieces(encode_pieces(docs, model), model))
