@@ -9,9 +9,10 @@ its probability under a character language model of the corpus.
 import math
 import re
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -56,8 +57,9 @@ WORD_BREAK_COST = 3.0
 STRAY_SYMBOL_COST = 7.0
 
 BREAK = " "
-MAX_REMEMBERED_TOKENS = 300_000
-MAX_REMEMBERED_CHARS = 40
+MEMO_BYTES = 50_000_000
+# No word is this long. A longer token is decoded in parts, which bounds the size of a lattice.
+MAX_TOKEN_CHARS = 128
 
 _SMOOTHING = 5.0
 _UNSEEN_LETTER = 1e-4
@@ -81,16 +83,18 @@ class CharacterModel:
         cls, docs: DataFrame, order: int = 5, slots: int = 1 << 22, text_col: str = "text"
     ) -> "CharacterModel":
         """Count over all documents: first the words, and then the n-grams of each distinct word."""
+        if order < 2:
+            raise ValueError("the model needs at least one character of context")
         letters = F.split(text_of(text_col), r"[^\p{L}\p{M}]+")
         words = docs.select(F.explode(letters).alias("word")).groupBy("word").count()
         padded = words.where("word != ''").selectExpr("' ' || lower(word) || ' ' AS word", "count")
-        # An n-gram that is cut off by the word's end would repeat a shorter one.
+        # The n-grams at a position are the beginnings of the longest one, the empty one included.
+        longest = F.explode(F.regexp_extract_all("word", F.lit(f"(?=(.{{2,{order}}})).")))
         grams = (
-            padded.selectExpr("*", "explode(sequence(1, length(word))) AS start")
-            .groupBy(F.expr(f"substring(word, start, {order}) AS longest"))
+            padded.select("count", longest.alias("longest"))
+            .groupBy("longest")
             .agg(F.sum("count").alias("count"))
             .selectExpr("*", "explode(sequence(0, length(longest))) AS size")
-            .where("longest != ' '")
         )
         slot = F.expr(f"cast(crc32(cast(left(longest, size) AS binary)) % {slots} AS int) AS slot")
         totals = grams.groupBy(slot).agg(F.sum("count").cast("float").alias("total")).toArrow()
@@ -145,21 +149,26 @@ def readings(token: str, at: int) -> Iterator[tuple[str, float]]:
 
 
 class _Memo(dict):
-    """Results for short tokens. When it is full the latest go, as the frequent ones come early."""
+    """Results by token. When it is full the latest go, as the frequent ones come early."""
 
     def __init__(self, compute: Callable[[str], str]) -> None:
         super().__init__()
         self._compute = compute
+        self._size = 0
 
     def __missing__(self, token: str) -> str:
         result = self._compute(token)
-        if len(self) >= MAX_REMEMBERED_TOKENS:
-            for _ in range(MAX_REMEMBERED_TOKENS // 4):
-                self.popitem()
-        if len(token) <= MAX_REMEMBERED_CHARS:
-            self[token] = result
+        if self._size > MEMO_BYTES:
+            while self._size > MEMO_BYTES * 3 // 4:
+                self._size -= self._size_of(self.popitem()[0])
+        self[token] = result
+        self._size += self._size_of(token)
         return result
 
+    @staticmethod
+    def _size_of(token: str) -> int:
+        return 140 + 3 * len(token)
+
 
 class Decoder:
     """Finds the most probable words behind a text."""
@@ -180,8 +189,8 @@ class Decoder:
     def viterbi(self, token: str, context: str = BREAK) -> tuple[str, float]:
         """The cheapest reading of a token that follows ``context``, and its cost."""
         paths: dict[str, tuple[float, tuple]] = {context: (0.0, ())}
-        arcs = [list(readings(token, at)) for at in range(len(token))]
-        for choices in [*arcs, [(BREAK, 0.0)]]:
+        arcs = (list(readings(token, at)) for at in range(len(token)))
+        for choices in chain(arcs, [[(BREAK, 0.0)]]):
             extended: dict[str, tuple[float, tuple]] = {}
             for state, (cost, trail) in paths.items():
                 for emitted, channel_cost in choices:
@@ -210,6 +219,9 @@ class Decoder:
         )
 
     def _restore_token(self, token: str) -> str:
+        if len(token) > MAX_TOKEN_CHARS:
+            starts = range(0, len(token), MAX_TOKEN_CHARS)
+            return self._restore_all(token[at : at + MAX_TOKEN_CHARS] for at in starts)
         core = token.lstrip(OPENING_MARKS).rstrip(CLOSING_MARKS)
         if core.isalpha() and not (_REPEAT.search(core) and self._has_odd_repeat(core)):
             return core
@@ -222,10 +234,13 @@ class Decoder:
         context = (BREAK + core[:plain])[-self._memory :]
         return BREAK.join((core[:plain] + self._endings[f"{context}\n{core[plain:]}"]).split())
 
+    def _restore_all(self, tokens: Iterable[str]) -> str:
+        return BREAK.join(filter(None, map(self._words.__getitem__, tokens)))
+
     def restore(self, text: str) -> str:
         """The text's words in lower case, undisguised, with single spaces between them."""
         joined = _SPACED_OUT.sub(lambda run: " " + run[0][1:].replace(" ", "_"), " " + text.lower())
-        return BREAK.join(filter(None, map(self._words.__getitem__, joined.split())))
+        return self._restore_all(joined.split())
 
 
 def restore_text(

@@ -12,12 +12,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, Interaction
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.llm.columns import named, text_of
 from meterhouse.llm.deobfuscation import CharacterModel, restore_text
 from meterhouse.llm.kernels import with_computed
+from meterhouse.operators.frames import summarize
 from meterhouse.operators.lookups import broadcast_if_small
 from meterhouse.sources.scratch import materialize
 
@@ -25,7 +26,9 @@ from meterhouse.sources.scratch import materialize
 STEM_LETTERS = 5
 STEM_MARK = "-"
 # The log-likelihood ratio from which a term's lean towards toxic documents is taken seriously.
-MIN_EVIDENCE = 4.5
+MIN_EVIDENCE = 5.0
+# Further uses in one document are no further evidence.
+MAX_USES_PER_DOCUMENT = 5
 WEIGHT_PENALTY = 3e-4
 
 
@@ -63,10 +66,25 @@ def _with_terms(examples: DataFrame) -> DataFrame:
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
-    """The terms whose documents are toxic most surprisingly often, by a likelihood-ratio test."""
-    uses = examples.select("label", F.explode(F.array_distinct("terms")).alias("term"))
-    counts = uses.where("term != ''").groupBy("term").agg(F.count("*"), F.sum("label"))
-    counts = materialize(counts.toDF("term", "uses", "toxic"))
+    """The terms that toxic documents use most surprisingly often, by a likelihood-ratio test."""
+
+    def rank(term: Column, index: Column) -> Column:
+        def is_within_first(n_uses: int) -> Column:
+            return ~term.eqNullSafe(F.get("ordered", index - n_uses))
+
+        return F.struct(term, is_within_first(1), is_within_first(MAX_USES_PER_DOCUMENT))
+
+    ordered = examples.select("label", F.explode(F.array(F.sort_array("terms"))).alias("ordered"))
+    ranked = F.inline(F.transform("ordered", rank)).alias("term", "is_first", "counts")
+    counts = materialize(
+        summarize(
+            ordered.select("label", ranked).where("counts AND term != ''"),
+            ["term"],
+            uses="count(*)",
+            toxic="sum(label)",
+            toxic_documents="count_if(is_first AND label = 1)",
+        )
+    )
     usual = counts.selectExpr("sum(toxic) / sum(uses)").first()[0]
     if usual in (None, 0, 1):
         return []
@@ -74,10 +92,20 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
     evidence = toxic * F.ln(toxic / (usual * F.col("uses"))) + F.coalesce(
         clean * F.ln(clean / ((1 - usual) * F.col("uses"))), F.lit(0.0)
     )
-    telling = counts.where((toxic > usual * F.col("uses")) & (evidence >= MIN_EVIDENCE))
+    leans_toxic = (toxic > usual * F.col("uses")) & (F.col("toxic_documents") > 1)
+    telling = counts.where(leans_toxic & (evidence >= MIN_EVIDENCE))
     return [row.term for row in telling.orderBy(evidence.desc(), "term").take(max_terms)]
 
 
+def _training_labels(given: DataFrame, max_rows: int) -> DataFrame:
+    """One ``label`` for each of at most ``max_rows`` ids, which are chosen by their hashes."""
+    usable = given.where("id IS NOT NULL AND label IN (0, 1)")
+    labels = summarize(usable, ["id"], label="max(label)")
+    # Thinning first keeps the final choice, which one task makes, to twice the bound.
+    lot = F.pmod(F.xxhash64("id"), F.lit(max(labels.count(), 1)))
+    return materialize(labels.where(lot < 2 * max_rows).orderBy(lot, "id").limit(max_rows))
+
+
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -103,10 +131,8 @@ def fit_toxicity(
         label_col: 1 for toxic, 0 for clean.
     """
     characters = CharacterModel.fit(docs, text_col=text_col)
-    given = labels.select(named(id_col).alias("id"), named(label_col).try_cast("double"))
-    usable = given.toDF("id", "label").where("id IS NOT NULL AND label IN (0, 1)")
-    sample = usable.groupBy("id").agg(F.max("label").alias("label"))
-    sample = materialize(sample.orderBy(F.xxhash64("id"), "id").limit(max_training_rows))
+    given = labels.select(named(id_col), named(label_col).try_cast("double")).toDF("id", "label")
+    sample = _training_labels(given, max_training_rows)
     texts = docs.select(named(id_col).alias("id"), text_of(text_col).alias("text"))
     distinct = texts.join(broadcast_if_small(sample), "id").select("text", "label").distinct()
     examples = _with_terms(materialize(restore_text(distinct, characters).drop("text")))

@@ -30,7 +30,8 @@ def model(spark) -> ToxicityModel:
         for i, toxic in labels
     ]
     odd_labels = [(None, 1), (1, None), (2, 7), (4, 0), (999, 1)]
-    docs = with_clashes(documents(spark, [*texts, (None, "unlabelled"), (3, None)]), "label")
+    odd_texts = [(None, "unlabelled"), (3, None), (500, "xyz" * 400_000)]
+    docs = with_clashes(documents(spark, texts + odd_texts), "label")
     return fit_toxicity(docs, with_clashes(frame(spark, labels + odd_labels, LABEL), "text"))
 
 
@@ -83,7 +84,7 @@ def test_disguised_insults_score_like_plain_ones(spark, model):
 
 
 def test_odd_rows(spark, model):
-    long_text = prose(random.Random(24), 200_000) + " x1" * 9 + "1x" * 9_000 + " idiot" * 3000
+    long_text = prose(random.Random(24), 200_000) + " x 1" * 300_000 + " idiot" * 3000
     rows = [(1, None), (2, ""), (None, "fool"), (3, "good"), (3, "good"), (4, long_text)]
     docs = with_clashes(documents(spark, rows), "score")
     scores = [row.score for row in assert_clashes_survive(score_toxicity(docs, model))]
