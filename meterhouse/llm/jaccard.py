@@ -3,8 +3,8 @@
 1. Documents with equal sets become one *node*, so copies cost nothing further.
 2. Two linked sets share a shingle in their prefixes, their few rarest shingles. The holders of
    such a shingle meet in a *block*, named after the first of them. Most nodes are in no block.
-3. Linked sets also have similar sizes. A block is cut into bands of sizes and each band into *cells*
-   of bounded size. A *tile* is two cells of the same or of neighbouring bands, and is one task's
+3. Linked sets also have similar sizes. A block is cut into bands of sizes and each band into
+   *cells* of bounded size. A *tile* is two cells of the same or of neighbouring bands, and is the
    unit of work, so even a block with a third of the corpus is spread over the cluster.
 4. In each tile the bit counts of the signatures bound the overlaps from above (Sandes, Teodoro and
    Melo 2020). Only nodes with a partner that passes have their shingles fetched, and only those
