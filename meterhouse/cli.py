@@ -27,7 +27,6 @@ REPORTS: dict[str, Callable[[Layers], DataFrame]] = {
         status.load_audit,
         status.period_status,
         findings.check_offenders,
-        findings.check_history,
         star.star_join,
         revenue.trips_by_borough_month,
         revenue.revenue_by_borough_month,
@@ -128,6 +127,11 @@ def _offenders(warehouse: Warehouse, options: argparse.Namespace) -> int:
     return _deliver(findings.offenders_of(warehouse.layers(), options.check), options)
 
 
+def _history(warehouse: Warehouse, options: argparse.Namespace) -> int:
+    history = findings.check_history(warehouse.tables["check_results"].read())
+    return _deliver(history.orderBy("passed", "relation", "kind", "subject", "run_number"), options)
+
+
 def _report(warehouse: Warehouse, options: argparse.Namespace) -> int:
     return _deliver(REPORTS[options.name](warehouse.layers(_settings(options))), options)
 
@@ -251,6 +255,7 @@ def _parser() -> argparse.ArgumentParser:
     offenders = add(_offenders, "list the rows, values or periods that fail a check", output)
     names = [check.name for check in ALL_CHECKS]
     offenders.add_argument("check", choices=names, metavar="check", help="relation.kind.subject")
+    add(_history, "follow each check over all stored runs, failures first", output)
     report = add(_report, "answer a report, audit or model", settings, output)
     report.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
     add(_sql, "run Spark SQL over the relations", output).add_argument("statement")

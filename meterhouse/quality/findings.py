@@ -96,13 +96,12 @@ def _offending_groups(layers: Layers, check: Check) -> DataFrame:
     return _in_common_columns(offenders, **named, **shown)
 
 
-def check_history(layers: Layers) -> DataFrame:
-    """Each check in each run that a warehouse has stored, from the stored results alone.
+def check_history(results: DataFrame) -> DataFrame:
+    """Each check in each run, from a warehouse's stored ``check_results`` alone.
 
     ``failures_change`` compares with the check's previous run, and ``failing_since_run`` is the
     first run after it last passed. A build that skipped a check has no row for it.
     """
-    results = layers["check_results"]
     runs = results.agg(F.sort_array(F.collect_set("run_id")).alias("runs"))
     numbers = runs.selectExpr("posexplode(runs) AS (earlier_runs, run_id)")
     so_far = "OVER (PARTITION BY relation, kind, subject ORDER BY run_number)"

@@ -160,7 +160,7 @@ def test_old_periods_are_checked_again_when_a_catalog_loses_a_code(warehouse, pu
     for payment_types in (usual, [(5, "Not stated")], [(2, "Cash")], usual):
         city.write_catalogs(published, payment_types=payment_types)
         run_elt(published, warehouse, [] if warehouse.has("raw_trips") else PERIODS)
-    history = check_history(warehouse.layers())
+    history = check_history(warehouse.tables["check_results"].read())
     orphans = history.where("kind = 'relationship' AND subject = 'payment_type_id'")
     assert values(orphans, "run_number", "failures", "failures_change", "failing_since_run") == [
         (1, 0, None, None),
@@ -266,6 +266,8 @@ def test_command_line(spark, warehouse, published, tmp_path, capsys):
     assert printed.count("90 of 91 checks passed") == 2
     assert cli.main(["offenders", "fct_trips.expression.positive_duration", *where]) == 0
     assert "2025-03-03 08:00:00.1" in capsys.readouterr().out
+    assert cli.main(["history", *where, "--show", "3"]) == 0
+    assert capsys.readouterr().out.count("positive_duration") == 2
 
     assert cli.main(["report", "valid_vs_rejected", *where, "--output", str(tmp_path / "out")]) == 0
     assert values(spark.read.parquet(str(tmp_path / "out")), "valid") == [1, 1, 1]
