@@ -7,6 +7,8 @@ unset; it then uses the machine's temporary folder.
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +16,9 @@ from meterhouse.sources import filesystem
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# The folders that `materialize` has made during the running step of `in_steps`.
+_step_folders: ContextVar[list[str]] = ContextVar("step_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints."""
@@ -40,6 +45,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     This is for results that several branches or iterations read. Unlike a cache it survives the
     loss of executors, cuts the lineage, and gives the optimizer true sizes and column pruning.
     """
-    path = f"{new_folder(rows.sparkSession, 'result')}/rows"
+    folder = new_folder(rows.sparkSession, "result")
+    _step_folders.get([]).append(folder)
+    path = f"{folder}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def in_steps(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply steps in turn, each to the materialized result of the one before.
+
+    Once a result is written, all that the step before it materialized is removed. So a chain of
+    any length needs the space of two steps.
+    """
+    spent: list[str] = []
+    for step in steps:
+        made: list[str] = []
+        recording = _step_folders.set(made)
+        try:
+            rows = materialize(step(rows))
+        finally:
+            _step_folders.reset(recording)
+        for folder in spent:
+            fs, location = filesystem.resolve(rows.sparkSession, folder)
+            fs.delete(location, True)
+        spent = made
+    return rows

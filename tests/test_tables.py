@@ -159,6 +159,19 @@ def test_scratch_results_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_a_chain_of_steps_frees_what_is_no_longer_needed(spark):
+    inputs = []
+
+    def doubled(rows):
+        inputs.append(scratch.materialize(rows))
+        return inputs[-1].selectExpr("2 * id AS id")
+
+    start = scratch.materialize(spark.range(3))
+    assert values(scratch.in_steps(start, [doubled] * 3)) == [0, 8, 16]
+    remain = [filesystem.exists(spark, rows.inputFiles()[0]) for rows in (start, *inputs)]
+    assert remain == [True, False, False, True]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
