@@ -6,6 +6,9 @@ Columns other than ``doc_id``, ``text`` and ``n_chars`` pass through, whatever t
 values, and no rows in give no rows out.
 """
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +19,9 @@ from meterhouse.llm.line_dedup import drop_repeated_lines
 from meterhouse.llm.pieces import PieceModel, encode_pieces
 from meterhouse.llm.quality_rules import filter_quality
 from meterhouse.llm.queries import PIECE_MODEL
+from meterhouse.session import start_session
 from meterhouse.sources.dataset import read_table
-from meterhouse.sources.scratch import materialize
+from meterhouse.sources.scratch import in_steps
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -79,7 +83,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each result is written as Parquet to the shared scratch folder and read from there, so a lost
     executor costs part of one stage at most.
     """
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    steps = (partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES)
+    return in_steps(read_table(spark, sf_dir, "documents"), steps)
+
+
+def main() -> None:
+    """Run the pipeline as an application."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new Parquet folder for the encoded documents")
+    options = parser.parse_args()
+    run(start_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
