@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.functions import wallclock
 from meterhouse.operators.duplicates import keep_first
-from meterhouse.operators.frames import summarize
+from meterhouse.operators.frames import clustered_by, summarize
 from meterhouse.operators.intervals import merge_spells
 from meterhouse.operators.lookups import with_keys_of
 from meterhouse.plans import gold, silver
@@ -79,17 +79,25 @@ class TripSummaryFeed(FactFeed):
 
     def take_in(self, arrivals: DataFrame, days: Collection[date]) -> None:
         super().take_in(arrivals, days)
-        stored, new = (
-            trips.selectExpr("*", f"{self.window} AS time_window")
-            for trips in (self.trips.read_days(days), arrivals)
-        )
-        keys = [*self._KEY, self.summary.partition_column]
-        touched = with_keys_of(stored, new, self._KEY)
-        self.summary.add(summarize(touched, keys, trips="count(*)", **self.measures))
+        stored, new = self._windowed(self.trips.read_days(days)), self._windowed(arrivals)
+        self.summary.add(self._count(with_keys_of(stored, new, self._KEY)))
+
+    def compact(self, partitions: Collection[str]) -> None:
+        """Leave one row per window in some partitions. Call it while the job is stopped."""
+        counted = self._count(self._windowed(self.trips.read(partitions)))
+        gathered = clustered_by(counted, self.summary.partition_column)
+        self.summary.replace_partitions(gathered, partitions)
+
+    def windows(self) -> DataFrame:
+        """The current row of each window."""
+        return keep_first(self.summary.read(), self._KEY, order=["trips DESC"])
 
-    def windows(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current row of each window, by default in all partitions."""
-        return keep_first(self.summary.read(partitions), self._KEY, order=["trips DESC"])
+    def _windowed(self, trips: DataFrame) -> DataFrame:
+        return trips.selectExpr("*", f"{self.window} AS time_window")
+
+    def _count(self, trips: DataFrame) -> DataFrame:
+        keys = [*self._KEY, self.summary.partition_column]
+        return summarize(trips, keys, trips="count(*)", **self.measures)
 
 
 class ZoneHourlyDemand(TripSummaryFeed):

@@ -85,11 +85,14 @@ def test_a_late_trip_updates_its_hour(spark, feed, tmp_path):
     first = [skipped_hour, trip("2025-03-09 03:00", fare_amount=-4.0), trip("2026-01-01")]
     late = [skipped_hour, trip("2025-03-09 02:59:59.999999")]
     job = feed(trips.ZoneHourlyDemand(spark, str(tmp_path)), first, late)
-    assert values(job.read()) == [
+    expected = [
         (datetime(2025, 3, 9, 2), 1, 2, 36),
         (datetime(2025, 3, 9, 3), 1, 1, None),
         (datetime(2026, 1, 1), 1, 1, 18),
     ]
+    assert values(job.read()) == expected
+    job.compact(["2025-03-09"])
+    assert values(job.read()) == expected and job.summary.read().count() == 3
 
 
 @pytest.mark.parametrize("kind", [trips.ZoneHourlyDemand, reversals.ReversalMatcher])
