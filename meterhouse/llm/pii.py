@@ -22,15 +22,25 @@ DIGITS = frozenset(string.digits)
 ALPHANUMERIC = DIGITS | frozenset(string.ascii_lowercase)
 MAILBOX = ALPHANUMERIC | frozenset("._%+-")
 HOST_LABEL = ALPHANUMERIC | frozenset("-")
-HOST = HOST_LABEL | frozenset(".")
 PHONE_BODY = DIGITS | frozenset(" ().-")
 IPV6_BODY = DIGITS | frozenset("abcdef:")
 USER_NAME = ALPHANUMERIC | frozenset("_")
-LOGIN = ALPHANUMERIC | frozenset("._~%!$&*+=:-")
+URL_BODY = ALPHANUMERIC | frozenset("._~%!$&*+=:-/?#@,;")
 IDENTIFIER = ALPHANUMERIC | frozenset("_-")
 SECRET_BODY = ALPHANUMERIC | frozenset("_-+/=.~!@#$%^&*")
 CUE_GAP = frozenset(" \t:=#.\"'")
 
+# What ties a web address to a person, besides a login: a profile's path, or a parameter.
+PERSONAL_URL_PARTS = (
+    *("/~", "/@", "/user/", "/users/", "/profile/", "/people/"),
+    *(f"{sign}{name}=" for name in ("email", "user", "user_id", "token", "key") for sign in "?&"),
+)
+CALL_SCHEMES = ("tel:", "sms:", "sip:", "callto:")
+
+# How people write an e-mail address that machines shouldn't find.
+SPELLED_AT = ("[at]", "(at)", " [at] ", " (at) ")
+SPELLED_DOT = (".", "[dot]", "(dot)", " [dot] ", " (dot) ")
+
 # Words that announce an identifier.
 ACCOUNT_CUES = ("account", "account no", "account number", "acct", "customer id", "user id")
 SECRET_CUES = ("password", "passwd", "secret", "token", "api_key", "api-key", "apikey")
@@ -76,13 +86,15 @@ def _passes_luhn(digits: Sequence[int]) -> bool:
     return (sum(digits[::-2]) + sum(doubled)) % 10 == 0
 
 
-def _email(text: str, at: int, after: int, floor: int) -> Match | None:
+def _email(text: str, at: int, after: int, floor: int, dots: Sequence[str] = ".") -> Match | None:
     start = _left(text, at, MAILBOX, floor)
     end = first_label = _right(text, after, HOST_LABEL)
     if start == at or first_label == after:
         return None
-    while text[end : end + 1] == "." and text[end + 1 : end + 2] in HOST_LABEL:
-        end = _right(text, end + 1, HOST_LABEL)
+    while label := next((end + len(dot) for dot in dots if text.startswith(dot, end)), None):
+        if text[label : label + 1] not in HOST_LABEL:
+            break
+        end = _right(text, label, HOST_LABEL)
     return Match(start, end) if end > first_label else None
 
 
@@ -122,12 +134,27 @@ def _ipv6(text: str, at: int, after: int, floor: int) -> Match:
     return Match(start, end)
 
 
-def _login_url(text: str, at: int, after: int, floor: int) -> Match | None:
-    start, sign = _left(text, at, ALPHANUMERIC, floor), _right(text, after, LOGIN)
-    if start == at or sign == after or text[sign : sign + 1] != "@":
-        return None
-    end = _left(text, _right(text, sign + 1, HOST), ".", sign + 1)
-    return Match(start, end, end > sign + 1)
+def _spelled_email(text: str, at: int, after: int, floor: int) -> Match | None:
+    return _email(text, at, after, floor, SPELLED_DOT)
+
+
+def _address_end(text: str, after: int) -> int:
+    """Where a URI ends, without the punctuation of the sentence around it."""
+    return _left(text, _right(text, after, URL_BODY), ".,;:!?", after)
+
+
+def _personal_url(text: str, at: int, after: int, floor: int) -> Match:
+    start, end = _left(text, at, ALPHANUMERIC, floor), _address_end(text, after)
+    address = text[after:end]
+    has_login = "@" in address.partition("/")[0]
+    is_personal = has_login or any(part in address for part in PERSONAL_URL_PARTS)
+    return Match(start, end, start < at and is_personal)
+
+
+def _call_uri(text: str, at: int, after: int, floor: int) -> Match:
+    end = _address_end(text, after)
+    has_callee = "@" in text[after:end] or len(_digits(text[after:end])) >= 7
+    return Match(at, end, text[at - 1 : at] not in ALPHANUMERIC and has_callee)
 
 
 def _handle(text: str, at: int, after: int, floor: int) -> Match | None:
@@ -196,7 +223,9 @@ KINDS = {
     "card": Kind(string.digits, _card),
     "phone": Kind([f"+{digit}" for digit in string.digits], _phone),
     "ipv6": Kind([":"], _ipv6),
-    "login_url": Kind(["://"], _login_url),
+    "spelled_email": Kind(SPELLED_AT, _spelled_email),
+    "personal_url": Kind(["://"], _personal_url),
+    "call_uri": Kind(CALL_SCHEMES, _call_uri),
     "handle": Kind(["@"], _handle),
     "iban": Kind(["iban"], _iban),
     "ssn": Kind(SSN_CUES, _ssn),
@@ -261,7 +290,9 @@ def find_pii(
     - ``ip``: four numbers of at most 255 between dots. ``ipv6``: an address that stands alone.
     - ``card``: 14 to 19 digits that pass the Luhn test, with single spaces or hyphens or none.
     - ``phone``: a plus sign and 10 to 15 digits, with spaces, brackets, dots or hyphens.
-    - ``login_url``: a URL with a user or password, up to its host. ``handle``: an ``@name``.
+    - ``spelled_email``: an address with ``[at]`` or ``(at)``. ``handle``: an ``@name``.
+    - ``personal_url``: a URL with a login, a profile's path or an identifying parameter.
+    - ``call_uri``: a ``tel:``, ``sms:``, ``sip:`` or ``callto:`` link.
     - ``iban``, ``ssn``, ``account``, ``secret``: a valid value after a word that announces it.
 
     Matches of one kind are leftmost, longest and don't overlap; one that fails validation isn't

@@ -51,7 +51,11 @@ def test_the_parsers_agree_with_regular_expressions_on_tangled_text():
     "kind, before, item, after",
     [
         ("ipv6", "host ", "2001:db8::8a2e:370:7334", "."),
-        ("login_url", "see ", "ftp://ann:pw1@files.example.org", "/a"),
+        ("spelled_email", "write to ", "ann.lee [at] example [dot] org", "."),
+        ("personal_url", "see ", "ftp://ann:pw1@files.example.org/a", ", then"),
+        ("personal_url", "(", "https://example.org/users/ann?tab=1", ")"),
+        ("personal_url", "", "http://example.org/?a=1&token=0123abcd", "."),
+        ("call_uri", '<a href="', "tel:555-010-9999", '">'),
         ("handle", "ask ", "@ann_92", ", please"),
         ("iban", "IBAN: ", "GB82 WEST 1234 5698 7654 32", " is hers"),
         ("ssn", "SSN ", "078-05-1120", ""),
@@ -68,7 +72,7 @@ def test_further_kinds_grow_to_their_boundaries(kind, before, item, after):
     [
         "At 12:30:45 std::vector failed, see https://example.org/a.",
         "IBAN GB82 WEST 1234 5698 7654 33, SSN 000-12-3456, on account of 12 things",
-        "The secret: patience. Three @ 5 each, version 1.2.3 or 300.1.1.1.",
+        "The secret: patience. Three @ 5 each, version 1.2.3 or 300.1.1.1, hotel:12345678.",
     ],
 )
 def test_look_alikes_are_left_alone(text):
