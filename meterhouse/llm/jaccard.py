@@ -17,6 +17,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.llm.columns import document_key, text_of, unused_name
 from meterhouse.llm.components import component_roots
-from meterhouse.llm.kernels import map_partitions, slices, with_computed
+from meterhouse.llm.kernels import map_groups, map_partitions, slices, with_computed
 from meterhouse.llm.shingles import ShingleSets, bitmap_matrix
 from meterhouse.operators.lookups import broadcast_if_small
 from meterhouse.sources.scratch import materialize
@@ -124,7 +125,7 @@ def _screen_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     is_hopeful = np.zeros(len(tile), bool)
     for row, others in _hopeful_pairs(tile, similarity):
         is_hopeful[row] = is_hopeful[others] = True
-    return tile.filter(is_hopeful)
+    return tile.filter(is_hopeful) if is_hopeful.any() else tile.slice(0, 0)
 
 
 def _verify_tile(tile: pa.Table, similarity: Similarity, count_links: bool) -> pa.Table:
@@ -226,22 +227,17 @@ class _SelfJoin:
         """Screen the tiles by their bitmaps, fetch the shingles of what is left, and verify."""
         similarity = self.similarity
 
-        def screen(tile: pa.Table) -> pa.Table:
-            return _screen_tile(tile, similarity)
-
         def shingle(texts: pa.Array) -> list:
             return [ShingleSets.of(texts, similarity.width).lists()]
 
-        def verify(tile: pa.Table) -> pa.Table:
-            return _verify_tile(tile, similarity, count_links)
-
-        hopeful = materialize(tiles.groupBy("tile").applyInArrow(screen, tiles.schema))
+        screen = partial(_screen_tile, similarity=similarity)
+        hopeful = materialize(map_groups(tiles, "tile", tiles.schema, screen))
         wanted = self.nodes.join(hopeful, "node", "left_semi").select("node", "document")
         texts = self.texts.join(broadcast_if_small(materialize(wanted)), "document")
         once = texts.select("node", "text").dropDuplicates(["node"])
         sets = with_computed(once, [F.col("text")], "shingles array<bigint>", shingle).drop("text")
-        filled = hopeful.join(sets, "node")
-        return materialize(filled.groupBy("tile").applyInArrow(verify, _LINK_FIELDS))
+        verify = partial(_verify_tile, similarity=similarity, count_links=count_links)
+        return materialize(map_groups(hopeful.join(sets, "node"), "tile", _LINK_FIELDS, verify))
 
     def all_links(self) -> DataFrame:
         """Rows of ``node``, a ``root`` that it is connected to, and a part of its ``n_links``."""

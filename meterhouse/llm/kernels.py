@@ -5,7 +5,7 @@ import os
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import groupby, islice, pairwise
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from meterhouse.llm.columns import with_fields
+from meterhouse.llm.columns import partition_count, with_fields
 from meterhouse.sources import filesystem
 from meterhouse.sources.scratch import new_folder
 
 # A kernel's arrays are many times the size of its input, so it gets about this much at once.
 SLICE_BYTES = 1 << 20
 _ROW_BYTES = 64
+_GROUPS_PER_BATCH = 64
 
 _shipped = weakref.WeakSet()
 
@@ -126,6 +127,33 @@ def map_partitions(
     )
 
 
+def map_groups(
+    rows: DataFrame, key: str, fields: str | StructType, kernel: Callable[[pa.Table], pa.Table]
+) -> DataFrame:
+    """Replace the rows of each key, which must be of bounded size, by what a kernel makes of them.
+
+    Unlike with ``applyInArrow``, many small groups share a batch both ways, and the partitions
+    aren't coalesced by their bytes, which say little about the work in them.
+    """
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in filter(len, batches):
+            marks, content = batch["_group"].to_numpy(), batch.drop_columns("_group")
+            changes = np.flatnonzero(marks[1:] != marks[:-1]) + 1
+            for start, end in pairwise([0, *changes.tolist(), len(marks)]):
+                yield marks[start], content.slice(start, end - start)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        groups = groupby(runs(batches), key=lambda run: run[0])
+        results = (kernel(pa.Table.from_batches(run for _, run in group)) for _, group in groups)
+        filled = filter(len, results)
+        while some := list(islice(filled, _GROUPS_PER_BATCH)):
+            yield [column.combine_chunks() for column in pa.concat_tables(some).columns]
+
+    ordered = rows.repartition(partition_count(rows), key).sortWithinPartitions(key)
+    return map_partitions(ordered.withColumn("_group", F.xxhash64(key)), fields, apply)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one, with the finalizer of SplitMix64."""
     mixed = values ^ (values >> np.uint64(30))
