@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from math import ceil
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,18 @@ ROWS_PER_BUCKET = 500_000
 _MAX_SIZED_CLUSTERS = 10_000
 
 
+class Probe(NamedTuple):
+    """What to sample in place of keys that are costly to compute.
+
+    Attributes:
+        rows: A cheaper form of the same rows.
+        columns: Columns of both forms in which all copies of a key agree.
+    """
+
+    rows: DataFrame
+    columns: Sequence[str]
+
+
 def _position(keys: Sequence[str], order: Sequence[str]) -> str:
     return f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
 
@@ -38,7 +51,7 @@ def mark_duplicates(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    probe: Sequence[str] = (),
+    probe: Probe | None = None,
     cluster_by: str | None = None,
 ) -> DataFrame:
     """Keep every row and add ``is_duplicate``, false for exactly one row per key: its first.
@@ -51,13 +64,13 @@ def mark_duplicates(
         rows: Input.
         keys: The columns in which copies agree.
         order: SQL sort items, such as ``loaded DESC``.
-        probe: Columns to sample in place of keys that are costly to compute. All copies of a key
-            must agree in them too.
+        probe: What to sample; by default the keys themselves.
         cluster_by: SQL in which all copies of a key agree. The same shuffle then gathers its values
             into buckets of even size, for a partitioned write. Hot keys stay spread out.
     """
-    key_hash = f"xxhash64({', '.join(probe or keys)})"
-    hot, cluster_rows = _survey(rows, key_hash, cluster_by)
+    probe = probe or Probe(rows, keys)
+    key_hash = f"xxhash64({', '.join(probe.columns)})"
+    hot, cluster_rows = _survey(probe.rows, key_hash, cluster_by)
     is_hot = _is_among(rows, key_hash, hot) if hot else None
     ordinary = rows if is_hot is None else rows.where(~is_hot)
     if cluster_by:

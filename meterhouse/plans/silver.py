@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from meterhouse.functions import numbers, text, wallclock
 from meterhouse.functions.codegen import unfused
 from meterhouse.functions.keys import fingerprint, surrogate_key
-from meterhouse.operators.duplicates import keep_first, mark_directly, mark_duplicates
+from meterhouse.operators.duplicates import Probe, keep_first, mark_directly, mark_duplicates
 from meterhouse.operators.frames import aliased, clustered_by
 from meterhouse.operators.lookups import conform_code, is_listed
 from meterhouse.operators.rules import first_broken_rule
@@ -116,6 +116,10 @@ def with_trip_key(bronze: DataFrame) -> DataFrame:
     The key is taken before conforming, so rows that differ only in null against 0 are two trips.
     It is taken before amounts become decimals too, as most jobs need only a few of those.
     """
+    return _keyed(_refuse_unfit_numbers(bronze))
+
+
+def _keyed(bronze: DataFrame) -> DataFrame:
     cleaned = {
         **BUSINESS_COLUMNS,
         **{name: numbers.round_to_cents(BUSINESS_COLUMNS[name]) for name in DECIMALS},
@@ -126,10 +130,8 @@ def with_trip_key(bronze: DataFrame) -> DataFrame:
     }
     typed = {name: numbers.to_decimal(name) if name in DECIMALS else name for name in cleaned}
     key = dict(zip(TRIP_KEY, fingerprint(list(cleaned)), strict=True))
-    return (
-        _refuse_unfit_numbers(bronze)
-        .selectExpr(*aliased(cleaned), *LINEAGE)
-        .selectExpr(*aliased(key), *aliased(typed), *LINEAGE)
+    return bronze.selectExpr(*aliased(cleaned), *LINEAGE).selectExpr(
+        *aliased(key), *aliased(typed), *LINEAGE
     )
 
 
@@ -200,7 +202,9 @@ def mark_copies(
     keyed, keys = with_trip_key(bronze), [*TRIP_KEY, *within]
     if not find_hot_trips:
         return mark_directly(keyed, keys, COPY_ORDER)
-    return mark_duplicates(keyed, keys, COPY_ORDER, NATURAL_KEY, cluster_by)
+    natural_key = aliased({name: BUSINESS_COLUMNS[name] for name in NATURAL_KEY})
+    probe = Probe(bronze.selectExpr(*natural_key, *LINEAGE), NATURAL_KEY)
+    return mark_duplicates(keyed, keys, COPY_ORDER, probe, cluster_by)
 
 
 def stage(
@@ -229,7 +233,7 @@ def stage(
         # Copies share their pickup month, which is the period of all but a few strays. Those are
         # rejected whatever their rank, and are gathered apart lest each task write slivers of them.
         ranked = mark_copies(bronze, within, MONTH_OF_PICKUP, find_hot_trips)
-        strays = with_trip_key(bronze).where(IS_STRAY).selectExpr("*", "true AS is_duplicate")
+        strays = _keyed(bronze).where(IS_STRAY).selectExpr("*", "true AS is_duplicate")
         marked = ranked.where(f"({IS_STRAY}) IS NOT TRUE").union(clustered_by(strays, PERIOD))
     else:
         marked = mark_copies(bronze, within, cluster_by, find_hot_trips)
