@@ -17,7 +17,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain, pairwise
+from itertools import chain
 from urllib.parse import quote, urlparse
 
 import numpy as np
@@ -42,11 +42,13 @@ from meterhouse.llm.kernels import (
 )
 from meterhouse.sources import filesystem
 
-MAX_CACHED_WORDS = 600_000
-MAX_CACHED_WORD_CHARS = 40
+WORD_CACHE_BYTES = 32 << 20
 
 _SUFFIXES = ("tokens", "offsets", "documents")
 _WORDS_PER_CALL = 512
+# Each slice searches the whole cache of words, which pays only for large slices.
+_SLICE_BYTES = 16 << 20
+_WORD_CACHE = pa.schema({"word": pa.large_string(), "ids": pa.large_binary()})
 _WORD_PROBE = "It's 42  Words,\ttwo\nlines: é \u0301x ΟΔΟΣ (end)."
 
 
@@ -67,6 +69,9 @@ class TokenEncoder:
     by_word: bool = False
     specials_as_text: bool = False
 
+    def __post_init__(self) -> None:
+        self._cache = _WORD_CACHE.empty_table()
+
     @classmethod
     def from_file(
         cls, spark: SparkSession, path: str, end_id: int, **options: bool
@@ -91,10 +96,6 @@ class TokenEncoder:
         tokenizer.encode_special_tokens = self.specials_as_text
         return tokenizer
 
-    @cached_property
-    def _known_words(self) -> dict[str, bytes]:
-        return {}
-
     @cached_property
     def id_type(self) -> np.dtype:
         """The narrowest type that holds every id."""
@@ -105,32 +106,30 @@ class TokenEncoder:
         ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         return np.array(ids, self.id_type).tobytes()
 
-    def _packed_words(self, words: Sequence[str]) -> Iterator[bytes]:
-        """The ids of each word. Many are encoded as one text, since each call costs extra."""
-        for at in range(0, len(words), _WORDS_PER_CALL):
-            some = words[at : at + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(" ".join(some), add_special_tokens=False)
-            packed = np.array(encoding.ids, self.id_type).tobytes()
-            token_starts = [start for start, _ in encoding.offsets]
-            cuts = np.searchsorted(token_starts, offsets_of([len(word) + 1 for word in some]))
-            yield from (packed[a:b] for a, b in pairwise((cuts * self.id_type.itemsize).tolist()))
+    def _packed_words(self, words: Sequence[str]) -> pa.Array:
+        """The ids of each word. They are encoded as one text, since each call costs extra."""
+        encoding = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
+        token_starts = [start for start, _ in encoding.offsets]
+        cuts = np.searchsorted(token_starts, offsets_of([len(word) + 1 for word in words]))
+        return binary_array(cuts * self.id_type.itemsize, np.array(encoding.ids, self.id_type))
 
     def _packed_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        known = self._known_words
-        if len(known) > MAX_CACHED_WORDS:
+        while self._cache.nbytes > WORD_CACHE_BYTES:
             # The words that came first are mostly the frequent ones, so the latest make room.
-            while len(known) > MAX_CACHED_WORDS * 3 // 4:
-                known.popitem()
+            self._cache = self._cache.slice(0, len(self._cache) * 3 // 4)
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        packed = list(map(known.get, distinct))
-        new = [index for index, ids in enumerate(packed) if ids is None]
-        for index, ids in zip(new, self._packed_words(distinct[new].tolist())):
-            packed[index] = ids
-            if len(distinct[index]) <= MAX_CACHED_WORD_CHARS:
-                known[distinct[index]] = ids
-        data, word_offsets = flat_bytes(pa.array(packed, pa.large_binary()).take(words.indices))
+        distinct = words.dictionary.cast(pa.large_string())
+        found = pc.index_in(distinct, self._cache["word"])
+        is_new = found.is_null()
+        new = distinct.filter(is_new)
+        added = np.arange(len(self._cache), len(self._cache) + len(new), dtype=np.int32)
+        rows = pc.replace_with_mask(found, is_new, added).take(words.indices)
+
+        runs = (new.slice(at, _WORDS_PER_CALL) for at in range(0, len(new), _WORDS_PER_CALL))
+        entries = (pa.table([r, self._packed_words(r.tolist())], schema=_WORD_CACHE) for r in runs)
+        self._cache = pa.concat_tables([self._cache, *entries]).combine_chunks()
+        data, word_offsets = flat_bytes(self._cache["ids"].take(rows).combine_chunks())
         return data, word_offsets[split.offsets.to_numpy()]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -165,7 +164,7 @@ def _write_shard(
     Each attempt of a task writes drafts of its own and renames them when they are whole. All
     attempts write the same bytes, so it doesn't matter which are lost and which comes last.
     """
-    parts = (part for batch in batches for part in slices(batch.columns))
+    parts = (part for batch in batches for part in slices(batch.columns, _SLICE_BYTES))
     if (first := next(parts, None)) is None:
         return
     storage, root = _storage(folder)

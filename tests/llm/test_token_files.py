@@ -22,7 +22,7 @@ def library_ids(file_name: str, texts: list[str | None], end_id: int = 2) -> lis
 
 
 def test_word_by_word_gives_the_ids_of_whole_texts(spark, monkeypatch):
-    monkeypatch.setattr(token_files, "MAX_CACHED_WORDS", 100)
+    monkeypatch.setattr(token_files, "WORD_CACHE_BYTES", 10_000)
     encoder = TokenEncoder.from_file(spark, vocabulary_path(WORD_LEVEL), 2, by_word=True)
     rng = random.Random(7)
     bits = [*" \t\n\x0b\x1c\x85\u00a0\u2003\u0301\x00'sSΣİé1.😀한", "'re", "<|endoftext|>", "ab" * 30]
