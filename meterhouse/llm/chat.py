@@ -10,7 +10,7 @@ import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
-from itertools import groupby, islice, starmap
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -20,15 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterhouse.llm.columns import named, text_of
-from meterhouse.llm.kernels import SLICE_BYTES, map_partitions, plain_rows, with_computed
+from meterhouse.llm.kernels import map_rows, with_computed
 
 ROLE_LABELS = {"system": "System", "user": "User", "assistant": "Assistant", "tool": "Tool"}
 
-_PART_FIELDS = """part struct<section: bigint, piece: int>, formatted string,
+_PART_FIELDS = """part struct<section: bigint, piece: int>, is_whole boolean, formatted string,
     loss_spans array<struct<start: int, end: int>>, n_turns bigint, n_escaped bigint"""
 _DIGEST_FIELDS = """n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,
     formatted_chars bigint"""
-_DIGESTS_PER_BATCH = 4096
 
 
 class ParsedTurn(NamedTuple):
@@ -139,7 +138,8 @@ def _pieces(turns: Iterable[tuple[str, str]], max_chars: int) -> Iterator[list[t
             piece, size = [], 0
         piece.append((role, text))
         size += weight
-    yield piece
+    if piece:
+        yield piece
 
 
 def format_conversations(
@@ -155,14 +155,14 @@ def format_conversations(
 ) -> DataFrame:
     """Render each conversation, and prove by reparsing that its turns can be recovered.
 
-    Returns ``id_col``, ``part``, ``formatted``, ``loss_spans`` (the ``start`` and ``end`` in
-    ``formatted`` of each text of a role in ``loss_roles``), ``n_turns`` and ``n_escaped`` (turns
-    whose text needed escapes). Other columns are left behind, whatever their names.
+    Returns ``id_col``, ``part``, ``is_whole``, ``formatted``, ``loss_spans`` (the ``start`` and
+    ``end`` in ``formatted`` of each text of a role in ``loss_roles``), ``n_turns`` and
+    ``n_escaped`` (turns whose text needed escapes). Other columns are left behind.
 
-    A conversation is one row, unless it is so large that no task should hold it. Then it comes in
-    parts of whole turns, and their texts in the order of ``part`` are its rendering. Each stretch
-    of ``turns_per_section`` turn numbers may go to another task, and is cut again wherever it would
-    pass ``max_part_chars``. No turn is cut or dropped.
+    A conversation is one row that ``is_whole``, unless it is so large that no task should hold it.
+    Then it comes in parts of whole turns, and their texts in the order of ``part`` are its
+    rendering. Each stretch of ``turns_per_section`` turn numbers may go to another task, and is cut
+    again wherever it would pass ``max_part_chars``. No turn is cut or dropped.
 
     Turns go by number, null last, and ties by role and then text; repeated rows are all rendered.
     A null role or text is empty. The rows without an id form one conversation.
@@ -176,8 +176,12 @@ def format_conversations(
         text_of(text_col).alias("text"),
         number.alias("number"),
     )
-    ordered = rows.repartition("conversation", "section").sortWithinPartitions(
-        "conversation", "section", "number", "role", "text"
+    # A row without a text, sorted first, tells the first section that there are others.
+    notices = rows.where("section > 0").select("conversation", F.lit(0).alias("section")).distinct()
+    ordered = (
+        rows.unionByName(notices, allowMissingColumns=True)
+        .repartition("conversation", "section")
+        .sortWithinPartitions("conversation", "section", "number", "role", "text")
     )
 
     def rendered(piece: list[tuple[str, str]]) -> tuple:
@@ -189,21 +193,18 @@ def format_conversations(
         n_escaped = sum(turn.end - turn.start > len(turn.text) for turn in recovered)
         return formatted, spans, len(recovered), n_escaped
 
-    def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        parts, size = [], 0
-        for (conversation, stretch), group in groupby(plain_rows(batches), itemgetter(0, 1)):
-            for index, piece in enumerate(_pieces(map(itemgetter(2, 3), group), max_part_chars)):
-                formatted, *details = rendered(piece)
-                parts.append((conversation, (stretch, index), formatted, *details))
-                size += len(formatted)
-                if size > SLICE_BYTES:
-                    yield list(zip(*parts))
-                    parts, size = [], 0
-        if parts:
-            yield list(zip(*parts))
+    def kernel(stream: Iterator[tuple]) -> Iterator[tuple]:
+        for (conversation, stretch), group in groupby(stream, itemgetter(0, 1)):
+            spoken = map(itemgetter(2, 3), group)
+            first = next(spoken)
+            is_continued = first == (None, None)
+            pieces = _pieces(spoken if is_continued else chain([first], spoken), max_part_chars)
+            for index, (piece, following) in enumerate(pairwise(chain(pieces, [None]))):
+                is_whole = not (stretch or index or following or is_continued)
+                yield conversation, (stretch, index), is_whole, *rendered(piece)
 
     fields = StructType([rows.schema["conversation"], *StructType.fromDDL(_PART_FIELDS)])
-    return map_partitions(ordered, fields, kernel).withColumnRenamed("conversation", id_col)
+    return map_rows(ordered, fields, kernel).withColumnRenamed("conversation", id_col)
 
 
 def parse_conversations(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -232,28 +233,35 @@ def conversation_digests(
 
     Returns ``id_col``, ``n_turns``, ``turns_sha256`` (of each role and text, a line break after
     each), ``loss_chars`` and ``loss_sha256`` (of the unescaped text under the loss mask), and
-    ``formatted_chars``. A digest has to read a conversation in order, but holds one part at a time.
+    ``formatted_chars``. A whole conversation is summarized where it lies. The parts of a larger one
+    have to meet, since a digest reads them in order, but only one is held at a time.
     """
-    rows = parts.select(named(id_col), "formatted", "loss_spans", "part")
-    ordered = rows.repartition(named(id_col)).sortWithinPartitions(named(id_col), "part")
 
-    def digest(conversation: object, group: Iterable[tuple]) -> tuple:
+    def digest(renderings: Iterable[Sequence]) -> tuple:
         turns, loss = hashlib.sha256(), hashlib.sha256()
         n_turns = loss_chars = formatted_chars = 0
-        for _, formatted, spans in group:
+        for formatted, spans in renderings:
             recovered, masked = template.parse(formatted) or [], template.masked(formatted, spans)
             turns.update("".join(f"{turn.role}\n{turn.text}\n" for turn in recovered).encode())
             loss.update(masked.encode())
             n_turns += len(recovered)
             loss_chars += len(masked)
             formatted_chars += len(formatted)
-        counts = n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
-        return conversation, *counts
-
-    def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        digests = starmap(digest, groupby(plain_rows(batches), itemgetter(0)))
-        while some := list(islice(digests, _DIGESTS_PER_BATCH)):
-            yield list(zip(*some))
-
-    fields = StructType([rows.schema[0], *StructType.fromDDL(_DIGEST_FIELDS)])
-    return map_partitions(ordered.drop("part"), fields, kernel)
+        return n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
+
+    def digest_whole(stream: Iterator[tuple]) -> Iterator[tuple]:
+        for conversation, part, is_whole, *rendering in stream:
+            content = (None, None, digest([rendering])) if is_whole else (*rendering, None)
+            yield conversation, part, is_whole, *content
+
+    def digest_rest(stream: Iterator[tuple]) -> Iterator[tuple]:
+        for (conversation, is_whole), group in groupby(stream, itemgetter(0, 2)):
+            summary = next(group)[-1].values() if is_whole else digest(map(itemgetter(3, 4), group))
+            yield conversation, *summary
+
+    rows = parts.select(named(id_col).alias("id"), "part", "is_whole", "formatted", "loss_spans")
+    measures = StructType.fromDDL(_DIGEST_FIELDS)
+    reduced = map_rows(rows, StructType([*rows.schema]).add("digest", measures), digest_whole)
+    ordered = reduced.repartition("id").sortWithinPartitions("id", "part")
+    digests = map_rows(ordered, StructType([rows.schema["id"], *measures]), digest_rest)
+    return digests.withColumnRenamed("id", id_col)

@@ -127,6 +127,25 @@ def map_partitions(
     )
 
 
+def map_rows(
+    rows: DataFrame, fields: str | StructType, kernel: Callable[[Iterator[tuple]], Iterable[tuple]]
+) -> DataFrame:
+    """Replace each partition's rows, as tuples, by those that a kernel yields."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        pending, size = [], 0
+        for row in kernel(plain_rows(batches)):
+            pending.append(row)
+            size += _ROW_BYTES + sum(len(value) for value in row if isinstance(value, str))
+            if size > SLICE_BYTES:
+                yield list(zip(*pending))
+                pending, size = [], 0
+        if pending:
+            yield list(zip(*pending))
+
+    return map_partitions(rows, fields, apply)
+
+
 def map_groups(
     rows: DataFrame, key: str, fields: str | StructType, kernel: Callable[[pa.Table], pa.Table]
 ) -> DataFrame:

@@ -60,14 +60,14 @@ def test_the_loss_mask_covers_exactly_the_assistants_texts(spark):
     rows = [(1, number, *turn) for number, turn in enumerate(turns)][::-1]
     row = parse_conversations(format_conversations(frame(spark, rows, TURN))).first()
     assert (row.turns, row.loss_text, row.n_escaped) == (turns, IMITATION + "Yes\\", 3)
-    assert row.formatted[slice(*row.loss_spans[1])] == "Yes\\\\"
+    assert row.is_whole and row.formatted[slice(*row.loss_spans[1])] == "Yes\\\\"
 
 
 def test_a_huge_conversation_is_split_and_reads_back_whole(spark):
     turns = [(("user", "assistant")[i % 2], f"{i} {IMITATION}") for i in range(500)]
     rows = frame(spark, [(1, number, *turn) for number, turn in enumerate(turns)], TURN)
     parts = format_conversations(rows, turns_per_section=64, max_part_chars=1000)
-    assert parts.count() > 16
+    assert parts.count() > 16 and parts.where("is_whole").isEmpty()
     assert conversation_digests(parts).first()[1:5] == digest_of(turns)
 
 
@@ -76,6 +76,7 @@ def test_odd_rows(spark):
     rows = [
         *[(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a")],
         *[(1, -3, None, None), (None, 0, "assistant", ""), (2, 0, "assistant", long_text)],
+        (3, 5000, "user", "starts late"),
     ]
     turns = with_clashes(frame(spark, rows, TURN), "formatted", "section", "conversation")
     digests = conversation_digests(format_conversations(turns)).collect()
@@ -83,5 +84,6 @@ def test_odd_rows(spark):
         1: digest_of([("", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "last")]),
         None: digest_of([("assistant", "")]),
         2: digest_of([("assistant", long_text)]),
+        3: digest_of([("user", "starts late")]),
     }
     assert conversation_digests(format_conversations(frame(spark, [], TURN))).collect() == []
