@@ -51,7 +51,7 @@ class MatchRule:
     """
 
     passage_chars: int = 64
-    stride: int = 16
+    stride: int = 8
     error_rate: float = 0.1
     q: int = 8
     min_item_chars: int = 24
