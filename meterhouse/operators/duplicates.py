@@ -70,7 +70,7 @@ def mark_duplicates(
     """
     probe = probe or Probe(rows, keys)
     key_hash = f"xxhash64({', '.join(probe.columns)})"
-    hot, cluster_rows = _survey(probe.rows, key_hash, cluster_by)
+    hot, cluster_rows = _sample_counts(probe.rows, key_hash, cluster_by)
     is_hot = _is_among(rows, key_hash, hot) if hot else None
     ordinary = rows if is_hot is None else rows.where(~is_hot)
     if cluster_by:
@@ -93,7 +93,7 @@ def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _survey(
+def _sample_counts(
     rows: DataFrame, key_hash: str, cluster_by: str | None
 ) -> tuple[list[int], dict[int, float]]:
     """From one sample: the hashes of the hot keys, and the rows under each hash of a cluster.
