@@ -28,6 +28,7 @@ from meterhouse.llm.columns import document_key, text_of, unused_name
 from meterhouse.llm.components import component_roots
 from meterhouse.llm.kernels import map_groups, map_partitions, slices, with_computed
 from meterhouse.llm.shingles import ShingleSets, bitmap_matrix
+from meterhouse.operators.frames import summarize
 from meterhouse.operators.lookups import broadcast_if_small
 from meterhouse.sources.scratch import materialize
 
@@ -35,6 +36,9 @@ _COMMONNESS_SLOTS = 1 << 22
 _SHINGLES_PER_CELL = 1 << 20
 _LINK_FIELDS = "node bigint, root bigint, n_links bigint"
 
+# A row of a tile, and the rows that it is to be compared with.
+_Pairs = Iterator[tuple[int, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -93,27 +97,14 @@ def _commonness(texts: DataFrame, width: int) -> np.ndarray:
     return np.log2(1 + totals / (1 + 4 * np.median(totals))).astype(np.uint8)
 
 
-def _hopeful_pairs(tile: pa.Table, similarity: Similarity) -> Iterator[tuple[int, np.ndarray]]:
-    """Each row of a tile's first cell with the rows of its second that the bitmaps can't rule out.
-
-    A pair that also meets in an earlier block is left to that one.
-    """
+def _hopeful_pairs(tile: pa.Table, similarity: Similarity) -> _Pairs:
+    """Each row of a tile's first cell with those of its second that the bitmaps can't rule out."""
     sizes = tile["size"].to_numpy()
     bitmaps = bitmap_matrix(tile["signature"].to_pylist())
-    earlier = tile["earlier_blocks"].to_pylist()
-    holders: dict[int, list[int]] = {}
-    for row, blocks in enumerate(earlier):
-        for block in blocks:
-            holders.setdefault(block, []).append(row)
-    company = {block: np.array(rows) for block, rows in holders.items()}
     in_second = tile["in_second"].to_numpy()
+    second = np.flatnonzero(in_second)
     for row in np.flatnonzero(tile["in_first"].to_numpy()).tolist():
-        is_open = in_second.copy()
-        if in_second[row]:
-            is_open[: row + 1] = False
-        for block in earlier[row]:
-            is_open[company[block]] = False
-        others = np.flatnonzero(is_open)
+        others = second[row + 1 :] if in_second[row] else second
         differing = np.bitwise_count(bitmaps[row] ^ bitmaps[others]).sum(axis=1, dtype=np.int64)
         size_sums = sizes[row] + sizes[others]
         most = np.minimum((size_sums - differing) // 2, np.minimum(sizes[row], sizes[others]))
@@ -121,6 +112,21 @@ def _hopeful_pairs(tile: pa.Table, similarity: Similarity) -> Iterator[tuple[int
             yield row, others
 
 
+def _met_nowhere_earlier(pairs: _Pairs, tile: pa.Table) -> _Pairs:
+    """Leave a pair that also meets in an earlier block to that one, so that it counts once."""
+    earlier = tile["earlier_blocks"].to_pylist()
+    holders: dict[int, list[int]] = {}
+    for row, blocks in enumerate(earlier):
+        for block in blocks:
+            holders.setdefault(block, []).append(row)
+    company = {block: np.array(rows) for block, rows in holders.items()}
+    for row, others in pairs:
+        is_new = np.ones(len(tile), bool)
+        for block in earlier[row]:
+            is_new[company[block]] = False
+        yield row, others[is_new[others]]
+
+
 def _screen_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     is_hopeful = np.zeros(len(tile), bool)
     for row, others in _hopeful_pairs(tile, similarity):
@@ -133,12 +139,14 @@ def _verify_tile(tile: pa.Table, similarity: Similarity, count_links: bool) -> p
     sets = ShingleSets.from_lists(tile["shingles"].combine_chunks())
     nodes, copies, sizes = tile["node"].to_numpy(), tile["copies"].to_numpy(), sets.sizes
     roots, n_links = nodes.copy(), np.zeros(len(tile), np.int64)
-    for row, others in _hopeful_pairs(tile, similarity):
+    deviations, pairs = sets.deviations(), _hopeful_pairs(tile, similarity)
+    for row, others in _met_nowhere_earlier(pairs, tile) if count_links else pairs:
         if not count_links:
             others = others[roots[others] != roots[row]]
         if len(others):
-            is_link = similarity.is_reached(sets.overlaps(row, others), sizes[row] + sizes[others])
-            linked = others[is_link]
+            size_sums = sizes[row] + sizes[others]
+            overlaps = (size_sums - deviations.distances(row, others)) // 2
+            linked = others[similarity.is_reached(overlaps, size_sums)]
             n_links[row] += copies[linked].sum()
             n_links[linked] += copies[row]
             merging = np.append(roots[linked], roots[row])
@@ -173,7 +181,7 @@ def _in_tiles(celled: DataFrame, is_needed: str) -> DataFrame:
         "tile",
         "cell = tile.first AS in_first",
         "cell = tile.second AS in_second",
-        *("node", "size", "copies", "signature", "earlier_blocks"),
+        "node",
     )
 
 
@@ -193,35 +201,22 @@ class _SelfJoin:
         fields = "size bigint, digest binary, signature binary, prefix array<bigint>"
         described = with_computed(texts, [F.col("text")], fields, describe).drop("text")
         self.rows = materialize(described.withColumn("row", F.monotonically_increasing_id()))
-        self.nodes = materialize(
-            self.rows.where("size > 0")
-            .groupBy("digest")
-            .agg(F.expr("min(row) AS node"), F.count("*").alias("copies"), F.min("document"))
-            .toDF("digest", "node", "copies", "document")
-        )
+        measures = {"node": "min(row)", "copies": "count(*)", "document": "min(document)"}
+        self.nodes = materialize(summarize(self.rows.where("size > 0"), ["digest"], **measures))
+
+    def _described_nodes(self) -> DataFrame:
+        rows = self.rows.selectExpr("row AS node", "size", "signature", "prefix")
+        return rows.join(self.nodes.select("node", "copies"), "node")
 
     def _members(self) -> DataFrame:
-        """A row for each node and block. ``ties`` counts its prefix shingles that others have."""
-        sets = self.rows.withColumnRenamed("row", "node").join(
-            self.nodes.select("node", "copies"), "node"
-        )
-        postings = sets.select("node", F.explode("prefix").alias("shingle"))
-        holders = postings.groupBy("shingle").agg(F.min("node").alias("block"), F.count("*"))
-        shared = holders.toDF("shingle", "block", "holders").where("holders > 1")
-        placed = (
-            postings.join(shared, "shingle")
-            .groupBy("node")
-            .agg(F.sort_array(F.collect_set("block")).alias("blocks"), F.count("*").alias("ties"))
-        )
-        described = placed.join(sets.select("node", "size", "copies", "signature"), "node")
-        return (
-            materialize(described)
-            .select("*", F.posexplode("blocks").alias("rank", "block"))
-            .withColumn("earlier_blocks", F.slice("blocks", 1, F.col("rank")))
-            .withColumn("band", F.floor(F.ln("size") / math.log(self.similarity.band_ratio)))
-            .withColumn("kind", F.lit("open"))
-            .drop("blocks", "rank")
-        )
+        """A row for each node and block; ``ties`` counts the shingles that bring it there."""
+        nodes = self._described_nodes()
+        postings = nodes.select("node", F.explode("prefix").alias("shingle"))
+        shared = summarize(postings, ["shingle"], block="min(node)", n="count(*)").where("n > 1")
+        placed = summarize(postings.join(shared, "shingle"), ["node", "block"], ties="count(*)")
+        sized = materialize(placed.join(nodes.select("node", "size"), "node"))
+        band = F.floor(F.ln("size") / math.log(self.similarity.band_ratio))
+        return sized.withColumns({"band": band, "kind": F.lit("open")})
 
     def _links(self, tiles: DataFrame, count_links: bool) -> DataFrame:
         """Screen the tiles by their bitmaps, fetch the shingles of what is left, and verify."""
@@ -231,13 +226,19 @@ class _SelfJoin:
             return [ShingleSets.of(texts, similarity.width).lists()]
 
         screen = partial(_screen_tile, similarity=similarity)
-        hopeful = materialize(map_groups(tiles, "tile", tiles.schema, screen))
+        signed = tiles.join(self._described_nodes().drop("prefix"), "node")
+        hopeful = materialize(map_groups(signed, "tile", signed.schema, screen))
         wanted = self.nodes.join(hopeful, "node", "left_semi").select("node", "document")
         texts = self.texts.join(broadcast_if_small(materialize(wanted)), "document")
         once = texts.select("node", "text").dropDuplicates(["node"])
         sets = with_computed(once, [F.col("text")], "shingles array<bigint>", shingle).drop("text")
+        filled = hopeful.join(sets, "node")
+        if count_links:
+            blocks = summarize(hopeful, ["node"], blocks="collect_set(tile.block)")
+            earlier = F.expr("filter(blocks, block -> block < tile.block) AS earlier_blocks")
+            filled = filled.join(blocks, "node").select(*filled.columns, earlier)
         verify = partial(_verify_tile, similarity=similarity, count_links=count_links)
-        return materialize(map_groups(hopeful.join(sets, "node"), "tile", _LINK_FIELDS, verify))
+        return materialize(map_groups(filled, "tile", _LINK_FIELDS, verify))
 
     def all_links(self) -> DataFrame:
         """Rows of ``node``, a ``root`` that it is connected to, and a part of its ``n_links``."""
@@ -258,12 +259,8 @@ class _SelfJoin:
         if centres.isEmpty():
             return self._links(_in_tiles(celled, "true"), count_links=False)
 
-        stars = members.join(centres, "block").withColumns(
-            {
-                "kind": F.expr("if(node = centre, 'centre', 'open')"),
-                "earlier_blocks": F.array().cast("array<bigint>"),
-            }
-        )
+        kind = F.expr("if(node = centre, 'centre', 'open')")
+        stars = members.join(centres, "block").withColumn("kind", kind)
         rays = _in_tiles(_in_cells(stars, self.cell_rows), "first.kind != second.kind")
         star_links = self._links(rays, count_links=False)
         roots = _roots(star_links)

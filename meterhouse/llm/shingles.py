@@ -94,6 +94,22 @@ class ShingleSets:
         flips = np.bincount(bits + np.repeat(origins[:-1], self.sizes), minlength=origins[-1])
         return binary_array(origins // 8, np.packbits(flips.astype(np.uint8) & 1))
 
+    def deviations(self) -> "ShingleSets":
+        """How each set differs from the shingles that most of them have, plus one common filler.
+
+        Two of these differ exactly where the two sets do, and for near copies they are far smaller.
+        """
+        values, counts = np.unique(self.hashes, return_counts=True)
+        usual = np.append(-1, values[2 * counts > len(self.sizes)])
+        sets = np.split(self.hashes, self.offsets[1:-1])
+        deviating = [np.setxor1d(own, usual, assume_unique=True) for own in sets]
+        return ShingleSets(np.concatenate(deviating), offsets_of(list(map(len, deviating))))
+
+    def distances(self, one: int, others: np.ndarray) -> np.ndarray:
+        """In how many shingles one set differs from each of some others."""
+        sizes = self.sizes
+        return sizes[one] + sizes[others] - 2 * self.overlaps(one, others)
+
     def overlaps(self, one: int, others: np.ndarray) -> np.ndarray:
         """The exact size of one set's intersection with each of some others; none may be empty."""
         own = self.hashes[self.offsets[one] : self.offsets[one + 1]]
