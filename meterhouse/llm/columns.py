@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.operators.lookups import broadcast_if_small
+from meterhouse.sources.scratch import materialize
+
 
 def named(column: str) -> Column:
     """The column of exactly this name, which may hold dots or backticks."""
@@ -55,6 +58,15 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return widened.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Store the smaller side of a join whose other side may have hot keys.
+
+    Its size is then known, so it is broadcast if it is small. If not, adaptive execution can split
+    the hot keys, which it can't while an aggregation on the same key feeds the join.
+    """
+    return broadcast_if_small(materialize(rows))
+
+
 def partition_count(rows: DataFrame) -> int:
     """How many partitions the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -20,11 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterhouse.llm.columns import content_key, named, text_of, unused_name
+from meterhouse.llm.columns import as_lookup, content_key, named, text_of, unused_name
 from meterhouse.llm.kernels import even_ranges, map_partitions, offsets_of, ranges, slices
 from meterhouse.operators.frames import union_all
-from meterhouse.operators.lookups import broadcast_if_small
-from meterhouse.sources.scratch import materialize
 
 _SPACE, _PADDING = ord(" "), 0
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -303,8 +301,8 @@ def find_leaks(
     fields = StructType([texts.schema[key], items.schema["item_id"], *measures])
     found = union_all(_scan(texts, block, fields) for block in _blocks(items, rule, block_chars))
     entry = F.struct("item_id", *measures.names)
-    leaks = materialize(found.groupBy(key).agg(F.sort_array(F.collect_set(entry)).alias(entries)))
-    joined = keyed.join(broadcast_if_small(leaks), key, "left")
+    leaks = as_lookup(found.groupBy(key).agg(F.sort_array(F.collect_set(entry)).alias(entries)))
+    joined = keyed.join(leaks, key, "left")
     return joined.withColumn(leaks_col, F.coalesce(entries, F.array())).drop(key, entries)
 
 

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.llm.columns import document_key, text_of, unused_name
+from meterhouse.llm.columns import as_lookup, document_key, text_of, unused_name
 from meterhouse.llm.components import component_roots
 from meterhouse.llm.kernels import map_groups, map_partitions, slices, with_computed
 from meterhouse.llm.shingles import ShingleSets, bitmap_matrix
@@ -158,19 +158,21 @@ def _in_cells(members: DataFrame, cell_rows: int) -> DataFrame:
     """Deal the members of each band of a block into cells, those of a ``kind`` apart."""
     crowd = ["block", "band", "kind"]
     load = F.greatest(F.count("*") / cell_rows, F.sum("size") / _SHINGLES_PER_CELL)
-    counted = members.join(members.groupBy(*crowd).agg(F.ceil(load).alias("n_cells")), crowd)
-    cell = F.struct("band", "kind", F.pmod(F.xxhash64("node"), "n_cells").alias("number"))
-    return counted.withColumn("cell", cell)
+    crowds = members.groupBy(*crowd).agg(F.ceil(load).alias("n_cells")).where("n_cells > 1")
+    number = F.expr("pmod(xxhash64(node), coalesce(n_cells, 1)) AS number")
+    counted = members.join(as_lookup(crowds), crowd, "left")
+    return counted.withColumn("cell", F.struct("band", "kind", number))
 
 
-def _in_tiles(celled: DataFrame, is_needed: str) -> DataFrame:
-    """Copy each member to the tiles of its cell; ``is_needed`` is a condition on their cells."""
+def _in_tiles(celled: DataFrame, kind: str = "open") -> DataFrame:
+    """Copy each member to the tiles of its cell. Each tile has at least one cell of ``kind``."""
     cells = celled.groupBy("block", "cell").count()
     pairs = (
-        cells.selectExpr("block", "cell AS first", "count")
+        cells.where(F.col("cell.kind") == kind)
+        .selectExpr("block", "cell AS first", "count")
         .join(cells.selectExpr("block", "cell AS second"), "block")
-        .where("second.band - first.band <= 1 AND (first < second OR first = second AND count > 1)")
-        .where(is_needed)
+        .where("abs(second.band - first.band) <= 1")
+        .where("first.kind != second.kind OR first < second OR first = second AND count > 1")
     )
     tiles = pairs.selectExpr(
         "block",
@@ -210,11 +212,10 @@ class _SelfJoin:
 
     def _members(self) -> DataFrame:
         """A row for each node and block; ``ties`` counts the shingles that bring it there."""
-        nodes = self._described_nodes()
-        postings = nodes.select("node", F.explode("prefix").alias("shingle"))
+        postings = self._described_nodes().selectExpr("node", "size", "explode(prefix) AS shingle")
         shared = summarize(postings, ["shingle"], block="min(node)", n="count(*)").where("n > 1")
-        placed = summarize(postings.join(shared, "shingle"), ["node", "block"], ties="count(*)")
-        sized = materialize(placed.join(nodes.select("node", "size"), "node"))
+        meetings = postings.join(as_lookup(shared.drop("n")), "shingle")
+        sized = materialize(summarize(meetings, ["node", "size", "block"], ties="count(*)"))
         band = F.floor(F.ln("size") / math.log(self.similarity.band_ratio))
         return sized.withColumns({"band": band, "kind": F.lit("open")})
 
@@ -229,7 +230,7 @@ class _SelfJoin:
         signed = tiles.join(self._described_nodes().drop("prefix"), "node")
         hopeful = materialize(map_groups(signed, "tile", signed.schema, screen))
         wanted = self.nodes.join(hopeful, "node", "left_semi").select("node", "document")
-        texts = self.texts.join(broadcast_if_small(materialize(wanted)), "document")
+        texts = self.texts.join(as_lookup(wanted), "document")
         once = texts.select("node", "text").dropDuplicates(["node"])
         sets = with_computed(once, [F.col("text")], "shingles array<bigint>", shingle).drop("text")
         filled = hopeful.join(sets, "node")
@@ -242,7 +243,7 @@ class _SelfJoin:
 
     def all_links(self) -> DataFrame:
         """Rows of ``node``, a ``root`` that it is connected to, and a part of its ``n_links``."""
-        tiles = _in_tiles(_in_cells(self._members(), self.cell_rows), "true")
+        tiles = _in_tiles(_in_cells(self._members(), self.cell_rows))
         return self._links(tiles, count_links=True)
 
     def spanning_links(self) -> DataFrame:
@@ -257,11 +258,11 @@ class _SelfJoin:
         typical = F.max_by("node", F.struct("ties", "node")).alias("centre")
         centres = materialize(celled.where("n_cells > 1").groupBy("block").agg(typical))
         if centres.isEmpty():
-            return self._links(_in_tiles(celled, "true"), count_links=False)
+            return self._links(_in_tiles(celled), count_links=False)
 
         kind = F.expr("if(node = centre, 'centre', 'open')")
         stars = members.join(centres, "block").withColumn("kind", kind)
-        rays = _in_tiles(_in_cells(stars, self.cell_rows), "first.kind != second.kind")
+        rays = _in_tiles(_in_cells(stars, self.cell_rows), "centre")
         star_links = self._links(rays, count_links=False)
         roots = _roots(star_links)
         centre_roots = centres.join(roots.toDF("centre", "centre_root"), "centre", "left")
@@ -272,18 +273,25 @@ class _SelfJoin:
             .withColumn("kind", F.expr(f"if({is_tied}, 'tied', 'open')"))
         )
         rest = _in_cells(materialize(marked.select(*members.columns)), self.cell_rows)
-        tiles = _in_tiles(rest, "'open' IN (first.kind, second.kind)")
-        return star_links.union(self._links(tiles, count_links=False))
+        return star_links.union(self._links(_in_tiles(rest), count_links=False))
 
     def documents(self, links: DataFrame) -> DataFrame:
-        """Each row's ``document``, ``size`` and ``node``, and the ``first`` of its component."""
-        rooted = self.nodes.join(_roots(links), "node", "left").withColumn(
-            "root", F.coalesce("root", "node")
+        """Each row's ``document``, ``size`` and ``n_links``, and its component's ``first``."""
+        degrees = summarize(links, ["node"], to_other_sets="sum(n_links)")
+        nodes = self.nodes.join(degrees, "node", "left").join(_roots(links), "node", "left")
+        rooted = nodes.withColumn("root", F.coalesce("root", "node"))
+        firsts = summarize(rooted.where("to_other_sets > 0"), ["root"], first="min(document)")
+        classes = rooted.join(as_lookup(firsts), "root", "left").selectExpr(
+            "digest",
+            "coalesce(first, document) AS first",
+            "copies - 1 + coalesce(to_other_sets, 0) AS n_links",
+        )
+        return self.rows.join(classes, "digest", "left").selectExpr(
+            "document",
+            "size",
+            "coalesce(first, document) AS first",
+            "coalesce(n_links, 0) AS n_links",
         )
-        firsts = rooted.groupBy("root").agg(F.min("document").alias("first"))
-        classes = rooted.join(firsts, "root").select("digest", "node", "copies", "first")
-        placed = self.rows.select("document", "size", "digest").join(classes, "digest", "left")
-        return placed.withColumn("first", F.coalesce("first", "document"))
 
 
 def _roots(links: DataFrame) -> DataFrame:
@@ -321,17 +329,12 @@ def jaccard_join(
     """
     join = _SelfJoin(_texts(docs, id_col, text_col), similarity, cell_rows)
     links = join.all_links() if count_links else join.spanning_links()
-    columns = [
+    return join.documents(links).select(
         F.col("document.id").alias(id_col),
         F.col("size").alias("n_shingles"),
         F.col("first.id").alias("component_id"),
-    ]
-    documents = join.documents(links)
-    if not count_links:
-        return documents.select(*columns)
-    degrees = links.groupBy("node").agg(F.sum("n_links").alias("to_other_sets"))
-    n_links = F.expr("coalesce(copies - 1, 0) + coalesce(to_other_sets, 0) AS n_links")
-    return documents.join(degrees, "node", "left").select(*columns, n_links)
+        *(["n_links"] if count_links else []),
+    )
 
 
 def drop_near_duplicates(

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.llm.columns import (
+    as_lookup,
     content_key,
     document_key,
     named,
@@ -27,7 +28,6 @@ from meterhouse.llm.columns import (
     unused_name,
 )
 from meterhouse.llm.kernels import map_partitions, mix, plain_rows, with_computed
-from meterhouse.operators.lookups import broadcast_if_small
 from meterhouse.sources.scratch import materialize
 
 BLANKS = " \t\x0b\x0c\r"
@@ -76,8 +76,8 @@ def _suspects(distinct: DataFrame, docs: DataFrame, id_col: str, text_col: str)
     """The distinct lines that share a segment with another, with their texts and a ``line_id``."""
     segments = distinct.select("place", F.explode("segments").alias("segment"))
     shared = segments.groupBy("segment").count().where("count > 1").select("segment")
-    places = segments.join(broadcast_if_small(materialize(shared)), "segment", "left_semi")
-    wanted = broadcast_if_small(materialize(_numbers_by_document(places)))
+    places = segments.join(as_lookup(shared), "segment", "left_semi")
+    wanted = as_lookup(_numbers_by_document(places))
     texts = docs.select(
         document_key(id_col, text_col).alias("document"), text_of(text_col).alias("text")
     )
