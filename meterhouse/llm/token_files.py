@@ -47,7 +47,7 @@ WORD_CACHE_BYTES = 32 << 20
 _SUFFIXES = ("tokens", "offsets", "documents")
 _WORDS_PER_CALL = 512
 # Each slice searches the whole cache of words, which pays only for large slices.
-_SLICE_BYTES = 16 << 20
+_SLICE_BYTES = 8 << 20
 _WORD_CACHE = pa.schema({"word": pa.large_string(), "ids": pa.large_binary()})
 _WORD_PROBE = "It's 42  Words,\ttwo\nlines: é \u0301x ΟΔΟΣ (end)."
 
@@ -187,6 +187,7 @@ def _write_shard(
             document_writer.write_batch(pa.record_batch([document_ids], schema=schema))
             n_documents += len(texts)
             n_tokens += len(ids)
+            pa.default_memory_pool().release_unused()
     for suffix in _SUFFIXES:
         storage.move(f"{draft}.{suffix}", f"{root}/{name}.{suffix}")
     yield [first[1][:1], [shard], [name], [encoder.id_type.itemsize], [n_documents], [n_tokens]]
