@@ -59,14 +59,22 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:
-    """Store the smaller side of a join whose other side may have hot keys.
+    """Store the smaller side of a join, so that its size is known, and broadcast it if it is small.
 
-    Its size is then known, so it is broadcast if it is small. If not, adaptive execution can split
-    the hot keys, which it can't while an aggregation on the same key feeds the join.
+    That can spare the other side its shuffle. If not, adaptive execution splits its hot keys.
     """
     return broadcast_if_small(materialize(rows))
 
 
+def splittable(aggregated: DataFrame) -> DataFrame:
+    """The same rows, for a join on their grouping key with a side that may have hot keys.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle. Passing the
+    rows through a generator hides their partitioning, so they get a small shuffle of their own.
+    """
+    return aggregated.select(F.inline(F.array(F.struct("*"))))
+
+
 def partition_count(rows: DataFrame) -> int:
     """How many partitions the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -3,21 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.llm.columns import as_lookup
+from meterhouse.llm.columns import splittable
 from meterhouse.sources.scratch import materialize
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each child at the smallest of its parent and that parent's own parents."""
     lowest = edges.groupBy(F.col("child").alias("parent")).agg(F.min("parent").alias("lowest"))
-    lifted = edges.join(as_lookup(lowest), "parent", "left")
+    lifted = edges.join(splittable(lowest), "parent", "left")
     return lifted.selectExpr("child", "coalesce(lowest, parent) AS parent")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each child, and all its other parents, at its smallest parent."""
     lowest = edges.groupBy("child").agg(F.min("parent").alias("lowest"))
-    joined = edges.join(as_lookup(lowest), "child")
+    joined = edges.join(splittable(lowest), "child")
     return joined.selectExpr("if(parent = lowest, child, parent) AS child", "lowest AS parent")
 
 
@@ -39,7 +39,7 @@ def component_roots(links: DataFrame) -> DataFrame:
     edges = links.where("source != target").selectExpr(
         "greatest(source, target) AS child", "least(source, target) AS parent"
     )
-    edges = materialize(edges.distinct())
-    while not _is_settled(edges):
+    while True:
         edges = materialize(_small_star(_large_star(edges)).distinct())
-    return edges.toDF("node", "root")
+        if _is_settled(edges):
+            return edges.toDF("node", "root")

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.llm.columns import as_lookup, document_key, text_of, unused_name
+from meterhouse.llm.columns import as_lookup, document_key, splittable, text_of, unused_name
 from meterhouse.llm.components import component_roots
 from meterhouse.llm.kernels import map_groups, map_partitions, slices, with_computed
 from meterhouse.llm.shingles import ShingleSets, bitmap_matrix
@@ -160,7 +160,7 @@ def _in_cells(members: DataFrame, cell_rows: int) -> DataFrame:
     load = F.greatest(F.count("*") / cell_rows, F.sum("size") / _SHINGLES_PER_CELL)
     crowds = members.groupBy(*crowd).agg(F.ceil(load).alias("n_cells")).where("n_cells > 1")
     number = F.expr("pmod(xxhash64(node), coalesce(n_cells, 1)) AS number")
-    counted = members.join(as_lookup(crowds), crowd, "left")
+    counted = members.join(splittable(crowds), crowd, "left")
     return counted.withColumn("cell", F.struct("band", "kind", number))
 
 
@@ -281,7 +281,7 @@ class _SelfJoin:
         nodes = self.nodes.join(degrees, "node", "left").join(_roots(links), "node", "left")
         rooted = nodes.withColumn("root", F.coalesce("root", "node"))
         firsts = summarize(rooted.where("to_other_sets > 0"), ["root"], first="min(document)")
-        classes = rooted.join(as_lookup(firsts), "root", "left").selectExpr(
+        classes = rooted.join(splittable(firsts), "root", "left").selectExpr(
             "digest",
             "coalesce(first, document) AS first",
             "copies - 1 + coalesce(to_other_sets, 0) AS n_links",
@@ -323,7 +323,8 @@ def jaccard_join(
     words than a shingle is one shingle. A null or blank text has none and links to nothing. Texts
     of any length are used whole, and a similarity exactly at the threshold links. Repeated rows are
     separate documents that link to each other. A row without an id links like any other; its
-    ``component_id`` is null only if the whole component has no id. Other columns are left behind.
+    ``component_id`` is null only if the whole component has no id. Other columns are left behind,
+    whatever their names, and a table without rows gives none.
 
     ``cell_rows`` is the usual number of sets on each side of a tile, and doesn't affect the result.
     """

@@ -24,6 +24,7 @@ from meterhouse.llm.columns import (
     document_key,
     named,
     partition_count,
+    splittable,
     text_of,
     unused_name,
 )
@@ -235,6 +236,7 @@ def dedup_lines(
     A text that loses nothing stays as it is, null included, and one that loses everything is empty.
     Lines of any length are compared whole. Null ids come last, and rows that share an id go in an
     order fixed by their texts. Rows equal in id and text are one document and get the same result.
+    A table without rows gives none.
 
     Args:
         docs: Rows with an id and a text.
@@ -249,7 +251,7 @@ def dedup_lines(
         raise ValueError("max_edits must be at least 0 and less than min_near_chars")
     key, numbers = unused_name(docs, "document"), unused_name(docs, "numbers")
     repeats = _repeats(docs, max_edits, min_near_chars, id_col, text_col)
-    removals = _numbers_by_document(repeats).toDF(key, numbers)
+    removals = splittable(_numbers_by_document(repeats)).toDF(key, numbers)
     joined = docs.withColumn(key, document_key(id_col, text_col)).join(removals, key, "left")
 
     def without_removed(lines: Column) -> Column:
