@@ -165,7 +165,8 @@ def format_conversations(
     again wherever it would pass ``max_part_chars``. No turn is cut or dropped.
 
     Turns go by number, null last, and ties by role and then text; repeated rows are all rendered.
-    A null role or text is empty. The rows without an id form one conversation.
+    A null role or text is empty. The rows without an id form one conversation, and a table
+    without rows gives none.
     """
     number = named(turn_col).cast("long")
     section = F.when(number.isNotNull(), F.greatest(F.floor(number / turns_per_section), F.lit(0)))

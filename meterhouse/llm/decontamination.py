@@ -286,7 +286,8 @@ def find_leaks(
 
     Null and empty texts match nothing on either side, and texts of any length are searched whole.
     Equal texts get equal entries, whatever their ids. A repeated benchmark row counts once, and an
-    item without an id is reported with a null one. An existing ``leaks_col`` is replaced.
+    item without an id is reported with a null one. An existing ``leaks_col`` is replaced. No
+    documents give no rows, and an empty benchmark leaves all clean.
 
     The documents are read once for each ``block_chars`` of benchmark text, which bounds the
     broadcast, and once more to attach the entries.

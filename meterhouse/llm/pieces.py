@@ -281,7 +281,7 @@ def encode_pieces(
     come back as a space. In a run of more than 4,096 bytes that pieces could span everywhere, such
     as one letter over and over, a piece ends after every 4,096. A null or empty text has no pieces.
     Rows equal in key and text get the same sample, and null is a key like any other. Existing
-    columns of the three names are replaced.
+    columns of the three names are replaced, and a table without rows gives none.
 
     Args:
         docs: Rows with a key and a text.

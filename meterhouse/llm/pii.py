@@ -299,7 +299,8 @@ def find_pii(
     searched for a shorter one. Different kinds may overlap.
 
     Each row is judged alone, without a shuffle, so repeated rows get the same spans. A null or
-    empty text has none. Time is linear in a text's length. An existing ``pii`` is replaced.
+    empty text has none. Time is linear in a text's length. An existing ``pii`` is replaced, and a
+    table without rows gives none.
     """
     wanted = _checked(kinds)
 

@@ -230,7 +230,7 @@ def assess_quality(
 
     Each row is judged alone, whatever its length, so repeated rows get the same result. A value
     exactly at a limit passes. A null or empty text has counts of 0 and is ``too_short``. Existing
-    columns of these names are replaced.
+    columns of these names are replaced, and a table without rows gives none.
     """
     return with_fields(docs, assessment(text_of(text_col), rules))
 

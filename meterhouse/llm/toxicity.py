@@ -156,7 +156,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     """Add ``score``: from 0 to 1, how likely the whole text is toxic once it is restored.
 
     A score depends on the text alone and needs no shuffle, so repeated texts score alike. A null or
-    empty text scores like any text without a telling term. An existing ``score`` is replaced.
+    empty text scores like any text without a telling term. Texts of any length are read whole. An
+    existing ``score`` is replaced, and a table without rows gives none.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -138,8 +138,10 @@ def judge_urls(
 
     A URL that is null or has no ``://`` has an empty host and path, and one without a host is
     blocked. URLs may have any length, and every row comes back once, repeats and null ids included.
-    Existing columns of the four names are replaced. All columns go through the one shuffle, so
-    select those that you need first.
+    Existing columns of the four names are replaced. No pages give no rows.
+
+    All columns go through the one shuffle, so select those that you need first. A task holds only
+    the rules of the current host and of the domains above it.
 
     Args:
         pages: Rows with a URL.
