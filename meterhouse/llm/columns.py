@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from meterhouse.operators.lookups import broadcast_if_small
 from meterhouse.sources.scratch import materialize
 
+# Narrow rows take about ten times their stored size in a hash table.
+MAX_LOOKUP_BYTES = 8 << 20
+
 
 def named(column: str) -> Column:
     """The column of exactly this name, which may hold dots or backticks."""
@@ -63,7 +66,7 @@ def as_lookup(rows: DataFrame) -> DataFrame:
 
     That can spare the other side its shuffle. If not, adaptive execution splits its hot keys.
     """
-    return broadcast_if_small(materialize(rows))
+    return broadcast_if_small(materialize(rows), MAX_LOOKUP_BYTES)
 
 
 def splittable(aggregated: DataFrame) -> DataFrame:

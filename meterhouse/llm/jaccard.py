@@ -29,7 +29,6 @@ from meterhouse.llm.components import component_roots
 from meterhouse.llm.kernels import map_groups, map_partitions, slices, with_computed
 from meterhouse.llm.shingles import ShingleSets, bitmap_matrix
 from meterhouse.operators.frames import summarize
-from meterhouse.operators.lookups import broadcast_if_small
 from meterhouse.sources.scratch import materialize
 
 _COMMONNESS_SLOTS = 1 << 22
@@ -113,7 +112,7 @@ def _hopeful_pairs(tile: pa.Table, similarity: Similarity) -> _Pairs:
 
 
 def _met_nowhere_earlier(pairs: _Pairs, tile: pa.Table) -> _Pairs:
-    """Leave a pair that also meets in an earlier block to that one, so that it counts once."""
+    """Leave a pair that also meets in an earlier block to that one, so that it is verified once."""
     earlier = tile["earlier_blocks"].to_pylist()
     holders: dict[int, list[int]] = {}
     for row, blocks in enumerate(earlier):
@@ -124,12 +123,18 @@ def _met_nowhere_earlier(pairs: _Pairs, tile: pa.Table) -> _Pairs:
         is_new = np.ones(len(tile), bool)
         for block in earlier[row]:
             is_new[company[block]] = False
-        yield row, others[is_new[others]]
+        if len(others := others[is_new[others]]):
+            yield row, others
+
+
+def _open_pairs(tile: pa.Table, similarity: Similarity) -> _Pairs:
+    pairs = _hopeful_pairs(tile, similarity)
+    return _met_nowhere_earlier(pairs, tile) if "earlier_blocks" in tile.column_names else pairs
 
 
 def _screen_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     is_hopeful = np.zeros(len(tile), bool)
-    for row, others in _hopeful_pairs(tile, similarity):
+    for row, others in _open_pairs(tile, similarity):
         is_hopeful[row] = is_hopeful[others] = True
     return tile.filter(is_hopeful) if is_hopeful.any() else tile.slice(0, 0)
 
@@ -139,8 +144,8 @@ def _verify_tile(tile: pa.Table, similarity: Similarity, count_links: bool) -> p
     sets = ShingleSets.from_lists(tile["shingles"].combine_chunks())
     nodes, copies, sizes = tile["node"].to_numpy(), tile["copies"].to_numpy(), sets.sizes
     roots, n_links = nodes.copy(), np.zeros(len(tile), np.int64)
-    deviations, pairs = sets.deviations(), _hopeful_pairs(tile, similarity)
-    for row, others in _met_nowhere_earlier(pairs, tile) if count_links else pairs:
+    deviations = sets.deviations()
+    for row, others in _open_pairs(tile, similarity):
         if not count_links:
             others = others[roots[others] != roots[row]]
         if len(others):
@@ -212,32 +217,39 @@ class _SelfJoin:
 
     def _members(self) -> DataFrame:
         """A row for each node and block; ``ties`` counts the shingles that bring it there."""
-        postings = self._described_nodes().selectExpr("node", "size", "explode(prefix) AS shingle")
+        postings = self._described_nodes().selectExpr("node", "explode(prefix) AS shingle")
         shared = summarize(postings, ["shingle"], block="min(node)", n="count(*)").where("n > 1")
-        meetings = postings.join(as_lookup(shared.drop("n")), "shingle")
-        sized = materialize(summarize(meetings, ["node", "size", "block"], ties="count(*)"))
+        meetings = postings.join(splittable(shared.drop("n")), "shingle")
+        placed = summarize(meetings, ["node", "block"], ties="count(*)")
+        sized = materialize(placed.join(self.rows.selectExpr("row AS node", "size"), "node"))
         band = F.floor(F.ln("size") / math.log(self.similarity.band_ratio))
         return sized.withColumns({"band": band, "kind": F.lit("open")})
 
-    def _links(self, tiles: DataFrame, count_links: bool) -> DataFrame:
-        """Screen the tiles by their bitmaps, fetch the shingles of what is left, and verify."""
+    def _screened(self, tiles: DataFrame) -> DataFrame:
+        screen = partial(_screen_tile, similarity=self.similarity)
+        return map_groups(tiles, "tile", tiles.schema, screen)
+
+    def _links(self, tiles: DataFrame, count_links: bool, once: bool = True) -> DataFrame:
+        """Screen the tiles by their bitmaps, fetch the shingles of what is left, and verify.
+
+        With ``once``, a pair is verified only in the first of the blocks that it is in.
+        """
         similarity = self.similarity
 
         def shingle(texts: pa.Array) -> list:
             return [ShingleSets.of(texts, similarity.width).lists()]
 
-        screen = partial(_screen_tile, similarity=similarity)
         signed = tiles.join(self._described_nodes().drop("prefix"), "node")
-        hopeful = materialize(map_groups(signed, "tile", signed.schema, screen))
+        hopeful = materialize(self._screened(signed))
         wanted = self.nodes.join(hopeful, "node", "left_semi").select("node", "document")
-        texts = self.texts.join(as_lookup(wanted), "document")
-        once = texts.select("node", "text").dropDuplicates(["node"])
-        sets = with_computed(once, [F.col("text")], "shingles array<bigint>", shingle).drop("text")
-        filled = hopeful.join(sets, "node")
-        if count_links:
-            blocks = summarize(hopeful, ["node"], blocks="collect_set(tile.block)")
-            earlier = F.expr("filter(blocks, block -> block < tile.block) AS earlier_blocks")
-            filled = filled.join(blocks, "node").select(*filled.columns, earlier)
+        texts = self.texts.join(as_lookup(wanted), "document").select("node", "text")
+        distinct = texts.dropDuplicates(["node"])
+        sets = with_computed(distinct, [F.col("text")], "shingles array<bigint>", shingle)
+        if once:
+            blocks = "collect_set(tile.block) OVER (PARTITION BY node)"
+            earlier = f"filter({blocks}, block -> block < tile.block) AS earlier_blocks"
+            hopeful = self._screened(hopeful.selectExpr("*", earlier))
+        filled = hopeful.join(sets.drop("text"), "node")
         verify = partial(_verify_tile, similarity=similarity, count_links=count_links)
         return materialize(map_groups(filled, "tile", _LINK_FIELDS, verify))
 
@@ -263,7 +275,7 @@ class _SelfJoin:
         kind = F.expr("if(node = centre, 'centre', 'open')")
         stars = members.join(centres, "block").withColumn("kind", kind)
         rays = _in_tiles(_in_cells(stars, self.cell_rows), "centre")
-        star_links = self._links(rays, count_links=False)
+        star_links = self._links(rays, count_links=False, once=False)
         roots = _roots(star_links)
         centre_roots = centres.join(roots.toDF("centre", "centre_root"), "centre", "left")
         is_tied = "coalesce(root, node) = coalesce(centre_root, centre)"
@@ -360,9 +372,9 @@ def drop_near_duplicates(
         .where("NOT stays OR count > 1")
     )
     keyed = docs.withColumn(key, document_key(id_col, text_col))
-    kept = keyed.join(broadcast_if_small(verdicts.select(key)), key, "left_anti")
+    kept = keyed.join(as_lookup(verdicts.select(key)), key, "left_anti")
     repeated = verdicts.where("stays").select(key)
     if not repeated.isEmpty():
-        copies = keyed.join(broadcast_if_small(repeated), key, "left_semi")
+        copies = keyed.join(as_lookup(repeated), key, "left_semi")
         kept = kept.union(copies.dropDuplicates([key]))
     return kept.drop(key)
