@@ -4,7 +4,7 @@ No word list is built in. The terms that mark toxic documents are found in the l
 language, and a logistic regression weighs how densely they occur.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,12 +12,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, Interaction
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.llm.columns import named, text_of
 from meterhouse.llm.deobfuscation import CharacterModel, restore_text
-from meterhouse.llm.kernels import with_computed
+from meterhouse.llm.kernels import list_array, map_partitions, offsets_of, slices, with_computed
 from meterhouse.operators.frames import summarize
 from meterhouse.operators.lookups import broadcast_if_small
 from meterhouse.sources.scratch import materialize
@@ -32,6 +32,17 @@ MAX_USES_PER_DOCUMENT = 5
 WEIGHT_PENALTY = 3e-4
 
 
+def _terms(restored: pa.Array) -> tuple[pa.Table, np.ndarray]:
+    """A row of ``document`` and ``term`` per word and stem, and each document's scale."""
+    split = pc.split_pattern(restored, " ")
+    words = pa.table({"document": pc.list_parent_indices(split), "term": split.flatten()})
+    lengths = pc.utf8_length(words["term"])
+    long_words = words.filter(pc.greater_equal(lengths, STEM_LETTERS))
+    stems = pc.utf8_replace_slice(long_words["term"], STEM_LETTERS, 2**31 - 1, STEM_MARK)
+    uses = [words.filter(pc.greater(lengths, 0)), long_words.set_column(1, "term", stems)]
+    return pa.concat_tables(uses), 1 / np.sqrt(pc.list_value_length(split).to_numpy())
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """A document's log odds are ``bias`` plus its terms' weights over the root of its length."""
@@ -43,48 +54,47 @@ class ToxicityModel:
 
     def score(self, restored: pa.Array) -> np.ndarray:
         """The chance that each restored text is toxic."""
-        split = pc.split_pattern(restored, " ")
-        words = split.flatten()
-        stems = pc.utf8_replace_slice(words, STEM_LETTERS, 2**31 - 1, STEM_MARK)
-        known, weights = pa.array(self.terms, words.type), np.append(self.weights, 0.0)
-        of_words = sum(
-            weights[pc.index_in(terms, known).fill_null(-1).to_numpy()] for terms in (words, stems)
-        )
-        offsets = split.offsets.to_numpy()
-        log_odds = self.bias + np.add.reduceat(of_words, offsets[:-1]) / np.sqrt(np.diff(offsets))
-        return np.exp(-np.logaddexp(0, -log_odds))
-
-
-def _with_terms(examples: DataFrame) -> DataFrame:
-    """Add the ``terms`` of the restored text and their ``scale``, as the model counts them."""
-    words = F.split("restored", " ")
-    long_words = F.filter(words, lambda word: F.length(word) >= STEM_LETTERS)
-    stems = F.transform(long_words, lambda w: F.concat(w.substr(1, STEM_LETTERS), F.lit(STEM_MARK)))
-    return examples.select(
-        "label", F.concat(words, stems).alias("terms"), (1 / F.sqrt(F.size(words))).alias("scale")
-    )
+        uses, scales = _terms(restored)
+        found = pc.index_in(uses["term"], pa.array(self.terms, restored.type)).fill_null(-1)
+        weights = np.append(self.weights, 0.0)[found.to_numpy()]
+        sums = np.bincount(uses["document"].to_numpy(), weights, minlength=len(restored))
+        return np.exp(-np.logaddexp(0, -(self.bias + sums * scales)))
+
+
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """For slices of restored texts and labels: each term, its uses, and those in toxic texts."""
+    for restored, labels in (part for batch in batches for part in slices(batch.columns)):
+        uses, _ = _terms(restored)
+        terms = uses["term"].combine_chunks().dictionary_encode()
+        pairs = terms.indices.to_numpy() * np.int64(len(labels)) + uses["document"].to_numpy()
+        pairs, counts = np.unique(pairs, return_counts=True)
+        term, document = np.divmod(pairs, len(labels))
+        counts, is_toxic = np.minimum(counts, MAX_USES_PER_DOCUMENT), labels.to_numpy()[document]
+        sums = (np.bincount(term, each) for each in (counts, counts * is_toxic, is_toxic))
+        yield [terms.dictionary, *sums]
+
+
+def _vectors(examples: DataFrame, terms: list[str]) -> DataFrame:
+    """The ``label`` and ``features`` of each example: its scaled counts of the given terms."""
+
+    def kernel(restored: pa.Array) -> list:
+        uses, scales = _terms(restored)
+        used = uses.filter(pc.field("term").isin(terms)).sort_by("document")
+        offsets = offsets_of(np.bincount(used["document"].to_numpy(), minlength=len(restored)))
+        return [list_array(offsets, used["term"].combine_chunks()), scales]
+
+    rows = with_computed(examples, [F.col("restored")], "terms array<string>, scale double", kernel)
+    counter = CountVectorizerModel.from_vocabulary(terms, inputCol="terms", outputCol="counts")
+    scaler = Interaction(inputCols=["counts", "scale"], outputCol="features")
+    return scaler.transform(counter.transform(rows)).select("label", "features")
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
     """The terms that toxic documents use most surprisingly often, by a likelihood-ratio test."""
-
-    def rank(term: Column, index: Column) -> Column:
-        def is_within_first(n_uses: int) -> Column:
-            return ~term.eqNullSafe(F.get("ordered", index - n_uses))
-
-        return F.struct(term, is_within_first(1), is_within_first(MAX_USES_PER_DOCUMENT))
-
-    ordered = examples.select("label", F.explode(F.array(F.sort_array("terms"))).alias("ordered"))
-    ranked = F.inline(F.transform("ordered", rank)).alias("term", "is_first", "counts")
-    counts = materialize(
-        summarize(
-            ordered.select("label", ranked).where("counts AND term != ''"),
-            ["term"],
-            uses="count(*)",
-            toxic="sum(label)",
-            toxic_documents="count_if(is_first AND label = 1)",
-        )
-    )
+    measures = ("uses", "toxic", "toxic_documents")
+    fields = ", ".join(["term string", *(f"{name} double" for name in measures)])
+    by_slice = map_partitions(examples.select("restored", "label"), fields, _count_terms)
+    counts = materialize(by_slice.groupBy("term").sum(*measures).toDF("term", *measures))
     usual = counts.selectExpr("sum(toxic) / sum(uses)").first()[0]
     if usual in (None, 0, 1):
         return []
@@ -135,20 +145,17 @@ def fit_toxicity(
     sample = _training_labels(given, max_training_rows)
     texts = docs.select(named(id_col).alias("id"), text_of(text_col).alias("text"))
     distinct = texts.join(broadcast_if_small(sample), "id").select("text", "label").distinct()
-    examples = _with_terms(materialize(restore_text(distinct, characters).drop("text")))
+    examples = materialize(restore_text(distinct, characters).drop("text"))
 
     n_examples, n_toxic = examples.selectExpr("count(*)", "count_if(label = 1)").first()
     terms = _telling_terms(examples, max_terms)
     if not terms:
         odds = (n_toxic + 1) / (n_examples - n_toxic + 9)
         return ToxicityModel(characters, [], np.empty(0), float(np.log(odds)))
-    counter = CountVectorizerModel.from_vocabulary(terms, inputCol="terms", outputCol="counts")
-    scaler = Interaction(inputCols=["counts", "scale"], outputCol="features")
-    vectors = materialize(scaler.transform(counter.transform(examples)).select("label", "features"))
     regression = LogisticRegression(
         family="binomial", regParam=WEIGHT_PENALTY / n_examples, standardization=False, maxIter=40
     )
-    fitted = regression.fit(vectors)
+    fitted = regression.fit(materialize(_vectors(examples, terms)))
     return ToxicityModel(characters, terms, fitted.coefficients.toArray(), fitted.intercept)
 
 
