@@ -10,7 +10,7 @@ that has any is checked whole.
 """
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import astuple, dataclass, field
 from functools import partial
 
@@ -86,35 +86,22 @@ class CheckLedger:
             editions: Those of the periods of its trips; None if they aren't known.
         """
         trips = [name for name in relations if name in TRIP_RELATIONS]
-        if editions is None or None in editions:
-            kept, versions, scope = [], {}, layers
-        else:
+        by_period = editions is not None and None not in editions
+        kept, stale, scope = [], {}, layers
+        if by_period:
             basis = _basis(layers, checks)
             versions = {period: f"{edition}/{basis}" for period, edition in editions.items()}
-            kept = [f for f in self._of(layer) if f.version and f.version == versions.get(f.period)]
-            scope = _cut(layers, trips, versions.keys() - {f.period for f in kept})
-        stale = versions.keys() - {f.period for f in kept}
-        fresh = {period: PeriodFigures(layer, period, versions[period]) for period in stale}
-
-        def figures(period: str | None) -> PeriodFigures:
-            return fresh.setdefault(period, PeriodFigures(layer, period, None))
-
-        found, sizes = concurrently(
-            layers.spark,
-            [partial(_failures, scope, checks, bool(versions)), partial(_sizes, scope, relations)],
-        )
-        for number, period, count in found:
-            figures(period).failures[checks[number].name] = count
-        for relation, period, rows, cents in sizes:
-            figures(period).rows[relation], figures(period).cents[relation] = rows, cents
-        current = [*kept, *fresh.values()]
+            kept = [f for f in self._of(layer) if (f.period, f.version) in versions.items()]
+            stale = {p: versions[p] for p in versions.keys() - {f.period for f in kept}}
+            scope = _cut(layers, trips, stale)
+        current = kept + _measure(scope, layer, relations, checks, stale, by_period)
         if trips:
             self._figures = [f for f in self._figures if f.layer != layer] + current
         self.row_counts |= {name: sum(f.rows.get(name, 0) for f in current) for name in relations}
 
         def total(check: Check) -> int:
             failing = {f.period: n for f in current if (n := f.failures.get(check.name))}
-            if versions and failing and isinstance(check, AcceptedValues):
+            if by_period and failing and isinstance(check, AcceptedValues):
                 return check.offenders(_cut(layers, trips, failing.keys() - {None})).count()
             return sum(failing.values())
 
@@ -133,7 +120,7 @@ class CheckLedger:
         return {f.period: (f.rows[relation], f.cents[relation]) for f in filled}
 
 
-def _cut(layers: Layers, trips: Sequence[str], periods: set[str]) -> Layers:
+def _cut(layers: Layers, trips: Sequence[str], periods: Collection[str]) -> Layers:
     """The layers with the relations of trips cut to some periods."""
     parts = {name: incremental_slice(layers[name], periods) for name in trips}
     if "bronze_trips" in parts:
@@ -152,6 +139,29 @@ def _basis(layers: Layers, checks: Sequence[Check]) -> str:
     return hashlib.sha256(f"{described} {keys}".encode()).hexdigest()[:16]
 
 
+def _measure(
+    layers: Layers,
+    layer: str,
+    relations: Sequence[str],
+    checks: Sequence[Check],
+    versions: Mapping[str, str],
+    by_period: bool,
+) -> list[PeriodFigures]:
+    """The figures of the given periods, and without a version those of all other rows."""
+    figures = {period: PeriodFigures(layer, period, versions[period]) for period in versions}
+
+    def of(period: str | None) -> PeriodFigures:
+        return figures.setdefault(period, PeriodFigures(layer, period, None))
+
+    queries = [partial(_failures, layers, checks, by_period), partial(_sizes, layers, relations)]
+    failures, sizes = concurrently(layers.spark, queries)
+    for number, period, count in failures:
+        of(period).failures[checks[number].name] = count
+    for relation, period, rows, cents in sizes:
+        of(period).rows[relation], of(period).cents[relation] = rows, cents
+    return list(figures.values())
+
+
 def _failures(layers: Layers, checks: Sequence[Check], by_period: bool) -> list[tuple]:
     """A check's number, a period and its failures there.
 

@@ -114,19 +114,18 @@ def scan_aligned(
 
 def _parts(spark: SparkSession, source_dir: str, name: str) -> list[Part]:
     """A monthly file as one part with all its columns, or if their types differ, part by part."""
-    path = f"{source_dir}/{name}"
+
+    def part_at(path: str) -> Part:
+        return Part(name, path, spark.read.option("mergeSchema", True).parquet(path).schema)
+
+    whole = f"{source_dir}/{name}"
     try:
-        return [Part(name, path, spark.read.option("mergeSchema", True).parquet(path).schema)]
+        return [part_at(whole)]
     except SPARK_ERRORS as error:
         if "CANNOT_MERGE" not in str(error):
             raise
-    paths = [f"{path}/{part}" for part in filesystem.list_names(spark, path) if part[0] != "_"]
-    frames = concurrently(spark, [partial(_open, spark, part) for part in paths])
-    return [Part(name, part, frame.schema) for part, frame in zip(paths, frames, strict=True)]
-
-
-def _open(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    files = [file for file in filesystem.list_names(spark, whole) if not file.startswith("_")]
+    return concurrently(spark, [partial(part_at, f"{whole}/{file}") for file in files])
 
 
 def _group_by_layout(
