@@ -9,6 +9,8 @@
 4. In each tile the bit counts of the signatures bound the overlaps from above (Sandes, Teodoro and
    Melo 2020). Only nodes with a partner that passes have their shingles fetched, and only those
    pairs are intersected. A tile returns one row per node, never its pairs.
+5. In a block too crowded for one cell, the close copies of one text are first *tied* together in
+   linear time. Tied nodes still meet all the others in tiles, but not each other.
 
 No step loses a link. Shingles are compared by hashes of 55 bits and their lengths.
 """
@@ -17,13 +19,14 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.llm.cliques import find_cliques
 from meterhouse.llm.columns import as_lookup, document_key, splittable, text_of, unused_name
 from meterhouse.llm.components import component_roots
 from meterhouse.llm.kernels import map_groups, map_partitions, slices, with_computed
@@ -53,9 +56,10 @@ class Similarity:
         if self.width < 1 or not 0 < self.threshold <= 1:
             raise ValueError("need a width of at least 1 and a threshold above 0 and at most 1")
 
-    @property
-    def _ratio(self) -> tuple[int, int]:
-        return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
+    @cached_property
+    def fraction(self) -> Fraction:
+        """The threshold, exactly."""
+        return Fraction(self.threshold).limit_denominator(10**6)
 
     @property
     def band_ratio(self) -> float:
@@ -64,12 +68,12 @@ class Similarity:
 
     def prefix_lengths(self, sizes: np.ndarray) -> np.ndarray:
         """One more than the number of a set's shingles that a partner may lack."""
-        above, below = self._ratio
+        above, below = self.fraction.as_integer_ratio()
         return np.minimum(sizes * (below - above) // below + 1, sizes)
 
     def is_reached(self, overlaps: np.ndarray, size_sums: np.ndarray) -> np.ndarray:
         """Whether pairs of sets with these intersections link."""
-        above, below = self._ratio
+        above, below = self.fraction.as_integer_ratio()
         return below * overlaps >= above * (size_sums - overlaps)
 
 
@@ -97,8 +101,11 @@ def _commonness(texts: DataFrame, width: int) -> np.ndarray:
 
 
 def _hopeful_pairs(tile: pa.Table, similarity: Similarity) -> _Pairs:
-    """Each row of a tile's first cell with those of its second that the bitmaps can't rule out."""
-    sizes = tile["size"].to_numpy()
+    """Each row of a tile's first cell with those of its second that the bitmaps can't rule out.
+
+    Pairs within a clique are left out, since their links are known.
+    """
+    sizes, cliques = tile["size"].to_numpy(), tile["clique"].to_numpy()
     bitmaps = bitmap_matrix(tile["signature"].to_pylist())
     in_second = tile["in_second"].to_numpy()
     second = np.flatnonzero(in_second)
@@ -107,7 +114,8 @@ def _hopeful_pairs(tile: pa.Table, similarity: Similarity) -> _Pairs:
         differing = np.bitwise_count(bitmaps[row] ^ bitmaps[others]).sum(axis=1, dtype=np.int64)
         size_sums = sizes[row] + sizes[others]
         most = np.minimum((size_sums - differing) // 2, np.minimum(sizes[row], sizes[others]))
-        if len(others := others[similarity.is_reached(most, size_sums)]):
+        may_link = similarity.is_reached(most, size_sums)
+        if len(others := others[may_link & (cliques[others] != cliques[row])]):
             yield row, others
 
 
@@ -189,9 +197,23 @@ def _in_tiles(celled: DataFrame, kind: str = "open") -> DataFrame:
         "cell = tile.first AS in_first",
         "cell = tile.second AS in_second",
         "node",
+        "clique",
     )
 
 
+def _tie_cliques(members: DataFrame, cliques: DataFrame) -> DataFrame:
+    """Name each member's ``clique``, and mark those of the largest in each block as tied."""
+    rooted = members.join(cliques, "node", "left")
+    shares = rooted.where("root IS NOT NULL").groupBy("block", "root").count()
+    largest = summarize(shares, ["block"], largest="max_by(root, struct(count, root))")
+    marks = {
+        "clique": F.coalesce("root", "node"),
+        "kind": F.expr("if(root = largest, 'tied', 'open')"),
+    }
+    marked = rooted.join(splittable(largest), "block", "left").withColumns(marks)
+    return materialize(marked.select(*members.columns))
+
+
 class _SelfJoin:
     """The steps of the join. What several of them read is kept in the shared scratch folder."""
 
@@ -223,7 +245,20 @@ class _SelfJoin:
         placed = summarize(meetings, ["node", "block"], ties="count(*)")
         sized = materialize(placed.join(self.rows.selectExpr("row AS node", "size"), "node"))
         band = F.floor(F.ln("size") / math.log(self.similarity.band_ratio))
-        return sized.withColumns({"band": band, "kind": F.lit("open")})
+        return sized.withColumns({"band": band, "kind": F.lit("open"), "clique": F.col("node")})
+
+    def _sets(self, nodes: DataFrame) -> DataFrame:
+        """Each of the given nodes once, with its ``shingles`` made anew from its text."""
+        width = self.similarity.width
+
+        def shingle(texts: pa.Array) -> list:
+            return [ShingleSets.of(texts, width).lists()]
+
+        wanted = self.nodes.join(nodes, "node", "left_semi").select("node", "document")
+        texts = self.texts.join(as_lookup(wanted), "document").select("node", "text")
+        distinct = texts.dropDuplicates(["node"])
+        sets = with_computed(distinct, [F.col("text")], "shingles array<bigint>", shingle)
+        return sets.drop("text")
 
     def _screened(self, tiles: DataFrame) -> DataFrame:
         screen = partial(_screen_tile, similarity=self.similarity)
@@ -234,29 +269,34 @@ class _SelfJoin:
 
         With ``once``, a pair is verified only in the first of the blocks that it is in.
         """
-        similarity = self.similarity
-
-        def shingle(texts: pa.Array) -> list:
-            return [ShingleSets.of(texts, similarity.width).lists()]
-
         signed = tiles.join(self._described_nodes().drop("prefix"), "node")
         hopeful = materialize(self._screened(signed))
-        wanted = self.nodes.join(hopeful, "node", "left_semi").select("node", "document")
-        texts = self.texts.join(as_lookup(wanted), "document").select("node", "text")
-        distinct = texts.dropDuplicates(["node"])
-        sets = with_computed(distinct, [F.col("text")], "shingles array<bigint>", shingle)
+        sets = self._sets(hopeful)
         if once:
             blocks = "collect_set(tile.block) OVER (PARTITION BY node)"
             earlier = f"filter({blocks}, block -> block < tile.block) AS earlier_blocks"
             hopeful = self._screened(hopeful.selectExpr("*", earlier))
-        filled = hopeful.join(sets.drop("text"), "node")
-        verify = partial(_verify_tile, similarity=similarity, count_links=count_links)
-        return materialize(map_groups(filled, "tile", _LINK_FIELDS, verify))
+        verify = partial(_verify_tile, similarity=self.similarity, count_links=count_links)
+        return materialize(map_groups(hopeful.join(sets, "node"), "tile", _LINK_FIELDS, verify))
 
     def all_links(self) -> DataFrame:
-        """Rows of ``node``, a ``root`` that it is connected to, and a part of its ``n_links``."""
-        tiles = _in_tiles(_in_cells(self._members(), self.cell_rows))
-        return self._links(tiles, count_links=True)
+        """Rows of ``node``, a ``root`` that it is connected to, and a part of its ``n_links``.
+
+        A member of crowded blocks joins the crowd of the one that it shares most shingles with. The
+        links within each crowd's clique are counted from its size, and all others in tiles.
+        """
+        members = self._members()
+        celled = _in_cells(members, self.cell_rows)
+        closest = "max_by(block, struct(ties, -block))"
+        crowded = materialize(summarize(celled.where("n_cells > 1"), ["node"], crowd=closest))
+        if crowded.isEmpty():
+            return self._links(_in_tiles(celled), count_links=True)
+
+        counted = crowded.join(self.nodes.select("node", "copies"), "node")
+        sets = materialize(self._sets(crowded).join(counted, "node"))
+        cliques = materialize(find_cliques(sets, self.similarity.fraction))
+        tiles = _in_tiles(_in_cells(_tie_cliques(members, cliques), self.cell_rows))
+        return cliques.union(self._links(tiles, count_links=True))
 
     def spanning_links(self) -> DataFrame:
         """As `all_links`, but only enough of them to connect the same nodes.
@@ -328,8 +368,9 @@ def jaccard_join(
 
     The columns are ``id_col``, ``n_shingles``, ``component_id`` (the smallest id that links lead
     to, its own included) and, with ``count_links``, ``n_links``: how many other rows it links to.
-    Counting has to verify every pair in a group of near copies; without it, only as many are
-    verified as connect the group.
+    In a large group of near copies, the links among those close to its core are counted in linear
+    time, and the looser copies meet the whole group in tiles. Without counting, only as many pairs
+    are verified as connect the group.
 
     Words are runs of anything but ASCII white space, with A-Z in lower case. A text with fewer
     words than a shingle is one shingle. A null or blank text has none and links to nothing. Texts

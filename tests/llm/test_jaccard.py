@@ -9,6 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from meterhouse.llm import jaccard
+from meterhouse.llm.cliques import find_cliques
 from meterhouse.llm.components import component_roots
 from meterhouse.llm.jaccard import Similarity, drop_near_duplicates, jaccard_join
 from meterhouse.llm.shingles import ShingleSets, bitmap_matrix
@@ -55,6 +57,13 @@ def families(seed: int) -> list[str]:
     return [*texts, texts[6].upper(), " \n", "\u00a0"]
 
 
+def near_copy(rng: random.Random, text: str, n_changes: int) -> str:
+    words = text.split()
+    for at in rng.sample(range(len(words)), n_changes):
+        words[at] = f"w{rng.getrandbits(40)}"
+    return " ".join(words)
+
+
 def test_bitmaps_never_underestimate_an_overlap():
     texts = families(17)[:60]
     sets = ShingleSets.of(pa.array(texts), 3)
@@ -80,6 +89,43 @@ def test_stars_around_crowded_blocks_give_the_same_components(spark):
     assert sorted(found) == [row[:3] for row in by_comparing_all_pairs(texts, similarity)]
 
 
+def test_cliques_with_looser_copies_around_them_count_each_link_once(spark):
+    rng, similarity = random.Random(22), Similarity(3, 0.9)
+    first = prose(rng, 160)
+    originals = [first, near_copy(rng, first, 2), near_copy(rng, first, 5), prose(rng, 130)]
+    changes = rng.choices([0, 1, 2, 3], weights=[1, 8, 2, 1], k=240)
+    texts = [near_copy(rng, rng.choice(originals), n) for n in changes]
+    texts += texts[:20]
+    found = jaccard_join(documents(spark, enumerate(texts)), similarity, cell_rows=16)
+    assert sorted(found.collect()) == by_comparing_all_pairs(texts, similarity)
+
+
+def test_a_hot_group_of_close_copies_needs_no_tile(spark, monkeypatch):
+    tile_rows, in_tiles = [], jaccard._in_tiles
+
+    def counted_tiles(celled):
+        tiles = in_tiles(celled)
+        tile_rows.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(jaccard, "_in_tiles", counted_tiles)
+    rng = random.Random(23)
+    original = prose(rng, 150)
+    docs = documents(spark, ((i, near_copy(rng, original, 1)) for i in range(2000)))
+    found = jaccard_join(docs, Similarity(3, 0.9), cell_rows=64)
+    assert found.groupBy("component_id", "n_links").count().collect() == [(0, 1999, 2000)]
+    assert tile_rows == [0]
+
+
+def test_a_clique_ends_where_two_of_its_sets_could_miss_the_threshold(spark):
+    core = list(range(100))
+    sets = [core, core[5:], core[:95], core[:40] + core[46:], [*core, *range(100, 106)]]
+    rows = [(node, 7, shingles, node + 1) for node, shingles in enumerate(sets)]
+    fields = "node bigint, crowd bigint, shingles array<bigint>, copies bigint"
+    cliques = find_cliques(frame(spark, [*rows, (9, 8, core, 4)], fields), Fraction(9, 10))
+    assert sorted(cliques.collect()) == [(0, 0, 5), (1, 0, 4), (2, 0, 3), (9, 9, 0)]
+
+
 def test_a_similarity_exactly_at_the_threshold_links(spark):
     def run_of(letter: str, n_shingles: int) -> str:
         return " ".join(f"{letter}{i}" for i in range(n_shingles + 2))
