@@ -16,12 +16,12 @@ from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from meterhouse.llm.columns import as_lookup, content_key, named, text_of, unused_name
-from meterhouse.llm.kernels import even_ranges, map_partitions, offsets_of, ranges, slices
+from meterhouse.llm.kernels import even_ranges, offsets_of, ranges, with_computed
 from meterhouse.operators.frames import union_all
 
 _SPACE, _PADDING = ord(" "), 0
@@ -29,6 +29,7 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _HITS_AT_ONCE = 1 << 20
 _ALIGNMENTS_AT_ONCE = 1 << 13
 _SIZED_BUCKETS = 1 << 16
+_MEASURES = "start int, end int, coverage double, edits int"
 
 
 @dataclass(frozen=True)
@@ -243,6 +244,13 @@ class _Block:
     def index(self) -> _PassageIndex:
         return _PassageIndex(self.texts, self.rule)
 
+    def leaks(self, texts: Sequence[str]) -> list[list[tuple]]:
+        """For each text, the id and the measures of every item that occurs in it."""
+        entries = [[] for _ in texts]
+        for document, item, *measures in self.index.search(texts):
+            entries[document].append((self.item_ids[item], *measures))
+        return entries
+
 
 def _blocks(items: DataFrame, rule: MatchRule, block_chars: int) -> Iterator[_Block]:
     """The items in blocks of about ``block_chars``. Sizes are measured before any is fetched."""
@@ -254,17 +262,9 @@ def _blocks(items: DataFrame, rule: MatchRule, block_chars: int) -> Iterator[_Bl
         yield _Block([row.item_id for row in block], [row.text for row in block], rule)
 
 
-def _scan(texts: DataFrame, block: _Block, fields: StructType) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(block)
-
-    def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for some, keys in (part for batch in batches for part in slices(batch.columns)):
-            if found := list(shared.value.index.search(some.to_pylist())):
-                documents, items, *measures = zip(*found)
-                item_ids = [shared.value.item_ids[item] for item in items]
-                yield [keys.take(pa.array(documents)), item_ids, *measures]
-
-    return map_partitions(texts, fields, kernel)
+def _search(docs: DataFrame, text: Column, block: Broadcast, field: str) -> DataFrame:
+    """Add a block's leaks to each row, as the column that ``field`` declares."""
+    return with_computed(docs, [text], field, lambda texts: [block.value.leaks(texts.to_pylist())])
 
 
 def find_leaks(
@@ -290,21 +290,27 @@ def find_leaks(
     documents give no rows, and an empty benchmark leaves all clean.
 
     The documents are read once for each ``block_chars`` of benchmark text, which bounds the
-    broadcast, and once more to attach the entries.
+    broadcast. The first block is searched as the rows pass, so a benchmark of one block needs no
+    shuffle, however many documents leak. What further blocks find is stored and joined on.
     """
     items = benchmark.select(
         named(item_id_col).alias("item_id"), text_of(item_text_col).alias("text")
     ).distinct()
-    key, entries = unused_name(docs, "content"), unused_name(docs, "entries")
-    keyed = docs.withColumn(key, content_key(text_of(text_col)))
-    texts = keyed.select(text_of(text_col).alias("text"), key)
-    measures = StructType.fromDDL("start int, end int, coverage double, edits int")
-    fields = StructType([texts.schema[key], items.schema["item_id"], *measures])
-    found = union_all(_scan(texts, block, fields) for block in _blocks(items, rule, block_chars))
-    entry = F.struct("item_id", *measures.names)
-    leaks = as_lookup(found.groupBy(key).agg(F.sort_array(F.collect_set(entry)).alias(entries)))
-    joined = keyed.join(leaks, key, "left")
-    return joined.withColumn(leaks_col, F.coalesce(entries, F.array())).drop(key, entries)
+    key, entries, further = (unused_name(docs, stem) for stem in ("content", "entries", "further"))
+    id_type = items.schema["item_id"].dataType.simpleString()
+    text, field = text_of(text_col), f"{entries} array<struct<item_id {id_type}, {_MEASURES}>>"
+    blocks = _blocks(items, rule, block_chars)
+    first, *others = map(docs.sparkSession.sparkContext.broadcast, blocks)
+
+    marked, leaks = _search(docs, text, first, field), F.col(entries)
+    if others:
+        searched = union_all(_search(docs, text, block, field) for block in others)
+        found = searched.select(content_key(text).alias(key), F.explode(entries).alias("entry"))
+        by_text = as_lookup(found.groupBy(key).agg(F.collect_set("entry").alias(further)))
+        marked = marked.withColumn(key, content_key(text)).join(by_text, key, "left")
+        leaks = F.concat(leaks, F.coalesce(further, F.array()))
+    ordered = F.sort_array(F.array_distinct(leaks))
+    return marked.withColumn(leaks_col, ordered).drop(key, entries, further)
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, **options: object) -> DataFrame:

@@ -15,7 +15,8 @@ SYLLABLES = ("ba", "de", "fi", "go", "hu", "ka", "le", "mi", "no", "pu", "ra", "
 # Names that the operators use for their own intermediate columns, and some awkward ones.
 CLASHING_NAMES = (
     *("_record", "_document", "_numbers", "_content", "_entries", "_leaks", "_assessment"),
-    *("_removed", "id", "key", "node", "size", "line", "count", "page", "a.b", "odd`name"),
+    *("_further", "_removed", "id", "key", "node", "size", "line", "count", "page"),
+    *("a.b", "odd`name"),
 )
 
 

@@ -12,6 +12,7 @@ from tests.llm.corpus import (
     documents,
     edit_distance,
     frame,
+    plan_of,
     prose,
     with_clashes,
     with_edits,
@@ -70,17 +71,28 @@ def test_spans_point_into_the_original_text(spark):
     assert set(by_id(decontaminate(docs, benchmark), "text")) == {2, 3}
 
 
-def test_odd_rows(spark):
+def test_a_benchmark_of_one_block_needs_no_join(spark):
+    rng = random.Random(15)
+    item = prose(rng, 20)
+    docs = documents(spark, enumerate([item, prose(rng, 20)]))
+    kept = decontaminate(docs, frame(spark, [(1, item)], ITEM))
+    plan = plan_of(kept)
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+    assert list(by_id(kept, "text")) == [1]
+
+
+@pytest.mark.parametrize("block_chars", [1 << 21, 100])
+def test_odd_rows(spark, block_chars):
     rng = random.Random(14)
     item, long_text = prose(rng, 20), "a" * 60_000 + prose(rng, 200_000)
     items = [(1, item), (1, item), (None, item), (2, None), (3, ""), (4, "Yes"), (5, "a" * 70)]
     benchmark = with_clashes(frame(spark, items, ITEM), "doc_id")
     rows = [(1, None), (2, ""), (3, "Yes"), (None, item), *[(4, item)] * 2, (5, long_text + item)]
     docs = with_clashes(documents(spark, rows), "leaks", "item_id")
-    marked = assert_clashes_survive(find_leaks(docs, benchmark))
+    marked = assert_clashes_survive(find_leaks(docs, benchmark, block_chars=block_chars))
     found = [[leak.item_id for leak in row.leaks] for row in marked]
     assert found == [[], [], [], *[[None, 1]] * 3, [None, 1, 5]]
-    kept = assert_clashes_survive(decontaminate(docs, benchmark))
+    kept = assert_clashes_survive(decontaminate(docs, benchmark, block_chars=block_chars))
     assert [(row.doc_id, row.leaks) for row in kept] == [(1, "mine"), (2, "mine"), (3, "mine")]
     assert decontaminate(docs, frame(spark, [], ITEM)).count() == len(rows)
     assert decontaminate(documents(spark, []), benchmark).collect() == []
