@@ -26,6 +26,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark expects of the rows, going by their files or their cache. Runs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def clustered_by(rows: DataFrame, partition_column: str) -> DataFrame:
     """Rows arranged so that a partitioned write makes few files of even size.
 

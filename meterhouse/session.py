@@ -34,22 +34,32 @@ def start_session(
     return builder.config(map=dict(config or {})).getOrCreate()
 
 
-def in_own_session(rows: DataFrame, config: Mapping[str, str]) -> DataFrame:
-    """The same batch or stream in a copy of its session with other settings.
-
-    Changing the shared session, however briefly, would affect jobs that other threads are planning.
-    """
-    shared = rows.sparkSession
+def copy_session(shared: SparkSession, config: Mapping[str, str]) -> SparkSession:
+    """A new session with the settings of ``shared``, except for those in ``config``."""
     own = shared.newSession()
-    for setting, value in {**shared.conf.getAll, **config}.items():
-        if own.conf.isModifiable(setting):
+    for setting, value in {**shared.conf.getAll, **config}.items() - own.conf.getAll.items():
+        # File system options, such as credentials, aren't Spark's and don't count as modifiable.
+        if own.conf.isModifiable(setting) or not setting.startswith("spark."):
             own.conf.set(setting, value)
+    return own
+
+
+def hand_over(rows: DataFrame, session: SparkSession) -> DataFrame:
+    """The same batch or stream in another session of the application."""
     name = f"handover_{uuid.uuid4().hex}"
     rows.createGlobalTempView(name)
     try:
-        return own.table(f"{own.conf.get('spark.sql.globalTempDatabase')}.{name}")
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
     finally:
-        shared.catalog.dropGlobalTempView(name)
+        rows.sparkSession.catalog.dropGlobalTempView(name)
+
+
+def in_own_session(rows: DataFrame, config: Mapping[str, str]) -> DataFrame:
+    """The same batch or stream in a copy of its session with other settings.
+
+    Changing the shared session, however briefly, would affect jobs that other threads are planning.
+    """
+    return hand_over(rows, copy_session(rows.sparkSession, config))
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

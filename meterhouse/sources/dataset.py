@@ -6,13 +6,21 @@ It holds the landed rows as ``raw_trips`` and the five catalogs under their name
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.schemas import CATALOG_COLUMNS, LANDING_COLUMNS, ddl
+from meterhouse.sources import splits
 
 SOURCE_COLUMNS = {"raw_trips": LANDING_COLUMNS, **CATALOG_COLUMNS}
+# From oldest to newest: a file name that several hold is taken from the last.
+WAITING_TABLES = ("trip_files_old", "trip_files_new", "trip_files_text")
+TRIP_TABLES = ("raw_trips", *WAITING_TABLES)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a table of a data folder, with its declared schema if it has one."""
-    reader = spark.read
-    if table in SOURCE_COLUMNS:
-        reader = reader.schema(ddl(SOURCE_COLUMNS[table]))
-    return reader.parquet(f"{data_dir}/{table}.parquet")
+
+    def open_files(session: SparkSession) -> DataFrame:
+        reader = session.read
+        if table in SOURCE_COLUMNS:
+            reader = reader.schema(ddl(SOURCE_COLUMNS[table]))
+        return reader.parquet(f"{data_dir}/{table}.parquet")
+
+    return splits.scan(spark, open_files) if table in TRIP_TABLES else open_files(spark)

@@ -11,12 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from meterhouse.operators.alignment import align, has_bad_value
 from meterhouse.operators.frames import summarize, union_all
 from meterhouse.schemas import FILE_COLUMNS, SOURCE_FILE
-from meterhouse.sources.dataset import read_table
+from meterhouse.sources.dataset import WAITING_TABLES, read_table
 from meterhouse.sources.monthly_files import LINEAGE_FOLDER, NAME_PATTERN
 
-# From oldest to newest: a file name that several hold is taken from the last.
-WAITING_TABLES = ("trip_files_old", "trip_files_new", "trip_files_text")
-
 
 def read_waiting_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The tables of waiting files in a data folder."""
