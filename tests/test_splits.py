@@ -51,3 +51,8 @@ def test_landing_sorts_one_split_at_a_time(spark, write_trips, warehouse, tmp_pa
     warehouse.landing.append(landed)
     assert_bounded([pq.read_metadata(path).num_rows for path in data_files(warehouse.root)])
     assert landed.sparkSession is spark and spark.conf.getAll == settings
+
+
+def test_waiting_files_are_split(spark, write_trips, tmp_path):
+    write_trips(tmp_path / "trip_files_new.parquet")
+    assert_bounded(task_sizes(read_table(spark, str(tmp_path), "trip_files_new")))
