@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from meterhouse.functions import wallclock
 from meterhouse.operators.frames import clustered_by
 from meterhouse.schemas import LANDING_COLUMNS, ddl
+from meterhouse.sources.splits import in_small_splits
 from meterhouse.sources.tables import PartitionedTable
 
 # The columns that place a row in a `ByPickupTable`: its partition and its day.
@@ -29,7 +30,9 @@ def file_reader(spark: SparkSession, schema: str, files_per_batch: int) -> DataS
 
 def landed_row_stream(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """A stream of rows with the landing columns, from Parquet files that appear in a folder."""
-    return file_reader(spark, ddl(LANDING_COLUMNS), files_per_batch).parquet(folder)
+    return in_small_splits(
+        spark, lambda own: file_reader(own, ddl(LANDING_COLUMNS), files_per_batch).parquet(folder)
+    )
 
 
 @contextmanager

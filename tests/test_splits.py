@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from meterhouse.session import copy_session
 from meterhouse.sources import splits
 from meterhouse.sources.dataset import read_table
+from meterhouse.streaming.job import landed_row_stream
 from tests import city
 from tests.city import data_files, trip
 
@@ -38,6 +39,16 @@ def assert_bounded(sizes: list[int]) -> None:
     assert sum(sizes) == TRIPS and max(sizes) <= MAX_TRIPS_IN_SPLIT
 
 
+def test_a_large_micro_batch_is_split(spark, write_trips, tmp_path):
+    write_trips(tmp_path / "arrivals" / "1.parquet")
+    sizes = []
+    writer = landed_row_stream(spark, str(tmp_path / "arrivals")).writeStream
+    writer = writer.foreachBatch(lambda batch, _: sizes.extend(task_sizes(batch)))
+    writer = writer.option("checkpointLocation", str(tmp_path / "progress"))
+    writer.trigger(availableNow=True).start().awaitTermination()
+    assert_bounded(sizes)
+
+
 def test_a_copied_session_keeps_file_system_options(spark):
     shared = spark.newSession()
     shared.conf.set("fs.example.region", "north")
