@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.operators.frames import literal_rows, summarize
 from meterhouse.operators.lookups import is_listed
+from meterhouse.sources.scratch import materialize
 
 # A key is hot if it would add a quarter to an average shuffle partition, and a sample of one row
 # in a thousand holds it at least five times.
@@ -18,6 +19,10 @@ MIN_HOT_SAMPLES = 5
 # More hot keys than this are looked up by a join, and not in a list within the plan.
 MAX_LISTED_HOT_KEYS = 1000
 ROWS_PER_BUCKET = 500_000
+# The most repeated hashes that are broadcast, at 8 bytes each, and the most copies of one that any
+# task ranks with ease.
+MAX_SIFTED_HASHES = 4_000_000
+MAX_PLAIN_COPIES = 100_000
 
 _MAX_SIZED_CLUSTERS = 10_000
 
@@ -34,6 +39,40 @@ class Probe(NamedTuple):
     columns: Sequence[str]
 
 
+class Sifted(NamedTuple):
+    """Rows divided by whether they can have a copy.
+
+    Attributes:
+        single: Rows that have none.
+        repeated: All other rows. Some of them may turn out to have none either.
+        may_be_hot: Whether a key may have more than `MAX_PLAIN_COPIES` copies.
+    """
+
+    single: DataFrame
+    repeated: DataFrame
+    may_be_hot: bool
+
+
+def sift_repeats(rows: DataFrame, alike: Sequence[str]) -> Sifted | None:
+    """Set apart the rows that agree with another in ``alike``, SQL in which all copies agree.
+
+    A job that runs at once shuffles one hash per row, and the hashes that repeat are broadcast, so
+    the rows stay where they lie. None if too many repeat for that; all rows then have to be ranked.
+    """
+    row_hash = f"xxhash64({', '.join(alike)})"
+    counts = summarize(rows, [f"{row_hash} AS _hash"], n="count(*)")
+    repeats = materialize(counts.where("n > 1"))
+    hashes, most_copies = repeats.selectExpr("count(*)", "coalesce(max(n), 0)").first()
+    if hashes > MAX_SIFTED_HASHES:
+        return None
+    listed, is_repeated = F.broadcast(repeats.select("_hash")), F.expr(f"{row_hash} = _hash")
+    return Sifted(
+        rows.join(listed, is_repeated, "left_anti"),
+        rows.join(listed, is_repeated, "left_semi"),
+        most_copies > MAX_PLAIN_COPIES,
+    )
+
+
 def _position(keys: Sequence[str], order: Sequence[str]) -> str:
     return f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
 

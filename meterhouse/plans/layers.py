@@ -144,6 +144,10 @@ class Layers:
         """The staged rows, with the options of `silver.stage`."""
         return silver.stage(*self._staging_inputs(), cluster_by, find_hot_trips)
 
+    def stage_for_write(self) -> DataFrame:
+        """The staged rows, arranged for a table that is partitioned by period."""
+        return silver.stage_for_write(*self._staging_inputs())
+
     def staged_with_key(self) -> DataFrame:
         """The staged rows, stored or derived, as `silver.stage_with_key` gives them."""
         if (stored := self._given("stage_trips")) is None:

@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from meterhouse.functions import numbers, text, wallclock
 from meterhouse.functions.codegen import unfused
 from meterhouse.functions.keys import fingerprint, surrogate_key
-from meterhouse.operators.duplicates import Probe, keep_first, mark_directly, mark_duplicates
+from meterhouse.operators.duplicates import (
+    Probe,
+    keep_first,
+    mark_directly,
+    mark_duplicates,
+    sift_repeats,
+)
 from meterhouse.operators.frames import aliased, clustered_by
 from meterhouse.operators.lookups import conform_code, is_listed
 from meterhouse.operators.rules import first_broken_rule
@@ -240,6 +246,27 @@ def stage(
     return _judge(marked, catalogs, limits)
 
 
+def stage_for_write(
+    bronze: DataFrame,
+    catalogs: Catalogs,
+    limits: Limits = Limits(),
+    within: Sequence[str] = (),
+    partition_column: str = PERIOD,
+) -> DataFrame:
+    """The rows of `stage`, for a table that is partitioned by the period or by one of ``within``.
+
+    Nearly every trip has no copy, and is written by the task that reads it. Only rows that share
+    their `NATURAL_KEY` and total with another are shuffled and ranked, unless those are very many.
+    """
+    total = numbers.round_to_cents(BUSINESS_COLUMNS["total_amount"])
+    sifted = sift_repeats(bronze, [*map(BUSINESS_COLUMNS.get, NATURAL_KEY), total, *within])
+    if sifted is None:
+        return stage(bronze, catalogs, limits, within, partition_column)
+    single = with_trip_key(sifted.single).selectExpr("*", "false AS is_duplicate")
+    ranked = mark_copies(sifted.repeated, within, find_hot_trips=sifted.may_be_hot)
+    return _judge(single.unionByName(clustered_by(ranked, partition_column)), catalogs, limits)
+
+
 def stage_with_key(
     bronze: DataFrame, catalogs: Catalogs, limits: Limits = Limits(), within: Sequence[str] = ()
 ) -> DataFrame:

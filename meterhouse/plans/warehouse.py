@@ -107,11 +107,10 @@ class Warehouse:
         if periods is not WHOLE_TABLE and restage:
             periods = sorted({*periods, *restage})
             due = inputs.using(bronze_trips=silver.with_rivals(landed, periods))
-            rows = incremental_slice(due.stage(cluster_by=PERIOD), periods)
+            rows = incremental_slice(due.stage_for_write(), periods)
         else:
             due = inputs.using(bronze_trips=incremental_slice(landed, periods))
-            is_mixed = periods is WHOLE_TABLE or len(periods) > 1
-            rows = due.stage(PERIOD if is_mixed else None, find_hot_trips=periods != [])
+            rows = due.stage(find_hot_trips=False) if periods == [] else due.stage_for_write()
         incremental.replace_periods(table, rows, periods)
         if files is not None:
             table.note_source(incremental.editions_by_period(files))
