@@ -12,15 +12,17 @@ from collections.abc import Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from meterhouse.functions.text import quoted_name
-from meterhouse.sources import filesystem
+from meterhouse.sources import filesystem, splits
 from meterhouse.sources.errors import SPARK_ERRORS
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 SPARK_OUTPUT = r"part-.*\.parquet|_SUCCESS|_temporary"
+# Hex ids are most of a stored trip. Snappy can't shorten them, and Zstandard halves them.
+COMPRESSION = "zstd"
 
 _NOTE_NAME = "{:010d}.json"
 # The characters that Spark writes as %XX in the name of a partition's folder.
@@ -175,8 +177,8 @@ class PartitionedTable:
         """Add rows that have the table's columns."""
         self.create(rows.schema)
         # By default all appends stage in one folder, and would commit what a killed one left there.
-        writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        writer.mode("append").partitionBy(self.partition_column).parquet(self.path)
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        self._writer(rows).options(**attempt).mode("append").parquet(self.path)
 
     def add_columns(self, schema: StructType) -> None:
         """Add those of the columns that the table lacks. Stored rows read them as null."""
@@ -194,8 +196,8 @@ class PartitionedTable:
 
         This is enough for a stream, which repeats an unfinished batch by itself.
         """
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.partition_column).parquet(self.path)
+        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self.path)
 
     def _overwrite(
         self,
@@ -228,15 +230,23 @@ class PartitionedTable:
 
     def _scan(self, state: TableState, partitions: Collection[str | None] | None) -> DataFrame:
         schema = StructType.fromJson(state.schema)
-        reader = self.spark.read.schema(schema)
         if partitions is None:
-            stored = reader.parquet(self.path)
+            paths, options = [self.path], {}
         else:
             folders = sorted({f"{self.path}/{self._folder_name(value)}" for value in partitions})
-            existing = [folder for folder in folders if filesystem.exists(self.spark, folder)]
-            stored = reader.option("basePath", self.path).parquet(*existing)
+            paths = [folder for folder in folders if filesystem.exists(self.spark, folder)]
+            options = {"basePath": self.path}
+        stored = splits.scan(
+            self.spark, lambda own: own.read.schema(schema).options(**options).parquet(*paths)
+        )
         return stored.selectExpr(*map(quoted_name, schema.names))
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        """A row group can't be split, so none is made larger than a reader's split."""
+        writer = rows.write.partitionBy(self.partition_column)
+        writer = writer.option("compression", COMPRESSION)
+        return writer.option("parquet.block.size", splits.SPLIT_BYTES)
+
     def _existing_state(self) -> TableState:
         state = self.state()
         if state is None:

@@ -15,7 +15,7 @@ from meterhouse.plans import bronze, gold, silver
 from meterhouse.plans.star import REVENUE
 from meterhouse.schemas import LANDING_COLUMNS, SOURCE_FILE, ddl
 from meterhouse.settings import Limits
-from meterhouse.sources import filesystem
+from meterhouse.sources import filesystem, splits
 from meterhouse.sources.tables import PartitionedTable
 from meterhouse.streaming.job import BatchLog, StreamJob, file_reader
 
@@ -83,10 +83,12 @@ class DeliveryFeed(StreamJob):
         paths = dict(due.select("source_file", "last.path").collect())
         if not paths:
             return
-        landed = self.spark.read.schema(ddl(LANDING_COLUMNS)).parquet(*paths.values())
+        landed = splits.scan(
+            self.spark, lambda own: own.read.schema(ddl(LANDING_COLUMNS)).parquet(*paths.values())
+        )
         rows = bronze.bronze_trips(landed)
-        staged = silver.stage(
-            rows, self.catalogs, self.limits, within=[SOURCE_FILE], cluster_by=SOURCE_FILE
+        staged = silver.stage_for_write(
+            rows, self.catalogs, self.limits, within=[SOURCE_FILE], partition_column=SOURCE_FILE
         )
         self.staged.replace_partitions(staged, paths)
         valid = silver.valid_trips(self.staged.read(paths))

@@ -6,8 +6,9 @@ import pytest
 from meterhouse.operators import duplicates
 from meterhouse.plans import silver
 from meterhouse.settings import Settings
+from meterhouse.streaming import deliveries
 from tests import city
-from tests.city import LATER_LOAD, trip, values
+from tests.city import LATER_LOAD, data_files, trip, values
 
 SINGLE = [*(trip(f"2025-03-{day}") for day in range(10, 20)), trip(total_amount=-18.0)]
 ALIKE = [
@@ -50,3 +51,16 @@ def test_sifting_changes_no_staged_row(layers_of, monkeypatch, within_period, ex
         monkeypatch.setattr(duplicates, exceeded, 1)
     layers = layers_of(SINGLE + ALIKE, Settings(rank_within_period=within_period))
     assert values(layers.stage_for_write()) == values(layers.stage(find_hot_trips=False))
+
+
+def test_a_delivery_is_sifted_and_stored_compactly(spark, catalogs, tmp_path, ranked_rows):
+    rows, path = [trip(), trip(), trip("2025-01-16")], str(tmp_path / "delivery.parquet")
+    pq.write_table(city.arrow_table(rows), path)
+    inbox = str(tmp_path / "inbox")
+    deliveries.announce(spark, inbox, deliveries.Delivery(1, rows[0]["_source_file"], path))
+    job = deliveries.DeliveryFeed(spark, str(tmp_path), catalogs)
+    job.start(deliveries.notice_stream(spark, inbox)).awaitTermination()
+    assert ranked_rows == [2]
+    assert values(job.status(), "valid", "rejected") == [(2, 1)]
+    footers = map(pq.read_metadata, data_files(job.fact.path))
+    assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
