@@ -169,7 +169,7 @@ def _failures(layers: Layers, checks: Sequence[Check], by_period: bool) -> list[
     """
     if by_period:
         checks = [c.by_row() if isinstance(c, AcceptedValues) else c for c in checks]
-    return count_failures(layers, checks, by_period).collect() if checks else []
+    return count_failures(layers, checks, by_period) if checks else []
 
 
 def _sizes(layers: Layers, relations: Sequence[str]) -> list[tuple]:

@@ -110,3 +110,23 @@ def test_every_failure_of_the_suite_has_its_offender(layers_of):
     assert values(totals)[0] == ("2025-01", 1, 3, 18, 54)
     orphans = findings.offenders_of(faulty, "fct_trips.relationship.dropoff_location_key")
     assert orphans.columns == faulty["fct_trips"].columns
+
+
+def test_trip_ids_are_compared_only_if_their_hashes_repeat(spark, monkeypatch):
+    compared, exact_failures = [], checks._exact_failures
+
+    def recording(layers, numbered, by_period):
+        compared.extend(numbered)
+        return exact_failures(layers, numbered, by_period)
+
+    def failures(*ids: str | None) -> int:
+        fact = literal_rows(spark, {"trip_id": "string"}, [(value,) for value in ids])
+        layers = Layers(spark, {"fct_trips": fact}.get)
+        return checks.run_checks(layers, [checks.Unique("fct_trips", "trip_id")])[0].failures
+
+    monkeypatch.setattr(checks, "_exact_failures", recording)
+    assert failures("a", "b", None, None) == 0 and not compared
+    assert failures("a", "a", "a", "b", "b", "c") == 2 and compared == [0]
+    collision = spark.sql("SELECT 0 AS number, string(NULL) AS period, 1L AS failures")
+    monkeypatch.setattr(checks, "_repeated_hashes", lambda *_: collision)
+    assert failures("a", "b") == 0
