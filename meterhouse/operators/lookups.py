@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.operators.frames import estimated_bytes
+
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 
@@ -14,8 +16,7 @@ def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -
     A larger one is left to a shuffled join, whose hot keys adaptive execution splits. The check
     runs no job.
     """
-    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return F.broadcast(table) if size <= max_bytes else table
+    return F.broadcast(table) if estimated_bytes(table) <= max_bytes else table
 
 
 def is_listed(column: str, catalog: DataFrame, key: str) -> Column:
@@ -33,9 +34,15 @@ def with_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> Data
 
     If the others are few, the rows are filtered where they lie.
     """
-    packed = f"struct({', '.join(key)})"
-    wanted = broadcast_if_small(others.selectExpr(f"{packed} AS _wanted"))
-    return rows.join(wanted, F.expr(f"{packed} = _wanted"), "left_semi")
+    wanted = others.selectExpr(*(f"{column} AS _wanted_{n}" for n, column in enumerate(key)))
+    is_wanted = " AND ".join(f"{column} <=> _wanted_{n}" for n, column in enumerate(key))
+    return rows.join(broadcast_if_small(wanted), F.expr(is_wanted), "left_semi")
+
+
+def narrowed_to(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """`with_keys_of` if that takes no shuffle, else all rows. It lightens a join that follows."""
+    are_few = estimated_bytes(others.selectExpr(*key)) <= MAX_BROADCAST_BYTES
+    return with_keys_of(rows, others, key) if are_few else rows
 
 
 def conform_code(column: str, catalog: DataFrame, key: str, unknown: int) -> Column:

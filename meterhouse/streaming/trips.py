@@ -13,7 +13,7 @@ from meterhouse.functions import wallclock
 from meterhouse.operators.duplicates import keep_first
 from meterhouse.operators.frames import clustered_by, summarize
 from meterhouse.operators.intervals import merge_spells
-from meterhouse.operators.lookups import with_keys_of
+from meterhouse.operators.lookups import narrowed_to, with_keys_of
 from meterhouse.plans import gold, silver
 from meterhouse.plans.star import REVENUE
 from meterhouse.schemas import LOADED_AT, PERIOD
@@ -39,9 +39,9 @@ class FactFeed(StreamJob):
             self.take_in(arrivals, self.trips.days_of(arrivals))
 
     def take_in(self, arrivals: DataFrame, days: Collection[date]) -> None:
-        """Store the new trips. Of the stored ones, only those that arrive again are shuffled."""
+        """Store the new trips. A small batch shuffles only the stored ids that arrive again."""
         self.trips.create(arrivals.schema)
-        known = with_keys_of(self.trips.read_days(days), arrivals, ["trip_id"])
+        known = narrowed_to(self.trips.read_days(days), arrivals, ["trip_id"])
         distinct = keep_first(arrivals, ["trip_id"], order=["trip_id"])
         self.trips.add(distinct.join(known.select("trip_id"), "trip_id", "left_anti"))
 
@@ -80,7 +80,9 @@ class TripSummaryFeed(FactFeed):
     def take_in(self, arrivals: DataFrame, days: Collection[date]) -> None:
         super().take_in(arrivals, days)
         stored, new = self._windowed(self.trips.read_days(days)), self._windowed(arrivals)
-        self.summary.add(self._count(with_keys_of(stored, new, self._KEY)))
+        # Both sides shrink to windows before they meet, so more trips make the join no larger.
+        touched = new.select(*self._KEY).distinct()
+        self.summary.add(with_keys_of(self._count(stored), touched, self._KEY))
 
     def compact(self, partitions: Collection[str]) -> None:
         """Leave one row per window in some partitions. Call it while the job is stopped."""

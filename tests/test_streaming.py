@@ -8,9 +8,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from meterhouse.operators import lookups
 from meterhouse.session import in_own_session
 from meterhouse.streaming import deliveries, ingest, reversals, trips, validation
-from meterhouse.streaming.job import landed_row_stream
+from meterhouse.streaming.job import ByPickupTable, landed_row_stream
 from tests import city
 from tests.city import FIRST_LOAD, LATER_LOAD, data_files, trip, values, write_month
 
@@ -210,3 +211,27 @@ def test_the_last_delivery_of_a_file_wins(spark, catalogs, tmp_path):
         (2, 0, 1, None),
         (1, 0, 1, None),
     ]
+
+
+def test_a_large_batch_joins_trips_once_and_then_only_windows(
+    spark, catalogs, tmp_path, monkeypatch, capsys
+):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(lookups, "broadcast_if_small", lambda table: table)
+    plans, add = [], ByPickupTable.add
+
+    def explaining(table, rows):
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        add(table, rows)
+
+    monkeypatch.setattr(ByPickupTable, "add", explaining)
+    landed = city.landed_frame(spark, [trip(), trip(), trip("2025-01-15 08:30")])
+    no_broadcasts = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    batch = in_own_session(validation.validate(landed, catalogs), no_broadcasts)
+    job = trips.ZoneHourlyDemand(batch.sparkSession, str(tmp_path))
+    job.apply(job.prepare(batch), 0)
+    new_trips, new_windows = plans
+    assert "LeftSemi" not in new_trips
+    assert new_windows.index("LeftSemi") < new_windows.index("HashAggregate")
+    assert values(job.read()) == [(datetime(2025, 1, 15, 8), 1, 2, 36)]
