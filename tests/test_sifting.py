@@ -64,3 +64,12 @@ def test_a_delivery_is_sifted_and_stored_compactly(spark, catalogs, tmp_path, ra
     assert values(job.status(), "valid", "rejected") == [(2, 1)]
     footers = map(pq.read_metadata, data_files(job.fact.path))
     assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
+
+
+def test_a_restaged_period_is_sifted_with_its_rivals(layers_of, warehouse, ranked_rows):
+    layers = layers_of([*ALIKE, trip("2025-02-02")])
+    warehouse.update_staged(layers)
+    warehouse.update_staged(layers, restage=["2025-02"])
+    assert ranked_rows == [len(ALIKE), 2]
+    restaged = warehouse.tables["stage_trips"].read(["2025-02"])
+    assert values(restaged, "rejection_reason") == ["duplicate", None]
