@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from meterhouse.session import copy_session
 from meterhouse.sources import splits
 from meterhouse.sources.dataset import read_table
+from meterhouse.sources.monthly_files import source_file
 from meterhouse.streaming.job import landed_row_stream
 from tests import city
 from tests.city import data_files, trip
@@ -67,3 +68,11 @@ def test_landing_sorts_one_split_at_a_time(spark, write_trips, warehouse, tmp_pa
 def test_waiting_files_are_split(spark, write_trips, tmp_path):
     write_trips(tmp_path / "trip_files_new.parquet")
     assert_bounded(task_sizes(read_table(spark, str(tmp_path), "trip_files_new")))
+
+
+@pytest.mark.parametrize("partitions", [None, [source_file("2025-01")]])
+def test_what_one_task_stored_is_read_by_many(spark, write_trips, warehouse, tmp_path, partitions):
+    write_trips(tmp_path / "trips.parquet")
+    warehouse.landing.append(spark.read.parquet(str(tmp_path / "trips.parquet")).coalesce(1))
+    sizes = task_sizes(warehouse.landing.read(partitions))
+    assert sum(sizes) == TRIPS and max(sizes) < TRIPS / 2
