@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from meterhouse.plans import queries
 from meterhouse.session import copy_session
 from meterhouse.sources import splits
 from meterhouse.sources.dataset import read_table
@@ -70,6 +71,11 @@ def test_waiting_files_are_split(spark, write_trips, tmp_path):
     assert_bounded(task_sizes(read_table(spark, str(tmp_path), "trip_files_new")))
 
 
+def test_derived_layers_start_from_small_splits(spark, write_trips, tmp_path):
+    write_trips(tmp_path / "raw_trips.parquet")
+    assert_bounded(task_sizes(queries.bronze_trips(spark, str(tmp_path))))
+
+
 @pytest.mark.parametrize("partitions", [None, [source_file("2025-01")]])
 def test_what_one_task_stored_is_read_by_many(spark, write_trips, warehouse, tmp_path, partitions):
     write_trips(tmp_path / "trips.parquet")
