@@ -19,7 +19,7 @@ from meterhouse.operators.alignment import align, has_bad_value
 from meterhouse.operators.frames import literal_rows, union_all
 from meterhouse.schemas import FILE_COLUMNS, LANDING_COLUMNS, LOADED_AT, SOURCE_FILE
 from meterhouse.session import concurrently
-from meterhouse.sources import filesystem
+from meterhouse.sources import filesystem, splits
 from meterhouse.sources.errors import SPARK_ERRORS, describe_error
 
 log = logging.getLogger(__name__)
@@ -93,7 +93,10 @@ def scan_aligned(
     layouts, given_up = _group_by_layout(spark, source_dir, names)
 
     def read(schema: StructType, parts: list[Part]) -> DataFrame:
-        return with_source_file(spark.read.schema(schema).parquet(*(part.path for part in parts)))
+        paths = [part.path for part in parts]
+        return splits.scan(
+            spark, lambda own: with_source_file(own.read.schema(schema).parquet(*paths))
+        )
 
     for schema, parts in layouts.items():
         if is_bad := has_bad_value(schema, FILE_COLUMNS):

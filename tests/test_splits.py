@@ -10,10 +10,10 @@ from meterhouse.plans import queries
 from meterhouse.session import copy_session
 from meterhouse.sources import splits
 from meterhouse.sources.dataset import read_table
-from meterhouse.sources.monthly_files import source_file
+from meterhouse.sources.monthly_files import file_name, scan_aligned, source_file
 from meterhouse.streaming.job import landed_row_stream
 from tests import city
-from tests.city import data_files, trip
+from tests.city import FIRST_LOAD, data_files, trip
 
 TRIPS = 4000
 MAX_TRIPS_IN_SPLIT = 800
@@ -82,3 +82,8 @@ def test_what_one_task_stored_is_read_by_many(spark, write_trips, warehouse, tmp
     warehouse.landing.append(spark.read.parquet(str(tmp_path / "trips.parquet")).coalesce(1))
     sizes = task_sizes(warehouse.landing.read(partitions))
     assert sum(sizes) == TRIPS and max(sizes) < TRIPS / 2
+
+
+def test_a_large_monthly_file_is_split(spark, write_trips, tmp_path):
+    write_trips(tmp_path / file_name("2025-01"))
+    assert_bounded(task_sizes(scan_aligned(spark, str(tmp_path), FIRST_LOAD).rows))
