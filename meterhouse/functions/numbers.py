@@ -18,10 +18,23 @@ def round_to_cents(number: str) -> str:
 
 def to_decimal(number: str, precision: int = 10) -> str:
     """A double as ``decimal(precision,2)``. Values near half a cent must be rounded first."""
-    cents = f"cast(cast(rint({number} * 100D) AS bigint) AS decimal({precision},0))"
+    return from_hundredths(f"rint({number} * 100D)", precision)
+
+
+def from_hundredths(number: str, precision: int) -> str:
+    """So many hundredths, their fraction cut off, as ``decimal(precision,2)``."""
+    cents = f"cast(cast({number} AS bigint) AS decimal({precision},0))"
     return f"cast({cents} * 0.01 AS decimal({precision},2))"
 
 
+def fitting_decimal(number: str) -> str:
+    """`to_decimal` for a number that is known to fit; any other fails, even outside ANSI mode.
+
+    Spark multiplies decimals as big numbers, but casts an interval's seconds in plain integers.
+    """
+    return f"cast(cast(rint({number} * 100D) AS bigint) * INTERVAL '0.01' SECOND AS decimal(10,2))"
+
+
 def positive_or_null(number: str) -> str:
     """The number if it is above zero, else null."""
     return f"if({number} > 0, {number}, NULL)"

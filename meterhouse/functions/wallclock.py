@@ -32,6 +32,11 @@ def hour_start(time: str) -> str:
     return f"cast({day_of(time)} AS timestamp_ntz) + hour({time}) * INTERVAL 1 HOUR"
 
 
+def month_key(time: str) -> str:
+    """The month as the number YYYYMM, which is far cheaper to make than its text."""
+    return f"(year({time}) * 100 + month({time}))"
+
+
 def date_key(time: str) -> str:
     """The day as the number YYYYMMDD."""
     return f"(year({time}) * 10000 + month({time}) * 100 + day({time}))"
@@ -47,6 +52,12 @@ def year_month(time: str) -> str:
     return f"substring(cast({day_of(time)} AS string), 1, 7)"
 
 
+def is_outside_month(time: str, text: str) -> str:
+    """Whether `year_month` differs from a YYYY-MM text. Equal numbers spare printing the date."""
+    is_inside = f"{month_key(time)} = try_cast(replace({text}, '-') AS int)"
+    return f"(({is_inside}) IS NOT TRUE AND {year_month(time)} != {text})"
+
+
 def month_number(text: str) -> str:
     """A YYYY-MM text as a running count of months, so that months can be subtracted."""
     return f"(try_cast(left({text}, 4) AS int) * 12 + try_cast(right({text}, 2) AS int))"

@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 from meterhouse.operators.frames import literal_rows, summarize
 from meterhouse.operators.lookups import is_listed
 from meterhouse.sources.scratch import materialize
+from meterhouse.sources.splits import with_sized_shuffles
 
-# A key is hot if it would add a quarter to an average shuffle partition, and a sample of one row
-# in a thousand holds it at least five times.
+# A key is hot if it would add a quarter to an average shuffle partition or fill a task alone, and a
+# sample of one row in a thousand holds it at least five times.
 SAMPLE_FRACTION = 0.001
 HOT_PARTITION_SHARE = 0.25
 MIN_HOT_SAMPLES = 5
 # More hot keys than this are looked up by a join, and not in a list within the plan.
 MAX_LISTED_HOT_KEYS = 1000
 ROWS_PER_BUCKET = 500_000
+# A shuffle gets more partitions than the session asks for if a task would rank more than this.
+ROWS_PER_TASK = 500_000
 # The most repeated hashes that are broadcast, at 8 bytes each, and the most copies of one that any
 # task ranks with ease.
 MAX_SIFTED_HASHES = 4_000_000
@@ -46,11 +49,13 @@ class Sifted(NamedTuple):
         single: Rows that have none.
         repeated: All other rows. Some of them may turn out to have none either.
         may_be_hot: Whether a key may have more than `MAX_PLAIN_COPIES` copies.
+        are_many: Whether the repeated rows are too many for the session's shuffle partitions.
     """
 
     single: DataFrame
     repeated: DataFrame
     may_be_hot: bool
+    are_many: bool
 
 
 def sift_repeats(rows: DataFrame, alike: Sequence[str]) -> Sifted | None:
@@ -61,8 +66,9 @@ def sift_repeats(rows: DataFrame, alike: Sequence[str]) -> Sifted | None:
     """
     row_hash = f"xxhash64({', '.join(alike)})"
     counts = summarize(rows, [f"{row_hash} AS _hash"], n="count(*)")
-    repeats = materialize(counts.where("n > 1"))
-    hashes, most_copies = repeats.selectExpr("count(*)", "coalesce(max(n), 0)").first()
+    repeats = materialize(with_sized_shuffles(counts.where("n > 1")))
+    sizes = repeats.selectExpr("count(*)", "coalesce(max(n), 0)", "coalesce(sum(n), 0)")
+    hashes, most_copies, repeated_rows = sizes.first()
     if hashes > MAX_SIFTED_HASHES:
         return None
     listed, is_repeated = F.broadcast(repeats.select("_hash")), F.expr(f"{row_hash} = _hash")
@@ -70,6 +76,7 @@ def sift_repeats(rows: DataFrame, alike: Sequence[str]) -> Sifted | None:
         rows.join(listed, is_repeated, "left_anti"),
         rows.join(listed, is_repeated, "left_semi"),
         most_copies > MAX_PLAIN_COPIES,
+        _tasks_beyond_usual(rows, repeated_rows) is not None,
     )
 
 
@@ -97,7 +104,7 @@ def mark_duplicates(
 
     Ordinary keys take one shuffle. Hot keys, found by a sampling job that runs at once, take a way
     of their own on which no task has to hold all copies of a key. The sample only picks the way;
-    every row is kept and the marks are exact on both.
+    every row is kept and the marks are exact on both. It also sizes the shuffle of a large table.
 
     Args:
         rows: Input.
@@ -112,12 +119,14 @@ def mark_duplicates(
     hot, cluster_rows = _sample_counts(probe.rows, key_hash, cluster_by)
     is_hot = _is_among(rows, key_hash, hot) if hot else None
     ordinary = rows if is_hot is None else rows.where(~is_hot)
+    tasks = _tasks_beyond_usual(rows, sum(cluster_rows.values()))
     if cluster_by:
         bucketed = ordinary.withColumn("_bucket", _bucket(cluster_by, cluster_rows, keys))
-        marked = mark_directly(bucketed.repartition("_bucket"), [*keys, "_bucket"], order)
-        marked = marked.drop("_bucket")
+        spread = bucketed.repartition(*([tasks] if tasks else []), "_bucket")
+        marked = mark_directly(spread, [*keys, "_bucket"], order).drop("_bucket")
     else:
-        marked = mark_directly(ordinary, keys, order)
+        spread = ordinary.repartition(tasks, *keys) if tasks else ordinary
+        marked = mark_directly(spread, keys, order)
     if is_hot is None:
         return marked
     return marked.unionByName(_mark_hot(rows.where(is_hot), keys, order))
@@ -132,12 +141,18 @@ def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _tasks_beyond_usual(rows: DataFrame, row_count: float) -> int | None:
+    """How many tasks should rank so many rows; None if the session's shuffle partitions do."""
+    tasks = ceil(row_count / ROWS_PER_TASK)
+    return tasks if tasks > _shuffle_partitions(rows) else None
+
+
 def _sample_counts(
     rows: DataFrame, key_hash: str, cluster_by: str | None
 ) -> tuple[list[int], dict[int, float]]:
     """From one sample: the hashes of the hot keys, and the rows under each hash of a cluster.
 
-    No more keys can be hot than a fixed multiple of the shuffle partitions.
+    No more keys can be hot than a fixed multiple of the tasks that rank the rows.
     """
     partitions = _shuffle_partitions(rows)
     cluster_hash = f"xxhash64({cluster_by or 0})"
@@ -148,7 +163,8 @@ def _sample_counts(
     ordered = counts.where(f"n >= {MIN_HOT_SAMPLES}").orderBy(F.desc("is_cluster"), F.desc("n"))
     largest = ordered.take(_MAX_SIZED_CLUSTERS + ceil(partitions / HOT_PARTITION_SHARE))
     clusters = {row.hash: row.n for row in largest if row.is_cluster}
-    threshold = HOT_PARTITION_SHARE * sum(clusters.values()) / partitions
+    usual_share = sum(clusters.values()) / partitions
+    threshold = min(HOT_PARTITION_SHARE * usual_share, ROWS_PER_TASK * SAMPLE_FRACTION)
     hot = [row.hash for row in largest if not row.is_cluster and row.n >= threshold]
     return hot, {cluster: n / SAMPLE_FRACTION for cluster, n in clusters.items()}
 

@@ -118,11 +118,16 @@ def altered_periods(stored: Layers, catalogs: Catalogs) -> set[str | None]:
 
     Adding or dropping a code that a period uses changes how many of its rows show that code, so
     comparing such counts is exact. It doesn't matter which catalogs the rows were staged with.
+    Only unknown zones need telling apart, so the counts stay few however many routes there are.
     """
-    columns = [PERIOD, *(code for code, _, _ in CODES), *_ZONE_COLUMNS]
+    columns = [PERIOD, *(code for code, _, _ in CODES)]
+    for end in _ENDS:
+        is_known = f"is_known_{end}_location"
+        columns += [is_known, f"if({is_known}, NULL, {end}_location_id) AS unknown_{end}_zone"]
     wanted = stored.using(**catalogs).conformed_trips().selectExpr(*columns, "1 AS side")
     found = stored["stage_trips"].selectExpr(*columns, "-1 AS side")
-    counts = summarize(wanted.union(found), columns, surplus="sum(side)", is_landed="any(side = 1)")
+    keys = wanted.columns[:-1]
+    counts = summarize(wanted.union(found), keys, surplus="sum(side)", is_landed="any(side = 1)")
     periods = summarize(counts, [PERIOD], is_altered="any(surplus != 0) AND any(is_landed)")
     return {row[PERIOD] for row in periods.where("is_altered").collect()}
 

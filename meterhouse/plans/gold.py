@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterhouse.functions import wallclock
+from meterhouse.functions import numbers, wallclock
 from meterhouse.operators.frames import date_spine, minute_spine
 from meterhouse.operators.lookups import with_attributes
 from meterhouse.plans.silver import AMOUNTS
@@ -17,8 +17,14 @@ RUSH_HOURS = (7, 8, 9, 16, 17, 18, 19)
 
 
 def average_speed(miles: str, minutes: str) -> str:
-    """SQL for miles per hour to two places; null unless the duration is positive, never capped."""
-    return f"if({minutes} > 0, cast({miles} * 60 / {minutes} AS decimal(12,2)), NULL)"
+    """SQL for miles per hour to two places; null unless the duration is positive, never capped.
+
+    Dividing decimals is slow. Both have two places, and a double holds their hundredths exactly and
+    the quotient closely enough to round it as decimals would, halves away from zero.
+    """
+    hundredths = f"6000D * rint({miles} * 100D) / rint({minutes} * 100D)"
+    rounded = numbers.from_hundredths(f"{hundredths} + if({miles} < 0, -0.5D, 0.5D)", 12)
+    return f"if({minutes} > 0, {rounded}, NULL)"
 
 
 def fct_trips(valid: DataFrame, lineage: Sequence[str] = (PERIOD, LOADED_AT)) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from meterhouse.operators.frames import summarize
 from meterhouse.plans.bronze import period_of
 from meterhouse.schemas import LOADED_AT, PERIOD, SOURCE_FILE
+from meterhouse.sources.scratch import materialize
 from meterhouse.sources.tables import Editions, PartitionedTable
 
 log = logging.getLogger(__name__)
@@ -52,15 +53,26 @@ def outdated_periods(
     Only ``loaded_files`` can count as empty. Any other file that the source lacks may just have
     been archived, and its period keeps its rows.
     """
+    if loaded_files:
+        source, target = _latest_loads(source, target)
     outdated = changed_periods(source, target).select(PERIOD)
     if loaded_files:
         held = target.select(PERIOD, SOURCE_FILE).where(F.col(SOURCE_FILE).isin(*loaded_files))
-        filled = source.select(SOURCE_FILE).distinct()
-        emptied = held.distinct().join(filled, SOURCE_FILE, "left_anti")
+        emptied = held.join(source.select(SOURCE_FILE), SOURCE_FILE, "left_anti")
         outdated = outdated.union(emptied.select(PERIOD))
     return {row[PERIOD] for row in outdated.collect()}
 
 
+def _latest_loads(source: DataFrame, target: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both tables as one row per file with its latest load time, from one pass over each."""
+    files = [PERIOD, SOURCE_FILE]
+    sides = source.selectExpr(*files, LOADED_AT, "true AS in_source").unionByName(
+        target.selectExpr(*files, LOADED_AT, "false AS in_source")
+    )
+    loads = materialize(summarize(sides, [*files, "in_source"], **{LOADED_AT: f"max({LOADED_AT})"}))
+    return loads.where("in_source"), loads.where("NOT in_source")
+
+
 def editions_by_period(files: Editions) -> Editions:
     """The editions of the landing table's files as those of their periods."""
     editions = {}

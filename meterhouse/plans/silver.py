@@ -22,8 +22,10 @@ from meterhouse.operators.duplicates import (
 from meterhouse.operators.frames import aliased, clustered_by
 from meterhouse.operators.lookups import conform_code, is_listed
 from meterhouse.operators.rules import first_broken_rule
+from meterhouse.plans.bronze import period_of
 from meterhouse.schemas import LOADED_AT, PERIOD, SOURCE_FILE, catalog_key
 from meterhouse.settings import Limits
+from meterhouse.sources.splits import count_splits
 
 Catalogs = Mapping[str, DataFrame]
 
@@ -81,7 +83,7 @@ NATURAL_KEY = (
 COPY_ORDER = (f"{LOADED_AT} DESC", SOURCE_FILE)
 
 MONTH_OF_PICKUP = wallclock.year_month("pickup_datetime")
-IS_STRAY = f"{MONTH_OF_PICKUP} != {PERIOD}"
+IS_STRAY = wallclock.is_outside_month("pickup_datetime", PERIOD)
 
 
 def row_rules(limits: Limits = Limits()) -> dict[str, str]:
@@ -134,7 +136,7 @@ def _keyed(bronze: DataFrame) -> DataFrame:
         "store_and_fwd_flag": text.normalize_code(unfused("store_and_fwd_flag")),
         "request_source": text.blank_to_null(text.normalize_code("request_source")),
     }
-    typed = {name: numbers.to_decimal(name) if name in DECIMALS else name for name in cleaned}
+    typed = {name: numbers.fitting_decimal(name) if name in DECIMALS else name for name in cleaned}
     key = dict(zip(TRIP_KEY, fingerprint(list(cleaned)), strict=True))
     return bronze.selectExpr(*aliased(cleaned), *LINEAGE).selectExpr(
         *aliased(key), *aliased(typed), *LINEAGE
@@ -263,7 +265,8 @@ def stage_for_write(
     if sifted is None:
         return stage(bronze, catalogs, limits, within, partition_column)
     single = with_trip_key(sifted.single).selectExpr("*", "false AS is_duplicate")
-    ranked = mark_copies(sifted.repeated, within, find_hot_trips=sifted.may_be_hot)
+    needs_sample = sifted.may_be_hot or sifted.are_many
+    ranked = mark_copies(sifted.repeated, within, find_hot_trips=needs_sample)
     return _judge(single.unionByName(clustered_by(ranked, partition_column)), catalogs, limits)
 
 
@@ -282,8 +285,9 @@ def _judge(marked: DataFrame, catalogs: Catalogs, limits: Limits) -> DataFrame:
 
 def with_rivals(bronze: DataFrame, periods: Collection[str]) -> DataFrame:
     """The rows of some periods, and the strays elsewhere that might outrank one of their trips."""
-    month = F.expr(wallclock.year_month(BUSINESS_COLUMNS["pickup_datetime"]))
-    return bronze.where(F.col(PERIOD).isin(*periods) | month.isin(*periods))
+    month = F.expr(wallclock.month_key(BUSINESS_COLUMNS["pickup_datetime"]))
+    months = [int(period.replace("-", "")) for period in periods if period_of(period) == period]
+    return bronze.where(month.isin(months) | F.col(PERIOD).isin(*periods))
 
 
 def stage_first_copies(
@@ -292,9 +296,13 @@ def stage_first_copies(
     """The rows of `stage` that are their trip's first copy, which include all valid ones.
 
     Later copies are dropped before the shuffle, so this is the cheaper way to the valid trips
-    when nobody needs the quarantine.
+    when nobody needs the quarantine. More than one split of rows is ranked by `mark_copies`
+    instead, whose sample sizes the shuffle so that no task's share grows with the table.
     """
-    first_copies = keep_first(with_trip_key(bronze), [*TRIP_KEY, *within], COPY_ORDER)
+    if count_splits(bronze) > 1:
+        first_copies = mark_copies(bronze, within).where("NOT is_duplicate").drop("is_duplicate")
+    else:
+        first_copies = keep_first(with_trip_key(bronze), [*TRIP_KEY, *within], COPY_ORDER)
     return classify(conform(first_copies, catalogs), row_rules(limits))
 
 

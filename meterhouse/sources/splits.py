@@ -5,13 +5,19 @@ split of 128 MB would so hand one task over a gigabyte of rows.
 """
 
 from collections.abc import Callable
+from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from meterhouse.operators.frames import estimated_bytes
-from meterhouse.session import copy_session, hand_over
+from meterhouse.session import copy_session, hand_over, in_own_session
 
 SPLIT_BYTES = 16 * 1024 * 1024
+# A task that meets more partitions than this sorts the rest of its rows.
+MAX_OPEN_FILES = 32
+
+# Spark puts the size of a source that it knows nothing about above this.
+_UNKNOWN_BYTES = 2**56
 
 # Opens some files, as a batch or a stream, in the session that it is given.
 Opener = Callable[[SparkSession], DataFrame]
@@ -33,3 +39,37 @@ def scan(spark: SparkSession, open_files: Opener) -> DataFrame:
     """`in_small_splits` for a batch. Files that fit into one split need no session of their own."""
     rows = open_files(spark)
     return rows if estimated_bytes(rows) <= SPLIT_BYTES else in_small_splits(spark, open_files)
+
+
+def count_splits(rows: DataFrame) -> int:
+    """How many splits the sources of the rows fill, as far as their sizes are known."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
+    return ceil(sum(size for size in sizes if size < _UNKNOWN_BYTES) / SPLIT_BYTES)
+
+
+def partitioned_writer(rows: DataFrame, column: str) -> DataFrameWriter:
+    """A writer whose tasks keep a file open per partition, and so needn't hold and sort their rows.
+
+    Rows from one split are few enough to sort. Cached rows would lose their cache on the way.
+    """
+    if count_splits(rows) > 1 and not (rows.storageLevel.useMemory or rows.storageLevel.useDisk):
+        unsorted = {"spark.sql.maxConcurrentOutputFileWriters": str(MAX_OPEN_FILES)}
+        rows = in_own_session(rows, unsorted)
+    return rows.write.partitionBy(column)
+
+
+def with_sized_shuffles(rows: DataFrame) -> DataFrame:
+    """The rows in a session whose shuffles have a task for each split of their sources, at least.
+
+    Small tasks are still merged, but only up to half a split of shuffled bytes.
+    """
+    tasks = count_splits(rows)
+    if tasks <= 1:
+        return rows
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sized = {
+        "spark.sql.shuffle.partitions": str(max(tasks, usual)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(SPLIT_BYTES // 2),
+    }
+    return in_own_session(rows, sized)

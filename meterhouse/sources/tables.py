@@ -243,7 +243,7 @@ class PartitionedTable:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """A row group can't be split, so none is made larger than a reader's split."""
-        writer = rows.write.partitionBy(self.partition_column)
+        writer = splits.partitioned_writer(rows, self.partition_column)
         writer = writer.option("compression", COMPRESSION)
         return writer.option("parquet.block.size", splits.SPLIT_BYTES)
 
