@@ -5,6 +5,9 @@ which moves the times that daylight saving skips. Field extraction, subtraction
 ``date`` don't, so only those are used here.
 """
 
+import re
+from collections.abc import Iterable
+
 from meterhouse.functions.numbers import to_decimal
 
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
@@ -58,6 +61,23 @@ def is_outside_month(time: str, text: str) -> str:
     return f"(({is_inside}) IS NOT TRUE AND {year_month(time)} != {text})"
 
 
+def is_in_months(time: str, months: Iterable[str]) -> str:
+    """Whether the time lies in one of some YYYY-MM months. Any other text matches nothing.
+
+    It is compared with the ends of each run of adjacent months, so no date is worked out per row.
+    """
+
+    def start(number: int) -> str:
+        return f"TIMESTAMP_NTZ '{number // 12:04d}-{number % 12 + 1:02d}-01 00:00:00'"
+
+    proper = (month for month in months if re.fullmatch("[0-9]{4}-(0[1-9]|1[0-2])", month))
+    numbers = {int(month[:4]) * 12 + int(month[5:]) - 1 for month in proper}
+    edges = sorted(numbers ^ {number + 1 for number in numbers})
+    runs = zip(edges[::2], edges[1::2], strict=True)
+    spans = [f"{time} >= {start(first)} AND {time} < {start(end)}" for first, end in runs]
+    return f"({' OR '.join(spans) or 'false'})"
+
+
 def month_number(text: str) -> str:
     """A YYYY-MM text as a running count of months, so that months can be subtracted."""
     return f"(try_cast(left({text}, 4) AS int) * 12 + try_cast(right({text}, 2) AS int))"

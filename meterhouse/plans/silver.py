@@ -22,7 +22,6 @@ from meterhouse.operators.duplicates import (
 from meterhouse.operators.frames import aliased, clustered_by
 from meterhouse.operators.lookups import conform_code, is_listed
 from meterhouse.operators.rules import first_broken_rule
-from meterhouse.plans.bronze import period_of
 from meterhouse.schemas import LOADED_AT, PERIOD, SOURCE_FILE, catalog_key
 from meterhouse.settings import Limits
 from meterhouse.sources.splits import count_splits
@@ -285,9 +284,8 @@ def _judge(marked: DataFrame, catalogs: Catalogs, limits: Limits) -> DataFrame:
 
 def with_rivals(bronze: DataFrame, periods: Collection[str]) -> DataFrame:
     """The rows of some periods, and the strays elsewhere that might outrank one of their trips."""
-    month = F.expr(wallclock.month_key(BUSINESS_COLUMNS["pickup_datetime"]))
-    months = [int(period.replace("-", "")) for period in periods if period_of(period) == period]
-    return bronze.where(month.isin(months) | F.col(PERIOD).isin(*periods))
+    is_picked_up = wallclock.is_in_months(BUSINESS_COLUMNS["pickup_datetime"], periods)
+    return bronze.where(F.expr(is_picked_up) | F.col(PERIOD).isin(*periods))
 
 
 def stage_first_copies(
