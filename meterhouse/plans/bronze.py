@@ -5,11 +5,15 @@ import re
 from pyspark.sql import DataFrame
 
 from meterhouse.schemas import FILE_COLUMNS, LOADED_AT, PERIOD, SOURCE_FILE
+from meterhouse.sources.monthly_files import LINEAGE_FOLDER, NAME_PREFIX
 
 # The period inside a file name, and the name under which the zone catalog is published.
 PERIOD_IN_NAME = "[0-9]{4}-[0-9]{2}"
 ZONE_CATALOG_FILE = "taxi_zone_lookup.csv"
 
+# What the lineage of a loaded file has before its first digit. No period can begin in there.
+_USUAL_START = re.match("[^0-9]*", LINEAGE_FOLDER + NAME_PREFIX)[0]
+
 
 def period_of(source_file: str | None) -> str | None:
     """The period that `bronze_trips` gives the rows of a file."""
@@ -22,7 +26,10 @@ def bronze_trips(landed: DataFrame) -> DataFrame:
 
     The landing table is partitioned by file, so a filter on the period skips whole files.
     """
-    period = f"regexp_substr({SOURCE_FILE}, '{PERIOD_IN_NAME}') AS {PERIOD}"
+    # The search runs for every row and tries each position, so it skips the usual start of a name.
+    rest = f"string(substring(binary({SOURCE_FILE}), {len(_USUAL_START.encode()) + 1}))"
+    searched = f"if(startswith({SOURCE_FILE}, '{_USUAL_START}'), {rest}, {SOURCE_FILE})"
+    period = f"regexp_substr({searched}, '{PERIOD_IN_NAME}') AS {PERIOD}"
     return landed.selectExpr(*FILE_COLUMNS, SOURCE_FILE, period, LOADED_AT)
 
 
