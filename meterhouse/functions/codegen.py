@@ -8,5 +8,7 @@ def unfused(column: str) -> str:
     21 columns of a trip makes that method larger than the 8,000 bytes that the JVM will compile,
     and interpreted it runs about ten times slower. A projection with a lambda in it is generated
     on its own, as many small methods, whatever the session's settings are.
+
+    The lambda itself is interpreted, so it stands in a branch that hardly any value takes.
     """
-    return f"transform(array({column}), value -> value)[0]"
+    return f"if(xxhash64({column}) = 0, transform(array({column}), value -> value)[0], {column})"
