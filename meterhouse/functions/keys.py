@@ -18,8 +18,11 @@ def fingerprint(columns: Sequence[str]) -> list[str]:
 
 
 def surrogate_key(halves: Sequence[str]) -> str:
-    """A fingerprint as 32 hex digits."""
-    return " || ".join(f"lpad(hex({half}), 16, '0')" for half in halves)
+    """A fingerprint as 32 hex digits. Padding is slow, and only one half in sixteen needs it."""
+    return " || ".join(
+        f"if(shiftright({half}, 60) = 0, lpad(hex({half}), 16, '0'), hex({half}))"
+        for half in halves
+    )
 
 
 def key_halves(key: str) -> list[str]:
