@@ -63,6 +63,9 @@ def sift_repeats(rows: DataFrame, alike: Sequence[str]) -> Sifted | None:
 
     A job that runs at once shuffles one hash per row, and the hashes that repeat are broadcast, so
     the rows stay where they lie. None if too many repeat for that; all rows then have to be ranked.
+
+    A second job copies the repeated rows to scratch space. Spark would otherwise move later filters
+    in front of the join, and scan all rows again for each sample or branch of the repeated ones.
     """
     row_hash = f"xxhash64({', '.join(alike)})"
     counts = summarize(rows, [f"{row_hash} AS _hash"], n="count(*)")
@@ -74,7 +77,7 @@ def sift_repeats(rows: DataFrame, alike: Sequence[str]) -> Sifted | None:
     listed, is_repeated = F.broadcast(repeats.select("_hash")), F.expr(f"{row_hash} = _hash")
     return Sifted(
         rows.join(listed, is_repeated, "left_anti"),
-        rows.join(listed, is_repeated, "left_semi"),
+        materialize(rows.join(listed, is_repeated, "left_semi")),
         most_copies > MAX_PLAIN_COPIES,
         _tasks_beyond_usual(rows, repeated_rows) is not None,
     )

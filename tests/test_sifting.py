@@ -2,6 +2,7 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from meterhouse.operators import duplicates
 from meterhouse.plans import silver
@@ -73,3 +74,14 @@ def test_a_restaged_period_is_sifted_with_its_rivals(layers_of, warehouse, ranke
     assert ranked_rows == [len(ALIKE), 2]
     restaged = warehouse.tables["stage_trips"].read(["2025-02"])
     assert values(restaged, "rejection_reason") == ["duplicate", None]
+
+
+def test_work_on_the_repeated_rows_does_not_read_the_others_again(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+    is_read = F.udf(lambda _: rows_read.add(1) or True, "boolean").asNondeterministic()
+    rows = spark.range(100).where(is_read("id")).selectExpr("greatest(id, 2) AS key")
+    repeated = duplicates.sift_repeats(rows, ["key"]).repeated
+    rows_read.value = 0
+    marked = duplicates.mark_duplicates(repeated, ["key"], ["key"])
+    assert values(marked, "is_duplicate") == [False, True, True]
+    assert rows_read.value == 0
