@@ -83,8 +83,12 @@ def sift_repeats(rows: DataFrame, alike: Sequence[str]) -> Sifted | None:
     )
 
 
+def _window(keys: Sequence[str], order: Sequence[str]) -> str:
+    return f"(PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
+
+
 def _position(keys: Sequence[str], order: Sequence[str]) -> str:
-    return f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
+    return f"row_number() OVER {_window(keys, order)}"
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -136,8 +140,12 @@ def mark_duplicates(
 
 
 def mark_directly(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The marks of `mark_duplicates` from a plain window, with no job and no care for hot keys."""
-    return rows.selectExpr("*", f"{_position(keys, order)} > 1 AS is_duplicate")
+    """The marks of `mark_duplicates` from a plain window, with no job and no care for hot keys.
+
+    A duplicate is a row that follows another. Were the mark a rank, a filter on it would have Spark
+    sort before the shuffle too, where a task holds a whole row group however large that is.
+    """
+    return rows.selectExpr("*", f"lag(true, 1, false) OVER {_window(keys, order)} AS is_duplicate")
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:

@@ -295,7 +295,7 @@ def stage_first_copies(
 
     Later copies are dropped before the shuffle, so this is the cheaper way to the valid trips
     when nobody needs the quarantine. More than one split of rows is ranked by `mark_copies`
-    instead, whose sample sizes the shuffle so that no task's share grows with the table.
+    instead, which sorts only after a shuffle that its sample has sized.
     """
     if count_splits(bronze) > 1:
         first_copies = mark_copies(bronze, within).where("NOT is_duplicate").drop("is_duplicate")

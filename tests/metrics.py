@@ -8,6 +8,17 @@ from pyspark.sql import SparkSession
 
 def execution_memory(spark: SparkSession, action: Callable[[], object]) -> int:
     """The bytes that the action's tasks took for sorts, joins and aggregations."""
+    return sum(stage.peakExecutionMemory() for stage in stages_of(spark, action))
+
+
+def memory_before_shuffle(spark: SparkSession, action: Callable[[], object], rows: int) -> int:
+    """The same for the one stage that shuffles at least so many rows."""
+    (stage,) = (s for s in stages_of(spark, action) if s.shuffleWriteRecords() >= rows)
+    return stage.peakExecutionMemory()
+
+
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """Run the action, and return Spark's figures for each of its stages."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -19,4 +30,4 @@ def execution_memory(spark: SparkSession, action: Callable[[], object]) -> int:
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for job in jobs for stage in job.stageIds}
     assert stages
-    return sum(store.lastStageAttempt(stage).peakExecutionMemory() for stage in stages)
+    return [store.lastStageAttempt(stage) for stage in stages]
