@@ -9,12 +9,14 @@ from math import ceil
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from meterhouse.operators.frames import estimated_bytes
+from meterhouse.operators.frames import clustered_by, estimated_bytes, summarize
 from meterhouse.session import copy_session, hand_over, in_own_session
 
 SPLIT_BYTES = 16 * 1024 * 1024
-# A task that meets more partitions than this sorts the rest of its rows.
+# A task that meets this many partitions sorts the rest of its rows.
 MAX_OPEN_FILES = 32
+# If such a task would have more rows than this, they are gathered by partition first.
+MAX_SORTED_ROWS = 1_000_000
 
 # Spark puts the size of a source that it knows nothing about above this.
 _UNKNOWN_BYTES = 2**56
@@ -59,6 +61,25 @@ def partitioned_writer(rows: DataFrame, column: str) -> DataFrameWriter:
     return rows.write.partitionBy(column)
 
 
+def sorts_too_much(rows: DataFrame, column: str) -> bool:
+    """Whether `partitioned_writer` would have a task sort more than `MAX_SORTED_ROWS` rows.
+
+    That takes a large row group that mixes many partitions. For rows from several splits, a job
+    that reads only the column finds out at once.
+    """
+    if count_splits(rows) <= 1 or rows.count() <= MAX_SORTED_ROWS:
+        return False
+    placed = rows.selectExpr("spark_partition_id() AS _task", column)
+    files = summarize(placed, ["_task", column], _rows="count(*)")
+    tasks = summarize(files, ["_task"], files="count(*)", n="sum(_rows)")
+    return not tasks.where(f"files >= {MAX_OPEN_FILES} AND n > {MAX_SORTED_ROWS}").isEmpty()
+
+
+def arranged_for_write(rows: DataFrame, column: str) -> DataFrame:
+    """Rows in any order, gathered by partition only if a task would otherwise sort too many."""
+    return clustered_by(rows, column) if sorts_too_much(rows, column) else rows
+
+
 def with_sized_shuffles(rows: DataFrame) -> DataFrame:
     """The rows in a session whose shuffles have a task for each split of their sources, at least.
 

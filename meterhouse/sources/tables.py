@@ -173,9 +173,14 @@ class PartitionedTable:
         self._note(rebuilt)
         return self._scan(rebuilt, None)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows that have the table's columns."""
+    def append(self, rows: DataFrame, are_clustered: bool = False) -> None:
+        """Add rows that have the table's columns.
+
+        ``are_clustered`` says that they are gathered by partition, which saves looking at them.
+        """
         self.create(rows.schema)
+        if not are_clustered:
+            rows = splits.arranged_for_write(rows, self.partition_column)
         # By default all appends stage in one folder, and would commit what a killed one left there.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
         self._writer(rows).options(**attempt).mode("append").parquet(self.path)

@@ -114,4 +114,5 @@ class ByPickupTable(PartitionedTable):
 
     def add(self, rows: DataFrame) -> None:
         """Append rows from `with_place`, in few files and in the order of their days."""
-        self.append(clustered_by(rows, self.partition_column).sortWithinPartitions(*PICKUP_PLACE))
+        ordered = clustered_by(rows, self.partition_column).sortWithinPartitions(*PICKUP_PLACE)
+        self.append(ordered, are_clustered=True)

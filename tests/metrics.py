@@ -1,8 +1,11 @@
 """What the tasks of some Spark jobs needed."""
 
 import uuid
+from collections import Counter
 from collections.abc import Callable
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 
 
@@ -17,6 +20,14 @@ def memory_before_shuffle(spark: SparkSession, action: Callable[[], object], row
     return stage.peakExecutionMemory()
 
 
+def rows_written_per_task(folder: str | Path) -> list[int]:
+    """How many rows each task of one write put under a folder, going by the files' numbers."""
+    rows = Counter()
+    for path in Path(folder).rglob("part-*.parquet"):
+        rows[path.name.split("-")[1]] += pq.read_metadata(path).num_rows
+    return list(rows.values())
+
+
 def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     """Run the action, and return Spark's figures for each of its stages."""
     context, group = spark.sparkContext, uuid.uuid4().hex

@@ -4,13 +4,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from meterhouse.plans.layers import Layers
+from meterhouse.session import copy_session
 from meterhouse.sources import splits
 from tests import city
-from tests.city import trip
-from tests.metrics import memory_before_shuffle
+from tests.city import trip, values
+from tests.metrics import memory_before_shuffle, rows_written_per_task
 
 TRIPS = 20_000
 COPIES = 100
+MIXED_TRIPS = 1200
 
 
 @pytest.fixture(scope="module")
@@ -32,7 +34,37 @@ def data_dir(one_row_group, monkeypatch) -> str:
     return str(one_row_group)
 
 
+@pytest.fixture
+def mixed_months(spark, one_row_group, tmp_path, monkeypatch):
+    """Makes layers over one row group, too large to sort, in which some months take turns."""
+    session = copy_session(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(splits, "MAX_SORTED_ROWS", MIXED_TRIPS // 2)
+
+    def make(months: int) -> Layers:
+        days = [f"{2020 + n // 12}-{1 + n % 12:02d}-15" for n in range(months)]
+        trips = [trip(days[n % months], seconds=1 + n) for n in range(MIXED_TRIPS - 1)]
+        path = tmp_path / "mixed.parquet"
+        pq.write_table(city.arrow_table(trips + trips[:1]), path)
+        monkeypatch.setattr(splits, "SPLIT_BYTES", path.stat().st_size // 2)
+        landed = session.read.parquet(str(path))
+        return Layers.of_folder(session, str(one_row_group)).using(raw_trips=landed)
+
+    return make
+
+
 def test_valid_trips_are_not_sorted_where_they_are_read(spark, data_dir):
     valid = Layers.of_folder(spark, data_dir)["valid_trips"]
     assert memory_before_shuffle(spark, valid.count, TRIPS) == 0
     assert valid.count() == TRIPS
+
+
+def test_a_row_group_of_many_months_is_landed_by_several_tasks(mixed_months, warehouse):
+    landed = mixed_months(splits.MAX_OPEN_FILES)["raw_trips"]
+    warehouse.landing.append(landed)
+    assert max(rows_written_per_task(warehouse.root)) <= MIXED_TRIPS // 2
+    assert values(warehouse.landing.read()) == values(landed)
+
+
+def test_a_row_group_of_fewer_months_is_landed_where_it_is_read(mixed_months, warehouse):
+    warehouse.landing.append(mixed_months(splits.MAX_OPEN_FILES - 1)["raw_trips"])
+    assert rows_written_per_task(warehouse.root) == [MIXED_TRIPS]
