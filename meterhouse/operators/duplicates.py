@@ -22,6 +22,8 @@ MAX_LISTED_HOT_KEYS = 1000
 ROWS_PER_BUCKET = 500_000
 # A shuffle gets more partitions than the session asks for if a task would rank more than this.
 ROWS_PER_TASK = 500_000
+# Tasks get up to this many times as much if that keeps the shuffle from being buffered.
+MAX_TASK_GROWTH = 4
 # The most repeated hashes that are broadcast, at 8 bytes each, and the most copies of one that any
 # task ranks with ease.
 MAX_SIFTED_HASHES = 4_000_000
@@ -152,9 +154,20 @@ def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _max_unbuffered_tasks(rows: DataFrame) -> int:
+    """In a shuffle to more tasks, each sender holds all its rows, even a large row group."""
+    return int(rows.sparkSession.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+
+
+def _tasks_for(rows: DataFrame, row_count: float) -> int:
+    """How many tasks a shuffle of so many rows should go to."""
+    tasks, unbuffered = ceil(row_count / ROWS_PER_TASK), _max_unbuffered_tasks(rows)
+    return unbuffered if unbuffered < tasks <= unbuffered * MAX_TASK_GROWTH else tasks
+
+
 def _tasks_beyond_usual(rows: DataFrame, row_count: float) -> int | None:
     """How many tasks should rank so many rows; None if the session's shuffle partitions do."""
-    tasks = ceil(row_count / ROWS_PER_TASK)
+    tasks = _tasks_for(rows, row_count)
     return tasks if tasks > _shuffle_partitions(rows) else None
 
 

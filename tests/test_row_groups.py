@@ -3,6 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
+from meterhouse.operators import duplicates
 from meterhouse.plans.layers import Layers
 from meterhouse.session import copy_session
 from meterhouse.sources import splits
@@ -68,3 +69,11 @@ def test_a_row_group_of_many_months_is_landed_by_several_tasks(mixed_months, war
 def test_a_row_group_of_fewer_months_is_landed_where_it_is_read(mixed_months, warehouse):
     warehouse.landing.append(mixed_months(splits.MAX_OPEN_FILES - 1)["raw_trips"])
     assert rows_written_per_task(warehouse.root) == [MIXED_TRIPS]
+
+
+def test_valid_trips_for_hundreds_of_tasks_are_not_buffered(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(duplicates, "ROWS_PER_TASK", TRIPS // 400)
+    valid = Layers.of_folder(spark, data_dir)["valid_trips"]
+    counts = []
+    assert memory_before_shuffle(spark, lambda: counts.append(valid.count()), TRIPS) == 0
+    assert counts == [TRIPS]
