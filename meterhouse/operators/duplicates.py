@@ -128,7 +128,7 @@ def mark_duplicates(
     hot, cluster_rows = _sample_counts(probe.rows, key_hash, cluster_by)
     is_hot = _is_among(rows, key_hash, hot) if hot else None
     ordinary = rows if is_hot is None else rows.where(~is_hot)
-    tasks = _tasks_beyond_usual(rows, sum(cluster_rows.values()))
+    tasks = _ranking_tasks(rows, sum(cluster_rows.values()))
     if cluster_by:
         bucketed = ordinary.withColumn("_bucket", _bucket(cluster_by, cluster_rows, keys))
         spread = bucketed.repartition(*([tasks] if tasks else []), "_bucket")
@@ -171,6 +171,14 @@ def _tasks_beyond_usual(rows: DataFrame, row_count: float) -> int | None:
     return tasks if tasks > _shuffle_partitions(rows) else None
 
 
+def _ranking_tasks(rows: DataFrame, row_count: float) -> int | None:
+    """`_tasks_beyond_usual`, but fewer than usual if only that keeps many rows unbuffered."""
+    unbuffered = _max_unbuffered_tasks(rows)
+    if 1 < _tasks_for(rows, row_count) <= unbuffered < _shuffle_partitions(rows):
+        return unbuffered
+    return _tasks_beyond_usual(rows, row_count)
+
+
 def _sample_counts(
     rows: DataFrame, key_hash: str, cluster_by: str | None
 ) -> tuple[list[int], dict[int, float]]:

@@ -3,6 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
+from meterhouse.audits.amounts import total_vs_components
 from meterhouse.operators import duplicates
 from meterhouse.plans.layers import Layers
 from meterhouse.session import copy_session
@@ -77,3 +78,11 @@ def test_valid_trips_for_hundreds_of_tasks_are_not_buffered(spark, data_dir, mon
     counts = []
     assert memory_before_shuffle(spark, lambda: counts.append(valid.count()), TRIPS) == 0
     assert counts == [TRIPS]
+
+
+def test_many_shuffle_partitions_do_not_buffer_the_audited_trips(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(duplicates, "ROWS_PER_TASK", TRIPS // 10)
+    session = copy_session(spark, {"spark.sql.shuffle.partitions": "400"})
+    audit, found = total_vs_components(Layers.of_folder(session, data_dir)), []
+    assert memory_before_shuffle(spark, lambda: found.extend(audit.collect()), TRIPS) == 0
+    assert [(row.trips, row.net_gap) for row in found] == [(TRIPS, 0)]
