@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from meterhouse.operators.frames import literal_rows, summarize
 from meterhouse.operators.lookups import is_listed
 from meterhouse.sources.scratch import materialize
-from meterhouse.sources.splits import with_sized_shuffles
+from meterhouse.sources.splits import count_splits
 
 # A key is hot if it would add a quarter to an average shuffle partition or fill a task alone, and a
 # sample of one row in a thousand holds it at least five times.
@@ -70,8 +70,7 @@ def sift_repeats(rows: DataFrame, alike: Sequence[str]) -> Sifted | None:
     in front of the join, and scan all rows again for each sample or branch of the repeated ones.
     """
     row_hash = f"xxhash64({', '.join(alike)})"
-    counts = summarize(rows, [f"{row_hash} AS _hash"], n="count(*)")
-    repeats = materialize(with_sized_shuffles(counts.where("n > 1")))
+    repeats = materialize(_count_hashes(rows, row_hash).where("n > 1"))
     sizes = repeats.selectExpr("count(*)", "coalesce(max(n), 0)", "coalesce(sum(n), 0)")
     hashes, most_copies, repeated_rows = sizes.first()
     if hashes > MAX_SIFTED_HASHES:
@@ -85,6 +84,28 @@ def sift_repeats(rows: DataFrame, alike: Sequence[str]) -> Sifted | None:
     )
 
 
+def _count_hashes(rows: DataFrame, row_hash: str) -> DataFrame:
+    """Each ``_hash`` with the exact number ``n`` of its rows.
+
+    Nearly all hashes differ, so a task that counted them before the shuffle would hold one for each
+    row of its row group. They are counted after it, except for the hot ones that a sample finds.
+    """
+
+    def counted(some: DataFrame) -> DataFrame:
+        return summarize(some, ["_hash"], n="count(*)")
+
+    hashes, splits = rows.selectExpr(f"{row_hash} AS _hash"), count_splits(rows)
+    if splits <= 1:
+        return counted(hashes)
+    hot, sizes = _sample_counts(rows, row_hash, None)
+    tasks = max(splits, ceil(sum(sizes.values()) / ROWS_PER_TASK))
+    if not hot:
+        return counted(hashes.repartition(tasks, "_hash"))
+    is_hot = _is_among(hashes, "_hash", hot)
+    ordinary = hashes.where(~is_hot).repartition(tasks, "_hash")
+    return counted(ordinary).unionByName(counted(hashes.where(is_hot)))
+
+
 def _window(keys: Sequence[str], order: Sequence[str]) -> str:
     return f"(PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
 

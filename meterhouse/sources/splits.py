@@ -78,19 +78,3 @@ def sorts_too_much(rows: DataFrame, column: str) -> bool:
 def arranged_for_write(rows: DataFrame, column: str) -> DataFrame:
     """Rows in any order, gathered by partition only if a task would otherwise sort too many."""
     return clustered_by(rows, column) if sorts_too_much(rows, column) else rows
-
-
-def with_sized_shuffles(rows: DataFrame) -> DataFrame:
-    """The rows in a session whose shuffles have a task for each split of their sources, at least.
-
-    Small tasks are still merged, but only up to half a split of shuffled bytes.
-    """
-    tasks = count_splits(rows)
-    if tasks <= 1:
-        return rows
-    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sized = {
-        "spark.sql.shuffle.partitions": str(max(tasks, usual)),
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(SPLIT_BYTES // 2),
-    }
-    return in_own_session(rows, sized)

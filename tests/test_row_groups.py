@@ -10,7 +10,7 @@ from meterhouse.session import copy_session
 from meterhouse.sources import splits
 from tests import city
 from tests.city import trip, values
-from tests.metrics import memory_before_shuffle, rows_written_per_task
+from tests.metrics import memory_before_shuffle, rows_written_per_task, stages_of
 
 TRIPS = 20_000
 COPIES = 100
@@ -86,3 +86,22 @@ def test_many_shuffle_partitions_do_not_buffer_the_audited_trips(spark, data_dir
     audit, found = total_vs_components(Layers.of_folder(session, data_dir)), []
     assert memory_before_shuffle(spark, lambda: found.extend(audit.collect()), TRIPS) == 0
     assert [(row.trips, row.net_gap) for row in found] == [(TRIPS, 0)]
+
+
+def test_staging_counts_no_hashes_where_they_are_read(spark, data_dir):
+    layers, staged = Layers.of_folder(spark, data_dir), []
+    assert memory_before_shuffle(spark, lambda: staged.append(layers.stage_for_write()), TRIPS) == 0
+    reasons = staged[0].groupBy("rejection_reason").count()
+    assert dict(reasons.collect()) == {None: TRIPS, "duplicate": COPIES}
+
+
+@pytest.mark.parametrize("max_listed", [0, 10])
+def test_the_copies_of_a_hot_hash_are_not_sent_to_one_task(spark, monkeypatch, max_listed):
+    monkeypatch.setattr(splits, "SPLIT_BYTES", 400_000)
+    monkeypatch.setattr(duplicates, "MAX_LISTED_HOT_KEYS", max_listed)
+    rows, results = spark.range(200_000).selectExpr("if(id < 1000, id % 990, NULL) AS key"), []
+    stages = stages_of(spark, lambda: results.append(duplicates.sift_repeats(rows, ["key"])))
+    (sifted,) = results
+    assert max(stage.shuffleWriteRecords() for stage in stages) <= 1000
+    assert (sifted.single.count(), sifted.repeated.count()) == (980, 199_020)
+    assert sifted.may_be_hot
