@@ -24,7 +24,7 @@ from meterhouse.operators.lookups import conform_code, is_listed
 from meterhouse.operators.rules import first_broken_rule
 from meterhouse.schemas import LOADED_AT, PERIOD, SOURCE_FILE, catalog_key
 from meterhouse.settings import Limits
-from meterhouse.sources.splits import count_splits
+from meterhouse.sources.splits import count_splits, sorts_too_much
 
 Catalogs = Mapping[str, DataFrame]
 
@@ -258,12 +258,15 @@ def stage_for_write(
 
     Nearly every trip has no copy, and is written by the task that reads it. Only rows that share
     their `NATURAL_KEY` and total with another are shuffled and ranked, unless those are very many.
+    The others are gathered by partition only if a task would else have to sort too many of them.
     """
     total = numbers.round_to_cents(BUSINESS_COLUMNS["total_amount"])
     sifted = sift_repeats(bronze, [*map(BUSINESS_COLUMNS.get, NATURAL_KEY), total, *within])
     if sifted is None:
         return stage(bronze, catalogs, limits, within, partition_column)
     single = with_trip_key(sifted.single).selectExpr("*", "false AS is_duplicate")
+    if sorts_too_much(bronze, partition_column):
+        single = clustered_by(single, partition_column)
     needs_sample = sifted.may_be_hot or sifted.are_many
     ranked = mark_copies(sifted.repeated, within, find_hot_trips=needs_sample)
     return _judge(single.unionByName(clustered_by(ranked, partition_column)), catalogs, limits)

@@ -105,3 +105,10 @@ def test_the_copies_of_a_hot_hash_are_not_sent_to_one_task(spark, monkeypatch, m
     assert max(stage.shuffleWriteRecords() for stage in stages) <= 1000
     assert (sifted.single.count(), sifted.repeated.count()) == (980, 199_020)
     assert sifted.may_be_hot
+
+
+def test_a_row_group_of_many_months_is_staged_by_several_tasks(mixed_months, warehouse):
+    layers = mixed_months(splits.MAX_OPEN_FILES)
+    warehouse.update_staged(layers)
+    assert max(rows_written_per_task(warehouse.root)) <= MIXED_TRIPS // 2
+    assert values(warehouse.layers()["stage_trips"]) == values(layers.stage(find_hot_trips=False))
