@@ -98,7 +98,7 @@ def _count_hashes(rows: DataFrame, row_hash: str) -> DataFrame:
     if splits <= 1:
         return counted(hashes)
     hot, sizes = _sample_counts(rows, row_hash, None)
-    tasks = max(splits, ceil(sum(sizes.values()) / ROWS_PER_TASK))
+    tasks = max(min(splits, _max_unbuffered_tasks(rows)), _tasks_for(rows, sum(sizes.values())), 1)
     if not hot:
         return counted(hashes.repartition(tasks, "_hash"))
     is_hot = _is_among(hashes, "_hash", hot)

@@ -39,6 +39,7 @@ def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = {stage for job in jobs for stage in job.stageIds}
+    # In a long session Spark soon forgets the stages that it skipped, which ran no task.
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
     assert stages
     return [store.lastStageAttempt(stage) for stage in stages]

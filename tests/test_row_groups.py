@@ -112,3 +112,10 @@ def test_a_row_group_of_many_months_is_staged_by_several_tasks(mixed_months, war
     warehouse.update_staged(layers)
     assert max(rows_written_per_task(warehouse.root)) <= MIXED_TRIPS // 2
     assert values(warehouse.layers()["stage_trips"]) == values(layers.stage(find_hot_trips=False))
+
+
+def test_the_hashes_of_hundreds_of_splits_are_not_buffered(spark, data_dir, monkeypatch):
+    layers = Layers.of_folder(spark, data_dir)
+    layers = layers.using(raw_trips=layers["raw_trips"])
+    monkeypatch.setattr(splits, "SPLIT_BYTES", splits.SPLIT_BYTES // 40)
+    assert memory_before_shuffle(spark, layers.stage_for_write, TRIPS) == 0
